@@ -48,6 +48,12 @@ def dirty_tables(small_tables, tmp_path_factory):
     return str(root)
 
 
+@pytest.fixture(scope="session", params=["small_tables", "dirty_tables"])
+def tables(request):
+    """Run a test on the sample tables and on their corrupted copy."""
+    return request.getfixturevalue(request.param)
+
+
 def _spoiled(value, chance: random.Random):
     if chance.random() > 0.02:
         return value
