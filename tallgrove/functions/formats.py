@@ -31,8 +31,9 @@ def csv_fields(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    bare = F.regexp_replace(field, rf'\A"({_QUOTED_TEXT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(bare, F.lit('""'), F.lit('"'))).otherwise(field)
+    quoted = rf'\A"({_QUOTED_TEXT})"'
+    inside = F.replace(F.regexp_extract(field, quoted, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, quoted, ""))).otherwise(field)
 
 
 def json_object(body: Column, names: Sequence[str]) -> Column:

@@ -21,8 +21,8 @@ from tallgrove.functions.numbers import double_sql
 from tallgrove.operators.vectors import to_matrix
 from tallgrove.workspace import checkpoint
 
-# Weights lie within a factor of about 20 either way, so that a few lucky steps cannot take over.
-MAX_LOG_WEIGHT = 3.0
+# Advantages count up to this many times their mean size, so that a few lucky steps cannot take over.
+MAX_RELATIVE_ADVANTAGE = 3.0
 
 _RIDGE = 1e-6
 
@@ -80,7 +80,7 @@ def fit_control_policy(
             VectorAssembler(inputCols=inputs, outputCol="features"),
         ]
     )
-    weight = F.exp(_clipped(F.col("advantage") / (temperature * (scale or 1.0)), MAX_LOG_WEIGHT))
+    weight = F.exp(_clipped(F.col("advantage") / (scale or 1.0), MAX_RELATIVE_ADVANTAGE) / temperature)
     weighted = encoder.transform(rated).withColumn("row_weight", weight)
 
     def fit_output(position: int):

@@ -22,7 +22,7 @@ def segments(steps: DataFrame, segment_steps: int = SEGMENT_STEPS) -> DataFrame:
 
     It is a single aggregation, so it also runs on a stream, where a late step corrects its segment.
     """
-    numbered = _cleaned(steps).withColumn("segment_no", F.floor(F.col("step_no") / segment_steps))
+    numbered = _cleaned(steps).withColumn("segment_no", _segment_no(segment_steps))
     return _gathered(numbered, ["policy_name"])
 
 
@@ -38,7 +38,7 @@ def transitions(steps: DataFrame, state: Column, action: Column, segment_steps:
     ``next_state`` is the state of the counted step with the next number, so it is null after an ending
     and before a gap.
     """
-    segment_no = F.floor(F.col("step_no") / segment_steps)
+    segment_no = _segment_no(segment_steps)
     cleaned = _cleaned(steps).withColumns({"state": state, "action": action, "home": segment_no})
     endings = cleaned.groupBy("episode_id", F.col("home").alias("segment_no")).agg(
         F.bool_or(F.col("done") | F.col("truncated")).alias("has_ending")
@@ -46,9 +46,7 @@ def transitions(steps: DataFrame, state: Column, action: Column, segment_steps:
     uncounted = endings.withColumn("counted", is_counted_segment(F.col("has_ending"))).where(~F.col("counted"))
 
     # The first step of a segment also visits the segment before, as the successor of its last step.
-    visited = F.sequence(F.floor((F.col("step_no").cast("bigint") - 1) / segment_steps), F.col("home"))
-    opens_episode = F.col("step_no") == 0
-    placed = cleaned.withColumn("segment_no", F.explode(F.when(opens_episode, F.array("home")).otherwise(visited)))
+    placed = cleaned.withColumn("segment_no", F.explode(F.sequence(_segment_no(segment_steps, -1), "home")))
     counted = _gathered(placed, ["state", "action"]).join(uncounted, SEGMENT_KEY, "left_anti")
 
     def with_successor(step: Column, position: Column) -> Column:
@@ -60,6 +58,11 @@ def transitions(steps: DataFrame, state: Column, action: Column, segment_steps:
     return usable.select("episode_id", "step_no", "state", "action", "reward", "done", "next_state")
 
 
+def _segment_no(segment_steps: int, offset: int = 0) -> Column:
+    """The segment of the step that lies ``offset`` away. Step 0, which all episodes have, is on no border."""
+    return F.floor((F.col("step_no").cast("bigint") + offset + 1) / segment_steps)
+
+
 def _cleaned(steps: DataFrame) -> DataFrame:
     flags = {name: F.coalesce(name, F.lit(False)) for name in ("done", "truncated")}
     return steps.withColumns({"reward": finite("reward"), **flags})

@@ -160,7 +160,8 @@ def _code_sql(code: int | str) -> str:
 
 def _slot(position: int, name: str) -> str:
     """A column name that is legal and unique whatever the feature's name, and still tells that name."""
-    return f"x{position}_{quote(name, safe='').replace('.', '%2E')}"
+    escaped = quote(name, safe="").replace(".", "%2E").replace("__", "%5F%5F")
+    return f"x{position}_{escaped}"
 
 
 def _slots(model: PipelineModel) -> dict[str, str]:

@@ -50,7 +50,7 @@ def pdf_or_text_pages(body: Column) -> Column:
     reported as unreadable, with that as its error.
     """
     is_pdf = F.startswith(body, F.lit(_PDF_SIGNATURE))
-    return F.when(is_pdf, python_extractor(_read_pdf)(F.when(is_pdf, body))).otherwise(text_pages(body))
+    return F.when(is_pdf, python_extractor(read_pdf)(F.when(is_pdf, body))).otherwise(text_pages(body))
 
 
 def read_pages(files: DataFrame, extractor: Extractor = text_pages) -> DataFrame:
@@ -79,7 +79,8 @@ def corpus_check(
     return counts.withColumn("passes", (F.col("readable_files") >= min_files) & (F.col("page_count") >= min_pages))
 
 
-def _read_pdf(body: bytes) -> list[str]:
+def read_pdf(body: bytes) -> list[str]:
+    """The text of every page of one PDF file."""
     import pypdf
 
     return [page.extract_text() or "" for page in pypdf.PdfReader(io.BytesIO(body)).pages]

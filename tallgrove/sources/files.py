@@ -7,18 +7,32 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallgrove.sources import filesystem
 from tallgrove.workspace import checkpoint
 
+# With these, text survives a round trip and other tools can read the files.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
+) -> DataFrame:
     """Read CSV with a header, inferring the types unless a schema is given.
 
     A header that disagrees with the schema, or with the other files, is an error: columns are never
-    taken by position under the wrong name.
+    taken by position under the wrong name. ``multi_line`` allows line breaks inside quotes, at the price
+    that a file can no longer be split among tasks.
     """
-    return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, enforceSchema=False)
+    # With a null marker that never occurs, an empty field is null and a quoted one is an empty text.
+    reader = spark.read.options(**CSV_OPTIONS, nullValue="\0", multiLine=multi_line, enforceSchema=False)
+    return reader.csv(path, schema=schema, inferSchema=schema is None)
 
 
 def read_json_records(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -63,7 +77,7 @@ def read_numeric_rows(spark: SparkSession, source: DataFrame | str, key: str, co
     if isinstance(source, DataFrame):
         return source.select(key, *columns)
 
-    text = spark.read.csv(source, header=True, enforceSchema=False)
+    text = spark.read.options(**CSV_OPTIONS).csv(source, enforceSchema=False)
     headers = {_loose_name(header): text[f"`{header}`"] for header in text.columns}
     absent = [name for name in columns if _loose_name(name) not in headers]
     if absent:

@@ -6,19 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallgrove.operators.sampling import split_parts
+from tallgrove.sources.files import CSV_OPTIONS, read_csv
 
 SECTION = "section"
 ACCEPTED = "accepted"
 QUARANTINE = "quarantine"
 
-# With these, text survives a round trip and other tools can read the files.
-CSV_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the Parquet table at ``path``, in place of an earlier one."""
@@ -29,7 +22,8 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as CSV files with a header at ``path``, in place of earlier ones."""
     rows.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).options(**CSV_OPTIONS).csv(path, multiLine=True)
+    has_text = any(kind == "string" for _, kind in rows.dtypes)
+    return read_csv(rows.sparkSession, path, rows.schema, multi_line=has_text)
 
 
 def write_split(split: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -45,7 +39,7 @@ def write_with_quarantine(rows: DataFrame, path: str, is_rejected: Column) -> Da
     returned covers both; :func:`accepted` and :func:`quarantined` read only one folder of it.
     """
     sorted_out = rows.withColumn(SECTION, F.when(is_rejected, QUARANTINE).otherwise(ACCEPTED))
-    sorted_out.write.parquet(path, mode="overwrite", partitionBy=SECTION)
+    sorted_out.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=SECTION)
     return rows.sparkSession.read.schema(sorted_out.schema).parquet(path)
 
 
