@@ -6,14 +6,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
+
+from tallgrove.functions.numbers import finite, parse_decimal
 
 # As in RFC 4180, a quote is special only at the start of a field, and is doubled inside one.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_FIELD = "_end_of_body"
+_MARK_FIELD = "_body_hash"
+_ERROR_FIELD = "failed_text"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _ERROR_FIELD,
+}
 
 
 def csv_lines(body: Column | str) -> Column:
@@ -36,42 +43,50 @@ def _unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(inside, F.regexp_replace(field, quoted, ""))).otherwise(field)
 
 
-def json_object(body: Column, names: Sequence[str]) -> Column:
-    """The named top-level fields as a struct of strings; null unless the body is one JSON object."""
-    return _whole_json_value(body, _record_type(names), f'{{"{_END_FIELD}":"%d"}}', lambda mark: mark)
+def json_record(body: Column, names: Sequence[str]) -> Column:
+    """One record as in :func:`json_records`; null unless the body is exactly one JSON object."""
+    records = json_records(F.concat(F.lit("["), body, F.lit("]")), names)
+    return _let(records, lambda found: F.when(F.array_size(found) == 1, F.get(found, 0)))
 
 
-def json_objects(body: Column, names: Sequence[str]) -> Column:
-    """An array of structs as in :func:`json_object`; null unless the body is one array of objects."""
-    records = _whole_json_value(
-        body, ArrayType(_record_type(names)), f'[{{"{_END_FIELD}":"%d"}}]', lambda mark: F.get(mark, 0)
-    )
-    return _keep_if(records, lambda found: F.forall(found, lambda record: record.isNotNull()))
+def json_records(body: Column, names: Sequence[str]) -> Column:
+    """Per object, an array of the numbers in the named fields; null unless the body is one array of objects.
+
+    A field that holds no finite number, bare or quoted, gives null. Of a repeated name the last counts.
+    Most bodies hold bare numbers only, so the slower reading as text is kept for those that do not.
+    """
+
+    def read(field_type: DataType, to_number: Callable[[Column], Column]) -> Column:
+        def numbers(record: Column) -> Column:
+            return F.transform(F.array(*[record[name] for name in names]), to_number)
 
+        return F.transform(_json_objects(body, [StructField(name, field_type) for name in names]), numbers)
 
-def _record_type(names: Sequence[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in (*names, _END_FIELD)])
+    return F.coalesce(read(DoubleType(), finite), read(StringType(), parse_decimal))
 
 
-def _whole_json_value(
-    body: Column, value_type: DataType, mark_format: str, mark_record: Callable[[Column], Column]
-) -> Column:
-    """Parse ``body`` as exactly one value.
+def _json_objects(body: Column, fields: Sequence[StructField]) -> Column:
+    """Parse ``body`` as exactly one array of objects, giving null on any error.
 
     ``from_json`` stops after the first value and ignores what follows. So the body is parsed as the
-    first element of a pair, whose second element is only reached if nothing is left over. That
-    second element holds the body's hash, so that no body happens to contain it.
+    middle one of three values, and the last is only reached if nothing is left over. The outer two
+    hold the body's hash, so that no body happens to contain them.
     """
+    record_type = StructType([*fields, StructField(_MARK_FIELD, LongType())])
+    schema = StructType().add("values", ArrayType(ArrayType(record_type))).add(_ERROR_FIELD, StringType())
     signature = F.xxhash64(body)
-    pair = F.concat(F.lit("["), body, F.format_string(f",{mark_format}]", signature))
+    mark = F.concat(F.lit(f'[{{"{_MARK_FIELD}":'), signature.cast("string"), F.lit("}]"))
+    framed = F.concat(F.lit('{"values":['), mark, F.lit(","), body, F.lit(","), mark, F.lit("]}"))
 
-    def is_whole(values: Column) -> Column:
-        signed = mark_record(F.get(values, 1))[_END_FIELD] == signature.cast("string")
-        return (F.array_size(values) == 2) & signed
+    def unframed(parsed: Column) -> Column:
+        opening, records, closing = (F.get(parsed["values"], position) for position in range(3))
+        is_signed = (F.get(opening, 0)[_MARK_FIELD] == signature) & (F.get(closing, 0)[_MARK_FIELD] == signature)
+        has_only_objects = F.forall(records, lambda record: record.isNotNull())
+        return F.when(parsed[_ERROR_FIELD].isNull() & is_signed & has_only_objects, records)
 
-    return F.get(_keep_if(F.from_json(pair, ArrayType(value_type), _STRICT_JSON), is_whole), 0)
+    return _let(F.from_json(framed, schema, _STRICT_JSON), unframed)
 
 
-def _keep_if(value: Column, condition: Callable[[Column], Column]) -> Column:
-    """``value`` if it meets the condition, else null, computing it only once."""
-    return F.get(F.filter(F.array(value), condition), 0)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)

@@ -5,7 +5,7 @@ A feature that is not known sends a row down both branches of its splits, weight
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tallgrove.functions.numbers import as_double
+from tallgrove.operators.learning.leaves import Leaves
 from tallgrove.operators.learning.trees import TreeEnsemble, feature_matrix
 
-# Per feature on the way to a leaf: the share of cover that goes this way, and which rows do.
-_Path = dict[int, tuple[float, np.ndarray]]
+_PATTERN_BITS = 8
 
 
 def shap_values(rows: DataFrame, ensemble: TreeEnsemble, features: Sequence[str]) -> DataFrame:
@@ -30,63 +30,44 @@ def shap_values(rows: DataFrame, ensemble: TreeEnsemble, features: Sequence[str]
     unexplained = sorted(set(ensemble.features) - set(features))
     if unexplained:
         raise ValueError(f"the model also depends on {', '.join(unexplained)}")
+    leaves, used = ensemble.leaves, ensemble.features
+    if not ensemble.boosted:
+        leaves = leaves._replace(value=leaves.value / ensemble.tree_count)
 
     @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in features]))
     def contributions(*columns: pa.Array) -> pa.Array:
-        by_feature = dict(zip(ensemble.features, _contributions(ensemble, feature_matrix(columns))))
+        by_feature = dict(zip(used, _contributions(leaves, feature_matrix(columns))))
         unused = np.zeros(len(columns[0]))
         return pa.StructArray.from_arrays([by_feature.get(name, unused) for name in features], names=features)
 
     values = [F.nanvl(as_double(name), F.lit(None).cast("double")).alias(name) for name in features]
     return rows.withColumns(
         {
-            "base_value": F.lit(base_value(ensemble)),
+            "base_value": F.lit(float(leaves.value @ leaves.share.prod(axis=1))),
             "feature_values": F.struct(*values),
             "contributions": contributions(*ensemble.inputs()),
         }
     )
 
 
-def base_value(ensemble: TreeEnsemble) -> float:
-    """The model's output when no feature is known."""
-    no_rows = np.empty((len(ensemble.features), 0))
-    leaves = _leaves(ensemble, no_rows)
-    return float(sum(value * np.prod([share for share, _ in path.values()]) for value, path in leaves))
-
-
-def _leaves(ensemble: TreeEnsemble, values: np.ndarray) -> Iterator[tuple[float, _Path]]:
-    scale = 1.0 if ensemble.boosted else 1.0 / len(ensemble.roots)
-    pending: list[tuple[int, _Path]] = [(root, {}) for root in ensemble.roots]
-    while pending:
-        node, path = pending.pop()
-        if ensemble.left[node] == node:
-            yield scale * ensemble.leaf_value[node], path
-            continue
-        feature, threshold = ensemble.feature_no[node], ensemble.threshold[node]
-        goes_left = ~(values[feature] > threshold) if ensemble.missing_left[node] else values[feature] <= threshold
-        share, follows = path.get(feature, (1.0, True))
-        for child, goes in ((ensemble.left[node], goes_left), (ensemble.right[node], ~goes_left)):
-            narrowed = (share * ensemble.cover[child] / ensemble.cover[node], follows & goes)
-            pending.append((child, path | {feature: narrowed}))
-
-
-def _contributions(ensemble: TreeEnsemble, values: np.ndarray) -> np.ndarray:
+def _contributions(leaves: Leaves, values: np.ndarray) -> np.ndarray:
+    """The model is a sum over leaves, so its Shapley values are the sum of theirs."""
     result = np.zeros_like(values)
-    quadrature = np.polynomial.legendre.leggauss(min(len(values), ensemble.depths.max()) // 2 + 1)
-    for leaf_value, path in _leaves(ensemble, values):
-        if not path:
-            continue
-        shares, follows = map(np.array, zip(*path.values()))
-        if 2 ** len(path) < values.shape[1]:
+    on_path = leaves.share < 1
+    quadrature = np.polynomial.legendre.leggauss(on_path.sum(axis=1).max() // 2 + 1)
+    for leaf in np.flatnonzero(on_path.any(axis=1)):
+        path = np.flatnonzero(on_path[leaf])
+        follows = np.array([leaves.admit(leaf, feature, values[feature]) for feature in path])
+        if len(path) <= _PATTERN_BITS:
             # Rows differ only in which of the path's features they follow: solve each pattern once.
-            bit = np.arange(len(path))[:, None]
-            patterns = np.arange(2 ** len(path)) >> bit & 1
-            table = leaf_value * _leaf_game(shares, patterns, *quadrature)
-            gains = table.take((follows << bit).sum(axis=0), axis=1)
+            bit = np.arange(len(path), dtype=np.uint8)[:, None]
+            cases = np.arange(2 ** len(path)) >> bit & 1
+            case_of_row = np.bitwise_or.reduce(follows * (1 << bit)).astype(np.intp)
         else:
-            gains = leaf_value * _leaf_game(shares, follows, *quadrature)
+            cases, case_of_row = follows, np.arange(values.shape[1])
+        gains = leaves.value[leaf] * _leaf_game(leaves.share[leaf, path], cases, *quadrature)
         for feature, gain in zip(path, gains):
-            result[feature] += gain
+            result[feature] += gain.take(case_of_row)
     return result
 
 

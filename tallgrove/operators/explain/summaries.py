@@ -24,28 +24,36 @@ def shap_waterfall(explained: DataFrame, key: Sequence[str], max_lines: int = 10
 
     If there are more features than lines, the last line, 'other', sums the smallest ones.
     """
-    features = _features(explained)
-    terms = F.array(*[F.struct(*_term(name)) for name in features])
-    by_size = F.transform(terms, lambda term: F.struct(-tie_key(F.abs(term["contribution"])), term.alias("term")))
-    ranked = explained.select(*key, "base_value", F.sort_array(by_size)["term"].alias("lines"))
-
-    def added_up(lines: Column, start: Column) -> Column:
-        return F.aggregate(lines["contribution"], start, lambda total, contribution: total + contribution)
-
-    if len(features) > max_lines:
-        other = F.struct(
-            F.lit("other").alias("feature"),
-            F.lit(None).cast("double").alias("feature_value"),
-            added_up(F.slice("lines", max_lines, len(features)), F.lit(0.0)).alias("contribution"),
-        )
-        ranked = ranked.withColumn("lines", F.concat(F.slice("lines", 1, max_lines - 1), F.array(other)))
-
-    line_no = F.col("position") + 1
-    return ranked.select("*", F.posexplode("lines").alias("position", "line")).select(
+    features = sorted(_features(explained))
+    sizes = [
+        F.struct((-tie_key(F.abs(_contribution(name)))).alias("order"), F.lit(number).alias("feature_no"))
+        for number, name in enumerate(features)
+    ]
+    ranked = explained.select(
+        *key,
+        "base_value",
+        F.array(*[F.col("feature_values")[name] for name in features]).alias("values"),
+        F.array(*map(_contribution, features)).alias("amounts"),
+        F.sort_array(F.array(*sizes))["feature_no"].alias("order"),
+    ).withColumn("amounts", F.transform("order", lambda number: F.get("amounts", number)))
+
+    named = len(features) if len(features) <= max_lines else max_lines - 1
+    amounts = F.slice("amounts", 1, named)
+    if named < len(features):
+        rest = F.aggregate(F.slice("amounts", max_lines, len(features)), F.lit(0.0), lambda total, one: total + one)
+        amounts = F.concat(amounts, F.array(rest))
+
+    position = F.col("position")
+    feature_no = F.when(position < named, F.get("order", position))
+    so_far = (F.when(position >= line, F.get("amounts", line)).otherwise(0.0) for line in range(named + 1))
+    lines = ranked.withColumn("amounts", amounts).select("*", F.posexplode("amounts").alias("position", "contribution"))
+    return lines.select(
         *key,
-        line_no.alias("line_no"),
-        "line.*",
-        added_up(F.slice("lines", 1, line_no), F.col("base_value")).alias("running_total"),
+        (position + 1).alias("line_no"),
+        F.coalesce(F.get(F.lit(features), feature_no), F.lit("other")).alias("feature"),
+        F.get("values", feature_no).alias("feature_value"),
+        "contribution",
+        sum(so_far, F.col("base_value")).alias("running_total"),
     )
 
 

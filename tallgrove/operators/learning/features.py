@@ -101,11 +101,12 @@ class OneHot:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``indicators``, an array of 0 and 1, and ``active_names``, the names of those that are 1."""
-        expressions = self.expressions()
-        indicators = F.expr(f"array({', '.join(expressions.values())})").cast("array<int>")
-        names = F.lit(list(expressions)).cast("array<string>")
-        active = F.filter(names, lambda _, position: F.get("indicators", position) == 1)
-        return rows.withColumn("indicators", indicators).withColumn("active_names", active)
+        indicators = F.expr(f"array({', '.join(self.expressions().values())})").cast("array<int>")
+        names = [
+            F.when(F.col(name).isin(list(codes)), F.concat(F.lit(f"{name}_"), F.col(name).cast("string")))
+            for name, codes in self.codes.items()
+        ]
+        return rows.withColumns({"indicators": indicators, "active_names": F.array_compact(F.array(*names))})
 
 
 def one_hot(train: DataFrame, columns: Sequence[str]) -> OneHot:

@@ -17,7 +17,7 @@ from tallgrove.operators.learning.features import Scaler, balanced_weights, colu
 from tallgrove.operators.learning.roles import Roles, select_roles
 from tallgrove.workspace import checkpoint
 
-_ROWS_WORTH_A_TASK = 1_000
+_ROWS_WORTH_A_TASK = 4_000
 _MAX_PARTITION_ROWS = 2_000_000
 
 # Declaring both classes spares MLlib a scan and keeps a one-class training set usable.

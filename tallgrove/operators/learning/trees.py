@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from tallgrove.execution import collect_bounded
 from tallgrove.functions.numbers import as_double, double_array, sigmoid
 from tallgrove.operators.learning.features import feature_names
+from tallgrove.operators.learning.leaves import NO_CHILD, Leaves, leaves_of, lookups_of
 from tallgrove.sources.models import ModelNotFoundError
 
-NO_CHILD = -1
-
-# Models are sent to every executor; at this size their arrays take about 250 MB.
-MAX_MODEL_NODES = 5_000_000
+# Models are sent to every executor. These bounds on their nodes, and on nodes times features, keep
+# one below about 250 MB.
+MAX_MODEL_NODES = 2_000_000
+MAX_MODEL_CELLS = 20_000_000
 
 # What is needed of the node records that MLlib saves for a tree ensemble.
 _SAVED_NODES = """
@@ -39,35 +40,30 @@ _SAVED_NODES = """
 
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
-    """One model of a node table, as arrays with one entry per node. A leaf is its own child."""
+    """One model of a node table."""
 
     boosted: bool
+    tree_count: int
     features: tuple[str, ...]
-    roots: np.ndarray
-    depths: np.ndarray
-    feature_no: np.ndarray
-    threshold: np.ndarray
-    missing_left: np.ndarray
-    left: np.ndarray
-    right: np.ndarray
-    leaf_value: np.ndarray
-    cover: np.ndarray
+    leaves: Leaves
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and, for a boosted model, ``log_odds``. Nothing is shuffled.
 
-        Whole Arrow batches go down each tree level by level. The same model as nested CASE expressions
-        would outgrow what the JVM compiles into one method at a few thousand nodes.
+        Rows are scored in Arrow batches. As nested CASE expressions, a model of a few thousand nodes
+        would outgrow what the JVM compiles into one method.
         """
+        lookups = lookups_of(self.leaves)
 
         @F.arrow_udf("double")
         def leaf_sum(*columns: pa.Array) -> pa.Array:
-            return pa.array(self._leaf_sum(feature_matrix(columns)))
+            values = feature_matrix(columns)
+            return pa.array(sum(lookup.leaf_sum(values) for lookup in lookups))
 
         total = leaf_sum(*self.inputs())
         if self.boosted:
             return rows.withColumn("log_odds", total).withColumn("probability", sigmoid(F.col("log_odds")))
-        return rows.withColumn("probability", total / len(self.roots))
+        return rows.withColumn("probability", total / self.tree_count)
 
     def inputs(self) -> list[Column]:
         """The columns that the trees read. A model without splits gets a constant, to tell the batch size."""
@@ -77,26 +73,7 @@ class TreeEnsemble:
         """The sorted thresholds on a feature. Between two of them its value makes no difference."""
         if feature not in self.features:
             return np.empty(0)
-        is_split = self.left != self.right
-        return np.unique(self.threshold[is_split & (self.feature_no == self.features.index(feature))])
-
-    def _leaf_sum(self, values: np.ndarray) -> np.ndarray:
-        width, count = values.shape
-        # NaN fails every comparison and so goes right. Splits that send it left read a second copy of
-        # the values, in which it is minus infinity.
-        cells = np.concatenate([values, np.where(np.isnan(values), -np.inf, values)]).ravel()
-        first_cell = (self.feature_no + self.missing_left * width) * count
-        children = np.stack([self.right, self.left], axis=1).ravel()
-        row_no = np.arange(count)
-
-        total = np.zeros(count)
-        for root, depth in zip(self.roots, self.depths):
-            node = np.full(count, root)
-            for _ in range(depth):
-                goes_left = cells.take(first_cell.take(node) + row_no) <= self.threshold.take(node)
-                node = children.take(2 * node + goes_left)
-            total += self.leaf_value.take(node)
-        return total
+        return np.unique(self.leaves.high[:, self.features.index(feature)])
 
 
 def feature_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
@@ -157,35 +134,9 @@ def node_table(spark: SparkSession, model: PipelineModel, saved_at: str, name: s
 
 
 def _ensemble_of(table: pa.Table) -> TreeEnsemble:
-    table = table.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
-    column = {name: table[name].to_numpy() for name in table.column_names}
-    is_split = column["left_no"] != NO_CHILD
-    features, split_feature_no = np.unique(column["feature"][is_split], return_inverse=True)
-    feature_no = np.zeros(table.num_rows, dtype=np.int64)
-    feature_no[is_split] = split_feature_no
-
-    tree_base = column["tree_no"].astype(np.int64) << 32
-    addresses = tree_base + column["node_no"]
-    left, right = (
-        np.searchsorted(addresses, np.where(is_split, tree_base + column[side], addresses))
-        for side in ("left_no", "right_no")
-    )
-    roots = np.flatnonzero(column["node_no"] == 0)
-
-    def depth(level: np.ndarray) -> int:
-        splits = level[is_split[level]]
-        return 1 + depth(np.concatenate([left[splits], right[splits]])) if splits.size else 0
-
-    return TreeEnsemble(
-        boosted=column["model_kind"][0] == "boosted",
-        features=tuple(features),
-        roots=roots,
-        depths=np.array([depth(np.array([root])) for root in roots]),
-        feature_no=feature_no,
-        threshold=column["threshold"],
-        missing_left=column["missing_left"],
-        left=left,
-        right=right,
-        leaf_value=column["leaf_value"],
-        cover=column["cover"],
-    )
+    nodes = {name: table[name].to_numpy() for name in table.column_names}
+    features = np.unique(nodes["feature"][nodes["left_no"] != NO_CHILD])
+    if table.num_rows * len(features) > MAX_MODEL_CELLS:
+        raise ValueError(f"a model of {table.num_rows:,} nodes on {len(features)} features is too large to send")
+    tree_count = int(np.count_nonzero(nodes["node_no"] == 0))
+    return TreeEnsemble(nodes["model_kind"][0] == "boosted", tree_count, tuple(features), leaves_of(nodes, features))

@@ -65,5 +65,5 @@ def with_running_count(
         )
     )
     so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    position = F.col("_offset") + F.sum(size).over(so_far) - size
-    return blocked.join(offsets, cell).withColumn("position", position).drop(BLOCK, "_offset")
+    counted = blocked.withColumn("position", F.sum(size).over(so_far) - size).join(offsets, cell)
+    return counted.withColumn("position", F.col("_offset") + F.col("position")).drop(BLOCK, "_offset")

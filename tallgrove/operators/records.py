@@ -6,15 +6,15 @@ input are carried along. The parsers shuffle nothing and work on streams too.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallgrove.execution import evaluate_once, other_columns
-from tallgrove.functions.formats import csv_fields, csv_lines, json_object, json_objects
-from tallgrove.functions.numbers import parse_decimal
+from tallgrove.functions.formats import csv_fields, csv_lines, json_record, json_records
+from tallgrove.functions.numbers import is_finite, parse_decimal
 
 # What a CSV file writes for a missing value.
 MISSING_MARKERS = ("", "NA", "NaN")
@@ -49,8 +49,13 @@ def parse_csv_files(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         .withColumn("_cells", csv_fields(F.col("_line")))
     )
     texts = F.transform("_positions", lambda position: F.trim(F.get("_cells", position)))
-    numbers = F.zip_with(F.transform(texts, _cell_number), F.lit([field.whole for field in fields]), _checked)
-    parsed = evaluate_once(lines, "_numbers", F.when(F.array_size("_cells") == F.col("_width"), numbers))
+    # Most lines have nothing but digits, points and commas. On those, Spark's own cast is strict enough.
+    is_plain = F.col("_line").rlike(r"\A[0-9.,]*+\z")
+    numbers = F.when(is_plain, _cell_numbers(texts, lambda text: text.try_cast("double"))).otherwise(
+        _cell_numbers(texts, parse_decimal)
+    )
+    checked = F.zip_with(numbers, F.lit([field.whole for field in fields]), _checked)
+    parsed = evaluate_once(lines, "_numbers", F.when(F.array_size("_cells") == F.col("_width"), checked))
 
     status = (
         F.when(F.col("_numbers").isNull(), "bad_width")
@@ -102,7 +107,7 @@ def parse_json_files(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     -1 and its text in ``raw_body``. A field that holds no finite number, bare or quoted, is null.
     """
     carried = other_columns(files, "body")
-    parsed = evaluate_once(files, "_records", json_objects(F.col("body"), [field.name for field in fields]))
+    parsed = evaluate_once(files, "_records", json_records(F.col("body"), [field.name for field in fields]))
     readable = F.col("_records").isNotNull()
     records = parsed.withColumns({"readable": readable, "raw_body": F.when(~readable, F.col("body"))}).select(
         *carried, "readable", "raw_body", F.posexplode_outer("_records").alias("record_no", "_record")
@@ -111,7 +116,7 @@ def parse_json_files(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         *carried,
         F.coalesce("record_no", F.lit(-1)).alias("record_no"),
         "readable",
-        *[parse_decimal(F.col("_record")[field.name]).alias(field.column) for field in fields],
+        *[F.get("_record", position).alias(field.column) for position, field in enumerate(fields)],
         "raw_body",
     )
 
@@ -124,13 +129,7 @@ def validate_records(requests: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """
     carried = other_columns(requests, "body")
     names = [field.name for field in fields]
-    record = F.col("_record")
-    numbers = F.transform(F.array(*[record[name] for name in names]), parse_decimal)
-    parsed = evaluate_once(
-        requests.withColumn("_record", json_object(F.col("body"), names)),
-        "_numbers",
-        F.when(record.isNotNull(), numbers),
-    )
+    parsed = evaluate_once(requests, "_numbers", json_record(F.col("body"), names))
 
     failing = [F.when(F.get("_numbers", position).isNull(), name) for position, name in enumerate(names)]
     reason = F.when(F.col("_numbers").isNull(), "malformed").otherwise(
@@ -150,12 +149,13 @@ def _with_lines_and_header(files: DataFrame) -> DataFrame:
     return evaluate_once(split, "_header", csv_fields(F.get("_lines", 0)))
 
 
-def _cell_number(text: Column) -> Column:
-    """Null for a missing cell and NaN for one that holds no finite number."""
-    return F.when(~text.isin(*MISSING_MARKERS), F.coalesce(parse_decimal(text), F.lit(float("nan"))))
+def _cell_numbers(texts: Column, parse: Callable[[Column], Column]) -> Column:
+    """Null for a missing cell and NaN for one that holds no number."""
+    nan = F.lit(float("nan"))
+    return F.transform(texts, lambda text: F.when(~text.isin(*MISSING_MARKERS), F.coalesce(parse(text), nan)))
 
 
 def _checked(number: Column, must_be_whole: Column) -> Column:
-    """The number, or NaN if it has to be a 32-bit integer and is not."""
+    """The number, or NaN if it is infinite, or has to be a 32-bit integer and is not."""
     fits = (number == F.rint(number)) & number.between(-(2**31), 2**31 - 1)
-    return F.when(must_be_whole & ~fits, float("nan")).otherwise(number)
+    return F.when(~is_finite(number) | (must_be_whole & ~fits), float("nan")).otherwise(number)

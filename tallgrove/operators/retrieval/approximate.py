@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,8 @@ from tallgrove.operators.learning.training import partitions_for
 from tallgrove.operators.retrieval.neighbours import knn_join
 from tallgrove.operators.vectors import to_matrix
 from tallgrove.operators.sampling import sample_n, seeded_hash
-from tallgrove.workspace import checkpoint
+from tallgrove.sources.sinks import write_table
+from tallgrove.workspace import checkpoint, scratch_folder
 
 # The cell centres go to every task: 16 MB at 64 dimensions.
 MAX_CELLS = 32_768
@@ -30,52 +32,55 @@ _TRIAL_QUERIES = 400
 _VECTORS_AT_ONCE = 256
 
 
-def approximate_knn_join(
-    queries: DataFrame,
-    items: DataFrame,
-    query_key: Sequence[str],
-    item_key: Sequence[str],
-    k: int,
-    recall: float = 0.97,
-    seed: int = 42,
-) -> DataFrame:
-    """Like ``knn_join`` over all items, but finding about the share ``recall`` of the true neighbours.
-
-    How many cells that takes depends on the data, so it is measured: a fixed number of trial queries
-    is answered exactly, in one pass over the items. Every query gets ``k`` hits if there are that many
-    items, and their distances are exact.
-    """
-    queries = queries.select(*query_key, "embedding").where(F.col("embedding").isNotNull())
-    items = items.select(*item_key, "embedding").where(F.col("embedding").isNotNull())
-    item_count = items.count()
-    cell_count = min(math.isqrt(item_count), MAX_CELLS)
-    if cell_count < 2:
-        return knn_join(queries, items, query_key, item_key, k)
-
-    centres = _cell_centres(items, item_key, item_count, cell_count, seed)
-    filed = checkpoint(items.withColumn("_cell", _nearest_cells(centres, 1)[0]))
-    sizes = np.zeros(len(centres), dtype=np.int64)
-    for cell, size in filed.groupBy("_cell").count().collect():
-        sizes[cell] = size
-
-    trials = checkpoint(sample_n(queries, query_key, _TRIAL_QUERIES, seed).select("draw_no", "embedding"))
-    true_hits = knn_join(trials, filed, ["draw_no"], [*item_key, "_cell"], k)
-    probes = _probes_needed(true_hits.join(trials, "draw_no").select("embedding", "_cell").toArrow(), centres, recall)
-
-    probing = checkpoint(queries.withColumn("_cells", _nearest_cells(centres, probes, sizes, k)))
-    return knn_join(probing.withColumn("_cell", F.explode("_cells")), filed, query_key, item_key, k, ["_cell"])
-
-
-def _cell_centres(items: DataFrame, key: Sequence[str], item_count: int, cell_count: int, seed: int) -> np.ndarray:
-    """Place the centres by spherical k-means on a seeded share of the items."""
-    wanted = min(cell_count * _TRAINING_ITEMS_PER_CELL, item_count)
-    chosen = items.where(seeded_hash(key, seed) / 2.0**64 + 0.5 <= wanted / item_count)
-    laid_out = chosen.repartition(partitions_for(wanted), *key).sortWithinPartitions(*key)
-    clustering = KMeans(
-        k=cell_count, initMode="random", distanceMeasure="cosine", maxIter=_CLUSTERING_PASSES, seed=seed
-    )
-    model = clustering.fit(laid_out.select(array_to_vector(F.col("embedding")).alias("features")))
-    return np.array(model.clusterCenters())
+class InvertedFile:
+    """Stored items with an ``embedding``. They are clustered when a search first needs it, and only once."""
+
+    def __init__(self, items: DataFrame, key: Sequence[str], seed: int = 42):
+        self._items = items.select(*key, "embedding")
+        self._key = key
+        self._seed = seed
+        self._item_count = items.count()
+        self._cell_count = min(math.isqrt(self._item_count), MAX_CELLS)
+
+    def search(self, queries: DataFrame, query_key: Sequence[str], k: int, recall: float = 0.97) -> DataFrame:
+        """Like ``knn_join`` over all items, but finding about the share ``recall`` of the true neighbours.
+
+        How many cells that takes depends on the data, so it is measured: a fixed number of trial queries
+        is answered exactly. Every query gets ``k`` hits if there are that many items, with their exact
+        distances. Queries so few that trials and filing would cost more are simply all answered exactly.
+        """
+        queries = queries.select(*query_key, "embedding").where(F.col("embedding").isNotNull())
+        if self._cell_count < 2 or queries.count() <= _TRIAL_QUERIES + self._cell_count:
+            return knn_join(queries, self._items, query_key, self._key, k)
+
+        trials = checkpoint(sample_n(queries, query_key, _TRIAL_QUERIES, self._seed).select("draw_no", "embedding"))
+        true_hits = knn_join(trials, self._filed, ["draw_no"], [*self._key, "_cell"], k).join(trials, "draw_no")
+        probes = _probes_needed(true_hits.select("embedding", "_cell").toArrow(), self._centres, recall)
+
+        cells = checkpoint(queries.withColumn("_cells", _nearest_cells(self._centres, probes, self._cell_sizes, k)))
+        return knn_join(cells.withColumn("_cell", F.explode("_cells")), self._filed, query_key, self._key, k, ["_cell"])
+
+    @cached_property
+    def _centres(self) -> np.ndarray:
+        """Placed by spherical k-means on a seeded share of the items."""
+        wanted = min(self._cell_count * _TRAINING_ITEMS_PER_CELL, self._item_count)
+        chosen = self._items.where(seeded_hash(self._key, self._seed) / 2.0**64 + 0.5 <= wanted / self._item_count)
+        laid_out = chosen.repartition(partitions_for(wanted), *self._key).sortWithinPartitions(*self._key)
+        clustering = KMeans(
+            k=self._cell_count, initMode="random", distanceMeasure="cosine", maxIter=_CLUSTERING_PASSES, seed=self._seed
+        )
+        model = clustering.fit(checkpoint(laid_out.select(array_to_vector(F.col("embedding")).alias("features"))))
+        return np.array(model.clusterCenters())
+
+    @cached_property
+    def _filed(self) -> DataFrame:
+        filed = self._items.withColumn("_cell", _nearest_cells(self._centres, 1)[0])
+        return write_table(filed, f"{scratch_folder(filed.sparkSession)}/cells")
+
+    @cached_property
+    def _cell_sizes(self) -> np.ndarray:
+        cells, sizes = zip(*self._filed.groupBy("_cell").count().collect())
+        return np.bincount(cells, sizes, minlength=len(self._centres))
 
 
 def _nearest_cells(centres: np.ndarray, count: int, sizes: np.ndarray | None = None, min_items: int = 0) -> Column:

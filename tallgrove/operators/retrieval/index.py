@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallgrove.execution import broadcast_if_small
-from tallgrove.operators.retrieval.approximate import approximate_knn_join
+from tallgrove.operators.retrieval.approximate import InvertedFile
 from tallgrove.operators.retrieval.chunking import Chunker, chunk_text
 from tallgrove.operators.retrieval.diversity import diversify
 from tallgrove.operators.retrieval.embedding import Embedder
@@ -66,8 +67,11 @@ class ChunkIndex:
 
     def search_everywhere(self, questions: DataFrame, k: int = 3, fetch: Sequence[str] = ()) -> DataFrame:
         """Each question's nearest chunks over all corpora, approximately."""
-        hits = approximate_knn_join(self._vectors(questions), self.chunks, QUESTION_KEY, CHUNK_KEY, k)
-        return self._with_columns(hits, fetch)
+        return self._with_columns(self._inverted_file.search(self._vectors(questions), QUESTION_KEY, k), fetch)
+
+    @cached_property
+    def _inverted_file(self) -> InvertedFile:
+        return InvertedFile(self.chunks, CHUNK_KEY)
 
     def _vectors(self, questions: DataFrame) -> DataFrame:
         """Embed the questions, unless they bring their vectors along."""

@@ -12,12 +12,12 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallgrove.execution import broadcast_if_small
-from tallgrove.functions.numbers import TIE_SCALE, tie_key
+from tallgrove.execution import MAX_BROADCAST_ROWS
+from tallgrove.functions.numbers import TIE_SCALE, as_double, tie_key
 from tallgrove.operators.ordering import top_k
 from tallgrove.operators.vectors import to_matrix
 from tallgrove.workspace import checkpoint
@@ -26,7 +26,8 @@ from tallgrove.workspace import checkpoint
 MIN_BLOCK_ROWS = 1_024
 MAX_BLOCK_ROWS = 65_536
 
-_DISTANCES_AT_ONCE = 1 << 19
+_QUERIES_AT_ONCE = 64
+_DISTANCES_PER_TASK = 20_000_000
 
 
 def knn_join(
@@ -50,8 +51,11 @@ def knn_join(
         for side, key in ((queries, query_key), (items, item_key))
     )
     layout = _block_layout(queries, items, group, max_block_rows)
+    group_count, task_count = _plan_tasks(layout)
+    if group_count <= MAX_BROADCAST_ROWS:
+        layout = F.broadcast(layout)
 
-    def in_tiles(side: DataFrame, key: Sequence[str], own: str, other: str):
+    def in_tiles(side: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
         """A row lies in one block of its own side, and meets every block of the other side."""
         blocks = {
             f"_{own}_block": F.pmod(F.xxhash64(*key), f"_{own}_blocks"),
@@ -61,7 +65,7 @@ def knn_join(
         placed = side.where(F.col("embedding").isNotNull()).join(layout, group).withColumns(blocks)
         # Fresh column identities keep the two sides apart when they come from the same table.
         columns = [F.col(name).alias(name) for name in (*tile, *key, "embedding")]
-        return placed.select(*columns).groupBy(*tile)
+        return placed.select(*columns).repartition(task_count, *tile).groupBy(*tile)
 
     def search_tile(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
         item_block = item_block.sort_by([(name, "ascending") for name in item_key])
@@ -84,18 +88,31 @@ def nearest_others(vectors: DataFrame, key: str, k: int, max_block_rows: int = M
 
 
 def _block_layout(queries: DataFrame, items: DataFrame, group: Sequence[str], max_block_rows: int) -> DataFrame:
-    """How many blocks each side of a group has. Groups that lack either side are left out."""
+    """The rows and blocks on each side of every group. Groups that lack either side are left out."""
     cores = queries.sparkSession.sparkContext.defaultParallelism
 
-    def blocks(is_counted: Column) -> Column:
-        size = F.count_if(is_counted)
-        for_the_cores = F.least(F.ceil(size / MIN_BLOCK_ROWS), F.lit(math.ceil(math.sqrt(2 * cores))))
-        return F.greatest(F.ceil(size / max_block_rows), for_the_cores)
+    def blocks(size: str) -> Column:
+        for_the_cores = F.least(F.ceil(F.col(size) / MIN_BLOCK_ROWS), F.lit(math.ceil(math.sqrt(4 * cores))))
+        return F.greatest(F.ceil(F.col(size) / max_block_rows), for_the_cores)
 
     is_query = F.col("is_query")
     sides = queries.select(*group, F.lit(True).alias("is_query")).union(items.select(*group, F.lit(False)))
-    layout = sides.groupBy(*group).agg(blocks(is_query).alias("_query_blocks"), blocks(~is_query).alias("_item_blocks"))
-    return broadcast_if_small(checkpoint(layout.where(F.least("_query_blocks", "_item_blocks") > 0)))
+    sizes = sides.groupBy(*group).agg(F.count_if(is_query).alias("_queries"), F.count_if(~is_query).alias("_items"))
+    two_sided = sizes.where(F.least("_queries", "_items") > 0)
+    return checkpoint(two_sided.withColumns({"_query_blocks": blocks("_queries"), "_item_blocks": blocks("_items")}))
+
+
+def _plan_tasks(layout: DataFrame) -> tuple[int, int]:
+    """The number of groups, and of tasks for their tiles.
+
+    Spark would size the tasks by their bytes, but a tile's work is the product of its two sides.
+    """
+    queries, items, query_blocks, item_blocks = map(as_double, ("_queries", "_items", "_query_blocks", "_item_blocks"))
+    by_work = F.least(queries * items / _DISTANCES_PER_TASK, 2 * query_blocks * item_blocks)
+    by_rows = (queries * item_blocks + items * query_blocks) / (2 * MAX_BLOCK_ROWS)
+    groups, tasks = layout.agg(F.count("*"), F.sum(F.greatest(by_work, by_rows))).first()
+    cores = layout.sparkSession.sparkContext.defaultParallelism
+    return groups, max(math.ceil(tasks or 0), cores)
 
 
 def _nearest_in_tile(query_vectors: pa.ChunkedArray, item_vectors: pa.ChunkedArray, k: int) -> list[np.ndarray]:
@@ -105,27 +122,35 @@ def _nearest_in_tile(query_vectors: pa.ChunkedArray, item_vectors: pa.ChunkedArr
     queries, items = to_matrix(query_vectors), to_matrix(item_vectors)
     item_nos = _first_copies(items, k)
     items = items[item_nos]
-    kth = min(k, len(items)) - 1
-    item_norms = np.square(items).sum(axis=1)
-    doubled = -2 * items.T
+    item_terms = np.column_stack([-2 * items, np.square(items).sum(axis=1)])
 
     found = []
-    step = max(_DISTANCES_AT_ONCE // len(items), 16)
-    for start in range(0, len(queries), step):
-        block = queries[start : start + step]
-        # The matrix product is fast but loses digits, so it only draws up a shortlist, with a margin
-        # for that loss and for ties. The shortlist's distances are then computed directly.
-        rough = block @ doubled + item_norms
-        cutoff = np.partition(rough, kth, axis=1)[:, kth]
-        margin = 2 / TIE_SCALE + 1e-12 * (np.square(block).sum(axis=1) + np.abs(cutoff))
-        rows, columns = np.nonzero(rough <= (cutoff + margin)[:, None])
-        distances = np.square(block[rows] - items[columns]).sum(axis=1)
+    for start in range(0, len(queries), _QUERIES_AT_ONCE):
+        block = queries[start : start + _QUERIES_AT_ONCE]
+        rows, columns = _shortlist(block, item_terms, k)
+        parts = (slice(first, first + MAX_BLOCK_ROWS) for first in range(0, len(rows), MAX_BLOCK_ROWS))
+        distances = np.concatenate([np.square(block[rows[part]] - items[columns[part]]).sum(axis=1) for part in parts])
         order = np.lexsort((columns, np.rint(distances * TIE_SCALE), rows))
         best = order[_place_among_equals(rows) < k]
         found.append((start + rows[best], item_nos[columns[best]], distances[best]))
     return [np.concatenate(parts) for parts in zip(*found)]
 
 
+def _shortlist(queries: np.ndarray, item_terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that may be among a query's best ``k``, ordered by query.
+
+    One matrix product gives every distance less the query's own squared length. It loses digits, so the
+    cut-off has a margin for that and for ties. The ``k``-th lowest minimum of some groups of items is
+    no lower than the ``k``-th lowest of all, and is much cheaper to find.
+    """
+    rough = np.column_stack([queries, np.ones(len(queries))]) @ item_terms.T
+    group_starts = np.arange(0, len(item_terms), max(len(item_terms) // (8 * k), 1))
+    minima = np.sort(np.minimum.reduceat(rough, group_starts, axis=1), axis=1)
+    cutoff = minima[:, min(k, len(group_starts)) - 1]
+    margin = 2 / TIE_SCALE + 1e-12 * (np.square(queries).sum(axis=1) + np.abs(cutoff))
+    return np.divmod(np.flatnonzero(rough <= (cutoff + margin)[:, None]), len(item_terms))
+
+
 def _first_copies(items: np.ndarray, k: int) -> np.ndarray:
     """The positions that can be a hit: of equal vectors, only the first ``k``."""
     as_bytes = np.ascontiguousarray(items).view(f"V{items.shape[1] * items.itemsize}").ravel()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tallgrove.execution import local_table
-from tallgrove.operators.retrieval.approximate import approximate_knn_join
+from tallgrove.operators.retrieval.approximate import InvertedFile
 from tallgrove.operators.retrieval.neighbours import knn_join, nearest_others
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -63,13 +63,13 @@ def test_the_approximate_join_reaches_its_recall_even_without_clusters(spark):
     generator = np.random.default_rng(3)
     sides = table(spark, "query", unit_vectors(generator, 900, 24)), table(spark, "item", unit_vectors(generator, 3000, 24))
     exact = {(query, item) for query, _, item, _ in tuples(knn_join(*sides, ["query"], ["item"], 3))}
-    found = tuples(approximate_knn_join(*sides, ["query"], ["item"], 3))
+    found = tuples(InvertedFile(sides[1], ["item"]).search(sides[0], ["query"], 3))
     assert len(found) == len(exact)
     assert 0.94 <= fmean((query, item) in exact for query, _, item, _ in found) < 1
 
 
 @pytest.mark.parametrize("count", [0, 2, 5, 30])
 def test_the_approximate_join_always_fills_its_hits(spark, count):
-    copies = np.eye(3)[np.arange(count) % 2]
-    found = approximate_knn_join(table(spark, "query", np.eye(3)), table(spark, "item", copies), ["query"], ["item"], 4)
-    assert found.select("query", "item").distinct().count() == 3 * min(count, 4)
+    copies, queries = np.eye(3)[np.arange(count) % 2], np.eye(3)[np.arange(600) % 3]
+    found = InvertedFile(table(spark, "item", copies), ["item"]).search(table(spark, "query", queries), ["query"], 4)
+    assert found.select("query", "item").distinct().count() == 600 * min(count, 4)

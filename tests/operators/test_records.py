@@ -82,12 +82,16 @@ def test_json_files_must_be_exactly_one_array_of_objects(spark):
 def test_requests_name_their_failing_fields(spark):
     good = '{"Score":"-1.5e1","Age":7,"Age":8,"note":{"Age":"x"}}'
     malformed = [None, "", "7", "null", f"[{good}]", good + "]", good + good, f"{good},{good}", f"{good},{good}]"]
+    malformed += [f']],"values":[[],[{good}', f'{good}],[]],"more":[[']
     malformed += [good[:length] for length in range(1, len(good))]
     failing = [None, True, [1], {"value": 1}, "", "7,2", "7.2f", "NaN", "Infinity", "1e999", "1 2", "1\n", "1_0"]
     cases = {
         good: [(True, None, 8.0, -15.0)],
         '{"age":1}': [(False, "Age,Score", None, None)],
         '{"Age":1,"Score":2,"Age":null}': [(False, "Age", None, None)],
+        '{"Age":1,"Score":2,"Age":"x"}': [(False, "Age", None, None)],
+        '{"Age":1,"Score":2,"Age":"3"}': [(True, None, 3.0, 2.0)],
+        '{"Age":1e999,"Score":2}': [(False, "Age", None, None)],
         **{json.dumps({"Age": 1, "Score": value}): [(False, "Score", None, None)] for value in failing},
         **dict.fromkeys(malformed, [(False, "malformed", None, None)]),
     }
@@ -98,5 +102,5 @@ def test_filtering_on_the_outcome_parses_once_and_shuffles_nothing(spark):
     texts = spark.range(3).select(F.col("id").cast("string").alias("body"))
     requests = physical_plan(validate_records(texts, FIELDS).where("is_valid AND age > 1"))
     lines = physical_plan(parse_csv_files(texts, FIELDS).where("line_status = 'ok' AND age > 1"))
-    assert requests.count("from_json") == 1 and lines.count("zip_with") == 1
+    assert requests.count("explode") == 1 and requests.count("from_json") == 2 and lines.count("zip_with") == 1
     assert "Exchange" not in requests + lines
