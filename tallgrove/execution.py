@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -93,3 +93,8 @@ def run_concurrently(
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run a few different jobs side by side, as :func:`run_concurrently` does."""
+    return run_concurrently(spark, lambda job: job(), jobs)

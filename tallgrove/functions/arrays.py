@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from tallgrove.functions.numbers import as_double, is_finite
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value once however often it is used."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
 def assemble_features(columns: Sequence[str]) -> Column:
     """Pack the named columns, in this order, into an array of doubles."""
     return F.array(*map(as_double, columns))

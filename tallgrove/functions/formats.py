@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
+from tallgrove.functions.arrays import let
 from tallgrove.functions.numbers import finite, parse_decimal
 
 # As in RFC 4180, a quote is special only at the start of a field, and is doubled inside one.
@@ -44,49 +45,44 @@ def _unquote(field: Column) -> Column:
 
 
 def json_record(body: Column, names: Sequence[str]) -> Column:
-    """One record as in :func:`json_records`; null unless the body is exactly one JSON object."""
+    """One record as in :func:`json_records`; null unless the body is exactly one JSON object.
+
+    Most bodies hold bare numbers and end at their only closing brace, so that nothing can follow the
+    object. Those are read directly, at a third of the cost.
+    """
+
+    def numbers(record: Column) -> Column:
+        return F.when(record[_ERROR_FIELD].isNull(), _numbers(record, names, finite))
+
+    schema = _record_type(names, DoubleType()).add(_ERROR_FIELD, StringType())
+    direct = F.when(body.rlike(r"\A\{[^}]*+\}\z"), let(F.from_json(body, schema, _STRICT_JSON), numbers))
     records = json_records(F.concat(F.lit("["), body, F.lit("]")), names)
-    return _let(records, lambda found: F.when(F.array_size(found) == 1, F.get(found, 0)))
+    return F.coalesce(direct, let(records, lambda found: F.when(F.array_size(found) == 1, F.get(found, 0))))
 
 
 def json_records(body: Column, names: Sequence[str]) -> Column:
     """Per object, an array of the numbers in the named fields; null unless the body is one array of objects.
 
     A field that holds no finite number, bare or quoted, gives null. Of a repeated name the last counts.
-    Most bodies hold bare numbers only, so the slower reading as text is kept for those that do not.
     """
+    # from_json stops after the first value and ignores what follows. So the body is parsed as the first
+    # element of a pair, whose second is only reached if nothing is left over. That second element holds
+    # the body's hash, so that no body happens to contain it.
+    signature = F.xxhash64(body).cast("string")
+    pair = F.concat(F.lit("["), body, F.lit(f',[{{"{_MARK_FIELD}":"'), signature, F.lit('"}]]'))
 
-    def read(field_type: DataType, to_number: Callable[[Column], Column]) -> Column:
-        def numbers(record: Column) -> Column:
-            return F.transform(F.array(*[record[name] for name in names]), to_number)
-
-        return F.transform(_json_objects(body, [StructField(name, field_type) for name in names]), numbers)
+    def checked(values: Column) -> Column:
+        records, mark = F.get(values, 0), F.get(F.get(values, 1), 0)
+        is_whole = (mark[_MARK_FIELD] == signature) & F.forall(records, lambda record: record.isNotNull())
+        return F.when(is_whole, F.transform(records, lambda record: _numbers(record, names, parse_decimal)))
 
-    return F.coalesce(read(DoubleType(), finite), read(StringType(), parse_decimal))
-
-
-def _json_objects(body: Column, fields: Sequence[StructField]) -> Column:
-    """Parse ``body`` as exactly one array of objects, giving null on any error.
-
-    ``from_json`` stops after the first value and ignores what follows. So the body is parsed as the
-    middle one of three values, and the last is only reached if nothing is left over. The outer two
-    hold the body's hash, so that no body happens to contain them.
-    """
-    record_type = StructType([*fields, StructField(_MARK_FIELD, LongType())])
-    schema = StructType().add("values", ArrayType(ArrayType(record_type))).add(_ERROR_FIELD, StringType())
-    signature = F.xxhash64(body)
-    mark = F.concat(F.lit(f'[{{"{_MARK_FIELD}":'), signature.cast("string"), F.lit("}]"))
-    framed = F.concat(F.lit('{"values":['), mark, F.lit(","), body, F.lit(","), mark, F.lit("]}"))
+    schema = ArrayType(ArrayType(_record_type([*names, _MARK_FIELD], StringType())))
+    return let(F.from_json(pair, schema, _STRICT_JSON), checked)
 
-    def unframed(parsed: Column) -> Column:
-        opening, records, closing = (F.get(parsed["values"], position) for position in range(3))
-        is_signed = (F.get(opening, 0)[_MARK_FIELD] == signature) & (F.get(closing, 0)[_MARK_FIELD] == signature)
-        has_only_objects = F.forall(records, lambda record: record.isNotNull())
-        return F.when(parsed[_ERROR_FIELD].isNull() & is_signed & has_only_objects, records)
 
-    return _let(F.from_json(framed, schema, _STRICT_JSON), unframed)
+def _record_type(names: Sequence[str], field_type: DataType) -> StructType:
+    return StructType([StructField(name, field_type) for name in names])
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing the value once however often it is used."""
-    return F.get(F.transform(F.array(value), use), 0)
+def _numbers(record: Column, names: Sequence[str], to_number: Callable[[Column], Column]) -> Column:
+    return F.transform(F.array(*[record[name] for name in names]), to_number)

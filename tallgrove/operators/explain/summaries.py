@@ -35,7 +35,7 @@ def shap_waterfall(explained: DataFrame, key: Sequence[str], max_lines: int = 10
         F.array(*[F.col("feature_values")[name] for name in features]).alias("values"),
         F.array(*map(_contribution, features)).alias("amounts"),
         F.sort_array(F.array(*sizes))["feature_no"].alias("order"),
-    ).withColumn("amounts", F.transform("order", lambda number: F.get("amounts", number)))
+    ).withColumn("amounts", F.array(*[F.get("amounts", F.get("order", place)) for place in range(len(features))]))
 
     named = len(features) if len(features) <= max_lines else max_lines - 1
     amounts = F.slice("amounts", 1, named)

@@ -17,7 +17,7 @@ from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrove.execution import collect_bounded, local_table, other_columns
+from tallgrove.execution import collect_bounded, local_table, other_columns, run_together
 from tallgrove.functions.numbers import double_sql, finite
 from tallgrove.operators.learning.roles import Roles
 from tallgrove.operators.profile import exact_quartiles
@@ -120,7 +120,10 @@ def one_hot(train: DataFrame, columns: Sequence[str]) -> OneHot:
 
 def column_pipeline(train: DataFrame, roles: Roles, scaler: Scaler = standard_scale) -> PipelineModel:
     """Fit the stages that add a ``features`` vector: scaled numeric features, then category indicators."""
-    expressions = scaler(train, roles.numeric).expressions() | one_hot(train, roles.categorical).expressions()
+    scaling, encoding = run_together(
+        train.sparkSession, lambda: scaler(train, roles.numeric), lambda: one_hot(train, roles.categorical)
+    )
+    expressions = scaling.expressions() | encoding.expressions()
     slots = {_slot(position, name): sql for position, (name, sql) in enumerate(expressions.items())}
     encoded = ", ".join(f"{sql} AS `{slot}`" for slot, sql in slots.items())
     return PipelineModel(

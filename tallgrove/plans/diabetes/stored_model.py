@@ -12,6 +12,7 @@ from tallgrove.operators.learning.metrics import classification_report
 from tallgrove.operators.learning.roles import labelled
 from tallgrove.operators.learning.scoring import score
 from tallgrove.operators.learning.trees import TreeEnsemble, load_ensemble
+from tallgrove.operators.profile import box_stats
 from tallgrove.operators.sampling import sample_n
 from tallgrove.execution import spread
 from tallgrove.functions.decisions import likelier_class
@@ -41,6 +42,13 @@ def diabetes_permutation_importance(spark: SparkSession, data_dir: str) -> DataF
     return permutation_importance(spread(patients), model, PATIENTS, domain.SHUFFLES, SEED)
 
 
+def diabetes_permutation_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The box plot of each feature's 30 accuracy drops, to show which importances stand clear of the noise."""
+    drops = diabetes_permutation_importance(spark, data_dir)
+    by_repeat = drops.groupBy("repeat_no").pivot("feature", list(FEATURES)).sum("accuracy_drop")
+    return box_stats(by_repeat, FEATURES).withColumnRenamed("column_name", "feature")
+
+
 def diabetes_shapley_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each feature's contribution to every patient's log-odds.
 

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrove.execution import local_table, run_concurrently, spread
+from tallgrove.execution import local_table, run_together, spread
 from tallgrove.operators.explain.dependence import even_grids, partial_dependence
 from tallgrove.operators.explain.importance import permutation_importance, split_scores, top_features
 from tallgrove.operators.explain.shapley import shap_values
@@ -71,7 +71,7 @@ def explain(spark: SparkSession, patients: DataFrame | str, output: str) -> Data
         summary = shap_summary(explained)
         return summary.select(F.lit("shapley").alias("method"), "feature", F.col("mean_abs").alias("score"))
 
-    measured = run_concurrently(spark, lambda method: method(), [by_permutation, by_contribution])
+    measured = run_together(spark, by_permutation, by_contribution)
     zeros = [(method, feature, 0.0) for method in METHODS for feature in FEATURES]
     unused = local_table(spark, zeros, "method string, feature string, score double")
     scores = merge_batches([unused, split_scores(nodes), *measured]).groupBy("method", "feature")

@@ -12,7 +12,7 @@ from tallgrove.operators.episodes.tabular import apply_policy, fit_q_table
 from tallgrove.operators.profile import histogram
 from tallgrove.sources.sinks import write_table
 from tallgrove.sources.tables import read_table
-from tallgrove.workspace import output_folder
+from tallgrove.workspace import checkpoint, output_folder
 
 STATE_COLUMNS = ("player_sum", "dealer_card", "usable_ace")
 BASELINE_POLICY = "random"
@@ -39,7 +39,7 @@ def card_episode_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def card_policy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of each policy's returns, set against the random baseline."""
-    stats = return_stats(card_episode_returns(spark, data_dir))
+    stats = checkpoint(return_stats(card_episode_returns(spark, data_dir)))
     return stats.withColumn("gain_over_random", gain_over(stats, BASELINE_POLICY))
 
 
@@ -81,5 +81,23 @@ def card_greedy_actions(spark: SparkSession, data_dir: str, output: str | None =
     return advised.select("episode_id", "step_no", "greedy_action", "q_value", agrees)
 
 
+def card_learned_policy_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Estimate what the learned policy would have earned on the hands that each logged policy was dealt.
+
+    ``learned_return`` is the mean learned value of the games' opening states, and ``logged_return`` what
+    those games really paid. The estimate is optimistic while some moves have been seen only a few times.
+    """
+    steps = read_table(spark, data_dir, "card_steps")
+    policy = learn_card_policy(steps, output_folder(spark, output))
+    openings = steps.where(F.col("step_no") == 0).select("episode_id", *STATE_COLUMNS).distinct()
+    valued = apply_policy(openings, flatten_state(STATE_COLUMNS), policy).dropna(subset=["q_value"])
+    games = card_episode_returns(spark, data_dir).join(valued, "episode_id")
+    return games.groupBy("policy_name").agg(
+        F.count("*").alias("episodes"),
+        F.avg("total_reward").alias("logged_return"),
+        F.avg("q_value").alias("learned_return"),
+    )
+
+
 def _moves(steps: DataFrame) -> DataFrame:
     return transitions(steps, flatten_state(STATE_COLUMNS), F.col("action_code"))

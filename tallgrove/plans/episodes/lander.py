@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from tallgrove.functions.arrays import is_vector, squared_distance
 from tallgrove.operators.episodes.continuous import fit_control_policy
-from tallgrove.operators.episodes.returns import episode_returns, return_stats
+from tallgrove.operators.episodes.returns import episode_returns, gain_over, return_stats
 from tallgrove.operators.episodes.steps import transitions
 from tallgrove.sources.models import load_model, save_model
 from tallgrove.sources.tables import read_table, stream_table
 from tallgrove.streaming.episodes import finished_episodes
-from tallgrove.workspace import output_folder
+from tallgrove.workspace import checkpoint, output_folder
 
 OBSERVATION_SIZE = 8
 THRUST_SIZE = 2
+BASELINE_POLICY = "random"
 DISCOUNT = 0.99
 
 # The baseline is cut off after 100 steps; a landing succeeds from a return of 200; and a policy meets
@@ -46,6 +47,13 @@ def lander_policy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.withColumn("meets_goal", F.col("mean_return") > GOAL_MEAN_RETURN)
 
 
+def lander_baseline_comparison(spark: SparkSession, data_dir: str, step_cap: int = BASELINE_STEP_CAP) -> DataFrame:
+    """Set every policy against the random baseline on equal terms: all cut off where the baseline is."""
+    early_steps = read_table(spark, data_dir, "lander_steps").where(F.col("step_no") < step_cap)
+    stats = checkpoint(return_stats(episode_returns(early_steps)))
+    return stats.withColumn("gain_over_random", gain_over(stats, BASELINE_POLICY))
+
+
 def lander_returns_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the return of each finished landing while its steps arrive late, out of order and repeated."""
     episodes = finished_episodes(stream_table(spark, data_dir, "lander_steps"), output_folder(spark, output)).catch_up()

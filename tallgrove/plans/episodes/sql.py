@@ -26,12 +26,13 @@ CARD_RETURNS = f"""
     WITH {_CARD_RETURNS}
     SELECT episode_id, policy_name, step_count, total_reward, ending <> 'open' AS ended FROM returns"""
 
-CARD_POLICY_STATS = f"""
-    WITH {_CARD_RETURNS}
+_STATS_AGAINST_RANDOM = f"""
     SELECT {_STATS},
            mean_return - (SELECT avg(total_reward) FROM returns WHERE policy_name = 'random') AS gain_over_random
     FROM returns GROUP BY policy_name"""
 
+CARD_POLICY_STATS = f"WITH {_CARD_RETURNS} {_STATS_AGAINST_RANDOM}"
+
 CARD_RETURN_HISTOGRAM = f"""
     WITH {_CARD_RETURNS}
     SELECT policy_name, bin_no, bin_low, bin_high,
@@ -59,6 +60,8 @@ LANDER_POLICY_STATS = f"""
     SELECT {_STATS}, avg((total_reward >= 200)::INT) AS success_share, mean_return > 50 AS meets_goal
     FROM returns GROUP BY policy_name"""
 
+LANDER_CAPPED_STATS = f"WITH {_returns('lander_steps WHERE step_no < 100')} {_STATS_AGAINST_RANDOM}"
+
 FINISHED_LANDINGS = f"""
     WITH {_LANDER_RETURNS}
     SELECT episode_id, policy_name, end_step, step_count, total_reward, total_reward >= 200 AS success

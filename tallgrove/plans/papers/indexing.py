@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tallgrove.execution import spread
 from tallgrove.operators.retrieval.chunking import Chunker, chunk_text
 from tallgrove.operators.retrieval.embedding import Embedder, WordVectors
-from tallgrove.operators.retrieval.index import ChunkIndex, build_index
+from tallgrove.operators.retrieval.index import ChunkIndex, build_index, open_index
 from tallgrove.operators.retrieval.pages import Extractor, corpus_check, pdf_or_text_pages, read_pages, text_pages
+from tallgrove.sources import filesystem
 from tallgrove.sources.sinks import accepted, write_with_quarantine
 from tallgrove.sources.tables import read_table, stream_table
 from tallgrove.streaming.documents import refresh_index
@@ -31,6 +32,12 @@ def index_documents(spark: SparkSession, tables: str, folder: str, chunker: Chun
     return build_index(document_files(spark, tables), stored_embedder(spark, tables), f"{folder}/index", chunker)
 
 
+def existing_index(spark: SparkSession, tables: str, folder: str) -> ChunkIndex | None:
+    """The index that :func:`index_documents` finished in ``folder`` earlier, if there is one."""
+    path = f"{folder}/index"
+    return open_index(spark, path, stored_embedder(spark, tables)) if filesystem.is_complete(spark, path) else None
+
+
 def corpus_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each corpus has at least two readable documents and fifty pages before it is indexed."""
     return corpus_check(read_table(spark, data_dir, "paper_files"), ["corpus_id"])

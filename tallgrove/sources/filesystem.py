@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
 
+# What Spark's writers put into the folder of a table or a model.
+_WRITTEN_BY_SPARK = re.compile(r"_SUCCESS|_temporary|__magic.*|\.spark-staging-.*|part-.*|\w+=.*|metadata|stages")
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return the Hadoop file system and the Hadoop path for a URI."""
@@ -34,6 +39,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in store.listStatus(location))
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail unless ``path`` is free or holds only an earlier output, so that a mistyped path destroys nothing."""
+    foreign = [name for name in child_names(spark, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    if foreign:
+        raise FileExistsError(f"{path} is not replaced, as it holds {foreign[0]}, which no job wrote")
+
+
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Record that everything in ``folder`` has been written."""
     store, marker = locate(spark, f"{folder}/{COMPLETE_MARKER}")

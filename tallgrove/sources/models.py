@@ -17,6 +17,7 @@ class ModelNotFoundError(LookupError):
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Store preprocessing and classifier together, with their feature names and settings."""
+    filesystem.require_replaceable(spark, path)
     model.write().session(spark).overwrite().save(path)
     filesystem.mark_complete(spark, path)
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallgrove.execution import run_concurrently
 from tallgrove.operators.sampling import split_parts
 from tallgrove.sources.files import CSV_OPTIONS, read_csv
+from tallgrove.sources.filesystem import require_replaceable
 
 SECTION = "section"
 ACCEPTED = "accepted"
@@ -15,12 +17,14 @@ QUARANTINE = "quarantine"
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as the Parquet table at ``path``, in place of an earlier one."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as CSV files with a header at ``path``, in place of earlier ones."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.options(**CSV_OPTIONS).csv(path, mode="overwrite")
     has_text = any(kind == "string" for _, kind in rows.dtypes)
     return read_csv(rows.sparkSession, path, rows.schema, multi_line=has_text)
@@ -28,8 +32,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
 def write_split(split: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store the two sets of a holdout as CSV in ``<folder>/train`` and ``<folder>/test``."""
-    train, test = split_parts(split)
-    return write_csv(train, f"{folder}/train"), write_csv(test, f"{folder}/test")
+    writes = zip(split_parts(split), (f"{folder}/train", f"{folder}/test"))
+    train, test = run_concurrently(split.sparkSession, lambda write: write_csv(*write), writes)
+    return train, test
 
 
 def write_with_quarantine(rows: DataFrame, path: str, is_rejected: Column) -> DataFrame:
@@ -38,6 +43,7 @@ def write_with_quarantine(rows: DataFrame, path: str, is_rejected: Column) -> Da
     ``<path>/section=accepted`` and ``<path>/section=quarantine`` are each a Parquet table. The frame
     returned covers both; :func:`accepted` and :func:`quarantined` read only one folder of it.
     """
+    require_replaceable(rows.sparkSession, path)
     sorted_out = rows.withColumn(SECTION, F.when(is_rejected, QUARANTINE).otherwise(ACCEPTED))
     sorted_out.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=SECTION)
     return rows.sparkSession.read.schema(sorted_out.schema).parquet(path)

@@ -1,10 +1,10 @@
 """The diabetes jobs against brute-force explanations and held-out accuracy."""
 
 import math
-import random
 from collections import defaultdict
 from statistics import fmean, pstdev
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -143,6 +143,7 @@ def test_permutation_drops_are_near_their_expectation(spark, tiny_tables, trees)
 
     result = stored_model.diabetes_permutation_importance(spark, tiny_tables).collect()
     assert tuples(stored_model.diabetes_permutation_importance(spark, tiny_tables)) == tuples(result)
+    boxes = {row.feature: row for row in stored_model.diabetes_permutation_box_stats(spark, tiny_tables).collect()}
     for name in FEATURES:
         own = [row for row in result if row.feature == name]
         drops = [row.accuracy_drop for row in own]
@@ -153,6 +154,7 @@ def test_permutation_drops_are_near_their_expectation(spark, tiny_tables, trees)
         assert [drop * len(rows) for drop in drops] == pytest.approx([round(drop * len(rows)) for drop in drops])
         assert own[0].base_accuracy == pytest.approx(accuracy({}))
         assert (own[0].mean_drop, own[0].std_drop) == pytest.approx((fmean(drops), pstdev(drops)))
+        assert boxes[name][1:5] == pytest.approx((30, *np.percentile(drops, [25, 50, 75])))
         assert own[0].mean_drop == pytest.approx(expectation, abs=0.25 / math.sqrt(len(rows)))
     assert {row.accuracy_drop for row in result if row.feature == "veggies"} == {0}
     assert len({row.accuracy_drop for row in result if row.feature == "bmi"}) > 5

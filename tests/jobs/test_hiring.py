@@ -234,3 +234,7 @@ def test_the_manual_run_searches_calibrates_and_reports(spark, small_tables, fol
     assert scored.agg(F.avg("probability")).first()[0] == pytest.approx(best.mean_probability)
     assert spark.read.parquet(f"{folder}/top_features/{dated}").count() == 10
     assert spark.read.parquet(f"{folder}/class_shares/{dated}").count() == 4
+
+    files = read_table(spark, small_tables, "hiring_files")
+    served = monthly.serve_uploads(files, LATEST_RUN_DATE, folder, manual.CALIBRATED_NAME)
+    assert_same_rows(served.select("decision").distinct(), [("Contratado",), ("No contratado",)])

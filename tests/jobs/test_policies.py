@@ -1,6 +1,6 @@
 """The policies that are learned from logged episodes."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from statistics import fmean
 
 import numpy as np
@@ -10,7 +10,7 @@ from tests import brute_force
 from tests.support import assert_same_rows, load_rows, run_sql
 
 
-def test_card_values_and_greedy_moves(spark, tables):
+def test_card_values_greedy_moves_and_their_worth(spark, tables):
     moves = run_sql(tables, sql.CARD_TRANSITIONS).to_pylist()
     values = brute_force.action_values(moves, 0.99)
     visits = Counter((tuple(move["state"]), move["action_code"]) for move in moves)
@@ -33,6 +33,14 @@ def test_card_values_and_greedy_moves(spark, tables):
         advice.add((step["episode_id"], step["step_no"], action, values.get((state, action)), agrees))
     assert_same_rows(cards.card_greedy_actions(spark, tables), list(advice))
 
+    openings = {episode_id: value for episode_id, step_no, _, value, _ in advice if step_no == 0 and value is not None}
+    games = defaultdict(list)
+    for game in run_sql(tables, sql.CARD_RETURNS).to_pylist():
+        if game["episode_id"] in openings:
+            games[game["policy_name"]].append((game["total_reward"], openings[game["episode_id"]]))
+    estimates = [(policy, len(pairs), *map(fmean, zip(*pairs))) for policy, pairs in games.items()]
+    assert_same_rows(cards.card_learned_policy_evaluation(spark, tables), estimates)
+
 
 def test_the_lander_policy_covers_every_observed_step_and_resembles_good_pilots(spark, tables):
     steps = {(row["episode_id"], row["step_no"]): row for row in load_rows(tables, "lander_steps")}

@@ -20,6 +20,14 @@ def test_csv_survives_a_round_trip(spark, folder):
     assert_same_rows(files.read_csv(spark, folder, table.schema, multi_line=True), rows, tolerance=0)
 
 
+def test_a_folder_of_other_files_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            sinks.write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_available_files_are_appended_by_column_name(spark, tmp_path):
     (tmp_path / "one.csv").write_text("a,b\n1,2.5\n1,2.5\n")
     (tmp_path / "two.csv").write_text("c,a\nx,3\n")
