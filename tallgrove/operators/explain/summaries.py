@@ -25,28 +25,25 @@ def shap_waterfall(explained: DataFrame, key: Sequence[str], max_lines: int = 10
     If there are more features than lines, the last line, 'other', sums the smallest ones.
     """
     features = sorted(_features(explained))
-    sizes = [
-        F.struct((-tie_key(F.abs(_contribution(name)))).alias("order"), F.lit(number).alias("feature_no"))
-        for number, name in enumerate(features)
+    terms = [
+        F.struct(-tie_key(F.abs(amount)), F.lit(number).alias("feature_no"), amount.alias("amount"))
+        for number, amount in enumerate(map(_contribution, features))
     ]
-    ranked = explained.select(
-        *key,
-        "base_value",
-        F.array(*[F.col("feature_values")[name] for name in features]).alias("values"),
-        F.array(*map(_contribution, features)).alias("amounts"),
-        F.sort_array(F.array(*sizes))["feature_no"].alias("order"),
-    ).withColumn("amounts", F.array(*[F.get("amounts", F.get("order", place)) for place in range(len(features))]))
+    values = F.array(*[F.col("feature_values")[name] for name in features]).alias("values")
+    ranked = explained.select(*key, "base_value", values, F.sort_array(F.array(*terms)).alias("terms"))
 
     named = len(features) if len(features) <= max_lines else max_lines - 1
-    amounts = F.slice("amounts", 1, named)
+    amounts = F.slice("terms.amount", 1, named)
     if named < len(features):
-        rest = F.aggregate(F.slice("amounts", max_lines, len(features)), F.lit(0.0), lambda total, one: total + one)
-        amounts = F.concat(amounts, F.array(rest))
+        rest = F.slice("terms.amount", max_lines, len(features))
+        amounts = F.concat(amounts, F.array(F.aggregate(rest, F.lit(0.0), lambda total, amount: total + amount)))
+    shown = ranked.select(*key, "base_value", "values", "terms.feature_no", amounts.alias("amounts"))
+    # An inner explode would be given a filter for empty lists, which computes all contributions again.
+    lines = shown.select("*", F.posexplode_outer("amounts").alias("position", "contribution"))
 
     position = F.col("position")
-    feature_no = F.when(position < named, F.get("order", position))
+    feature_no = F.when(position < named, F.get("feature_no", position))
     so_far = (F.when(position >= line, F.get("amounts", line)).otherwise(0.0) for line in range(named + 1))
-    lines = ranked.withColumn("amounts", amounts).select("*", F.posexplode("amounts").alias("position", "contribution"))
     return lines.select(
         *key,
         (position + 1).alias("line_no"),

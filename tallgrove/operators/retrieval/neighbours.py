@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallgrove.execution import MAX_BROADCAST_ROWS
-from tallgrove.functions.numbers import TIE_SCALE, as_double, tie_key
+from tallgrove.functions.numbers import TIE_SCALE, tie_key
 from tallgrove.operators.ordering import top_k
 from tallgrove.operators.vectors import to_matrix
 from tallgrove.workspace import checkpoint
@@ -45,27 +45,9 @@ def knn_join(
     tie, and the lowest item key wins. A query that is listed for several groups gets its best of them
     all. Both inputs have an ``embedding`` and are read twice, so they should be stored tables.
     """
-    group = list(within) or ["_everything"]
-    queries, items = (
-        side.withColumn("_everything", F.lit(0)).select(*group, *key, "embedding").dropna(subset=group)
-        for side, key in ((queries, query_key), (items, item_key))
-    )
-    layout = _block_layout(queries, items, group, max_block_rows)
-    group_count, task_count = _plan_tasks(layout)
-    if group_count <= MAX_BROADCAST_ROWS:
-        layout = F.broadcast(layout)
-
-    def in_tiles(side: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
-        """A row lies in one block of its own side, and meets every block of the other side."""
-        blocks = {
-            f"_{own}_block": F.pmod(F.xxhash64(*key), f"_{own}_blocks"),
-            f"_{other}_block": F.explode(F.sequence(F.lit(0), F.col(f"_{other}_blocks") - 1)),
-        }
-        tile = [*group, "_query_block", "_item_block"]
-        placed = side.where(F.col("embedding").isNotNull()).join(layout, group).withColumns(blocks)
-        # Fresh column identities keep the two sides apart when they come from the same table.
-        columns = [F.col(name).alias(name) for name in (*tile, *key, "embedding")]
-        return placed.select(*columns).repartition(task_count, *tile).groupBy(*tile)
+    queries = queries.select(*within, *query_key, "embedding").dropna(subset=[*within, "embedding"])
+    items = items.select(*within, *item_key, "embedding")
+    tiling = _Tiling(queries, items, within, max_block_rows)
 
     def search_tile(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
         item_block = item_block.sort_by([(name, "ascending") for name in item_key])
@@ -74,7 +56,7 @@ def knn_join(
         return pa.table([*keys[0].columns, *keys[1].columns, distances], [*query_key, *item_key, "distance"])
 
     key_fields = [*queries.select(*query_key).schema, *items.select(*item_key).schema]
-    tiles = in_tiles(queries, query_key, "query", "item").cogroup(in_tiles(items, item_key, "item", "query"))
+    tiles = tiling.tiles(queries, query_key, "query", "item").cogroup(tiling.tiles(items, item_key, "item", "query"))
     candidates = tiles.applyInArrow(search_tile, StructType(key_fields).add("distance", "double").toNullable())
     ranked = top_k(candidates, query_key, [tie_key("distance"), *item_key], k)
     return ranked.select(*query_key, "rank_no", *item_key, "distance")
@@ -87,32 +69,51 @@ def nearest_others(vectors: DataFrame, key: str, k: int, max_block_rows: int = M
     return top_k(found.where(F.col(key) != F.col("neighbour_id")), [key], ["rank_no"], k)
 
 
-def _block_layout(queries: DataFrame, items: DataFrame, group: Sequence[str], max_block_rows: int) -> DataFrame:
-    """The rows and blocks on each side of every group. Groups that lack either side are left out."""
-    cores = queries.sparkSession.sparkContext.defaultParallelism
-
-    def blocks(size: str) -> Column:
-        for_the_cores = F.least(F.ceil(F.col(size) / MIN_BLOCK_ROWS), F.lit(math.ceil(math.sqrt(4 * cores))))
-        return F.greatest(F.ceil(F.col(size) / max_block_rows), for_the_cores)
-
-    is_query = F.col("is_query")
-    sides = queries.select(*group, F.lit(True).alias("is_query")).union(items.select(*group, F.lit(False)))
-    sizes = sides.groupBy(*group).agg(F.count_if(is_query).alias("_queries"), F.count_if(~is_query).alias("_items"))
-    two_sided = sizes.where(F.least("_queries", "_items") > 0)
-    return checkpoint(two_sided.withColumns({"_query_blocks": blocks("_queries"), "_item_blocks": blocks("_items")}))
-
-
-def _plan_tasks(layout: DataFrame) -> tuple[int, int]:
-    """The number of groups, and of tasks for their tiles.
-
-    Spark would size the tasks by their bytes, but a tile's work is the product of its two sides.
-    """
-    queries, items, query_blocks, item_blocks = map(as_double, ("_queries", "_items", "_query_blocks", "_item_blocks"))
-    by_work = F.least(queries * items / _DISTANCES_PER_TASK, 2 * query_blocks * item_blocks)
-    by_rows = (queries * item_blocks + items * query_blocks) / (2 * MAX_BLOCK_ROWS)
-    groups, tasks = layout.agg(F.count("*"), F.sum(F.greatest(by_work, by_rows))).first()
-    cores = layout.sparkSession.sparkContext.defaultParallelism
-    return groups, max(math.ceil(tasks or 0), cores)
+class _Tiling:
+    """How each group's queries and items are cut into blocks. A tile is a pair of blocks."""
+
+    def __init__(self, queries: DataFrame, items: DataFrame, group: Sequence[str], max_block_rows: int):
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        query_rows, item_rows = F.count_if("is_query").cast("double"), F.count_if(~F.col("is_query")).cast("double")
+
+        def blocks(rows: Column) -> Column:
+            for_the_cores = F.least(F.ceil(rows / MIN_BLOCK_ROWS), F.lit(math.ceil(math.sqrt(4 * cores))))
+            return F.greatest(F.ceil(rows / max_block_rows), for_the_cores)
+
+        # Spark would size the tasks by their bytes, but a tile's work is the product of its two sides.
+        query_blocks, item_blocks = blocks(query_rows), blocks(item_rows)
+        by_work = F.least(query_rows * item_rows / _DISTANCES_PER_TASK, 2 * query_blocks * item_blocks)
+        by_rows = (query_rows * item_blocks + item_rows * query_blocks) / (2 * MAX_BLOCK_ROWS)
+
+        sides = queries.select(*group, F.lit(True).alias("is_query")).union(items.select(*group, F.lit(False)))
+        sizes = sides.groupBy(*group).agg(
+            query_blocks.alias("_query_blocks"),
+            item_blocks.alias("_item_blocks"),
+            F.greatest(by_work, by_rows).alias("_tasks"),
+        )
+        layout = checkpoint(sizes.where(F.least("_query_blocks", "_item_blocks") > 0))
+        totals = layout.agg(F.count("*"), F.sum("_tasks"), F.max("_query_blocks"), F.max("_item_blocks"))
+        group_count, tasks, *most_blocks = totals.first()
+
+        self._group = list(group)
+        self._layout = F.broadcast(layout) if group_count <= MAX_BROADCAST_ROWS else layout
+        self._task_count = max(math.ceil(tasks or 0), cores)
+        self._most_blocks = dict(zip(("_query_blocks", "_item_blocks"), most_blocks))
+
+    def tiles(self, side: DataFrame, key: Sequence[str], own: str, other: str) -> GroupedData:
+        """Group one side by tile. A row lies in one block of its own side and meets every block of the other."""
+        if self._group:
+            sized = side.join(self._layout, self._group)
+        else:
+            sized = side.withColumns({name: F.lit(count or 1) for name, count in self._most_blocks.items()})
+        blocks = {
+            f"_{own}_block": F.pmod(F.xxhash64(*key), f"_{own}_blocks"),
+            f"_{other}_block": F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(f"_{other}_blocks") - 1)),
+        }
+        tile = [*self._group, "_query_block", "_item_block"]
+        # Fresh column identities keep the two sides apart when they come from the same table.
+        placed = sized.withColumns(blocks).select(*[F.col(name).alias(name) for name in (*tile, *key, "embedding")])
+        return placed.where(F.col("embedding").isNotNull()).repartition(self._task_count, *tile).groupBy(*tile)
 
 
 def _nearest_in_tile(query_vectors: pa.ChunkedArray, item_vectors: pa.ChunkedArray, k: int) -> list[np.ndarray]:

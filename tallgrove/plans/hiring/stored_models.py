@@ -79,7 +79,8 @@ def hiring_upload_scoring(
     """
     model = load_ensemble(read_table(spark, data_dir, "tree_nodes"), model_name)
     scored = score(uploaded_records(read_table(spark, data_dir, "hiring_files")), model)
-    reason = F.when(~F.col("readable"), "unreadable").when(all_finite(APPLICANTS.features), None).otherwise("incomplete")
+    is_complete = all_finite(APPLICANTS.features)
+    reason = F.when(~F.col("readable"), "unreadable").when(is_complete, None).otherwise("incomplete")
     answered = (
         scored.withColumn("reason", reason)
         .withColumn("probability", F.when(F.col("reason").isNull(), F.col("probability")))

@@ -1,7 +1,8 @@
 """The results of the document jobs, stated in DuckDB's SQL over views of the input tables."""
 
 _FILES = """
-    files AS (SELECT paper_id, corpus_id, file_name, string_split(TRY(decode(body)), chr(12)) AS pages FROM paper_files)"""
+    files AS (
+        SELECT paper_id, corpus_id, file_name, string_split(TRY(decode(body)), chr(12)) AS pages FROM paper_files)"""
 
 PAGES = f"""
     WITH {_FILES}
@@ -31,7 +32,7 @@ def _embedded(rows: str, key: str, text: str) -> str:
         FROM texts LEFT JOIN sums USING ({key})"""
 
 
-_DISTANCE = "list_sum(list_transform(a.embedding, lambda value, axis: (value::DOUBLE - b.embedding[axis]::DOUBLE) ** 2))"
+_DISTANCE = "list_sum(list_transform(a.embedding, lambda value, axis: (value - b.embedding[axis]) ** 2))"
 
 QUESTION_VECTORS = _embedded("questions", "question_id", "question")
 

@@ -77,6 +77,7 @@ def test_waterfall(spark, dirty_tables, terms):
             expected.append((patient_id, line_no, *line, total))
     waterfall = stored_model.diabetes_shapley_waterfall(spark, dirty_tables)
     assert "hashpartitioning" not in physical_plan(waterfall)
+    assert physical_plan(waterfall).count("ArrowEvalPython") == 1
     assert_same_rows(waterfall, expected)
 
 

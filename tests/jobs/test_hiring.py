@@ -147,7 +147,8 @@ def test_the_calibrated_forest_is_monotone_sharp_and_one_model(spark, small_tabl
 def test_the_forest_ranks_merit_above_gender(spark, small_tables):
     rows = {row.feature: row for row in fitting.hiring_forest_importance(spark, small_tables).collect()}
     best_gender = min(row.rank_no for name, row in rows.items() if name.startswith("gender_"))
-    assert max(rows[name].rank_no for name in ("recruitment_strategy_1", "interview_score", "skill_score")) < best_gender
+    for name in ("recruitment_strategy_1", "interview_score", "skill_score"):
+        assert rows[name].rank_no < best_gender
     assert sum(row.importance for row in rows.values()) == pytest.approx(1)
     assert sum(row.in_top_ten for row in rows.values()) == 10
 
@@ -192,7 +193,7 @@ def test_a_stopped_backfill_resumes_to_the_same_result(spark, small_tables, tmp_
     assert_same_rows(monthly.backfill(files, OCTOBER, DECEMBER, folder, quick_candidates()), unbroken, tolerance=0)
     assert files_under(f"{folder}/models/ds={OCTOBER}") == october_models
     logged = RunLog(spark, f"{folder}/run_log").runs().where(metric("fit_seconds") > 0)
-    assert_same_rows(logged.select("run_date", "run_name", metric("accuracy")), unbroken["ds", "model_name", "accuracy"])
+    assert_same_rows(logged["run_date", "run_name", metric("accuracy")], unbroken["ds", "model_name", "accuracy"])
 
 
 def test_a_rerun_replaces_its_date_alone_and_ignores_old_models(spark, small_tables, folder):

@@ -6,6 +6,7 @@ from statistics import fmean
 import numpy as np
 import pytest
 
+from tallgrove.operators.retrieval import approximate
 from tallgrove.plans.papers import answers, assistant, indexing, search, sql
 from tests import brute_force
 from tests.support import assert_same_rows, load_rows, run_sql, tuples
@@ -73,7 +74,9 @@ def test_diverse_search(spark, tables):
     assert_same_rows(search.chunk_mmr_search(spark, tables), expected)
 
 
-def test_approximate_search_finds_most_true_neighbours_with_true_distances(spark, tables):
+def test_approximate_search_finds_most_true_neighbours_with_true_distances(spark, tables, monkeypatch):
+    # So few questions would otherwise all be answered exactly.
+    monkeypatch.setattr(approximate, "_TRIAL_QUERIES", 60)
     found = tuples(search.chunk_search_approx(spark, tables))
     truth = {
         question["question_id"]: {key(hit): hit["distance"] for hit in hits}
@@ -109,10 +112,10 @@ def test_prompts(spark, tables):
 
 
 def test_answers(spark, tables):
-    expected = [
-        (asked["question_id"], len(hits), *(key(hits[0])[:2] if hits else (None, None)), brute_force.answer(asked, hits))
-        for asked, hits in questions_with_hits(tables)
-    ]
+    expected = []
+    for question, hits in questions_with_hits(tables):
+        top_page = key(hits[0])[:2] if hits else (None, None)
+        expected.append((question["question_id"], len(hits), *top_page, brute_force.answer(question, hits)))
     assert_same_rows(answers.question_answering_run(spark, tables), expected)
 
 

@@ -43,10 +43,11 @@ def test_failed_calls_are_retried_twice_and_then_keep_their_error(spark):
             raise TimeoutError("busy")
         return "done"
 
-    prompts = local_table(spark, [(text, "", "") for text in ("0", "2", "3", None)], "prompt string, context string, question string")
+    failures = [(count, "", "") for count in ("0", "2", "3", None)]
+    prompts = local_table(spark, failures, "prompt string, context string, question string")
     replies = generate(prompts, Generator(flaky, pause_seconds=0, calls_per_task=2)).drop("context", "question")
-    expected = [("0", "done", None, 1), ("2", "done", None, 3), ("3", None, "TimeoutError: busy", 3), (None, None, None, 0)]
-    assert_same_rows(replies, expected)
+    expected = [("0", "done", None, 1), ("2", "done", None, 3), ("3", None, "TimeoutError: busy", 3)]
+    assert_same_rows(replies, [*expected, (None, None, None, 0)])
 
 
 def test_stored_answers_are_read_without_calling_the_model(spark, embedder, folder):
@@ -59,7 +60,8 @@ def test_stored_answers_are_read_without_calling_the_model(spark, embedder, fold
     schema = "paper_id bigint, corpus_id bigint, file_name string, body binary"
     files = local_table(spark, [(1, 1, "a.txt", b"tarifa {question} $1 \\")], schema)
     template = "{{{language}}} {context} / {question}"
-    answers = answer_questions(questions(spark, "tarifa {context}", "otra"), files, embedder, folder, template, Generator(echo))
+    asked = questions(spark, "tarifa {context}", "otra")
+    answers = answer_questions(asked, files, embedder, folder, template, Generator(echo))
     for _ in range(2):
         assert_same_rows(answers.select("answer"), [("{español} tarifa {question} $1 \\ / tarifa {context}",), (None,)])
     assert calls.value == 1
@@ -100,7 +102,8 @@ def test_each_question_reaches_one_handler_and_ties_go_to_the_first_route(spark,
 def test_the_coverage_supervisor_asks_on_about_what_is_missing(spark, embedder):
     tools = [replying("rates", "tarifa", F.lit("tarifa alta")), replying("news", "noticias", F.lit("hoy"))]
     supervisor = CoverageSupervisor(Router(spark, {tool.name: tool.description for tool in tools}, embedder), enough=1)
-    result = supervise(questions(spark, "tarifa", "¿tarifa hoy?", "noticias ayer", None), tools, supervisor, max_turns=3)
+    asked = questions(spark, "tarifa", "¿tarifa hoy?", "noticias ayer", None)
+    result = supervise(asked, tools, supervisor, max_turns=3)
     expected = [
         (0, ["rates"], ["tarifa"], "tarifa alta"),
         (1, ["rates", "news"], ["¿tarifa hoy?", "hoy"], "tarifa alta"),
@@ -115,7 +118,7 @@ def test_a_model_can_supervise(spark):
         if prompt.question == "easy":
             return "ANSWER: known"
         if prompt.question == "lost":
-            return "ASK oracle: anything"
+            return "ASK nobody: anything"
         return "ANSWER: " + prompt.context if prompt.context else "ASK news: " + prompt.question
 
     tools = [replying("news", "noticias", F.upper("question"))]

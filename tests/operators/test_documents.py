@@ -17,7 +17,9 @@ from tests.support import assert_same_rows, physical_plan
 
 WORDS = [("sol", [3.0, 0.0]), ("mar", [0.0, 4.0]), ("sombra", [-3.0, 0.0]), ("ας", [1.0, 0.0]), ("½", [0.0, 1.0])]
 
-texts = st.lists(st.sampled_from(["a", "bb", "ccccccc", "💧", " ", "\xa0", "\n", "\n\n", "\r\n"]), max_size=60).map("".join)
+PIECES = ["a", "bb", "ccccccc", "💧", " ", "\xa0", "\n", "\n\n", "\r\n"]
+
+texts = st.lists(st.sampled_from(PIECES), max_size=60).map("".join)
 
 
 def files(spark, bodies):

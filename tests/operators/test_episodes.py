@@ -77,7 +77,8 @@ def test_late_steps_correct_episodes_across_segments(spark, episodes, tmp_path,
 
 
 def test_the_gain_over_an_absent_baseline_is_null(spark):
-    stats = return_stats(local_table(spark, [("a", 1.0), ("a", 3.0), ("b", 5.0)], "policy_name string, total_reward double"))
+    returns = local_table(spark, [("a", 1.0), ("a", 3.0), ("b", 5.0)], "policy_name string, total_reward double")
+    stats = return_stats(returns)
     gains = stats.select("*", gain_over(stats, "a"), gain_over(stats, "absent").alias("unknown"))
     assert_same_rows(gains, [("a", 2, 2.0, 1.0, 0.0, None), ("b", 1, 5.0, 0.0, 3.0, None)])
 

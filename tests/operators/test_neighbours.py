@@ -51,7 +51,9 @@ def test_neighbours_among_copies_far_from_the_origin_and_beside_an_outlier(spark
         for own, vector in enumerate(vectors)
         for hit in ranked(own, vector, [pair for pair in enumerate(vectors) if pair[0] != own], 3)
     ]
-    assert_same_rows(nearest_others(table(spark, "id", vectors), "id", 3, max_block_rows=40), expected)
+    neighbours = nearest_others(table(spark, "id", vectors), "id", 3, max_block_rows=40)
+    assert "Join" not in physical_plan(neighbours)
+    assert_same_rows(neighbours, expected)
 
 
 @pytest.mark.parametrize("count", [0, 1, 2])
@@ -61,7 +63,7 @@ def test_too_few_vectors_give_fewer_neighbours(spark, count):
 
 def test_the_approximate_join_reaches_its_recall_even_without_clusters(spark):
     generator = np.random.default_rng(3)
-    sides = table(spark, "query", unit_vectors(generator, 900, 24)), table(spark, "item", unit_vectors(generator, 3000, 24))
+    sides = [table(spark, key, unit_vectors(generator, count, 24)) for key, count in (("query", 900), ("item", 3000))]
     exact = {(query, item) for query, _, item, _ in tuples(knn_join(*sides, ["query"], ["item"], 3))}
     found = tuples(InvertedFile(sides[1], ["item"]).search(sides[0], ["query"], 3))
     assert len(found) == len(exact)

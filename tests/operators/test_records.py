@@ -60,14 +60,15 @@ def test_inferred_types_consider_every_value(spark):
             (1, "d", "double", 2, 1),
             (2, "s", "string", 2, 1),
         ],
-        "fits,wide\n9223372036854775807,9223372036854775808": [(0, "fits", "bigint", 1, 0), (1, "wide", "double", 1, 0)],
+        f"fits,wide\n{2**63 - 1},{2**63}": [(0, "fits", "bigint", 1, 0), (1, "wide", "double", 1, 0)],
         "n\n1\nn": [(0, "n", "string", 2, 0)],
     }
     assert_same_rows(infer_csv_types(bodies(spark, cases), "id"), expected_rows(cases))
 
 
 def test_json_files_must_be_exactly_one_array_of_objects(spark):
-    unreadable = [None, " ", "null", '""', "{}", '{"Age":1}', "[1]", "[{},2]", '[{},""]', "[{},null]", "[[{}]]", "[{},[]]"]
+    unreadable = [None, " ", "null", '""', "{}", '{"Age":1}']
+    unreadable += ["[1]", "[{},2]", '[{},""]', "[{},null]", "[[{}]]", "[{},[]]"]
     unreadable += ["[{}", "[{}]]", "[{}] x", "[{}],[{}]", "[{}],[{}]]", "[{},]", "[{'Age':1}]", '[{"Age":NaN}]']
     cases = {
         "[]": [],

@@ -42,7 +42,9 @@ def test_the_split_is_exact_needs_no_shuffle_and_ignores_the_layout(rows):
 
 
 def test_narrowing_over_several_passes_finds_the_same_split(spark):
-    many = spark.range(60_000).selectExpr("string(id div 7) AS file", "int(id % 7) AS line", "chr(97 + id % 3) AS label")
+    many = spark.range(60_000).selectExpr(
+        "string(id div 7) AS file", "int(id % 7) AS line", "chr(97 + id % 3) AS label"
+    )
     direct, narrowed = (stratified_split(many, ["file", "line"], "label", 1 / 3, 1, limit) for limit in (10**6, 1))
     assert narrowed.where("split_name = 'test'").count() == 20_000
     assert narrowed.exceptAll(direct).isEmpty()
