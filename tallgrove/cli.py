@@ -15,6 +15,10 @@ from tallgrove import plans
 from tallgrove.session import build_session
 
 _OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat}
+_FOLDER_OPTIONS = {
+    "output": "where the job keeps its tables, models and progress",
+    "contributions": "Shapley values that were stored earlier, to be read instead of computed",
+}
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -40,8 +44,8 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--result", help="store the result as Parquet in this new folder instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
             option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-            if parameter.name == "output":
-                command.add_argument(option, help="where the job keeps its tables, models and progress")
+            if parameter.name in _FOLDER_OPTIONS:
+                command.add_argument(option, help=_FOLDER_OPTIONS[parameter.name])
             elif type(default) in _OPTION_TYPES:
                 command.add_argument(
                     option, type=_OPTION_TYPES[type(default)], default=default, help="default: %(default)s"

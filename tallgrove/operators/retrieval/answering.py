@@ -52,9 +52,14 @@ def with_context(questions: DataFrame, hits: DataFrame) -> DataFrame:
     return questions.join(contexts, QUESTION_KEY, "left").fillna({"context": "", "hit_count": 0})
 
 
+def wanted_language(questions: DataFrame, default: str = DEFAULT_LANGUAGE) -> Column:
+    """Each question's ``lang``, or the default where that is null or there is no such column."""
+    return F.coalesce("lang", F.lit(default)) if "lang" in questions.columns else F.lit(default)
+
+
 def with_prompt(questions: DataFrame, template: str = DEFAULT_TEMPLATE, language: str = DEFAULT_LANGUAGE) -> DataFrame:
-    """Add ``prompt``, from ``context``, ``question`` and ``lang``; ``language`` stands in for a null ``lang``."""
-    wanted = F.coalesce("lang", F.lit(language))
+    """Add ``prompt``, filled from ``context``, ``question`` and the language that is wanted."""
+    wanted = wanted_language(questions, language)
     prompt = render_prompt(template, context=F.col("context"), question=F.col("question"), language=wanted)
     return questions.withColumn("prompt", prompt)
 

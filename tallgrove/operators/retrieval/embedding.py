@@ -15,8 +15,8 @@ from tallgrove.execution import collect_if_small, evaluate_once
 from tallgrove.functions.text import tokens
 from tallgrove.operators.vectors import to_matrix, to_unit_vectors
 
-# 130 MB of doubles at 64 dimensions.
-MAX_BROADCAST_WORDS = 250_000
+# Words times dimensions: 160 MB of doubles.
+MAX_BROADCAST_VALUES = 20_000_000
 
 
 class Embedder(Protocol):
@@ -29,18 +29,21 @@ class Embedder(Protocol):
 class WordVectors:
     """A table of ``token`` and ``embedding``. A text's vector is the direction of its tokens' sum.
 
-    A table of up to ``max_broadcast_words`` is sent to the executors, and embedding then shuffles
+    A table of up to ``max_broadcast_values`` is sent to the executors, and embedding then shuffles
     nothing. A larger one is joined. Both ways also add ``token_count`` and ``known_count``.
     """
 
-    def __init__(self, table: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS):
+    def __init__(self, table: DataFrame, max_broadcast_values: int = MAX_BROADCAST_VALUES):
         self._table = table.select("token", "embedding")
-        words = collect_if_small(self._table, max_broadcast_words)
-        if words is not None and words.num_rows == 0:
+        any_word = self._table.first()
+        if any_word is None:
             raise ValueError("the table of word vectors is empty")
-        self._shared = words and table.sparkSession.sparkContext.broadcast(
-            (words["token"].combine_chunks(), to_matrix(words["embedding"]))
-        )
+        self._dimensions = len(any_word.embedding)
+        self._shared = None
+        words = collect_if_small(self._table, max_broadcast_values // self._dimensions)
+        if words is not None:
+            vocabulary = words["token"].combine_chunks(), to_matrix(words["embedding"])
+            self._shared = table.sparkSession.sparkContext.broadcast(vocabulary)
 
     def embed(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``token_count``, ``known_count`` and ``embedding``."""
@@ -63,7 +66,7 @@ class WordVectors:
         return evaluate_once(rows, "_summed", summed(tokens(text))).select("*", "_summed.*")
 
     def _embed_by_join(self, rows: DataFrame, text: str) -> DataFrame:
-        dimensions = range(len(self._table.first().embedding))
+        dimensions = range(self._dimensions)
         keyed = rows.withColumn("_text_id", F.unhex(F.sha2(text, 256)))
         words = keyed.dropDuplicates(["_text_id"]).select("_text_id", F.explode(tokens(text)).alias("token"))
         sums = words.join(self._table, "token").groupBy("_text_id").agg(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallgrove.execution import run_concurrently
 from tallgrove.functions.text import render_prompt, tokens
-from tallgrove.operators.retrieval.answering import DEFAULT_LANGUAGE, Generator, generate
+from tallgrove.operators.retrieval.answering import Generator, generate, wanted_language
 from tallgrove.operators.retrieval.index import QUESTION_KEY
 from tallgrove.operators.retrieval.routing import Route, Router
 from tallgrove.sources.files import merge_batches
@@ -112,7 +112,7 @@ class ModelSupervisor:
             tools=F.lit("\n".join(f"{tool.name}: {tool.description}" for tool in tools)),
             question=F.col("question"),
             context=F.col("context"),
-            language=F.coalesce("lang", F.lit(DEFAULT_LANGUAGE)),
+            language=wanted_language(pending),
         )
         briefed = pending.withColumn("context", F.array_join(F.transform("findings", described), "\n"))
         replied = generate(briefed.withColumn("prompt", prompt), self.generator)

@@ -12,7 +12,7 @@ from tallgrove.operators.explain.importance import permutation_importance
 from tallgrove.operators.explain.shapley import shap_values
 from tallgrove.operators.learning.metrics import classification_report
 from tallgrove.operators.learning.roles import labelled
-from tallgrove.operators.learning.scoring import score
+from tallgrove.operators.learning.scoring import score, with_probability
 from tallgrove.operators.learning.trees import TreeEnsemble, load_ensemble
 from tallgrove.operators.profile import box_stats
 from tallgrove.operators.sampling import sample_n
@@ -52,39 +52,38 @@ def diabetes_permutation_box_stats(spark: SparkSession, data_dir: str) -> DataFr
 def diabetes_shapley_values(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each feature's contribution to every patient's log-odds.
 
-    The contributions are stored in the form that ``operators.explain.summaries`` reads.
+    They are stored in ``<output>/contributions``. The summary jobs take that folder as ``contributions``,
+    and compute their own if it is not given.
     """
-    explained = _explained(spark, data_dir).drop(*FEATURES)
-    return summaries.shap_table(write_table(explained, f"{output_folder(spark, output)}/contributions"), KEY)
+    stored = write_table(_explained(spark, data_dir), f"{output_folder(spark, output)}/contributions")
+    return summaries.shap_table(stored, KEY)
 
 
-def diabetes_shapley_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def diabetes_shapley_waterfall(spark: SparkSession, data_dir: str, contributions: str | None = None) -> DataFrame:
     """Each patient's nine largest contributions, one line for the rest, and the running total."""
-    return summaries.shap_waterfall(_explained(spark, data_dir), KEY)
+    return summaries.shap_waterfall(_explained(spark, data_dir, contributions), KEY)
 
 
-def diabetes_shapley_signs(spark: SparkSession, data_dir: str) -> DataFrame:
+def diabetes_shapley_signs(spark: SparkSession, data_dir: str, contributions: str | None = None) -> DataFrame:
     """The features that raise and those that lower each patient's predicted risk."""
-    return summaries.shap_signs(_explained(spark, data_dir), KEY)
+    return summaries.shap_signs(_explained(spark, data_dir, contributions), KEY)
 
 
-def diabetes_common_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+def diabetes_common_drivers(spark: SparkSession, data_dir: str, contributions: str | None = None) -> DataFrame:
     """The features that push every patient of a care group in the same direction."""
-    grouped = _explained(spark, data_dir).dropna(subset=["care_group_id"])
+    grouped = _explained(spark, data_dir, contributions).dropna(subset=["care_group_id"])
     return summaries.common_drivers(grouped, ["care_group_id"]).withColumnRenamed("row_count", "patient_count")
 
 
-def diabetes_shapley_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def diabetes_shapley_summary(spark: SparkSession, data_dir: str, contributions: str | None = None) -> DataFrame:
     """Rank the features by mean absolute contribution, with the range of their contributions."""
-    return summaries.shap_summary(_explained(spark, data_dir))
+    return summaries.shap_summary(_explained(spark, data_dir, contributions))
 
 
-def diabetes_shapley_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+def diabetes_shapley_dependence(spark: SparkSession, data_dir: str, contributions: str | None = None) -> DataFrame:
     """Each patient's value, contribution and probability for the five most influential features."""
-    patients, model = _inputs(spark, data_dir)
-    explained = shap_values(score(patients, model), model, FEATURES)
-    stored = checkpoint(explained.select(*KEY, "feature_values", "contributions", "probability"))
-    return summaries.shap_dependence(stored, KEY)
+    explained = _explained(spark, data_dir, contributions)
+    return summaries.shap_dependence(explained if contributions else checkpoint(explained), KEY)
 
 
 def diabetes_partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,6 +106,9 @@ def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TreeEnsemble
     return read_table(spark, data_dir, "patients"), model
 
 
-def _explained(spark: SparkSession, data_dir: str) -> DataFrame:
+def _explained(spark: SparkSession, data_dir: str, stored_at: str | None = None) -> DataFrame:
+    if stored_at is not None:
+        return spark.read.parquet(stored_at)
     patients, model = _inputs(spark, data_dir)
-    return shap_values(spread(patients), model, FEATURES)
+    explained = shap_values(with_probability(spread(patients), model), model, FEATURES)
+    return explained.drop(*FEATURES)

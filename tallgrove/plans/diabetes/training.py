@@ -43,7 +43,7 @@ def train(
     """
     usable = trainable(read_numeric_rows(spark, patients, "patient_id", [*FEATURES, LABEL]), PATIENTS)
     train_rows, test_rows = split_parts(stratified_split(usable, KEY, LABEL, domain.TEST_SIZE, SEED))
-    classifier = classifier or boosted_trees(n_estimators=14, max_depth=4, learning_rate=0.3, min_leaf=20, seed=SEED)
+    classifier = classifier or boosted_trees(n_estimators=12, max_depth=3, learning_rate=0.3, min_leaf=40, seed=SEED)
     model = fit_pipeline(train_rows, Preparation(PATIENTS, scaler=robust_scale), classifier)
     save_model(spark, model, _model_path(output))
     return model, test_rows

@@ -74,9 +74,9 @@ def candidate_classifiers() -> dict[str, Estimator]:
     Each level of each boosted tree is one pass over the data, so the default ensembles are short.
     """
     return {
-        "forest": random_forest(trees=50, max_depth=8, min_leaf=5, seed=SEED),
-        "boost_deep": boosted_trees(n_estimators=10, max_depth=5, learning_rate=0.3, min_leaf=10, seed=SEED),
-        "boost_light": boosted_trees(n_estimators=16, max_depth=3, learning_rate=0.2, min_leaf=20, seed=SEED),
+        "forest": random_forest(trees=40, max_depth=7, min_leaf=5, seed=SEED),
+        "boost_deep": boosted_trees(n_estimators=12, max_depth=4, learning_rate=0.3, min_leaf=20, seed=SEED),
+        "boost_light": boosted_trees(n_estimators=20, max_depth=2, learning_rate=0.2, min_leaf=20, seed=SEED),
     }
 
 

@@ -21,7 +21,7 @@ from tallgrove.operators.retrieval.chunking import Chunker
 from tallgrove.operators.retrieval.embedding import Embedder
 from tallgrove.operators.retrieval.index import Search, build_index
 from tallgrove.operators.retrieval.text_models import HostedModel
-from tallgrove.plans.papers.indexing import document_files, index_documents, stored_embedder
+from tallgrove.plans.papers.indexing import document_files, stored_embedder, stored_index
 from tallgrove.sources.files import merge_batches
 from tallgrove.sources.sinks import write_table
 from tallgrove.sources.tables import read_table
@@ -110,7 +110,7 @@ def question_prompts(
 ) -> DataFrame:
     """Join each question's retrieved chunks into one context, and fill the prompt template with it."""
     questions = read_table(spark, data_dir, "questions").where(F.col("question").isNotNull())
-    hits = index_documents(spark, data_dir, output_folder(spark, output)).search(questions, fetch=["chunk_text"])
+    hits = stored_index(spark, data_dir, output_folder(spark, output)).search(questions, fetch=["chunk_text"])
     return with_prompt(with_context(questions, hits), template).select("question_id", "context", "prompt")
 
 

@@ -11,7 +11,7 @@ from tallgrove.operators.retrieval.answering import Generator, answer_from_hits,
 from tallgrove.operators.retrieval.routing import Handler, Route, Router, route_questions
 from tallgrove.operators.retrieval.supervisor import CoverageSupervisor, ModelSupervisor, supervise
 from tallgrove.plans.papers.answers import configured_generator
-from tallgrove.plans.papers.indexing import existing_index, index_documents, stored_embedder
+from tallgrove.plans.papers.indexing import stored_embedder, stored_index
 from tallgrove.sources.sinks import write_table
 from tallgrove.sources.tables import read_table, stream_table
 from tallgrove.streaming.questions import answer_stream
@@ -39,12 +39,9 @@ def question_routing(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def question_answer_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The chat service: answer arriving questions about the documents, and queue the rest for the agent.
-
-    The index is built on the first call and kept; ``paper_index_build`` with the same output renews it.
-    """
+    """The chat service: answer arriving questions about the documents, and queue the rest for the agent."""
     folder = output_folder(spark, output)
-    index = existing_index(spark, data_dir, folder) or index_documents(spark, data_dir, folder)
+    index = stored_index(spark, data_dir, folder)
     router = Router(spark, ROUTE_DESCRIPTIONS, index.embedder)
     job = answer_stream(stream_table(spark, data_dir, "questions"), index, router, DOCUMENT_ROUTE, folder)
     return job.catch_up().drop("error")
@@ -59,7 +56,7 @@ def supervisor_agent_answers(
     ``web_search`` handler, the wider search looks through all corpora.
     """
     folder = output_folder(spark, output)
-    index = index_documents(spark, data_dir, folder)
+    index = stored_index(spark, data_dir, folder)
     hosted = configured_generator(spark)
     generator = hosted or Generator()
 

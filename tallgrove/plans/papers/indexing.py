@@ -32,10 +32,11 @@ def index_documents(spark: SparkSession, tables: str, folder: str, chunker: Chun
     return build_index(document_files(spark, tables), stored_embedder(spark, tables), f"{folder}/index", chunker)
 
 
-def existing_index(spark: SparkSession, tables: str, folder: str) -> ChunkIndex | None:
-    """The index that :func:`index_documents` finished in ``folder`` earlier, if there is one."""
-    path = f"{folder}/index"
-    return open_index(spark, path, stored_embedder(spark, tables)) if filesystem.is_complete(spark, path) else None
+def stored_index(spark: SparkSession, tables: str, folder: str) -> ChunkIndex:
+    """The index in ``<folder>/index``, which is built first if there is none. ``paper_index_build`` renews it."""
+    if filesystem.is_complete(spark, f"{folder}/index"):
+        return open_index(spark, f"{folder}/index", stored_embedder(spark, tables))
+    return index_documents(spark, tables, folder)
 
 
 def corpus_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +67,10 @@ def paper_chunking(spark: SparkSession, data_dir: str, chunk_size: int = 1000, o
 def paper_index_build(
     spark: SparkSession, data_dir: str, output: str | None = None, chunk_size: int = 1000, overlap: int = 200
 ) -> DataFrame:
-    """Chunk and embed all documents, store the searchable table, and return it as read back."""
+    """Chunk and embed all documents, store the searchable table, and return it as read back.
+
+    The search jobs and the assistant use this index if they are given the same output folder.
+    """
     index = index_documents(spark, data_dir, output_folder(spark, output), Chunker(chunk_size, overlap))
     return index.chunks.drop("file_name")
 

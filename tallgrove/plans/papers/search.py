@@ -8,7 +8,7 @@ from tallgrove.functions.arrays import is_vector
 from tallgrove.operators.retrieval.embedding import Embedder
 from tallgrove.operators.retrieval.index import Search
 from tallgrove.operators.retrieval.neighbours import nearest_others
-from tallgrove.plans.papers.indexing import index_documents, stored_embedder
+from tallgrove.plans.papers.indexing import stored_embedder, stored_index
 from tallgrove.sources.tables import read_table
 from tallgrove.workspace import output_folder
 
@@ -21,19 +21,19 @@ def question_embedding(spark: SparkSession, data_dir: str, embedder: Embedder |
 
 def chunk_similarity_search(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
     """Find the nearest chunks of its own corpus for every question, exactly."""
-    index = index_documents(spark, data_dir, output_folder(spark, output))
+    index = stored_index(spark, data_dir, output_folder(spark, output))
     return index.search(read_table(spark, data_dir, "questions"), Search(k)).drop("cosine")
 
 
 def chunk_mmr_search(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
     """Pick chunks for every question that are relevant and unlike each other, among its twenty nearest."""
-    index = index_documents(spark, data_dir, output_folder(spark, output))
+    index = stored_index(spark, data_dir, output_folder(spark, output))
     return index.search(read_table(spark, data_dir, "questions"), Search(k, "mmr")).drop("distance")
 
 
 def chunk_search_approx(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
     """Search all corpora at once for each question's nearest chunks, without comparing every pair."""
-    index = index_documents(spark, data_dir, output_folder(spark, output))
+    index = stored_index(spark, data_dir, output_folder(spark, output))
     return index.search_everywhere(read_table(spark, data_dir, "questions"), k)
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallgrove.execution import cached
+from tallgrove.execution import cached, spread
 from tallgrove.operators.records import Field, parse_csv_files
 from tallgrove.sources.incremental import AppendTable
 from tallgrove.streaming.job import StreamJob
@@ -22,8 +22,8 @@ def ingest_new_files(files: DataFrame, fields: Sequence[Field], folder: str) ->
 
     def store(batch: DataFrame, batch_no: int) -> None:
         is_ok = F.col("line_status") == "ok"
-        with cached(batch):
-            good.write(batch.where(is_ok), batch_no)
-            bad.write(batch.where(~is_ok), batch_no)
+        with cached(parse_csv_files(spread(batch), fields)) as parsed:
+            good.write(parsed.where(is_ok), batch_no)
+            bad.write(parsed.where(~is_ok), batch_no)
 
-    return StreamJob(lines, store, good.read, folder)
+    return StreamJob(files, store, good.read, folder)

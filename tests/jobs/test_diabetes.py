@@ -106,7 +106,7 @@ def test_summary(spark, dirty_tables, terms):
     assert_same_rows(stored_model.diabetes_shapley_summary(spark, dirty_tables), expected)
 
 
-def test_dependence(spark, dirty_tables, terms, patients, trees):
+def test_dependence_from_new_and_from_stored_contributions(spark, dirty_tables, terms, patients, trees, folder):
     leaders = [name for name, _ in ranked_features(terms)[:5]]
     expected = [
         (key, name, rank_no, own[name].feature_value, own[name].contribution, trees.probability(patients[key]))
@@ -114,6 +114,8 @@ def test_dependence(spark, dirty_tables, terms, patients, trees):
         for rank_no, name in enumerate(leaders, start=1)
     ]
     assert_same_rows(stored_model.diabetes_shapley_dependence(spark, dirty_tables), expected)
+    stored_model.diabetes_shapley_values(spark, dirty_tables, folder)
+    assert_same_rows(stored_model.diabetes_shapley_dependence(spark, "unused", f"{folder}/contributions"), expected)
 
 
 def test_partial_dependence_in_full_and_from_a_sample(spark, dirty_tables, patients, trees):

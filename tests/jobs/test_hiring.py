@@ -98,7 +98,7 @@ def test_the_promoted_model_is_the_champion(spark, small_tables, folder):
     champion = stored_models.hiring_champion_selection(spark, small_tables, folder).where("is_best").first()
     saved = load_ensemble(spark.read.parquet(f"{folder}/models/best_model"), "best_model")
     original = load_ensemble(read_table(spark, small_tables, "tree_nodes"), champion.model_name)
-    assert np.array_equal(saved.leaf_value, original.leaf_value)
+    assert np.array_equal(saved.leaves.value, original.leaves.value)
 
 
 def test_isotonic_calibration_is_exact(spark, tables):

@@ -65,6 +65,12 @@ def test_similarity_search(spark, tables):
     assert_same_rows(search.chunk_similarity_search(spark, tables), expected)
 
 
+def test_a_search_uses_the_index_that_was_stored(spark, tiny_tables, folder):
+    chunks = indexing.paper_index_build(spark, tiny_tables, folder, chunk_size=50, overlap=0).count()
+    longest = answers.question_prompts(spark, tiny_tables, folder).selectExpr("max(length(context))").first()[0]
+    assert longest <= 3 * 50 + 4 and spark.read.parquet(f"{folder}/index/section=accepted").count() == chunks
+
+
 def test_diverse_search(spark, tables):
     expected = [
         (question["question_id"], rank, *key(hit), hit["cosine"])

@@ -23,8 +23,8 @@ def embedder(spark):
 
 
 def questions(spark, *texts):
-    rows = [(number, 1, None, text) for number, text in enumerate(texts)]
-    return local_table(spark, rows, "question_id bigint, corpus_id bigint, lang string, question string")
+    rows = [(number, 1, text) for number, text in enumerate(texts)]
+    return local_table(spark, rows, "question_id bigint, corpus_id bigint, question string")
 
 
 def replying(name, description, reply):

@@ -74,8 +74,8 @@ def test_pdf_pages_keep_their_positions(monkeypatch):
     assert pages.read_pdf(b"first\n\nthird") == ["first", "", "third"]
 
 
-@pytest.mark.parametrize("max_broadcast_words", [100, 2])
-def test_word_vectors_give_the_same_by_lookup_and_by_join(spark, max_broadcast_words):
+@pytest.mark.parametrize("max_broadcast_values", [100, 2])
+def test_word_vectors_give_the_same_by_lookup_and_by_join(spark, max_broadcast_values):
     cases = [
         ("¡SOL_y_mar!", 3, 2, [0.6, 0.8]),
         ("¡SOL_y_mar!", 3, 2, [0.6, 0.8]),
@@ -86,7 +86,7 @@ def test_word_vectors_give_the_same_by_lookup_and_by_join(spark, max_broadcast_w
         (None, 0, 0, None),
     ]
     rows = local_table(spark, [case[:1] for case in cases], "text string")
-    assert_same_rows(word_vectors(spark, max_broadcast_words=max_broadcast_words).embed(rows, "text"), cases)
+    assert_same_rows(word_vectors(spark, max_broadcast_values=max_broadcast_values).embed(rows, "text"), cases)
 
 
 def test_a_batch_embedder_gets_small_batches_without_nulls(spark):
