@@ -7,13 +7,13 @@ Files have ``paper_id``, ``corpus_id``, ``file_name`` and ``body``. Questions ha
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrove.execution import broadcast_if_small
+from tallgrove.execution import broadcast_if_small, collect_if_small
 from tallgrove.operators.retrieval.approximate import InvertedFile
 from tallgrove.operators.retrieval.chunking import Chunker, chunk_text
 from tallgrove.operators.retrieval.diversity import diversify
@@ -30,6 +30,8 @@ INDEX_SCHEMA = """
     embedding array<double>"""
 SEARCH_TYPES = ("similarity", "mmr")
 
+_MAX_LISTED_CORPORA = 1_000
+
 
 @dataclass(frozen=True)
 class Search:
@@ -69,6 +71,13 @@ class ChunkIndex:
         """Each question's nearest chunks over all corpora, approximately."""
         return self._with_columns(self._inverted_file.search(self._vectors(questions), QUESTION_KEY, k), fetch)
 
+    def narrowed_to(self, questions: DataFrame) -> ChunkIndex:
+        """The part of the index that a small batch of questions can hit, as a filter that reaches the scan."""
+        corpora = collect_if_small(questions.select("corpus_id").dropna().distinct(), _MAX_LISTED_CORPORA)
+        if corpora is None:
+            return self
+        return replace(self, chunks=self.chunks.where(F.col("corpus_id").isin(corpora["corpus_id"].to_pylist())))
+
     @cached_property
     def _inverted_file(self) -> InvertedFile:
         return InvertedFile(self.chunks, CHUNK_KEY)

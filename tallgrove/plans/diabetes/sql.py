@@ -41,11 +41,11 @@ _SCORED = sql.tree_scores("patients", "patient_id", FEATURES, [STORED_MODEL])
 SCORED_PATIENTS = f"SELECT patient_id, leaf_sum AS log_odds, probability, prediction FROM ({_SCORED})"
 
 CLASSIFICATION_REPORT = f"""
-    WITH judged AS (SELECT diabetes, prediction, unnest([0, 1]) AS class FROM ({_SCORED}) WHERE diabetes IN (0, 1)),
+    WITH tested AS (SELECT diabetes, prediction, unnest([0, 1]) AS class FROM ({_SCORED}) WHERE diabetes IN (0, 1)),
     counts AS (
         SELECT class, count(*) FILTER (diabetes = class AND prediction = class) AS hits,
                count(*) FILTER (prediction = class) AS predicted, count(*) FILTER (diabetes = class) AS support
-        FROM judged GROUP BY class),
+        FROM tested GROUP BY class),
     classes AS (
         SELECT class::VARCHAR AS row_name, {sql.ratio("hits", "predicted")} AS p, {sql.ratio("hits", "support")} AS r,
                {sql.ratio("2 * p * r", "p + r")} AS f1, support

@@ -1,4 +1,4 @@
-"""Scoring, judging and explaining the diabetes model of the node table."""
+"""Scoring, evaluating and explaining the diabetes model of the node table."""
 
 from __future__ import annotations
 

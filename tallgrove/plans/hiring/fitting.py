@@ -11,7 +11,7 @@ from tallgrove.operators.learning.calibration import calibrate_isotonic, with_ca
 from tallgrove.operators.learning.roles import trainable
 from tallgrove.operators.learning.scoring import score, with_probability
 from tallgrove.operators.learning.training import Preparation, fit_pipeline, prepare, train_candidates
-from tallgrove.operators.learning.tuning import prepare_folds
+from tallgrove.operators.learning.tuning import fit_folds, prepare_folds
 from tallgrove.operators.sampling import split_parts
 from tallgrove.plans.hiring.domain import APPLICANTS, FOLDS, LABEL, SEED, candidate_classifiers, holdout
 from tallgrove.sources.models import save_model, save_models
@@ -51,7 +51,8 @@ def hiring_calibrated_forest(spark: SparkSession, data_dir: str, output: str | N
     """Calibrate a forest by cross-fitted isotonic regression, save it, and show each step of its scores."""
     split = holdout(_usable_applicants(spark, data_dir))
     train, _ = split_parts(split)
-    model = calibrate_isotonic(prepare_folds(train, _BALANCED, FOLDS, SEED), candidate_classifiers()["forest"])
+    folds = prepare_folds(train, _BALANCED, FOLDS, SEED)
+    model = calibrate_isotonic(folds, fit_folds(folds, candidate_classifiers()["forest"]))
     save_model(spark, model, f"{output_folder(spark, output)}/models/calibrated_forest")
     scored = with_calibration_details(split, model)
     return scored.select(*_IDENTITY, "raw_probabilities", "mapped_probabilities", "probability")

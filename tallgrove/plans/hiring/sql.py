@@ -170,12 +170,12 @@ FEATURE_MATRIX = f"""
 
 _SCORED = f"""
     scored AS ({sql.tree_scores("applicants", "application_id", APPLICANTS.features, STORED_MODELS)}),
-    judged AS (FROM scored WHERE hiring_decision IN (0, 1)),
+    tested AS (FROM scored WHERE hiring_decision IN (0, 1)),
     standings AS (
         SELECT model_name, count(*) AS row_count, count(*) FILTER (prediction = hiring_decision) AS correct_rows,
                correct_rows / row_count AS accuracy,
                row_number() OVER (ORDER BY correct_rows DESC, model_name) = 1 AS is_best
-        FROM judged GROUP BY model_name)"""
+        FROM tested GROUP BY model_name)"""
 
 STANDINGS = f"WITH {_SCORED} FROM standings"
 
@@ -184,7 +184,7 @@ MODEL_METRICS = f"""
     SELECT model_name, batch_name, row_count, {sql.ACCURACY} AS accuracy, {sql.F1} AS f1, mean_probability
     FROM (SELECT model_name, batch_name, count(*) AS row_count, avg(probability) AS mean_probability,
                  {sql.confusion_counts("prediction = 1", "hiring_decision")}
-          FROM judged GROUP BY ALL)"""
+          FROM tested GROUP BY ALL)"""
 
 THRESHOLD_SWEEP = f"""
     WITH {_SCORED}
@@ -192,7 +192,7 @@ THRESHOLD_SWEEP = f"""
            {sql.ratio("tp", "tp + fn")} AS recall, {sql.F1} AS f1, {sql.ACCURACY} AS accuracy
     FROM (SELECT model_name, cutoff_percent,
                  {sql.confusion_counts("probability >= cutoff_percent / 100", "hiring_decision")}
-          FROM (SELECT *, unnest(range(5, 100, 5))::INT AS cutoff_percent FROM judged) GROUP BY ALL)"""
+          FROM (SELECT *, unnest(range(5, 100, 5))::INT AS cutoff_percent FROM tested) GROUP BY ALL)"""
 
 PENDING_DECISIONS = f"""
     WITH {_SCORED}

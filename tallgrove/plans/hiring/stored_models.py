@@ -1,4 +1,4 @@
-"""Judging, calibrating and serving the hiring models of the node table."""
+"""Evaluating, calibrating and serving the hiring models of the node table."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Answering the table of questions, and judging the answers."""
+"""Answering the table of questions, and evaluating the answers."""
 
 from __future__ import annotations
 

@@ -38,7 +38,8 @@ def answer_stream(
     def store(batch: DataFrame, batch_no: int) -> None:
         fixed = checkpoint(batch)
         is_about_documents = F.col("route") == document_route
-        hits = index.search(fixed.where(is_about_documents), search, ["chunk_text"])
+        asked = fixed.where(is_about_documents)
+        hits = index.narrowed_to(asked).search(asked, search, ["chunk_text"])
         outcome = (
             F.when(F.col("route").isNull(), "unroutable")
             .when(~is_about_documents, "queued")
