@@ -20,8 +20,8 @@ from tallgrove.operators.retrieval.routing import Route, Router
 from tallgrove.sources.files import merge_batches
 from tallgrove.workspace import checkpoint
 
-# A supervisor sees each question with its ``findings`` so far and adds three columns: its ``answer`` as
-# things stand, and the ``tool`` to consult next with a ``query``. A null tool closes the question.
+# A supervisor sees each question with its ``findings`` so far and adds its ``answer`` as things stand, its own
+# ``error`` if any, and the ``tool`` to consult next with a ``query``. A null tool closes the question.
 Supervisor = Callable[[DataFrame, Sequence[Route]], DataFrame]
 
 _FINDINGS_TYPE = "array<struct<tool string, query string, reply string, error string>>"
@@ -38,7 +38,7 @@ To finish, write: ANSWER: <the answer, in {language}>"""
 
 
 def supervise(questions: DataFrame, tools: Sequence[Route], supervisor: Supervisor, max_turns: int = 4) -> DataFrame:
-    """Give each question an ``answer`` and the ``findings`` of up to ``max_turns`` consultations.
+    """Give each question an ``answer`` or an ``error``, and the ``findings`` of up to ``max_turns`` consultations.
 
     A tool's handler takes questions and returns their ``question_id``, ``answer`` and ``error``.
     """
@@ -46,15 +46,16 @@ def supervise(questions: DataFrame, tools: Sequence[Route], supervisor: Supervis
     pending = questions.withColumn("findings", F.array().cast(_FINDINGS_TYPE))
     closed = []
     for turn in range(max_turns + 1):
-        decided = checkpoint(supervisor(pending, tools).select(*columns, "answer", "tool", "query"))
+        decided = checkpoint(supervisor(pending, tools).select(*columns, "answer", "error", "tool", "query"))
         goes_on = F.coalesce(F.col("tool").isin([tool.name for tool in tools]), F.lit(False)) & F.lit(turn < max_turns)
-        closed.append(decided.where(~goes_on).select(*columns, "answer"))
+        stranded = F.when(F.col("answer").isNull(), F.concat(F.lit("could not go on to consult "), "tool"))
+        closed.append(decided.where(~goes_on).select(*columns, "answer", F.coalesce("error", stranded).alias("error")))
         wanted = {row.tool for row in decided.where(goes_on).select("tool").distinct().collect()}
         if not wanted:
             break
         found = _consult(decided, [tool for tool in tools if tool.name in wanted], questions.columns)
         finding = F.struct("tool", "query", "reply", "error")
-        consulted = decided.where(goes_on).join(found, QUESTION_KEY, "left")
+        consulted = decided.where(goes_on).drop("error").join(found, QUESTION_KEY, "left")
         pending = consulted.withColumn("findings", F.concat("findings", F.array(finding))).select(*columns)
     return merge_batches(closed)
 
@@ -90,6 +91,7 @@ class CoverageSupervisor:
         return assessed.withColumns(
             {
                 "answer": F.array_max(F.transform(replies, rated))["reply"],
+                "error": F.lit(None).cast("string"),
                 "tool": F.when(is_open, next_tool),
                 "query": F.when(F.array_size(replies) == 0, F.col("question")).otherwise(F.array_join(missing, " ")),
             }

@@ -4,6 +4,7 @@ from fractions import Fraction
 
 from tallgrove.operators.learning.roles import Roles
 
+# The features, in training order.
 FEATURES = (
     "age",
     "bmi",
@@ -28,6 +29,7 @@ STORED_MODEL = "diabetes"
 # The risk factors whose effect is always charted.
 CHARTED_FEATURES = ("gen_hlth", "bmi", "age", "high_bp", "high_chol")
 
+# The seed, the share held out, the sample behind a dependence chart and the shuffles per feature.
 SEED = 42
 TEST_SIZE = Fraction(1, 3)
 SAMPLE_ROWS = 1_000

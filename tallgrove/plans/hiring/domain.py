@@ -47,6 +47,7 @@ TRAINING_FEEDS = tuple(MONTHLY_FEEDS.in_force_from)
 FIRST_RUN_DATE = date(2024, 10, 5)
 LATEST_RUN_DATE = date(2025, 4, 5)
 
+# The seed, the share held out and the folds of search and calibration.
 SEED = 42
 TEST_SIZE = Fraction(1, 5)
 FOLDS = 3

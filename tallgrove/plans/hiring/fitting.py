@@ -6,6 +6,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallgrove.execution import spread
 from tallgrove.operators.explain.importance import impurity_importance
 from tallgrove.operators.learning.calibration import calibrate_isotonic, with_calibration_details
 from tallgrove.operators.learning.roles import trainable
@@ -30,7 +31,7 @@ def hiring_forest_fit(
     train, _ = split_parts(split)
     model = fit_pipeline(train, _BALANCED, classifier or candidate_classifiers()["forest"])
     save_model(spark, model, f"{output_folder(spark, output)}/models/forest")
-    return score(split, model).select(*_IDENTITY, "probability", "prediction")
+    return score(spread(split), model).select(*_IDENTITY, "probability", "prediction")
 
 
 def hiring_boosted_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,7 +55,7 @@ def hiring_calibrated_forest(spark: SparkSession, data_dir: str, output: str | N
     folds = prepare_folds(train, _BALANCED, FOLDS, SEED)
     model = calibrate_isotonic(folds, fit_folds(folds, candidate_classifiers()["forest"]))
     save_model(spark, model, f"{output_folder(spark, output)}/models/calibrated_forest")
-    scored = with_calibration_details(split, model)
+    scored = with_calibration_details(spread(split), model)
     return scored.select(*_IDENTITY, "raw_probabilities", "mapped_probabilities", "probability")
 
 

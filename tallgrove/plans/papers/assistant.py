@@ -76,4 +76,4 @@ def supervisor_agent_answers(
 
     answers = write_table(supervise(read_table(spark, data_dir, "questions"), tools, supervisor), f"{folder}/answers")
     turns, tools_used = F.array_size("findings").alias("turns"), F.col("findings.tool").alias("tools_used")
-    return answers.select("question_id", turns, tools_used, "answer")
+    return answers.select("question_id", turns, tools_used, "answer", "error")

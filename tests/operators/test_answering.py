@@ -125,3 +125,4 @@ def test_a_model_can_supervise(spark):
     result = supervise(questions(spark, "easy", "hard", "lost"), tools, ModelSupervisor(Generator(planner)))
     expected = [(0, [], "known"), (1, ["news"], "news, asked 'hard': HARD"), (2, [], None)]
     assert_same_rows(result["question_id", "findings.tool", "answer"], expected)
+    assert_same_rows(result["question_id", "error"].dropna(), [(2, "could not go on to consult nobody")])
