@@ -17,6 +17,7 @@ from tallgrove.functions.numbers import as_double
 from tallgrove.operators.learning.leaves import Leaves
 from tallgrove.operators.learning.trees import TreeEnsemble, feature_matrix
 
+# Paths over at most this many features are solved by table, with a row's pattern held in one byte.
 _PATTERN_BITS = 8
 
 
