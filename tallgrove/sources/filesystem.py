@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Collection
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 COMPLETE_MARKER = "_SUCCESS"
+MANIFEST = "_manifest"
 
-# What Spark's writers put into the folder of a table or a model.
-_WRITTEN_BY_SPARK = re.compile(r"_SUCCESS|_temporary|__magic.*|\.spark-staging-.*|part-.*|\w+=.*|metadata|stages")
+# What Spark's writers and these jobs put into the folder of a table or a model.
+_WRITTEN_BY_SPARK = re.compile(
+    r"_SUCCESS|_manifest|_temporary|__magic.*|\.spark-staging-.*|part-.*|\w+=.*|metadata|stages"
+)
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -36,7 +41,32 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     store, location = locate(spark, folder)
     if not store.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in store.listStatus(location))
+    return sorted(path.rpartition("/")[2] for path in _paths_of(spark, store.listStatus(location)))
+
+
+def complete_among(spark: SparkSession, folder: str, names: Collection[str]) -> set[str]:
+    """Those of the named subfolders whose writing ran to its end, found by one pattern."""
+    if not names:
+        return set()
+    escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+    store, pattern = locate(spark, f"{escaped}/{{{','.join(names)}}}/{COMPLETE_MARKER}")
+    return {path.split("/")[-2] for path in _paths_of(spark, store.globStatus(pattern))}
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text, such as a status or a manifest, in place of an earlier one."""
+    store, location = locate(spark, path)
+    with closing(store.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text that :func:`write_note` stored; empty if there is none."""
+    store, location = locate(spark, path)
+    if not store.exists(location):
+        return ""
+    with closing(store.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
 def require_replaceable(spark: SparkSession, path: str) -> None:
@@ -55,3 +85,11 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether the writing of ``folder`` ran to its end."""
     return exists(spark, f"{folder}/{COMPLETE_MARKER}")
+
+
+def _paths_of(spark: SparkSession, statuses: JavaObject | None) -> list[str]:
+    """The paths of a listing, fetched from the JVM as one text however many they are."""
+    if not statuses:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    return spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0").split("\0")
