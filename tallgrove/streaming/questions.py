@@ -31,12 +31,11 @@ def answer_stream(
     'failed', 'queued' or 'unroutable'. ``<folder>/queue`` gets the queued questions in full.
     """
     spark = questions.sparkSession
-    routed = router.route(questions)
     answers = AppendTable(spark, f"{folder}/answers", _ANSWER_SCHEMA)
-    queue = AppendTable(spark, f"{folder}/queue", routed.drop("embedding").schema)
+    queue = AppendTable(spark, f"{folder}/queue", f"{questions.schema.toDDL()}, route string, distance double")
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        fixed = checkpoint(batch)
+        fixed = checkpoint(router.route(batch))
         is_about_documents = F.col("route") == document_route
         asked = fixed.where(is_about_documents)
         hits = index.narrowed_to(asked).search(asked, search, ["chunk_text"])
@@ -50,4 +49,4 @@ def answer_stream(
         answers.write(answer_from_hits(fixed, hits, template, generator).withColumn("outcome", outcome), batch_no)
         queue.write(fixed.where(~is_about_documents), batch_no)
 
-    return StreamJob(routed, store, answers.read, folder)
+    return StreamJob(questions, store, answers.read, folder)

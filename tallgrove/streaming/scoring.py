@@ -67,5 +67,8 @@ def count_stream(
 
 
 def _scored_once(requests: DataFrame, key: str, fields: Sequence[Field], model: Model) -> DataFrame:
-    """Copies may arrive any time apart, so the state keeps every key, and nothing but the key."""
-    return score_requests(requests.dropDuplicates([key]), fields, model)
+    """Copies may arrive any time apart, so the state keeps every key, and nothing but the key.
+
+    They are dropped after scoring, so that the bodies of valid requests are never shuffled.
+    """
+    return score_requests(requests, fields, model).dropDuplicates([key])
