@@ -38,18 +38,7 @@ def fit_q_table(
     """
     if not 0 <= discount < 1:
         raise ValueError(f"the discount must be at least 0 and below 1, not {discount}")
-    successor = F.when(~F.col("done"), F.col("next_state")).alias("next_state")
-    outcomes = checkpoint(
-        transitions.groupBy("state", "action", successor).agg(
-            F.count("*").alias("visits"), F.sum("reward").alias("reward_sum")
-        )
-    )
-    small = collect_if_small(outcomes, max_local_outcomes)
-    if small is None:
-        values = _iterate_on_cluster(outcomes, discount, tolerance)
-    else:
-        values = _iterate_in_memory(transitions.sparkSession, small, discount, tolerance)
-
+    values = _action_values(transitions, discount, tolerance, math.inf, max_local_outcomes)
     state = Window.partitionBy("state")
     rated = values.withColumn("_best", F.max("q_value").over(state))
     lowest_best = F.min(F.when(F.col("_best") - F.col("q_value") <= GREEDY_TOLERANCE, F.col("action"))).over(state)
@@ -64,15 +53,54 @@ def apply_policy(rows: DataFrame, state: Column, q_table: DataFrame) -> DataFram
     return rows.withColumn("_state", state).join(broadcast_if_small(greedy), "_state", "left").drop("_state")
 
 
-def _updates_left(change: float, discount: float, tolerance: float) -> int:
+def evaluate_policy(
+    transitions: DataFrame,
+    q_table: DataFrame,
+    horizon: int = 1_000,
+    tolerance: float = 1e-12,
+    max_local_outcomes: int = MAX_LOCAL_OUTCOMES,
+) -> DataFrame:
+    """The undiscounted ``value`` of following a table's greedy actions from each ``state`` for ``horizon`` steps.
+
+    The transitions should be others than those that the table was learned from, or chance flatters it. A state gets
+    a row only if they show its greedy action being taken. Where the game moves on to one in which they do not, it is
+    played on as it was logged.
+    """
+    greedy = q_table.where("is_greedy").select("state", "action")
+    moves = checkpoint(transitions.select("state", "action", "reward", "done", "next_state"))
+    shown = greedy.join(moves.select("state", "action").distinct(), ["state", "action"], "left_semi")
+    shown = broadcast_if_small(checkpoint(shown.withColumnRenamed("action", "greedy_action")))
+    followed = moves.join(shown, "state", "left").where(F.coalesce("greedy_action", "action") == F.col("action"))
+    values = _action_values(followed.withColumn("action", F.lit(0)), 1.0, tolerance, horizon, max_local_outcomes)
+    return values.join(shown, "state", "left_semi").select("state", F.col("q_value").alias("value"))
+
+
+def _action_values(
+    transitions: DataFrame, discount: float, tolerance: float, max_updates: float, max_local_outcomes: int
+) -> DataFrame:
+    successor = F.when(~F.col("done"), F.col("next_state")).alias("next_state")
+    outcomes = checkpoint(
+        transitions.groupBy("state", "action", successor).agg(
+            F.count("*").alias("visits"), F.sum("reward").alias("reward_sum")
+        )
+    )
+    small = collect_if_small(outcomes, max_local_outcomes)
+    if small is None:
+        return _iterate_on_cluster(outcomes, discount, tolerance, max_updates)
+    return _iterate_in_memory(transitions.sparkSession, small, discount, tolerance, max_updates)
+
+
+def _updates_left(change: float, discount: float, tolerance: float) -> float:
     """Each update shrinks the change by the discount. This bounds the work where doubles are too coarse
     for the values ever to settle within the tolerance."""
     if change <= tolerance or discount == 0:
         return 0
-    return math.ceil(math.log(tolerance / change) / math.log(discount))
+    return math.inf if discount == 1 else math.ceil(math.log(tolerance / change) / math.log(discount))
 
 
-def _iterate_in_memory(spark: SparkSession, outcomes: pa.Table, discount: float, tolerance: float) -> DataFrame:
+def _iterate_in_memory(
+    spark: SparkSession, outcomes: pa.Table, discount: float, tolerance: float, remaining: float
+) -> DataFrame:
     # Sorted, so that sums are taken in the same order however the rows arrived.
     rows = sorted(
         (tuple(row["state"]), row["action"], tuple(row["next_state"] or ()), row["visits"], row["reward_sum"])
@@ -90,7 +118,6 @@ def _iterate_in_memory(spark: SparkSession, outcomes: pa.Table, discount: float,
     visits = np.bincount(move_of, counts)
 
     values = np.zeros(len(move_nos))
-    remaining = math.inf
     while remaining > 0:
         state_values = np.append(np.maximum.reduceat(values, first_moves), 0.0)
         updated = np.bincount(move_of, reward_sums + discount * counts * state_values[leads_to]) / visits
@@ -100,19 +127,18 @@ def _iterate_in_memory(spark: SparkSession, outcomes: pa.Table, discount: float,
     return local_table(spark, solved, _VALUES_SCHEMA)
 
 
-def _iterate_on_cluster(outcomes: DataFrame, discount: float, tolerance: float) -> DataFrame:
+def _iterate_on_cluster(outcomes: DataFrame, discount: float, tolerance: float, remaining: float) -> DataFrame:
     move = ["state", "action"]
-    values = outcomes.groupBy(*move).agg(F.sum("visits").alias("visits"), F.lit(0.0).alias("q_value"))
-    remaining = math.inf
+    # Rewards are added up once. The outcomes that end a game all lack a next state, and stay out of the joins.
+    totals = [F.sum(name).alias(name) for name in ("visits", "reward_sum")]
+    values = checkpoint(outcomes.groupBy(*move).agg(*totals, F.lit(0.0).alias("q_value")))
+    onward = outcomes.where(F.col("next_state").isNotNull())
     while remaining > 0:
         state_values = values.groupBy(F.col("state").alias("next_state")).agg(F.max("q_value").alias("best"))
-        future = discount * F.col("visits") * F.coalesce("best", F.lit(0.0))
-        backed_up = outcomes.join(state_values, "next_state", "left")
-        totals = backed_up.groupBy(*move).agg(F.sum(F.col("reward_sum") + future).alias("total"))
-        updated = F.col("total") / F.col("visits")
-        change = F.abs(updated - F.col("q_value"))
-        values = checkpoint(
-            values.join(totals, move).select(*move, "visits", updated.alias("q_value"), change.alias("change"))
-        )
+        backed_up = onward.join(state_values, "next_state")
+        futures = backed_up.groupBy(*move).agg(F.sum(F.col("visits") * F.col("best")).alias("future"))
+        updated = (F.col("reward_sum") + discount * F.coalesce("future", F.lit(0.0))) / F.col("visits")
+        changes = {"q_value": updated, "change": F.abs(updated - F.col("q_value"))}
+        values = checkpoint(values.join(futures, move, "left").withColumns(changes).drop("future"))
         remaining = min(remaining - 1, _updates_left(values.agg(F.max("change")).first()[0], discount, tolerance))
-    return values.drop("change")
+    return values.select(*move, "visits", "q_value")

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallgrove.execution import broadcast_if_small
 from tallgrove.functions.arrays import flatten_state
 from tallgrove.operators.episodes.returns import episode_returns, gain_over, return_stats
 from tallgrove.operators.episodes.steps import transitions
-from tallgrove.operators.episodes.tabular import apply_policy, fit_q_table
+from tallgrove.operators.episodes.tabular import apply_policy, evaluate_policy, fit_q_table
 from tallgrove.operators.profile import histogram
+from tallgrove.operators.sampling import seeded_hash
 from tallgrove.sources.sinks import write_table
 from tallgrove.sources.tables import read_table
 from tallgrove.workspace import checkpoint, output_folder
@@ -81,21 +83,38 @@ def card_greedy_actions(spark: SparkSession, data_dir: str, output: str | None =
     return advised.select("episode_id", "step_no", "greedy_action", "q_value", agrees)
 
 
-def card_learned_policy_evaluation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Estimate what the learned policy would have earned on the hands that each logged policy was dealt.
+def card_learned_policy_evaluation(spark: SparkSession, data_dir: str, folds: int = 3, seed: int = 42) -> DataFrame:
+    """Estimate what a learned policy would have earned on the hands that each logged policy was dealt.
 
-    ``learned_return`` is the mean learned value of the games' opening states, and ``logged_return`` what
-    those games really paid. The estimate is optimistic while some moves have been seen only a few times.
+    The games are dealt into folds. For each fold a policy is learned from the others, and its fixed actions are valued
+    without discount on that fold alone, so no game both chooses a move and pays for it. ``learned_return`` is the mean
+    value of the games' openings, and ``logged_return`` what the same games really paid. ``left_out`` counts the games
+    in neither mean: their opening is not logged, or their fold never shows the learned move for it.
     """
+    if folds < 2:
+        raise ValueError("cross-fitting needs at least two folds")
     steps = read_table(spark, data_dir, "card_steps")
-    policy = learn_card_policy(steps, output_folder(spark, output))
-    openings = steps.where(F.col("step_no") == 0).select("episode_id", *STATE_COLUMNS).distinct()
-    valued = apply_policy(openings, flatten_state(STATE_COLUMNS), policy).dropna(subset=["q_value"])
-    games = card_episode_returns(spark, data_dir).join(valued, "episode_id")
+    own_fold = F.pmod(seeded_hash(["episode_id"], seed), F.lit(folds)).cast("int")
+
+    def in_fold(state: Column) -> Column:
+        """With its fold's number in front of every state, all folds are solved at once."""
+        return F.concat(F.array("fold"), state)
+
+    moves, states = checkpoint(_moves(steps)), {name: in_fold(F.col(name)) for name in ("state", "next_state")}
+    other_folds = moves.withColumn("fold", F.explode(F.array_remove(F.lit(list(range(folds))), own_fold)))
+    policies = fit_q_table(other_folds.withColumns(states), DISCOUNT)
+    values = checkpoint(evaluate_policy(moves.withColumn("fold", own_fold).withColumns(states), policies))
+
+    first_steps = steps.where(F.col("step_no") == 0).withColumn("fold", own_fold)
+    openings = first_steps.select("episode_id", in_fold(flatten_state(STATE_COLUMNS)).alias("state")).distinct()
+    valued = openings.join(broadcast_if_small(values), "state")
+    games = card_episode_returns(spark, data_dir).join(valued, "episode_id", "left")
+    is_valued = F.col("value").isNotNull()
     return games.groupBy("policy_name").agg(
-        F.count("*").alias("episodes"),
-        F.avg("total_reward").alias("logged_return"),
-        F.avg("q_value").alias("learned_return"),
+        F.count_if(is_valued).alias("episodes"),
+        F.count_if(~is_valued).alias("left_out"),
+        F.avg(F.when(is_valued, F.col("total_reward"))).alias("logged_return"),
+        F.avg("value").alias("learned_return"),
     )
 
 

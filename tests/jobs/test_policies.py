@@ -1,11 +1,14 @@
 """The policies that are learned from logged episodes."""
 
-from collections import Counter, defaultdict
+from collections import Counter
 from statistics import fmean
 
 import numpy as np
+import pytest
 
+from tallgrove.execution import local_table
 from tallgrove.plans.episodes import cards, lander, sql
+from tallgrove.sources.tables import SCHEMAS
 from tests import brute_force
 from tests.support import assert_same_rows, load_rows, run_sql
 
@@ -33,13 +36,31 @@ def test_card_values_greedy_moves_and_their_worth(spark, tables):
         advice.add((step["episode_id"], step["step_no"], action, values.get((state, action)), agrees))
     assert_same_rows(cards.card_greedy_actions(spark, tables), list(advice))
 
-    openings = {episode_id: value for episode_id, step_no, _, value, _ in advice if step_no == 0 and value is not None}
-    games = defaultdict(list)
-    for game in run_sql(tables, sql.CARD_RETURNS).to_pylist():
-        if game["episode_id"] in openings:
-            games[game["policy_name"]].append((game["total_reward"], openings[game["episode_id"]]))
-    estimates = [(policy, len(pairs), *map(fmean, zip(*pairs))) for policy, pairs in games.items()]
-    assert_same_rows(cards.card_learned_policy_evaluation(spark, tables), estimates)
+    games = Counter(game["policy_name"] for game in run_sql(tables, sql.CARD_RETURNS).to_pylist())
+    estimates = cards.card_learned_policy_evaluation(spark, tables).collect()
+    assert {row.policy_name: row.episodes + row.left_out for row in estimates} == games
+    # No way of playing beats the house.
+    assert sum(row.episodes * row.learned_return for row in estimates if row.episodes) < 0
+
+
+def test_the_evaluation_recovers_the_known_value_of_a_noisy_game(spark, tmp_path):
+    """Each of 600 openings is seen about twenty times. Whatever is played there, the game is worth 0.5 in the end."""
+    chance, steps = np.random.default_rng(8), []
+    for game in range(12_000):
+        opening, action, luck = chance.integers(600), chance.integers(2), chance.choice([-1.0, 1.0])
+        if action:
+            steps.append((game, 0, "random", None, opening, 1, False, 1, luck, False, False))
+            steps.append((game, 1, "random", None, -1, 1, False, 0, 0.5, True, False))
+        else:
+            steps.append((game, 0, "random", None, opening, 1, False, 0, luck + 0.5, True, False))
+    steps.append((-1, 1, "opening lost", None, -1, 1, False, 0, 0.5, True, False))
+    local_table(spark, steps, SCHEMAS["card_steps"]).write.parquet(f"{tmp_path}/card_steps.parquet")
+
+    lost, played = sorted(cards.card_learned_policy_evaluation(spark, str(tmp_path)).collect())
+    assert tuple(lost) == ("opening lost", 0, 1, None, None)
+    assert played.learned_return == pytest.approx(0.5, abs=0.04) and 0 < played.left_out < 600
+    flattered = cards.card_policy_learning_run(spark, str(tmp_path)).where("is_greedy").groupBy().avg("q_value")
+    assert flattered.first()[0] > 0.62
 
 
 def test_the_lander_policy_covers_every_observed_step_and_resembles_good_pilots(spark, tables):
