@@ -40,17 +40,17 @@ class InvertedFile:
         self._key = key
         self._seed = seed
         self._item_count = items.count()
-        self._cell_count = min(math.isqrt(self._item_count), MAX_CELLS)
+        self._cell_count = min(max(math.isqrt(self._item_count), 2), MAX_CELLS)
 
     def search(self, queries: DataFrame, query_key: Sequence[str], k: int, recall: float = 0.97) -> DataFrame:
         """Like ``knn_join`` over all items, but finding about the share ``recall`` of the true neighbours.
 
         How many cells that takes depends on the data, so it is measured: a fixed number of trial queries
         is answered exactly. Every query gets ``k`` hits if there are that many items, with their exact
-        distances. Queries so few that trials and filing would cost more are simply all answered exactly.
+        distances.
         """
         queries = queries.select(*query_key, "embedding").where(F.col("embedding").isNotNull())
-        if self._cell_count < 2 or queries.count() <= _TRIAL_QUERIES + self._cell_count:
+        if self._item_count == 0:
             return knn_join(queries, self._items, query_key, self._key, k)
 
         trials = checkpoint(sample_n(queries, query_key, _TRIAL_QUERIES, self._seed).select("draw_no", "embedding"))
@@ -86,17 +86,19 @@ class InvertedFile:
 def _nearest_cells(centres: np.ndarray, count: int, sizes: np.ndarray | None = None, min_items: int = 0) -> Column:
     """A vector's ``count`` nearest cells, and more if those hold fewer than ``min_items`` items."""
 
-    def choose(closeness: np.ndarray) -> np.ndarray:
-        cells = np.argpartition(-closeness, count - 1)[:count]
-        if min_items and sizes[cells].sum() < min_items:
-            cells = np.argsort(-closeness, kind="stable")
-            return cells[: np.searchsorted(np.cumsum(sizes[cells]), min_items) + 1].astype(np.int32)
-        return cells.astype(np.int32)
+    def choose(distances: np.ndarray) -> pa.Array:
+        cells = np.argpartition(distances, count - 1, axis=1)[:, :count]
+        counts = np.full(len(cells), count)
+        if min_items and sizes[cells].sum(axis=1).min() < min_items:
+            cells = np.argsort(distances, axis=1, kind="stable")
+            counts = np.clip((np.cumsum(sizes[cells], axis=1) < min_items).sum(axis=1) + 1, count, len(centres))
+        chosen = cells[np.arange(cells.shape[1]) < counts[:, None]]
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(counts)).astype(np.int32), chosen.astype(np.int32))
 
     @F.arrow_udf("array<int>")
     def nearest_cells(vectors: pa.Array) -> pa.Array:
         blocks = np.array_split(to_matrix(vectors), math.ceil(len(vectors) / _VECTORS_AT_ONCE))
-        return pa.array([choose(row) for block in blocks for row in block @ centres.T], pa.list_(pa.int32()))
+        return pa.concat_arrays([choose(-block @ centres.T) for block in blocks])
 
     return nearest_cells("embedding")
 

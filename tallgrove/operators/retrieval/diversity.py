@@ -22,20 +22,25 @@ def diversify(candidates: DataFrame, query_key: Sequence[str], k: int, relevance
     earlier pick; ties go to the nearer candidate.
     """
 
-    def pick(vectors: np.ndarray, cosines: np.ndarray) -> list[int]:
-        likeness = vectors @ vectors.T
-        picked = [0]
-        while len(picked) < min(k, len(cosines)):
-            merit = relevance_weight * cosines - (1 - relevance_weight) * likeness[picked].max(axis=0)
-            merit[picked] = -np.inf
-            picked.append(int(np.rint(merit * TIE_SCALE).argmax()))
+    def pick(vectors: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """For many queries at once; a place without a candidate has a cosine of minus infinity."""
+        queries, picked = np.arange(len(cosines)), np.zeros((len(cosines), min(k, cosines.shape[1])), np.int32)
+        is_open, likeness = np.isfinite(cosines), np.full(cosines.shape, -1.0)
+        for turn in range(1, picked.shape[1]):
+            is_open[queries, picked[:, turn - 1]] = False
+            likeness = np.maximum(likeness, np.einsum("qcd,qd->qc", vectors, vectors[queries, picked[:, turn - 1]]))
+            merit = relevance_weight * np.where(is_open, cosines, 0) - (1 - relevance_weight) * likeness
+            picked[:, turn] = np.where(is_open, np.rint(merit * TIE_SCALE), -np.inf).argmax(axis=1)
         return picked
 
     @F.arrow_udf("array<int>")
     def picks(vector_lists: pa.Array, cosine_lists: pa.Array) -> pa.Array:
-        lists = zip(vector_lists, cosine_lists)
-        picked = [pick(to_matrix(vectors.values), cosines.values.to_numpy()) for vectors, cosines in lists]
-        return pa.array(picked, pa.list_(pa.int32()))
+        counts, flat = cosine_lists.value_lengths().to_numpy(), to_matrix(vector_lists.flatten())
+        is_filled = np.arange(counts.max()) < counts[:, None]
+        vectors, cosines = np.zeros((*is_filled.shape, flat.shape[1])), np.full(is_filled.shape, -np.inf)
+        vectors[is_filled], cosines[is_filled] = flat, cosine_lists.flatten().to_numpy()
+        bounds = np.append(0, np.cumsum(np.minimum(counts, k))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, pick(vectors, cosines)[is_filled[:, :k]])
 
     described = other_columns(candidates, *query_key, "rank_no", "embedding")
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank_no", F.struct(*described).alias("hit"), "embedding")))

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from tallgrove.execution import collect_if_small, evaluate_once
 from tallgrove.functions.text import tokens
 from tallgrove.operators.vectors import to_matrix, to_unit_vectors
+from tallgrove.workspace import checkpoint
 
 # Words times dimensions: 160 MB of doubles.
 MAX_BROADCAST_VALUES = 20_000_000
 
+_MAX_COMMON_WORDS = 10_000
+_VALUES_AT_ONCE = 1 << 18
+
 
 class Embedder(Protocol):
     """What the retrieval operators need of an embedding model."""
@@ -30,7 +34,8 @@ class WordVectors:
     """A table of ``token`` and ``embedding``. A text's vector is the direction of its tokens' sum.
 
     A table of up to ``max_broadcast_values`` is sent to the executors, and embedding then shuffles
-    nothing. A larger one is joined. Both ways also add ``token_count`` and ``known_count``.
+    nothing. Of a larger one only the commonest words are sent, and the others are joined.
+    Both ways also add ``token_count`` and ``known_count``.
     """
 
     def __init__(self, table: DataFrame, max_broadcast_values: int = MAX_BROADCAST_VALUES):
@@ -39,6 +44,7 @@ class WordVectors:
         if any_word is None:
             raise ValueError("the table of word vectors is empty")
         self._dimensions = len(any_word.embedding)
+        self._common_words = min(max_broadcast_values // self._dimensions, _MAX_COMMON_WORDS)
         self._shared = None
         words = collect_if_small(self._table, max_broadcast_values // self._dimensions)
         if words is not None:
@@ -58,20 +64,26 @@ class WordVectors:
             vocabulary, matrix = shared.value
             word_nos = pc.index_in(pc.list_flatten(token_lists), vocabulary).fill_null(-1).to_numpy()
             counts = pc.list_value_length(token_lists).to_numpy()
-            known = [numbers[numbers >= 0] for numbers in np.split(word_nos, np.cumsum(counts)[:-1])]
-            sums = np.stack([matrix.take(numbers, axis=0).sum(axis=0) for numbers in known])
-            columns = [counts, pa.array(map(len, known), pa.int32()), to_unit_vectors(sums)]
+            text_nos = np.repeat(np.arange(len(counts)), counts)[word_nos >= 0]
+            sums = _sums_per_text(matrix, word_nos[word_nos >= 0], text_nos, len(counts))
+            columns = [counts, np.bincount(text_nos, minlength=len(counts)).astype(np.int32), to_unit_vectors(sums)]
             return pa.StructArray.from_arrays(columns, names=["token_count", "known_count", "embedding"])
 
         return evaluate_once(rows, "_summed", summed(tokens(text))).select("*", "_summed.*")
 
     def _embed_by_join(self, rows: DataFrame, text: str) -> DataFrame:
-        dimensions = range(self._dimensions)
-        keyed = rows.withColumn("_text_id", F.unhex(F.sha2(text, 256)))
-        words = keyed.dropDuplicates(["_text_id"]).select("_text_id", F.explode(tokens(text)).alias("token"))
-        sums = words.join(self._table, "token").groupBy("_text_id").agg(
-            F.count("*").cast("int").alias("known_count"),
-            F.array(*[F.sum(F.get("embedding", position)) for position in dimensions]).alias("_sum"),
+        # Rows are numbered, so that equal and null texts do not share a key.
+        keyed = checkpoint(rows.withColumn("_text_id", F.monotonically_increasing_id()))
+        occurrences = keyed.select("_text_id", F.explode(tokens(text)).alias("token"))
+        uses = checkpoint(occurrences.groupBy("_text_id", "token").count())
+        # The commonest words are broadcast, which leaves no word in the shuffle with more than a small share of it.
+        by_use = uses.groupBy("token").count().orderBy(F.desc("count"), "token")
+        common = F.broadcast(checkpoint(by_use.select("token").limit(self._common_words)))
+        frequent = uses.join(F.broadcast(self._table.join(common, "token", "left_semi")), "token")
+        words = frequent.unionByName(uses.join(common, "token", "left_anti").join(self._table, "token"))
+        weighted = (F.get("embedding", at).cast("double") * F.col("count") for at in range(self._dimensions))
+        sums = words.groupBy("_text_id").agg(
+            F.sum("count").cast("int").alias("known_count"), F.array(*map(F.sum, weighted)).alias("_sum")
         )
         length = F.sqrt(F.aggregate("_sum", F.lit(0.0), lambda total, value: total + value * value))
         unit = F.when(F.col("_length") > 0, F.transform("_sum", lambda value: value / F.col("_length")))
@@ -108,3 +120,13 @@ class BatchEmbedder:
                 yield to_unit_vectors(matrix)
 
         return evaluate_once(rows, "embedding", encoded(text))
+
+
+def _sums_per_text(matrix: np.ndarray, word_nos: np.ndarray, text_nos: np.ndarray, text_count: int) -> np.ndarray:
+    """Add up each text's word vectors in their order, a cache-sized run of whole texts at a time."""
+    sums = np.zeros((text_count, matrix.shape[1]))
+    texts, starts = np.unique(text_nos, return_index=True)
+    runs = np.unique(starts * matrix.shape[1] // _VALUES_AT_ONCE, return_index=True)[1]
+    for first, last, words in zip(runs, [*runs[1:], len(texts)], np.split(word_nos, starts[runs[1:]])):
+        sums[texts[first:last]] = np.add.reduceat(matrix.take(words, axis=0), starts[first:last] - starts[first])
+    return sums

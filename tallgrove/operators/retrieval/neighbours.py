@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallgrove.execution import MAX_BROADCAST_ROWS
+from tallgrove.execution import MAX_BROADCAST_ROWS, broadcast_if_small
 from tallgrove.functions.numbers import TIE_SCALE, tie_key
 from tallgrove.operators.ordering import top_k
 from tallgrove.operators.vectors import to_matrix
@@ -27,6 +27,7 @@ MIN_BLOCK_ROWS = 1_024
 MAX_BLOCK_ROWS = 65_536
 
 _QUERIES_AT_ONCE = 64
+_MUTUAL_ROWS_AT_ONCE = 1_024
 _DISTANCES_PER_TASK = 20_000_000
 
 
@@ -63,10 +64,77 @@ def knn_join(
 
 
 def nearest_others(vectors: DataFrame, key: str, k: int, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
-    """For each vector, the ``k`` nearest other vectors of the same table, as ``neighbour_id``."""
-    others = vectors.select(F.col(key).alias("neighbour_id"), "embedding")
-    found = knn_join(vectors, others, [key], ["neighbour_id"], k + 1, max_block_rows=max_block_rows)
-    return top_k(found.where(F.col(key) != F.col("neighbour_id")), [key], ["rank_no"], k)
+    """For each vector, the ``k`` nearest other vectors of the same table, as ``neighbour_id``.
+
+    Of equal vectors only the ``k + 1`` with the lowest keys can be anyone's neighbour, so only those are searched;
+    the others take the neighbours of the last of them, to whom they are no nearer. Distance is mutual, so each pair
+    of blocks is multiplied once and serves both.
+    """
+    vectors = vectors.select(key, "embedding").dropna()
+    searched = checkpoint(top_k(vectors, ["embedding"], [key], k + 1))
+    row_count, crowds = searched.select(F.count("*"), F.count_if(F.col("rank_no") > k)).first()
+    found = _nearest_within(searched.drop("rank_no"), key, k, row_count, max_block_rows)
+    if not crowds:
+        return found
+    found, last_searched = checkpoint(found), searched.where(F.col("rank_no") > k).drop("rank_no")
+    shared = checkpoint(last_searched.join(found, key).withColumnRenamed(key, "_last"))
+    others = vectors.join(broadcast_if_small(shared, MAX_BLOCK_ROWS), "embedding").where(F.col(key) > F.col("_last"))
+    return found.unionByName(others.select(*found.columns))
+
+
+def _nearest_within(vectors: DataFrame, key: str, k: int, row_count: int, max_block_rows: int) -> DataFrame:
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    for_the_cores = min(math.ceil(row_count / MIN_BLOCK_ROWS), math.ceil(math.sqrt(8 * cores)))
+    n_blocks = max(math.ceil(row_count / max_block_rows), for_the_cores, 1)
+
+    def search_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by([("_block", "ascending"), (key, "ascending")])
+        blocks = tile["_block"].to_numpy()
+        in_first = int(np.count_nonzero(blocks == tile["_low"][0].as_py()))
+        second = range(len(blocks)) if tile["_low"][0] == tile["_high"][0] else range(in_first, len(blocks))
+        own, others, distances = _mutually_nearest(to_matrix(tile["embedding"]), range(in_first), second, k)
+        return pa.table([tile[key].take(own), tile[key].take(others), distances], [key, "neighbour_id", "distance"])
+
+    block, other = F.col("_block"), F.col("_other")
+    tiles = (
+        vectors.withColumn("_block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
+        .withColumn("_other", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+        .select(key, "embedding", block, F.least(block, other).alias("_low"), F.greatest(block, other).alias("_high"))
+        .repartition(n_blocks * n_blocks, "_low", "_high")
+    )
+    schema = vectors.select(key, F.col(key).alias("neighbour_id"), F.lit(0.0).alias("distance")).schema.toNullable()
+    candidates = tiles.groupBy("_low", "_high").applyInArrow(search_tile, schema)
+    ranked = top_k(candidates, [key], [tie_key("distance"), "neighbour_id"], k)
+    return ranked.select(key, "rank_no", "neighbour_id", "distance")
+
+
+def _mutually_nearest(vectors: np.ndarray, first: range, second: range, k: int) -> list[np.ndarray]:
+    """Positions and distances of the best ``k`` that each vector of two ranges has in the other, itself apart."""
+    squares, ones = np.square(vectors).sum(axis=1), np.ones(len(vectors))
+    cutoffs = np.full(len(vectors), np.inf)
+    best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
+    for top in first[::_MUTUAL_ROWS_AT_ONCE]:
+        rows = slice(top, min(top + _MUTUAL_ROWS_AT_ONCE, first.stop))
+        left, found = np.column_stack([-2 * vectors[rows], squares[rows], ones[rows]]), [best]
+        for start in range(max(second.start, top), second.stop, _MUTUAL_ROWS_AT_ONCE):
+            columns = slice(start, min(start + _MUTUAL_ROWS_AT_ONCE, second.stop))
+            rough = left @ np.column_stack([vectors[columns], ones[columns], squares[columns]]).T
+            if rows == columns:
+                np.fill_diagonal(rough, np.inf)
+            for side, own, other in [(rough, rows, columns), (rough.T, columns, rows)][: 1 + (rows != columns)]:
+                minima = [part.min(axis=1, initial=np.inf) for part in np.array_split(side, 2 * k, axis=1)]
+                cutoffs[own] = np.minimum(cutoffs[own], np.sort(minima, axis=0)[k - 1])
+                limits = cutoffs[own] + _margin(squares[own], cutoffs[own])
+                near, far = np.nonzero(side < limits[:, None])
+                found.append(_with_distances(vectors, near + own.start, vectors, far + other.start))
+                kept = _best_few(*found[-1], k)
+                found[-1] = [part[kept] for part in found[-1]]
+        merged = [np.concatenate(parts) for parts in zip(*found)]
+        kept = _best_few(*merged, k)
+        best = [part[kept] for part in merged]
+        is_kth = _place_among_equals(best[0]) == k - 1
+        cutoffs[best[0][is_kth]] = best[2][is_kth]
+    return best
 
 
 class _Tiling:
@@ -129,14 +197,29 @@ def _nearest_in_tile(query_vectors: pa.ChunkedArray, item_vectors: pa.ChunkedArr
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         block = queries[start : start + _QUERIES_AT_ONCE]
         rows, columns = _shortlist(block, item_terms, k)
-        parts = (slice(first, first + MAX_BLOCK_ROWS) for first in range(0, len(rows), MAX_BLOCK_ROWS))
-        distances = np.concatenate([np.square(block[rows[part]] - items[columns[part]]).sum(axis=1) for part in parts])
-        order = np.lexsort((columns, np.rint(distances * TIE_SCALE), rows))
-        best = order[_place_among_equals(rows) < k]
+        _, _, distances = _with_distances(block, rows, items, columns)
+        best = _best_few(rows, columns, distances, k)
         found.append((start + rows[best], item_nos[columns[best]], distances[best]))
     return [np.concatenate(parts) for parts in zip(*found)]
 
 
+def _with_distances(left: np.ndarray, rows: np.ndarray, right: np.ndarray, columns: np.ndarray) -> list[np.ndarray]:
+    """Pairs of positions, and their distances at full precision."""
+    parts = (slice(first, first + MAX_BLOCK_ROWS) for first in range(0, len(rows) + 1, MAX_BLOCK_ROWS))
+    distances = [np.square(left[rows[part]] - right[columns[part]]).sum(axis=1) for part in parts]
+    return [rows, columns, np.concatenate(distances)]
+
+
+def _best_few(rows: np.ndarray, columns: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
+    """Which pairs are among the best ``k`` of their row, by row and rank."""
+    order = np.lexsort((columns, np.rint(distances * TIE_SCALE), rows))
+    return order[_place_among_equals(rows[order]) < k]
+
+
+def _margin(squared_lengths: np.ndarray, cutoffs: np.ndarray) -> np.ndarray:
+    return 2 / TIE_SCALE + 1e-12 * (squared_lengths + np.abs(cutoffs))
+
+
 def _shortlist(queries: np.ndarray, item_terms: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs that may be among a query's best ``k``, ordered by query.
 
@@ -148,7 +231,7 @@ def _shortlist(queries: np.ndarray, item_terms: np.ndarray, k: int) -> tuple[np.
     group_starts = np.arange(0, len(item_terms), max(len(item_terms) // (8 * k), 1))
     minima = np.sort(np.minimum.reduceat(rough, group_starts, axis=1), axis=1)
     cutoff = minima[:, min(k, len(group_starts)) - 1]
-    margin = 2 / TIE_SCALE + 1e-12 * (np.square(queries).sum(axis=1) + np.abs(cutoff))
+    margin = _margin(np.square(queries).sum(axis=1), cutoff)
     return np.divmod(np.flatnonzero(rough <= (cutoff + margin)[:, None]), len(item_terms))
 
 

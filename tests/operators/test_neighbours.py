@@ -52,10 +52,22 @@ def test_neighbours_among_copies_far_from_the_origin_and_beside_an_outlier(spark
         for hit in ranked(own, vector, [pair for pair in enumerate(vectors) if pair[0] != own], 3)
     ]
     neighbours = nearest_others(table(spark, "id", vectors), "id", 3, max_block_rows=40)
-    assert "Join" not in physical_plan(neighbours)
+    assert "Cartesian" not in physical_plan(neighbours) and "NestedLoop" not in physical_plan(neighbours)
     assert_same_rows(neighbours, expected)
 
 
+def test_neighbours_without_copies_need_no_join_and_are_exact_across_the_parts_of_a_tile(spark):
+    vectors = np.unique(np.random.default_rng(4).integers(0, 12, (15_000, 4)), axis=0).astype(float)
+    neighbours = nearest_others(table(spark, "id", vectors), "id", 3)
+    assert "Join" not in physical_plan(neighbours)
+    expected = []
+    for own in range(0, len(vectors), 20):
+        distances = np.square(vectors - vectors[own]).sum(axis=1)
+        nearest = np.argsort(distances, kind="stable")[1:4].tolist()
+        expected += [(own, rank_no, other, distances[other]) for rank_no, other in enumerate(nearest, start=1)]
+    assert_same_rows([row for row in tuples(neighbours) if row[0] % 20 == 0], expected)
+
+
 @pytest.mark.parametrize("count", [0, 1, 2])
 def test_too_few_vectors_give_fewer_neighbours(spark, count):
     assert nearest_others(table(spark, "id", np.eye(2)[:count]), "id", 3).count() == count * (count - 1)
