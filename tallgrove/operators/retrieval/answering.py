@@ -7,14 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallgrove.execution import evaluate_once
 from tallgrove.functions.numbers import ratio
 from tallgrove.functions.text import join_context, render_prompt, tokens
 from tallgrove.operators.retrieval.index import QUESTION_KEY, ChunkIndex, Search
-from tallgrove.operators.retrieval.text_models import Prompt, TextModel, best_matching_line
+from tallgrove.operators.retrieval.text_models import ModelSetupError, Prompt, TextModel, best_matching_line
 
 DEFAULT_TEMPLATE = "Context: {context}\nQuestion: {question}\nLanguage: {language}\nAnswer:"
 DEFAULT_LANGUAGE = "español"
@@ -30,12 +30,20 @@ class Generator:
     calls_per_task: int = 1
 
     def ask(self, prompt: Prompt) -> dict:
-        """Call the model until it answers or the retries are used up, doubling the pause each time."""
+        """Call the model until it answers or the retries are used up, doubling the pause each time.
+
+        A reply that is not valid text counts as a failure. Only a :class:`ModelSetupError` is passed on.
+        """
         for attempt in range(1, self.retries + 2):
             try:
-                return {"answer": self.model(prompt), "attempts": attempt}
+                reply = self.model(prompt)
+                if not isinstance(reply, str):
+                    raise TypeError(f"the reply is {type(reply).__name__}, not text")
+                return {"answer": reply.encode().decode(), "attempts": attempt}
+            except ModelSetupError:
+                raise
             except Exception as failure:
-                error = f"{type(failure).__name__}: {failure}"
+                error = f"{type(failure).__name__}: {failure}".encode(errors="replace").decode()
             if attempt <= self.retries:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
         return {"error": error, "attempts": attempt}
@@ -67,8 +75,8 @@ def with_prompt(questions: DataFrame, template: str = DEFAULT_TEMPLATE, language
 def generate(prompts: DataFrame, generator: Generator = Generator()) -> DataFrame:
     """Call the model for every row with a ``prompt``, and add ``answer``, ``error`` and ``attempts``.
 
-    A call that keeps failing leaves its error in the row and the job goes on. Every action on the
-    result calls the model again, so store it before using it.
+    A call that keeps failing leaves its error in the row and the job goes on; a model that is set up wrongly
+    ends the job at its first call. Every action on the result calls the model again, so store it before using it.
     """
 
     def answer(text: str | None, context: str, question: str) -> dict:

@@ -6,8 +6,9 @@ Files have ``paper_id``, ``corpus_id``, ``file_name`` and ``body``. Questions ha
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from tallgrove.operators.retrieval.diversity import diversify
 from tallgrove.operators.retrieval.embedding import Embedder
 from tallgrove.operators.retrieval.neighbours import knn_join
 from tallgrove.operators.retrieval.pages import Extractor, read_pages, text_pages
+from tallgrove.sources import filesystem
 from tallgrove.sources.sinks import SECTION, accepted, write_with_quarantine
 from tallgrove.workspace import checkpoint
 
@@ -33,6 +35,10 @@ SEARCH_TYPES = ("similarity", "mmr")
 _MAX_LISTED_CORPORA = 1_000
 
 
+class StaleIndexError(RuntimeError):
+    """A stored index was built from other inputs or settings than those that it is to be searched for."""
+
+
 @dataclass(frozen=True)
 class Search:
     """How many chunks a question gets, and whether they are its nearest or a diverse pick of those."""
@@ -106,14 +112,38 @@ def embedded_chunks(
 
 
 def build_index(
-    files: DataFrame, embedder: Embedder, path: str, chunker: Chunker = Chunker(), extractor: Extractor = text_pages
+    files: DataFrame,
+    embedder: Embedder,
+    path: str,
+    chunker: Chunker = Chunker(),
+    extractor: Extractor = text_pages,
+    inputs: str = "",
 ) -> ChunkIndex:
-    """Index the files at ``path``, in place of an earlier index, and quarantine those that are unreadable."""
-    chunks = embedded_chunks(files, embedder, chunker, extractor)
-    write_with_quarantine(chunks, path, F.col("error").isNotNull())
-    return open_index(files.sparkSession, path, embedder)
+    """Index the files at ``path``, in place of an earlier index, and quarantine those that are unreadable.
+
+    A manifest is written last. It records the chunker and ``inputs``, which is any text that identifies the files
+    and the embedding model.
+    """
+    spark = files.sparkSession
+    write_with_quarantine(embedded_chunks(files, embedder, chunker, extractor), path, F.col("error").isNotNull())
+    filesystem.write_note(spark, f"{path}/{filesystem.MANIFEST}", _manifest(chunker, inputs))
+    return open_index(spark, path, embedder, chunker, inputs)
+
 
+def has_index(spark: SparkSession, path: str) -> bool:
+    """Whether the building of an index at ``path`` ran to its end."""
+    return bool(filesystem.read_note(spark, f"{path}/{filesystem.MANIFEST}"))
 
-def open_index(spark: SparkSession, path: str, embedder: Embedder) -> ChunkIndex:
-    """Open an index that was built earlier with the same embedding model."""
+
+def open_index(
+    spark: SparkSession, path: str, embedder: Embedder, chunker: Chunker = Chunker(), inputs: str = ""
+) -> ChunkIndex:
+    """Open an index, and refuse it unless it was built with this chunker from these inputs."""
+    stored, wanted = filesystem.read_note(spark, f"{path}/{filesystem.MANIFEST}"), _manifest(chunker, inputs)
+    if stored != wanted:
+        raise StaleIndexError(f"the index at {path} was built for {stored or 'nothing'}, not for {wanted}")
     return ChunkIndex(accepted(spark.read.schema(f"{INDEX_SCHEMA}, {SECTION} string").parquet(path)), embedder)
+
+
+def _manifest(chunker: Chunker, inputs: str) -> str:
+    return json.dumps({"inputs": inputs, **asdict(chunker)})

@@ -24,7 +24,7 @@ from tallgrove.workspace import checkpoint
 # ``error`` if any, and the ``tool`` to consult next with a ``query``. A null tool closes the question.
 Supervisor = Callable[[DataFrame, Sequence[Route]], DataFrame]
 
-_FINDINGS_TYPE = "array<struct<tool string, query string, reply string, error string>>"
+_FINDINGS_TYPE = "array<struct<tool string, query string, reply string, source string, error string>>"
 
 _DECISION_TEMPLATE = """You answer a question with the help of these tools:
 {tools}
@@ -40,21 +40,31 @@ To finish, write: ANSWER: <the answer, in {language}>"""
 def supervise(questions: DataFrame, tools: Sequence[Route], supervisor: Supervisor, max_turns: int = 4) -> DataFrame:
     """Give each question an ``answer`` or an ``error``, and the ``findings`` of up to ``max_turns`` consultations.
 
-    A tool's handler takes questions and returns their ``question_id``, ``answer`` and ``error``.
+    A tool's handler takes questions and returns their ``question_id``, ``answer`` and ``error``, and may name
+    the ``source`` of each answer. ``stop_reason`` says why a question was closed: 'finished', 'failed', 'unknown_tool',
+    or 'turn_limit' if the supervisor wanted to go on, in which case any answer is provisional.
     """
     columns = [*questions.columns, "findings"]
     pending = questions.withColumn("findings", F.array().cast(_FINDINGS_TYPE))
     closed = []
     for turn in range(max_turns + 1):
         decided = checkpoint(supervisor(pending, tools).select(*columns, "answer", "error", "tool", "query"))
-        goes_on = F.coalesce(F.col("tool").isin([tool.name for tool in tools]), F.lit(False)) & F.lit(turn < max_turns)
+        is_known = F.coalesce(F.col("tool").isin([tool.name for tool in tools]), F.lit(False))
+        goes_on = is_known & F.lit(turn < max_turns)
         stranded = F.when(F.col("answer").isNull(), F.concat(F.lit("could not go on to consult "), "tool"))
-        closed.append(decided.where(~goes_on).select(*columns, "answer", F.coalesce("error", stranded).alias("error")))
+        reason = (
+            F.when(is_known, "turn_limit")
+            .when(F.col("tool").isNotNull(), "unknown_tool")
+            .when(F.col("error").isNotNull(), "failed")
+            .otherwise("finished")
+        )
+        outcome = ["answer", F.coalesce("error", stranded).alias("error"), reason.alias("stop_reason")]
+        closed.append(decided.where(~goes_on).select(*columns, *outcome))
         wanted = {row.tool for row in decided.where(goes_on).select("tool").distinct().collect()}
         if not wanted:
             break
         found = _consult(decided, [tool for tool in tools if tool.name in wanted], questions.columns)
-        finding = F.struct("tool", "query", "reply", "error")
+        finding = F.struct("tool", "query", "reply", "source", "error")
         consulted = decided.where(goes_on).drop("error").join(found, QUESTION_KEY, "left")
         pending = consulted.withColumn("findings", F.concat("findings", F.array(finding))).select(*columns)
     return merge_batches(closed)
@@ -134,6 +144,7 @@ def _consult(decided: DataFrame, tools: Sequence[Route], question_columns: Seque
     def ask(tool: Route) -> DataFrame:
         queries = decided.where(F.col("tool") == tool.name).withColumn("question", F.col("query"))
         replies = tool.handler(queries.select(*question_columns))
-        return replies.select(*QUESTION_KEY, F.col("answer").alias("reply"), "error")
+        source = F.col("source") if "source" in replies.columns else F.lit(None).cast("string")
+        return replies.select(*QUESTION_KEY, F.col("answer").alias("reply"), source.alias("source"), "error")
 
     return merge_batches(run_concurrently(decided.sparkSession, ask, tools))

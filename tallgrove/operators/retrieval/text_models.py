@@ -5,12 +5,20 @@ from __future__ import annotations
 import json
 import os
 import re
+import urllib.error
 import urllib.request
 from collections.abc import Callable
 from dataclasses import dataclass
 
 _TOKEN = re.compile(r"[^\W_]+")
 
+# Unauthorized, forbidden and not found: the key or the address is wrong.
+_SETUP_STATUSES = (401, 403, 404)
+
+
+class ModelSetupError(RuntimeError):
+    """A model cannot answer any prompt as it is configured, so trying again or going on is pointless."""
+
 
 @dataclass(frozen=True)
 class Prompt:
@@ -48,6 +56,13 @@ class HostedModel:
         body = {"model": self.name, "temperature": 0, "messages": [{"role": "user", "content": prompt.text}]}
         request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
         if self.key_variable is not None:
+            if not os.environ.get(self.key_variable):
+                raise ModelSetupError(f"the executors' environment has no key in {self.key_variable}")
             request.add_unredirected_header("Authorization", f"Bearer {os.environ[self.key_variable]}")
-        with self.open_url(request, timeout=self.timeout_seconds) as response:
-            return json.load(response)["choices"][0]["message"]["content"]
+        try:
+            with self.open_url(request, timeout=self.timeout_seconds) as response:
+                return json.load(response)["choices"][0]["message"]["content"]
+        except urllib.error.HTTPError as refusal:
+            if refusal.code in _SETUP_STATUSES:
+                raise ModelSetupError(f"the endpoint of {self.name} answered with status {refusal.code}") from refusal
+            raise

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from urllib.request import urlopen
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from tallgrove.operators.retrieval.chunking import Chunker
 from tallgrove.operators.retrieval.embedding import Embedder
 from tallgrove.operators.retrieval.index import Search, build_index
 from tallgrove.operators.retrieval.text_models import HostedModel
-from tallgrove.plans.papers.indexing import document_files, stored_embedder, stored_index
+from tallgrove.plans.papers.indexing import document_files, index_documents, stored_embedder, stored_index
 from tallgrove.sources.files import merge_batches
 from tallgrove.sources.sinks import write_table
 from tallgrove.sources.tables import read_table
@@ -91,7 +92,7 @@ def retrieval_sweep(
     return merge_batches(run_concurrently(spark, summarize, settings))
 
 
-def configured_generator(spark: SparkSession) -> Generator | None:
+def configured_generator(spark: SparkSession, open_url: Callable = urlopen) -> Generator | None:
     """The hosted text model that the session names, or None if it names none.
 
     The settings are ``url``, ``name``, and optionally ``keyVariable`` and ``callsPerTask``, all below
@@ -101,32 +102,41 @@ def configured_generator(spark: SparkSession) -> Generator | None:
     if url is None:
         return None
     key_variable = spark.conf.get(f"{HOSTED_MODEL_SETTINGS}.keyVariable", None)
-    model = HostedModel(url, spark.conf.get(f"{HOSTED_MODEL_SETTINGS}.name"), key_variable)
+    model = HostedModel(url, spark.conf.get(f"{HOSTED_MODEL_SETTINGS}.name"), key_variable, open_url=open_url)
     return Generator(model, calls_per_task=int(spark.conf.get(f"{HOSTED_MODEL_SETTINGS}.callsPerTask", "4")))
 
 
 def question_prompts(
-    spark: SparkSession, data_dir: str, output: str | None = None, template: str = DEFAULT_TEMPLATE
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    template: str = DEFAULT_TEMPLATE,
+    chunk_size: int = 1000,
+    overlap: int = 200,
 ) -> DataFrame:
     """Join each question's retrieved chunks into one context, and fill the prompt template with it."""
     questions = read_table(spark, data_dir, "questions").where(F.col("question").isNotNull())
-    hits = stored_index(spark, data_dir, output_folder(spark, output)).search(questions, fetch=["chunk_text"])
+    index = stored_index(spark, data_dir, output_folder(spark, output), Chunker(chunk_size, overlap))
+    hits = index.search(questions, fetch=["chunk_text"])
     return with_prompt(with_context(questions, hits), template).select("question_id", "context", "prompt")
 
 
 def question_answering_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Index the documents, retrieve context for every question, and answer it with the offline text model."""
-    answers = _answers(spark, data_dir, output)
+    answers = _answers(spark, data_dir, read_table(spark, data_dir, "questions"), output)
     return answers.select("question_id", "hit_count", "top_paper_id", "top_page_no", "answer")
 
 
-def hosted_model_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hosted_model_answers(
+    spark: SparkSession, data_dir: str, output: str | None = None, open_url: Callable = urlopen
+) -> DataFrame:
     """Answer every question with the session's hosted model, with two retries and an error kept per row.
 
     A session that names no hosted model gets the offline one; ``model_name`` says which has answered.
+    ``open_url`` sends the requests. A missing or refused key ends the job at once.
     """
-    hosted = configured_generator(spark)
-    answers = _answers(spark, data_dir, output, hosted or Generator())
+    hosted = configured_generator(spark, open_url)
+    answers = _answers(spark, data_dir, read_table(spark, data_dir, "questions"), output, hosted or Generator())
     model_name = F.lit(hosted.model.name if hosted else "offline").alias("model_name")
     return answers.select("question_id", model_name, "hit_count", "answer", "attempts", "error")
 
@@ -134,8 +144,7 @@ def hosted_model_answers(spark: SparkSession, data_dir: str, output: str | None
 def answer_comparison(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Put expected and generated answers side by side, with the share of tokens that they have in common."""
     questions = read_table(spark, data_dir, "questions").where(F.col("expected").isNotNull())
-    files, embedder = document_files(spark, data_dir), stored_embedder(spark, data_dir)
-    answers = answer_questions(questions, files, embedder, output_folder(spark, output))
+    answers = _answers(spark, data_dir, questions, output)
     return compare_answers(answers.select("question_id", "expected", "answer"))
 
 
@@ -145,7 +154,9 @@ def retrieval_settings_sweep(spark: SparkSession, data_dir: str, output: str | N
     return retrieval_sweep(read_table(spark, data_dir, "questions"), files, embedder, output_folder(spark, output))
 
 
-def _answers(spark: SparkSession, data_dir: str, output: str | None, generator: Generator = Generator()) -> DataFrame:
-    files, embedder = document_files(spark, data_dir), stored_embedder(spark, data_dir)
-    questions = read_table(spark, data_dir, "questions")
-    return answer_questions(questions, files, embedder, output_folder(spark, output), generator=generator)
+def _answers(
+    spark: SparkSession, tables: str, questions: DataFrame, output: str | None, generator: Generator = Generator()
+) -> DataFrame:
+    folder = output_folder(spark, output)
+    answers = rag_answer(questions, index_documents(spark, tables, folder), generator=generator)
+    return write_table(answers, f"{folder}/answers")

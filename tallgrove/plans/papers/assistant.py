@@ -1,21 +1,26 @@
-"""The assistant in front of the documents: routing, the chat stream and the supervisor."""
+"""The assistant in front of the documents: routing, the chat stream, the search agent and the supervisor."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrove.operators.retrieval.answering import Generator, answer_from_hits, rag_answer
+from tallgrove.execution import spread
+from tallgrove.operators.retrieval.answering import Generator, answer_from_hits
+from tallgrove.operators.retrieval.chunking import Chunker
+from tallgrove.operators.retrieval.index import QUESTION_KEY
 from tallgrove.operators.retrieval.routing import Handler, Route, Router, route_questions
+from tallgrove.operators.retrieval.search_agent import Agent, KeywordSearch, SearchTool, answer_by_search, nearest_hit
 from tallgrove.operators.retrieval.supervisor import CoverageSupervisor, ModelSupervisor, supervise
 from tallgrove.plans.papers.answers import configured_generator
 from tallgrove.plans.papers.indexing import stored_embedder, stored_index
 from tallgrove.sources.sinks import write_table
 from tallgrove.sources.tables import read_table, stream_table
 from tallgrove.streaming.questions import answer_stream
-from tallgrove.workspace import output_folder
+from tallgrove.workspace import checkpoint, output_folder
 
 DOCUMENT_ROUTE = "papers"
 AGENT_ROUTE = "agent"
@@ -26,6 +31,9 @@ ROUTE_DESCRIPTIONS = {
     AGENT_ROUTE: "buscar noticias web hoy reciente",
 }
 
+# The search agent's tools, with the code points of a snippet that each quotes. The first wins a tie.
+SEARCH_TOOLS = {"web": None, "encyclopedia": 100}
+
 
 def question_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Send each question to the inbox of the documents or of the search agent, whichever fits it best."""
@@ -38,35 +46,67 @@ def question_routing(spark: SparkSession, data_dir: str, output: str | None = No
     return routed.select("question_id", "route", "distance")
 
 
-def question_answer_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def question_answer_stream(
+    spark: SparkSession, data_dir: str, output: str | None = None, chunk_size: int = 1000, overlap: int = 200
+) -> DataFrame:
     """The chat service: answer arriving questions about the documents, and queue the rest for the agent."""
     folder = output_folder(spark, output)
-    index = stored_index(spark, data_dir, folder)
+    index = stored_index(spark, data_dir, folder, Chunker(chunk_size, overlap))
     router = Router(spark, ROUTE_DESCRIPTIONS, index.embedder)
     job = answer_stream(stream_table(spark, data_dir, "questions"), index, router, DOCUMENT_ROUTE, folder)
     return job.catch_up().drop("error")
 
 
+def search_agent_answers(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    tools: Mapping[str, SearchTool] | None = None,
+    agent: Agent = nearest_hit,
+) -> DataFrame:
+    """Answer every question without the documents, through a web search and an encyclopedia, naming the source.
+
+    Unless other ``tools`` are given, both search the table of snippets of their kind by keyword.
+    """
+    if tools is None:
+        snippets, embedder = read_table(spark, data_dir, "search_snippets"), stored_embedder(spark, data_dir)
+        tools = {
+            kind: KeywordSearch(spread(snippets.where(F.col("source_kind") == kind)), embedder, max_chars)
+            for kind, max_chars in SEARCH_TOOLS.items()
+        }
+    return answer_by_search(read_table(spark, data_dir, "questions"), tools, output_folder(spark, output), agent)
+
+
 def supervisor_agent_answers(
-    spark: SparkSession, data_dir: str, output: str | None = None, web_search: Handler | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    web_search: Handler | None = None,
+    max_turns: int = 4,
+    chunk_size: int = 1000,
+    overlap: int = 200,
 ) -> DataFrame:
     """Answer each question through a supervisor that may consult its documents and a wider search repeatedly.
 
-    The session's hosted model supervises if there is one, and a word-coverage rule if not. Without a
-    ``web_search`` handler, the wider search looks through all corpora.
+    The session's hosted model supervises if there is one, and a word-coverage rule if not; ``supervisor`` says which.
+    Without a ``web_search`` handler, the wider search looks through all corpora. ``sources`` names, turn by turn, the
+    corpora that the consulted chunks came from, and ``stop_reason`` is 'turn_limit' where ``max_turns`` cut a
+    question off.
     """
     folder = output_folder(spark, output)
-    index = stored_index(spark, data_dir, folder)
+    index = stored_index(spark, data_dir, folder, Chunker(chunk_size, overlap))
     hosted = configured_generator(spark)
     generator = hosted or Generator()
 
-    def search_all_corpora(questions: DataFrame) -> DataFrame:
-        hits = index.search_everywhere(questions, fetch=["chunk_text"])
-        return answer_from_hits(questions, hits, generator=generator)
+    def answer_from(search: Callable[..., DataFrame], questions: DataFrame) -> DataFrame:
+        hits = checkpoint(search(questions, fetch=["chunk_text", "corpus_id"]))
+        corpora = F.array_join(F.sort_array(F.collect_set("corpus_id")), ", ")
+        sources = hits.groupBy(*QUESTION_KEY).agg(F.concat(F.lit("corpus "), corpora).alias("source"))
+        return answer_from_hits(questions, hits, generator=generator).join(sources, QUESTION_KEY, "left")
 
     handlers = {
-        DOCUMENT_ROUTE: partial(rag_answer, index=index, generator=generator),
-        AGENT_ROUTE: web_search or search_all_corpora,
+        DOCUMENT_ROUTE: partial(answer_from, index.search),
+        AGENT_ROUTE: web_search or partial(answer_from, index.search_everywhere),
     }
     tools = [Route(name, description, handlers[name]) for name, description in ROUTE_DESCRIPTIONS.items()]
     if hosted:
@@ -74,6 +114,12 @@ def supervisor_agent_answers(
     else:
         supervisor = CoverageSupervisor(Router(spark, ROUTE_DESCRIPTIONS, index.embedder))
 
-    answers = write_table(supervise(read_table(spark, data_dir, "questions"), tools, supervisor), f"{folder}/answers")
-    turns, tools_used = F.array_size("findings").alias("turns"), F.col("findings.tool").alias("tools_used")
-    return answers.select("question_id", turns, tools_used, "answer", "error")
+    supervised = supervise(read_table(spark, data_dir, "questions"), tools, supervisor, max_turns)
+    return write_table(supervised, f"{folder}/answers").select(
+        "question_id",
+        F.lit(hosted.model.name if hosted else "word coverage").alias("supervisor"),
+        F.array_size("findings").alias("turns"),
+        F.col("findings.tool").alias("tools_used"),
+        F.col("findings.source").alias("sources"),
+        *("answer", "stop_reason", "error"),
+    )

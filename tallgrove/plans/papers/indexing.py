@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from tallgrove.execution import spread
 from tallgrove.operators.retrieval.chunking import Chunker, chunk_text
 from tallgrove.operators.retrieval.embedding import Embedder, WordVectors
-from tallgrove.operators.retrieval.index import ChunkIndex, build_index, open_index
+from tallgrove.operators.retrieval.index import ChunkIndex, build_index, has_index, open_index
 from tallgrove.operators.retrieval.pages import Extractor, corpus_check, pdf_or_text_pages, read_pages, text_pages
-from tallgrove.sources import filesystem
 from tallgrove.sources.sinks import accepted, write_with_quarantine
-from tallgrove.sources.tables import read_table, stream_table
+from tallgrove.sources.tables import read_table, stream_table, table_fingerprint
 from tallgrove.streaming.documents import refresh_index
 from tallgrove.workspace import output_folder
 
@@ -29,14 +28,18 @@ def document_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def index_documents(spark: SparkSession, tables: str, folder: str, chunker: Chunker = Chunker()) -> ChunkIndex:
     """Index all uploaded files in ``<folder>/index`` with the stored embedding model."""
-    return build_index(document_files(spark, tables), stored_embedder(spark, tables), f"{folder}/index", chunker)
+    files, embedder = document_files(spark, tables), stored_embedder(spark, tables)
+    return build_index(files, embedder, f"{folder}/index", chunker, inputs=_index_inputs(spark, tables))
 
 
-def stored_index(spark: SparkSession, tables: str, folder: str) -> ChunkIndex:
-    """The index in ``<folder>/index``, which is built first if there is none. ``paper_index_build`` renews it."""
-    if filesystem.is_complete(spark, f"{folder}/index"):
-        return open_index(spark, f"{folder}/index", stored_embedder(spark, tables))
-    return index_documents(spark, tables, folder)
+def stored_index(spark: SparkSession, tables: str, folder: str, chunker: Chunker = Chunker()) -> ChunkIndex:
+    """The index in ``<folder>/index``, which is built first if there is none.
+
+    One that was built from other files, word vectors or chunk sizes is refused; ``paper_index_build`` renews it.
+    """
+    if not has_index(spark, f"{folder}/index"):
+        return index_documents(spark, tables, folder, chunker)
+    return open_index(spark, f"{folder}/index", stored_embedder(spark, tables), chunker, _index_inputs(spark, tables))
 
 
 def corpus_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +72,7 @@ def paper_index_build(
 ) -> DataFrame:
     """Chunk and embed all documents, store the searchable table, and return it as read back.
 
-    The search jobs and the assistant use this index if they are given the same output folder.
+    The search jobs and the assistant use this index if they are given the same output folder and chunk sizes.
     """
     index = index_documents(spark, data_dir, output_folder(spark, output), Chunker(chunk_size, overlap))
     return index.chunks.drop("file_name")
@@ -80,3 +83,7 @@ def paper_index_refresh_stream(spark: SparkSession, data_dir: str, output: str |
     files = stream_table(spark, data_dir, "paper_files")
     index = refresh_index(files, stored_embedder(spark, data_dir), output_folder(spark, output)).catch_up()
     return index.select("corpus_id", "file_name", "page_no", "chunk_no", "paper_id", "chunk_text", "embedding")
+
+
+def _index_inputs(spark: SparkSession, tables: str) -> str:
+    return table_fingerprint(spark, tables, "paper_files", "word_vectors")

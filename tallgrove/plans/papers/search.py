@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallgrove.functions.arrays import is_vector
+from tallgrove.operators.retrieval.chunking import Chunker
 from tallgrove.operators.retrieval.embedding import Embedder
 from tallgrove.operators.retrieval.index import Search
 from tallgrove.operators.retrieval.neighbours import nearest_others
@@ -19,21 +20,42 @@ def question_embedding(spark: SparkSession, data_dir: str, embedder: Embedder |
     return (embedder or stored_embedder(spark, data_dir)).embed(questions, "question").drop("question")
 
 
-def chunk_similarity_search(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
+def chunk_similarity_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = 3,
+    chunk_size: int = 1000,
+    overlap: int = 200,
+) -> DataFrame:
     """Find the nearest chunks of its own corpus for every question, exactly."""
-    index = stored_index(spark, data_dir, output_folder(spark, output))
+    index = stored_index(spark, data_dir, output_folder(spark, output), Chunker(chunk_size, overlap))
     return index.search(read_table(spark, data_dir, "questions"), Search(k)).drop("cosine")
 
 
-def chunk_mmr_search(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
+def chunk_mmr_search(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = 3,
+    chunk_size: int = 1000,
+    overlap: int = 200,
+) -> DataFrame:
     """Pick chunks for every question that are relevant and unlike each other, among its twenty nearest."""
-    index = stored_index(spark, data_dir, output_folder(spark, output))
+    index = stored_index(spark, data_dir, output_folder(spark, output), Chunker(chunk_size, overlap))
     return index.search(read_table(spark, data_dir, "questions"), Search(k, "mmr")).drop("distance")
 
 
-def chunk_search_approx(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 3) -> DataFrame:
+def chunk_search_approx(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    k: int = 3,
+    chunk_size: int = 1000,
+    overlap: int = 200,
+) -> DataFrame:
     """Search all corpora at once for each question's nearest chunks, without comparing every pair."""
-    index = stored_index(spark, data_dir, output_folder(spark, output))
+    index = stored_index(spark, data_dir, output_folder(spark, output), Chunker(chunk_size, overlap))
     return index.search_everywhere(read_table(spark, data_dir, "questions"), k)
 
 

@@ -6,6 +6,7 @@ A table may be one file or a folder of files. Schemas are declared, so no read h
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallgrove.sources import filesystem
 
@@ -48,6 +49,7 @@ SCHEMAS = {
         question_id bigint, corpus_id bigint, asked_at timestamp, lang string, question string,
         expected string""",
     "word_vectors": "token string, embedding array<float>",
+    "search_snippets": "snippet_id bigint, source_kind string, body string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }
 
@@ -60,6 +62,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def table_fingerprint(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A digest of the names, sizes and times of the tables' files, for which no file is opened."""
+    paths = [f"{data_dir}/{name}.parquet" for name in names]
+    files = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    digest = F.bit_xor(F.xxhash64(F.substring_index("path", "/", -1), "length", "modificationTime"))
+    return files.select(F.format_string("%d files, %x", F.count("*"), digest)).first()[0]
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table as a stream of the files that arrive in it."""
     path = f"{data_dir}/{name}.parquet"

@@ -1,15 +1,19 @@
 """The document jobs against a brute-force index and search."""
 
-from functools import cache
+import io
+import json
+from collections import defaultdict
+from functools import cache, partial
 from statistics import fmean
 
 import numpy as np
 import pytest
 
-from tallgrove.operators.retrieval import approximate
+from tallgrove.operators.retrieval.embedding import MAX_BROADCAST_VALUES, WordVectors
+from tallgrove.operators.retrieval.index import StaleIndexError
 from tallgrove.plans.papers import answers, assistant, indexing, search, sql
 from tests import brute_force
-from tests.support import assert_same_rows, load_rows, run_sql, tuples
+from tests.support import assert_same_rows, load_rows, physical_plan, run_sql, tuples
 
 
 @cache
@@ -65,10 +69,15 @@ def test_similarity_search(spark, tables):
     assert_same_rows(search.chunk_similarity_search(spark, tables), expected)
 
 
-def test_a_search_uses_the_index_that_was_stored(spark, tiny_tables, folder):
+def test_a_search_uses_the_stored_index_only_for_the_same_files_and_chunks(spark, tiny_tables, small_tables, folder):
     chunks = indexing.paper_index_build(spark, tiny_tables, folder, chunk_size=50, overlap=0).count()
-    longest = answers.question_prompts(spark, tiny_tables, folder).selectExpr("max(length(context))").first()[0]
+    prompts = answers.question_prompts(spark, tiny_tables, folder, chunk_size=50, overlap=0)
+    longest = prompts.selectExpr("max(length(context))").first()[0]
     assert longest <= 3 * 50 + 4 and spark.read.parquet(f"{folder}/index/section=accepted").count() == chunks
+    with pytest.raises(StaleIndexError):
+        search.chunk_similarity_search(spark, tiny_tables, folder)
+    with pytest.raises(StaleIndexError):
+        search.chunk_similarity_search(spark, small_tables, folder, chunk_size=50, overlap=0)
 
 
 def test_diverse_search(spark, tables):
@@ -80,10 +89,10 @@ def test_diverse_search(spark, tables):
     assert_same_rows(search.chunk_mmr_search(spark, tables), expected)
 
 
-def test_approximate_search_finds_most_true_neighbours_with_true_distances(spark, tables, monkeypatch):
-    # So few questions would otherwise all be answered exactly.
-    monkeypatch.setattr(approximate, "_TRIAL_QUERIES", 60)
-    found = tuples(search.chunk_search_approx(spark, tables))
+def test_approximate_search_finds_most_true_neighbours_with_true_distances(spark, tables):
+    result = search.chunk_search_approx(spark, tables)
+    assert "_cell" in physical_plan(result)
+    found = tuples(result)
     truth = {
         question["question_id"]: {key(hit): hit["distance"] for hit in hits}
         for question in load_rows(tables, "questions")
@@ -133,6 +142,56 @@ def test_without_a_hosted_model_the_offline_one_answers_and_says_so(spark, small
     assert_same_rows(answers.hosted_model_answers(spark, small_tables), expected)
 
 
+def test_a_hosted_model_answers_through_its_transport_with_an_error_kept_per_row(spark, small_tables):
+    # The endpoint and its replies are made up for the test.
+    def open_url(request, timeout):
+        sent = json.loads(request.data)
+        question = sent["messages"][0]["content"].rpartition("\nQuestion: ")[2].rpartition("\nLanguage: ")[0]
+        content = ["not text"] if question == unlucky else f"{sent['model']} at {sent['temperature']}: {question}"
+        return io.BytesIO(json.dumps({"choices": [{"message": {"content": content}}]}).encode())
+
+    asked = questions_with_hits(small_tables)
+    unlucky = next(question["question"] for question, hits in asked if hits)
+    expected = []
+    for question, hits in asked:
+        outcome = (f"small at 0: {question['question']}", 1, None)
+        if question["question"] == unlucky:
+            outcome = (None, 3, "TypeError: the reply is list, not text")
+        expected.append((question["question_id"], "small", len(hits), *(outcome if hits else (None, 0, None))))
+
+    session = spark.newSession()
+    session.conf.set("spark.tallgrove.textModel.url", "https://models.example/chat")
+    session.conf.set("spark.tallgrove.textModel.name", "small")
+    assert_same_rows(answers.hosted_model_answers(session, small_tables, open_url=open_url), expected)
+
+
+def test_the_search_agent(spark, tables, folder):
+    vector, postings = library(tables).vector, {"web": defaultdict(list), "encyclopedia": defaultdict(list)}
+    for snippet in sorted(load_rows(tables, "search_snippets"), key=lambda snippet: snippet["snippet_id"]):
+        if snippet["source_kind"] in postings and (embedding := vector(snippet["body"])) is not None:
+            for token in set(brute_force.tokens(snippet["body"])):
+                postings[snippet["source_kind"]][token].append((snippet, embedding))
+
+    all_hits, expected = [], []
+    for question in load_rows(tables, "questions"):
+        hits, asked, words = [], vector(question["question"]), brute_force.tokens(question["question"])
+        for kind, listed in postings.items():
+            options = [(len(listed[token]), token) for token in words if listed[token]]
+            if options and asked is not None:
+                keyword = min(options)[1]
+                found = [(float(np.sum((embedding - asked) ** 2)), snippet) for snippet, embedding in listed[keyword]]
+                distance, best = min(found, key=lambda pair: round(pair[0], 9))
+                answer = best["body"] if kind == "web" else best["body"][:100]
+                hits.append((question["question_id"], kind, best["snippet_id"], keyword, distance, answer))
+        all_hits += hits
+        expected.append(min(hits, key=lambda hit: round(hit[4], 9), default=(question["question_id"], *[None] * 5)))
+
+    result = assistant.search_agent_answers(spark, tables, folder)
+    assert result.columns == ["question_id", "source_kind", "snippet_id", "keyword", "distance", "answer"]
+    assert_same_rows(result, expected)
+    assert_same_rows(spark.read.parquet(f"{folder}/hits").select(*result.columns), all_hits)
+
+
 def test_answer_comparison(spark, tables):
     given = [(question, brute_force.answer(question, hits)) for question, hits in questions_with_hits(tables)]
     expected = [
@@ -163,7 +222,9 @@ def test_settings_sweep(spark, tables, folder):
     assert spark.read.parquet(f"{folder}/answers").count() == len(expected) * len(questions)
 
 
-def test_the_chat_stream_answers_queues_or_gives_up(spark, tables, folder):
+@pytest.mark.parametrize("max_broadcast_values", [MAX_BROADCAST_VALUES, 2])
+def test_the_chat_stream_answers_queues_or_gives_up(spark, tables, folder, monkeypatch, max_broadcast_values):
+    monkeypatch.setattr(indexing, "WordVectors", partial(WordVectors, max_broadcast_values=max_broadcast_values))
     routes = {row["question_id"]: row["route"] for row in run_sql(tables, sql.QUESTION_ROUTES).to_pylist()}
     expected = []
     for question, hits in questions_with_hits(tables):
@@ -183,11 +244,14 @@ def test_the_supervisor_starts_on_the_routed_tool_and_never_does_worse(spark, sm
     results = {row.question_id: row for row in rows}
     assert sorted(row.question_id for row in rows) == sorted(routes)
     assert any(row.tools_used.count("papers") == row.tools_used.count("agent") == 2 for row in rows)
+    assert any(row.stop_reason == "turn_limit" and row.answer for row in rows)
 
     for question, hits in questions_with_hits(small_tables):
         result, route = results[question["question_id"]], routes[question["question_id"]]
         assert result.turns == len(result.tools_used) <= 4
+        assert result.stop_reason == "finished" or (result.stop_reason, result.turns) == ("turn_limit", 4)
         assert result.tools_used[:1] == ([route] if route else [])
         if route == "papers":
+            assert result.sources[0] == (f"corpus {question['corpus_id']}" if hits else None)
             one_turn = brute_force.overlap(question["question"], brute_force.answer(question, hits))[0]
             assert brute_force.overlap(question["question"], result.answer)[0] >= one_turn

@@ -2,6 +2,7 @@
 
 import io
 import json
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from tallgrove.execution import local_table
 from tallgrove.operators.retrieval.answering import Generator, generate
 from tallgrove.operators.retrieval.embedding import WordVectors
 from tallgrove.operators.retrieval.routing import Route, Router, route_questions
+from tallgrove.operators.retrieval.search_agent import KeywordSearch, answer_by_search
 from tallgrove.operators.retrieval.supervisor import CoverageSupervisor, ModelSupervisor, supervise
-from tallgrove.operators.retrieval.text_models import HostedModel, Prompt
+from tallgrove.operators.retrieval.text_models import HostedModel, ModelSetupError, Prompt
 from tallgrove.plans.papers.answers import answer_questions, configured_generator
 from tests.support import assert_same_rows
 
@@ -50,6 +52,28 @@ def test_failed_calls_are_retried_twice_and_then_keep_their_error(spark):
     assert_same_rows(replies, [*expected, (None, None, None, 0)])
 
 
+def test_a_reply_that_is_not_text_is_that_rows_error(spark):
+    replies = {"list": ["a"], "null": None, "half a character": "\ud800", "text": "fine"}
+    prompts = local_table(spark, [(kind, "", "") for kind in replies], "prompt string, context string, question string")
+    answered = generate(prompts, Generator(lambda prompt: replies[prompt.text], pause_seconds=0))
+    expected = [(kind, "fine" if kind == "text" else None, kind != "text") for kind in replies]
+    assert_same_rows(answered.select("prompt", "answer", F.col("error").isNotNull()), expected)
+
+
+@pytest.mark.parametrize(("key_variable", "requests"), [("ABSENT_MODEL_KEY", 0), (None, 1)])
+def test_a_missing_or_refused_key_is_not_tried_again(key_variable, requests):
+    sent = []
+
+    def refuse(request, timeout):
+        sent.append(request)
+        raise HTTPError(request.full_url, 401, "Unauthorized", None, None)
+
+    model = HostedModel("https://models.example/chat", "small", key_variable, open_url=refuse)
+    with pytest.raises(ModelSetupError):
+        Generator(model).ask(Prompt("", "", ""))
+    assert len(sent) == requests
+
+
 def test_stored_answers_are_read_without_calling_the_model(spark, embedder, folder):
     calls = spark.sparkContext.accumulator(0)
 
@@ -111,6 +135,7 @@ def test_the_coverage_supervisor_asks_on_about_what_is_missing(spark, embedder):
         (3, [], [], None),
     ]
     assert_same_rows(result["question_id", "findings.tool", "findings.query", "answer"], expected)
+    assert_same_rows(result["question_id", "stop_reason"].where("stop_reason != 'finished'"), [(2, "turn_limit")])
 
 
 def test_a_model_can_supervise(spark):
@@ -126,3 +151,20 @@ def test_a_model_can_supervise(spark):
     expected = [(0, [], "known"), (1, ["news"], "news, asked 'hard': HARD"), (2, [], None)]
     assert_same_rows(result["question_id", "findings.tool", "answer"], expected)
     assert_same_rows(result["question_id", "error"].dropna(), [(2, "could not go on to consult nobody")])
+    assert_same_rows(result["question_id", "stop_reason"].where("stop_reason != 'finished'"), [(2, "unknown_tool")])
+
+
+def test_the_search_agent_takes_other_tools_and_another_agent(spark, embedder, folder):
+    bodies = ["tarifa zz", "tarifa zz", "tarifa noticias aa", "noticias aa", "aa", "bb", None]
+    keywords = KeywordSearch(local_table(spark, enumerate(bodies), "snippet_id bigint, body string"), embedder, 8)
+    tools = {"keywords": keywords, "echo": lambda asked: asked.selectExpr("question_id", "question AS answer").dropna()}
+
+    def prefer_echo(hits, names):
+        return hits.where("source_kind = 'echo'")
+
+    asked = questions(spark, "zz aa bb TARIFA", "tarifa zz", "aa", None)
+    answers = answer_by_search(asked, tools, folder, prefer_echo)
+    assert_same_rows(answers["question_id", "answer"], asked["question_id", "question"])
+    hits = spark.read.parquet(f"{folder}/hits").where("source_kind = 'keywords'")
+    expected = [(0, 2, "aa", "tarifa n"), (1, 0, "zz", "tarifa z")]
+    assert_same_rows(hits["question_id", "snippet_id", "keyword", "answer"], expected)
