@@ -16,9 +16,11 @@ from tallgrove import plans
 from tallgrove.session import build_session
 
 _OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat}
-_FOLDER_OPTIONS = {
-    "output": "where the job keeps its tables, models and progress",
-    "contributions": "Shapley values that were stored earlier, to be read instead of computed",
+# The arguments that are None unless given.
+_OPTIONAL = {
+    "output": (str, "where the job keeps its tables, models and progress"),
+    "contributions": (str, "Shapley values that were stored earlier, to be read instead of computed"),
+    "max_fit_rows": (int, "fit classifiers on a stratified sample of at most this many rows"),
 }
 
 
@@ -42,12 +44,13 @@ def build_parser(modules: Sequence[ModuleType] = ()) -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        command.add_argument("data_dir", help="the folder of the job's input")
         command.add_argument("--result", help="store the result as Parquet in this new folder instead of showing it")
         for parameter in inspect.signature(job).parameters.values():
             option, default = f"--{parameter.name.replace('_', '-')}", parameter.default
-            if parameter.name in _FOLDER_OPTIONS:
-                command.add_argument(option, help=_FOLDER_OPTIONS[parameter.name])
+            if default is None and parameter.name in _OPTIONAL:
+                kind, meaning = _OPTIONAL[parameter.name]
+                command.add_argument(option, type=kind, help=meaning)
             elif type(default) in _OPTION_TYPES:
                 command.add_argument(
                     option, type=_OPTION_TYPES[type(default)], default=default, help="default: %(default)s"

@@ -21,7 +21,7 @@ from tallgrove.execution import collect_bounded, local_table, other_columns, run
 from tallgrove.functions.numbers import double_sql, finite
 from tallgrove.operators.learning.roles import Roles
 from tallgrove.operators.profile import exact_quartiles
-from tallgrove.operators.sampling import MAX_CLASSES
+from tallgrove.operators.sampling import count_classes
 from tallgrove.sources.sinks import write_table
 
 MAX_INDICATORS = 10_000
@@ -146,14 +146,15 @@ def encoded_features(rows: DataFrame, model: PipelineModel) -> DataFrame:
     return model.stages[0].transform(rows).select(*other_columns(rows, *slots), *values)
 
 
-def balanced_weights(rows: DataFrame, label: str) -> DataFrame:
-    """Add ``row_weight``, such that the weights sum to the number of rows and all classes weigh the same."""
-    counts = rows.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).count()
-    classes = collect_bounded(counts, MAX_CLASSES, "classes").to_pylist()
-    total = sum(entry["count"] for entry in classes)
+def balanced_weights(rows: DataFrame, label: str, class_sizes: Mapping | None = None) -> DataFrame:
+    """Add ``row_weight``, such that the weights sum to the number of rows and all classes weigh the same.
+
+    The classes are counted unless their sizes are given.
+    """
+    sizes = {value: size for value, size in (class_sizes or count_classes(rows, label)).items() if size}
     weight = F.lit(None).cast("double")
-    for entry in classes:
-        weight = F.when(F.col(label) == entry["label"], total / (len(classes) * entry["count"])).otherwise(weight)
+    for value, size in sizes.items():
+        weight = F.when(F.col(label) == value, sum(sizes.values()) / (len(sizes) * size)).otherwise(weight)
     return rows.withColumn("row_weight", weight)
 
 

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import math
 import time
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallgrove.execution import cached, run_concurrently
+from tallgrove.operators.learning.classifiers import VALIDATION_COLUMN
 from tallgrove.operators.learning.features import Scaler, balanced_weights, column_pipeline, standard_scale
 from tallgrove.operators.learning.roles import Roles, select_roles
+from tallgrove.operators.sampling import count_classes, seeded_hash, stratified_holdout
 from tallgrove.workspace import checkpoint
 
 _ROWS_WORTH_A_TASK = 4_000
-_MAX_PARTITION_ROWS = 2_000_000
+_MAX_TASK_ROWS = 200_000
+
+# One training row in so many is a validation row. Both seeds differ from those that jobs split with.
+_VALIDATION_SPACING = 5
+_VALIDATION_SEED, _FIT_SAMPLE_SEED = -1, -2
 
 # Declaring both classes spares MLlib a scan and keeps a one-class training set usable.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -26,16 +32,26 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class Preparation:
-    """How rows become a classifier's input: the column roles, the scaler and whether classes are balanced."""
+    """How rows become a classifier's input: the column roles, the scaler and whether classes are balanced.
+
+    With ``max_fit_rows``, classifiers are fitted on a seeded, stratified sample of at most that many rows, which
+    bounds a model that would grow with the data. Preprocessing is always fitted on all rows. No task of a fit gets
+    many more than ``max_task_rows``.
+    """
 
     roles: Roles
     scaler: Scaler = standard_scale
     balanced: bool = False
+    max_fit_rows: int | None = None
+    max_task_rows: int = _MAX_TASK_ROWS
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Training rows that were encoded once, for any number of classifiers to be fitted on."""
+    """Training rows that were encoded once, for any number of classifiers to be fitted on.
+
+    ``row_count`` counts all training rows, even if ``matrix`` holds only a sample of them.
+    """
 
     matrix: DataFrame
     encoder: PipelineModel
@@ -55,24 +71,34 @@ class Candidate:
     fit_seconds: float
 
 
-def prepare(train: DataFrame, preparation: Preparation) -> TrainingSet:
+def prepare(train: DataFrame, preparation: Preparation, class_sizes: Mapping | None = None) -> TrainingSet:
     """Fit the preprocessing on complete, labelled rows and encode them.
 
-    The encoded rows are checkpointed. Tree learners pass over them hundreds of times, and a lost
-    executor then costs one read and not the whole history of the data.
+    The rows are read once if ``class_sizes`` is known from their holdout, and else counted first. The encoded
+    rows are checkpointed. Tree learners pass over them hundreds of times, and a lost executor then costs one
+    read and not the whole history of the data.
     """
     roles = preparation.roles
-    row_count = train.count()
+    sizes = class_sizes or count_classes(train, roles.label)
+    row_count = sum(sizes.values())
     if row_count == 0:
         raise ValueError("there are no training rows")
-    with _in_fixed_layout(select_roles(train, roles), roles, row_count) as rows:
-        encoder = column_pipeline(rows, roles, preparation.scaler)
-        columns = ["features", F.col(roles.label).cast("double").alias("label", metadata=_BINARY_LABEL)]
+    fit_count = min(row_count, preparation.max_fit_rows or row_count)
+
+    with cached(_in_fixed_layout(select_roles(train, roles), preparation, row_count)) as all_rows:
+        encoder, rows = column_pipeline(all_rows, roles, preparation.scaler), all_rows
+        if fit_count < row_count:
+            drawn = stratified_holdout(rows, roles.key, roles.label, Fraction(fit_count, row_count), _FIT_SAMPLE_SEED)
+            rows = _in_fixed_layout(drawn.test, preparation, fit_count)
+            sizes = {label: sizes[label] - left for label, left in drawn.train_sizes.items()}
+        columns = [
+            "features",
+            F.col(roles.label).cast("double").alias("label", metadata=_BINARY_LABEL),
+            (seeded_hash(roles.key, _VALIDATION_SEED) % _VALIDATION_SPACING == 0).alias(VALIDATION_COLUMN),
+        ]
         if preparation.balanced:
-            matrix = encoder.transform(balanced_weights(rows, roles.label)).select(*columns, "row_weight")
-        else:
-            matrix = encoder.transform(rows).select(*columns)
-        return TrainingSet(checkpoint(matrix), encoder, row_count)
+            rows, columns = balanced_weights(rows, roles.label, sizes), [*columns, "row_weight"]
+        return TrainingSet(checkpoint(encoder.transform(rows).select(*columns)), encoder, row_count)
 
 
 def fit_pipeline(train: DataFrame, preparation: Preparation, classifier: Estimator) -> PipelineModel:
@@ -91,7 +117,7 @@ def train_candidates(training: TrainingSet, classifiers: Mapping[str, Estimator]
     return dict(zip(classifiers, run_concurrently(training.matrix.sparkSession, fit, classifiers.values())))
 
 
-def partitions_for(row_count: int) -> int:
+def partitions_for(row_count: int, max_task_rows: int = _MAX_TASK_ROWS) -> int:
     """How many partitions an iterative learner gets.
 
     Each pass does work per row and merges one summary per partition; the square root balances the
@@ -99,11 +125,10 @@ def partitions_for(row_count: int) -> int:
     not depend on where it is trained.
     """
     balanced = math.sqrt(row_count / _ROWS_WORTH_A_TASK)
-    return max(math.ceil(balanced), math.ceil(row_count / _MAX_PARTITION_ROWS), 2)
+    return max(math.ceil(balanced), math.ceil(row_count / max_task_rows), 2)
 
 
-@contextmanager
-def _in_fixed_layout(rows: DataFrame, roles: Roles, row_count: int) -> Iterator[DataFrame]:
+def _in_fixed_layout(rows: DataFrame, preparation: Preparation, row_count: int) -> DataFrame:
     """MLlib seeds its draws by partition and position, so equal rows must be laid out equally."""
-    with cached(rows.repartition(partitions_for(row_count), *roles.key).sortWithinPartitions(*roles.key)) as laid_out:
-        yield laid_out
+    key = preparation.roles.key
+    return rows.repartition(partitions_for(row_count, preparation.max_task_rows), *key).sortWithinPartitions(*key)

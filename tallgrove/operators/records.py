@@ -39,15 +39,27 @@ def parse_csv_files(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     field. Lines that are not 'ok' have null values and keep their text in ``raw_line``.
     """
     carried = other_columns(files, "body")
+    headed = _with_lines_and_header(files).withColumns(_layout(F.col("_header"), fields))
+    lines = headed.select(*carried, "_width", "_positions", F.posexplode("_lines").alias("line_no", "_line"))
+    return _parse_lines(lines.where(F.col("line_no") > 0), carried, fields)
+
+
+def parse_csv_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """As :func:`parse_csv_files`, for rows of ``line_no``, ``line`` and their file's ``first_line``."""
+    carried = other_columns(lines, "line_no", "line", "first_line")
+    headed = evaluate_once(lines.where(F.col("line_no") > 0), "_header", csv_fields(F.col("first_line")))
+    laid_out = headed.withColumns({"_line": F.col("line"), **_layout(F.col("_header"), fields)})
+    return _parse_lines(laid_out, carried, fields)
+
+
+def _layout(header: Column, fields: Sequence[Field]) -> dict[str, Column]:
     names = F.array(*[F.lit(field.name) for field in fields])
-    positions = F.transform(names, lambda name: (F.array_position("_header", name) - 1).cast("int"))
-    lines = (
-        _with_lines_and_header(files)
-        .withColumns({"_width": F.array_size("_header"), "_positions": positions})
-        .select(*carried, "_width", "_positions", F.posexplode("_lines").alias("line_no", "_line"))
-        .where(F.col("line_no") > 0)
-        .withColumn("_cells", csv_fields(F.col("_line")))
-    )
+    positions = F.transform(names, lambda name: (F.array_position(header, name) - 1).cast("int"))
+    return {"_width": F.array_size(header), "_positions": positions}
+
+
+def _parse_lines(lines: DataFrame, carried: Sequence[str], fields: Sequence[Field]) -> DataFrame:
+    lines = lines.withColumn("_cells", csv_fields(F.col("_line")))
     texts = F.transform("_positions", lambda position: F.trim(F.get("_cells", position)))
     # Most lines have nothing but digits, points and commas. On those, Spark's own cast is strict enough.
     is_plain = F.col("_line").rlike(r"\A[0-9.,]*+\z")

@@ -23,6 +23,7 @@ MAX_CLASSES = 256
 _HASH_BITS = 64
 _BITS_PER_PASS = 12
 _BLOCKS_PER_PARTITION = 16
+_MAX_SORTED_ROWS = 1_000_000
 
 
 class _Bucket(NamedTuple):
@@ -33,6 +34,23 @@ class _Bucket(NamedTuple):
     size: int
 
 
+class Holdout(NamedTuple):
+    """Rows with their ``split_name``, and the size of each class among the training rows."""
+
+    rows: DataFrame
+    train_sizes: dict[Hashable, int]
+
+    @property
+    def train(self) -> DataFrame:
+        """The training rows."""
+        return split_parts(self.rows)[0]
+
+    @property
+    def test(self) -> DataFrame:
+        """The rows that are held out."""
+        return split_parts(self.rows)[1]
+
+
 def seeded_hash(key: Sequence[str], seed: int) -> Column:
     """A uniform 64-bit number for each key."""
     return F.xxhash64(F.lit(seed), *key)
@@ -60,10 +78,17 @@ def stratified_folds(rows: DataFrame, key: Sequence[str], label: str, folds: int
     return dealt.withColumn("fold_no", (F.col("position") % folds).cast("int")).drop("position")
 
 
+def count_classes(rows: DataFrame, label: str) -> dict[Hashable, int]:
+    """The number of rows with each label other than null."""
+    counts = rows.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label")).count()
+    return {row["label"]: row["count"] for row in collect_bounded(counts, MAX_CLASSES, "classes").to_pylist()}
+
+
 def class_quotas(class_sizes: Mapping[Hashable, int], test_size: Fraction | float) -> dict[Hashable, int]:
     """Share ``ceil(rows * test_size)`` test rows among the classes by largest remainder, ties by label."""
     total = sum(class_sizes.values())
-    wanted = math.ceil(total * Fraction(test_size).limit_denominator())
+    share = test_size if isinstance(test_size, Fraction) else Fraction(test_size).limit_denominator()
+    wanted = math.ceil(total * share)
     quotas = {label: size * wanted // total for label, size in class_sizes.items()}
     by_remainder = sorted(class_sizes, key=lambda label: (-(class_sizes[label] * wanted % total), label))
     for label in by_remainder[: wanted - sum(quotas.values())]:
@@ -77,8 +102,20 @@ def stratified_split(
     label: str,
     test_size: Fraction | float,
     seed: int,
-    max_sorted_rows: int = 1_000_000,
+    max_sorted_rows: int = _MAX_SORTED_ROWS,
 ) -> DataFrame:
+    """The rows of :func:`stratified_holdout` alone."""
+    return stratified_holdout(rows, key, label, test_size, seed, max_sorted_rows).rows
+
+
+def stratified_holdout(
+    rows: DataFrame,
+    key: Sequence[str],
+    label: str,
+    test_size: Fraction | float,
+    seed: int,
+    max_sorted_rows: int = _MAX_SORTED_ROWS,
+) -> Holdout:
     """Add ``split_name``, 'train' or 'test', giving each class exactly its quota of test rows.
 
     The rows are never shuffled. Histograms of the hashes narrow down where each class's quota runs
@@ -91,10 +128,11 @@ def stratified_split(
     places = rows.select(F.col(label).alias("label"), place.alias("place"))
     place_type = places.schema["place"].dataType
 
+    last_places, train_sizes = _last_test_places(places, test_size, max_sorted_rows)
     is_test = F.lit(False)
-    for value, last in _last_test_places(places, test_size, max_sorted_rows).items():
+    for value, last in last_places.items():
         is_test |= (F.col(label) == value) & (place <= F.struct(*map(F.lit, last)).cast(place_type))
-    return rows.withColumn("split_name", F.when(is_test, "test").otherwise("train"))
+    return Holdout(rows.withColumn("split_name", F.when(is_test, "test").otherwise("train")), train_sizes)
 
 
 def split_parts(split: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -103,13 +141,14 @@ def split_parts(split: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-def _last_test_places(places: DataFrame, test_size: Fraction | float, max_sorted_rows: int) -> dict:
-    """For each class with a quota, find the place in the random order of its last test row."""
+def _last_test_places(places: DataFrame, test_size: Fraction | float, max_sorted_rows: int) -> tuple[dict, dict]:
+    """For each class with a quota, the place in the random order of its last test row; and the rows left to all."""
     shift = _HASH_BITS - _BITS_PER_PASS
     histograms = _hash_histograms(places, shift)
     if None in histograms:
         raise ValueError("rows without a label cannot be stratified")
-    quotas = class_quotas({label: sum(counts.values()) for label, counts in histograms.items()}, test_size)
+    sizes = {label: sum(counts.values()) for label, counts in histograms.items()}
+    quotas = class_quotas(sizes, test_size)
     buckets = {label: _bucket_of(histograms[label], quota) for label, quota in quotas.items() if quota}
 
     while shift > 0 and any(bucket.size > max_sorted_rows for bucket in buckets.values()):
@@ -123,7 +162,7 @@ def _last_test_places(places: DataFrame, test_size: Fraction | float, max_sorted
         is_last |= (F.col("label") == label) & (F.col("rank") == bucket.rank)
     rank = F.row_number().over(Window.partitionBy("label").orderBy("place"))
     last_rows = _within(places, buckets, shift).withColumn("rank", rank).where(is_last)
-    return {row.label: row.place for row in last_rows.collect()}
+    return dict(last_rows.select("label", "place").collect()), {label: sizes[label] - quotas[label] for label in sizes}
 
 
 def _hash_histograms(places: DataFrame, shift: int) -> dict[Hashable, dict[int, int]]:

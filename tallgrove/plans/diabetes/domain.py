@@ -23,6 +23,7 @@ FEATURES = (
 )
 LABEL = "diabetes"
 KEY = ("patient_id",)
+CARE_GROUP = "care_group_id"
 PATIENTS = Roles(KEY, LABEL, FEATURES)
 STORED_MODEL = "diabetes"
 

@@ -1,4 +1,7 @@
-"""Training the diabetes classifier, and explaining the one that was trained."""
+"""Training the diabetes classifier, and explaining the one that was trained.
+
+``size`` names one of the ``MODEL_SIZES``, and ``preset`` one of the ``BOOSTING_PRESETS``.
+"""
 
 from __future__ import annotations
 
@@ -7,21 +10,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrove.execution import local_table, run_together, spread
+from tallgrove.execution import broadcast_if_small, local_table, run_together, spread
 from tallgrove.operators.explain.dependence import even_grids, partial_dependence
 from tallgrove.operators.explain.importance import permutation_importance, split_scores, top_features
 from tallgrove.operators.explain.shapley import shap_values
-from tallgrove.operators.explain.summaries import leading_features, shap_summary
-from tallgrove.operators.learning.classifiers import boosted_trees
+from tallgrove.operators.explain.summaries import (
+    common_drivers,
+    leading_features,
+    shap_dependence,
+    shap_summary,
+    shap_table,
+)
+from tallgrove.operators.learning.classifiers import ModelSize
 from tallgrove.operators.learning.features import encoded_features, robust_scale
 from tallgrove.operators.learning.metrics import classification_report
-from tallgrove.operators.learning.roles import trainable
+from tallgrove.operators.learning.roles import drop_incomplete, labelled
 from tallgrove.operators.learning.scoring import score
-from tallgrove.operators.learning.training import Preparation, fit_pipeline
+from tallgrove.operators.learning.training import Preparation, prepare
 from tallgrove.operators.learning.trees import TreeEnsemble, load_ensemble, node_table
-from tallgrove.operators.sampling import sample_n, split_parts, stratified_split
+from tallgrove.operators.sampling import Holdout, sample_n, stratified_holdout
 from tallgrove.plans.diabetes import domain
-from tallgrove.plans.diabetes.domain import FEATURES, KEY, LABEL, PATIENTS, SEED
+from tallgrove.plans.diabetes.domain import CARE_GROUP, FEATURES, KEY, LABEL, PATIENTS, SEED
 from tallgrove.sources.files import merge_batches, read_numeric_rows
 from tallgrove.sources.models import save_model
 from tallgrove.sources.sinks import write_table
@@ -36,36 +45,38 @@ _ADDITIVITY_TOLERANCE = 1e-8
 
 def train(
     spark: SparkSession, patients: DataFrame | str, output: str, classifier: Estimator | None = None
-) -> tuple[PipelineModel, DataFrame]:
-    """Train on two thirds of a patients table or CSV path, and return the model and the test rows.
+) -> tuple[PipelineModel, Holdout]:
+    """Train on two thirds of a patients table or CSV path, and return the model and the split.
 
     Robust scaling and the classifier are saved as one model in ``<output>/models/diabetes``.
     """
-    usable = trainable(read_numeric_rows(spark, patients, "patient_id", [*FEATURES, LABEL]), PATIENTS)
-    train_rows, test_rows = split_parts(stratified_split(usable, KEY, LABEL, domain.TEST_SIZE, SEED))
-    classifier = classifier or boosted_trees(n_estimators=12, max_depth=3, learning_rate=0.3, min_leaf=40, seed=SEED)
-    model = fit_pipeline(train_rows, Preparation(PATIENTS, scaler=robust_scale), classifier)
+    rows = read_numeric_rows(spark, patients, "patient_id", [*FEATURES, LABEL], [CARE_GROUP])
+    split = stratified_holdout(drop_incomplete(labelled(rows, PATIENTS), FEATURES), KEY, LABEL, domain.TEST_SIZE, SEED)
+    training = prepare(split.train, Preparation(PATIENTS, scaler=robust_scale), split.train_sizes)
+    model = training.fit(classifier or _classifier("validated", "deep"))
     save_model(spark, model, _model_path(output))
-    return model, test_rows
+    return model, split
 
 
-def explain(spark: SparkSession, patients: DataFrame | str, output: str) -> DataFrame:
-    """Train as :func:`train` does, and rank the model's features by five methods on the test rows.
+def explain(
+    spark: SparkSession, patients: DataFrame | str, output: str, classifier: Estimator | None = None
+) -> DataFrame:
+    """Train boosted trees as :func:`train` does, and rank their features by five methods on the test rows.
 
-    ``output`` also gets the tables ``tree_nodes``, ``contributions``, ``shuffles`` and ``partial_dependence``.
+    ``output`` also gets the tables ``tree_nodes``, ``shuffles``, ``partial_dependence`` and ``contributions``,
+    which all Shapley summaries can read.
     """
-    model, test = train(spark, patients, output)
-    test = spread(test)
-    nodes = write_table(node_table(spark, model, _model_path(output), _MODEL_NAME), f"{output}/tree_nodes")
+    model, split = train(spark, patients, output, classifier)
+    test, nodes = spread(split.test), _stored_nodes(spark, model, output)
+    trees = load_ensemble(nodes, _MODEL_NAME)
 
     def by_permutation() -> DataFrame:
-        shuffles = permutation_importance(test, model, PATIENTS, domain.SHUFFLES, SEED)
+        shuffles = permutation_importance(encoded_features(test, model), trees, PATIENTS, domain.SHUFFLES, SEED)
         stored = write_table(shuffles, f"{output}/shuffles").where(F.col("repeat_no") == 1)
         return stored.select(F.lit("permutation").alias("method"), "feature", F.col("mean_drop").alias("score"))
 
     def by_contribution() -> DataFrame:
-        checked = _checked_contributions(test, model, load_ensemble(nodes, _MODEL_NAME))
-        explained = write_table(checked, f"{output}/contributions")
+        explained = write_table(_checked_contributions(test, model, trees), f"{output}/contributions")
         sample, grids = sample_n(test, KEY, domain.SAMPLE_ROWS, SEED), even_grids(test, leading_features(explained))
         write_table(partial_dependence(sample, model, grids).coalesce(1), f"{output}/partial_dependence")
         summary = shap_summary(explained)
@@ -78,15 +89,81 @@ def explain(spark: SparkSession, patients: DataFrame | str, output: str) -> Data
     return top_features(scores.agg(F.sum("score").alias("score")), ["method"], len(FEATURES))
 
 
-def diabetes_training_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def review_patients(
+    spark: SparkSession, patients: DataFrame | str, output: str, size: ModelSize | str = "full", preset: str = "deep"
+) -> DataFrame:
+    """Train as :func:`train` does, and explain the model for every usable patient and feature.
+
+    ``rank_no`` ranks the features by their mean absolute contribution over the test patients, and ``group_effect``
+    says whether a feature is 'raising' or 'lowering' the risk of everyone in the patient's care group, or 'neither'.
+    ``output`` also gets the tables ``tree_nodes``, ``contributions``, ``common_drivers`` per care group, and
+    ``dependence``, which has the five leading features of the test patients.
+    """
+    model, split = train(spark, patients, output, _classifier(size, preset))
+    trees = load_ensemble(_stored_nodes(spark, model, output), _MODEL_NAME)
+    explained = write_table(_checked_contributions(spread(split.rows), model, trees), f"{output}/contributions")
+    tested, grouped = explained.where("split_name = 'test'"), explained.dropna(subset=CARE_GROUP)
+    ranking, common, _ = run_together(
+        spark,
+        lambda: leading_features(tested, len(FEATURES)),
+        lambda: write_table(common_drivers(grouped, [CARE_GROUP]), f"{output}/common_drivers"),
+        lambda: write_table(shap_dependence(tested, KEY), f"{output}/dependence"),
+    )
+
+    ungrouped = explained.where(F.col(CARE_GROUP).isNull())
+    with_group = merge_batches([grouped.join(broadcast_if_small(common), CARE_GROUP), ungrouped])
+    terms = shap_table(with_group, [*KEY, "split_name", CARE_GROUP, "probability", "raising_all", "lowering_all"])
+    feature = F.col("feature")
+    group_effect = (
+        F.when(F.array_contains("raising_all", feature), "raising")
+        .when(F.array_contains("lowering_all", feature), "lowering")
+        .when(F.col(CARE_GROUP).isNotNull(), "neither")
+    )
+    return terms.select(
+        *(*KEY, "feature", "split_name", CARE_GROUP, "feature_value", "probability", "contribution", "base_value"),
+        F.array_position(F.lit(ranking), feature).cast("int").alias("rank_no"),
+        group_effect.alias("group_effect"),
+    )
+
+
+def diabetes_training_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    size: ModelSize | str = "validated",
+    preset: str = "deep",
+) -> DataFrame:
     """Split the patients, scale robustly, train boosted trees and report the test quality per class."""
-    model, test = train(spark, read_table(spark, data_dir, "patients"), output_folder(spark, output))
-    return classification_report(score(test, model), LABEL)
+    patients, folder = read_table(spark, data_dir, "patients"), output_folder(spark, output)
+    model, split = train(spark, patients, folder, _classifier(size, preset))
+    return classification_report(score(split.test, model), LABEL)
+
+
+def diabetes_explanation_run(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    size: ModelSize | str = "validated",
+    preset: str = "deep",
+) -> DataFrame:
+    """Train the diabetes model, explain it on the test set, and rank its features by five methods."""
+    patients, folder = read_table(spark, data_dir, "patients"), output_folder(spark, output)
+    return explain(spark, patients, folder, _classifier(size, preset))
 
 
-def diabetes_explanation_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train the diabetes model, explain it on the test set, and rank its features by five methods."""
-    return explain(spark, read_table(spark, data_dir, "patients"), output_folder(spark, output))
+def diabetes_patient_review_run(
+    spark: SparkSession, data_dir: str, output: str | None = None, size: ModelSize | str = "full", preset: str = "deep"
+) -> DataFrame:
+    """Train the full-size diabetes model, and explain it patient by patient and care group by care group."""
+    return review_patients(spark, read_table(spark, data_dir, "patients"), output_folder(spark, output), size, preset)
+
+
+def _classifier(size: ModelSize | str, preset: str) -> Estimator:
+    return ModelSize.of(size).boosted(preset, SEED)
+
+
+def _stored_nodes(spark: SparkSession, model: PipelineModel, output: str) -> DataFrame:
+    return write_table(node_table(spark, model, _model_path(output), _MODEL_NAME), f"{output}/tree_nodes")
 
 
 def _model_path(output: str) -> str:
@@ -94,12 +171,20 @@ def _model_path(output: str) -> str:
 
 
 def _checked_contributions(rows: DataFrame, model: PipelineModel, trees: TreeEnsemble) -> DataFrame:
-    """Explain rows after the fitted scaling. The job fails if they miss the pipeline's own log-odds."""
+    """Explain rows after the fitted scaling. The job fails if they miss the pipeline's own log-odds.
+
+    ``feature_values`` are the patient's own, and ``scaled_values`` those that the trees see.
+    """
     margins = vector_to_array(F.col("rawPrediction"))
-    scored = model.transform(rows).select(*rows.columns, (margins[1] - margins[0]).alias("log_odds"))
+    scored = model.transform(rows).select(
+        *rows.columns,
+        (margins[1] - margins[0]).alias("log_odds"),
+        vector_to_array(F.col("probability"))[1].alias("probability"),
+        F.struct(*(F.col(name).cast("double").alias(name) for name in FEATURES)).alias("own_values"),
+    )
     explained = shap_values(encoded_features(scored, model), trees, FEATURES)
     total = sum((F.col("contributions")[name] for name in FEATURES), F.col("base_value"))
     complaint = F.format_string("the contributions of patient %d do not add up to their log-odds", *KEY)
     log_odds = F.when(F.abs(total - F.col("log_odds")) <= _ADDITIVITY_TOLERANCE, F.col("log_odds"))
-    checked = log_odds.otherwise(F.raise_error(complaint)).alias("log_odds")
-    return explained.select(*KEY, checked, "base_value", "feature_values", "contributions")
+    checked = explained.withColumn("log_odds", log_odds.otherwise(F.raise_error(complaint))).drop(*FEATURES)
+    return checked.withColumnsRenamed({"feature_values": "scaled_values", "own_values": "feature_values"})

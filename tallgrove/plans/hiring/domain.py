@@ -9,10 +9,10 @@ from pyspark.ml import Estimator
 from pyspark.sql import Column, DataFrame
 
 from tallgrove.functions.decisions import decide
-from tallgrove.operators.learning.classifiers import boosted_trees, random_forest
+from tallgrove.operators.learning.classifiers import ModelSize
 from tallgrove.operators.learning.roles import Roles
 from tallgrove.operators.records import Field
-from tallgrove.operators.sampling import stratified_split
+from tallgrove.operators.sampling import Holdout, stratified_holdout
 from tallgrove.operators.schedule import FeedSchedule
 
 # The fields of delivered files, in their usual order, and the columns that they load into.
@@ -68,22 +68,23 @@ FOREST_GRID = {
     "max_features": ("sqrt", "log2", "0.5"),
 }
 
+# The searched forests are deep and grow with their rows, so they are fitted on at most this many.
+MAX_SEARCH_ROWS = 50_000
 
-def candidate_classifiers() -> dict[str, Estimator]:
-    """The three models that compete every month.
 
-    Each level of each boosted tree is one pass over the data, so the default ensembles are short.
-    """
+def candidate_classifiers(size: ModelSize | str = "validated") -> dict[str, Estimator]:
+    """The three models that compete every month."""
+    size = ModelSize.of(size)
     return {
-        "forest": random_forest(trees=40, max_depth=7, min_leaf=5, seed=SEED),
-        "boost_deep": boosted_trees(n_estimators=12, max_depth=4, learning_rate=0.3, min_leaf=20, seed=SEED),
-        "boost_light": boosted_trees(n_estimators=20, max_depth=2, learning_rate=0.2, min_leaf=20, seed=SEED),
+        "forest": size.forest(SEED),
+        "boost_deep": size.boosted("deep", SEED),
+        "boost_light": size.boosted("light", SEED),
     }
 
 
-def holdout(rows: DataFrame, roles: Roles = APPLICANTS) -> DataFrame:
-    """Add ``split_name``, holding out a stratified fifth."""
-    return stratified_split(rows, roles.key, roles.label, TEST_SIZE, SEED)
+def holdout(rows: DataFrame, roles: Roles = APPLICANTS) -> Holdout:
+    """Hold out a stratified fifth."""
+    return stratified_holdout(rows, roles.key, roles.label, TEST_SIZE, SEED)
 
 
 def decision() -> Column:

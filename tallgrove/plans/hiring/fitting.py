@@ -1,4 +1,7 @@
-"""Training single models on the applicants table."""
+"""Training single models on the applicants table.
+
+``size`` names one of the ``MODEL_SIZES``, and ``max_fit_rows`` bounds the rows that a classifier is fitted on.
+"""
 
 from __future__ import annotations
 
@@ -9,61 +12,77 @@ from pyspark.sql import functions as F
 from tallgrove.execution import spread
 from tallgrove.operators.explain.importance import impurity_importance
 from tallgrove.operators.learning.calibration import calibrate_isotonic, with_calibration_details
+from tallgrove.operators.learning.classifiers import ModelSize
 from tallgrove.operators.learning.roles import trainable
 from tallgrove.operators.learning.scoring import score, with_probability
 from tallgrove.operators.learning.training import Preparation, fit_pipeline, prepare, train_candidates
 from tallgrove.operators.learning.tuning import fit_folds, prepare_folds
-from tallgrove.operators.sampling import split_parts
 from tallgrove.plans.hiring.domain import APPLICANTS, FOLDS, LABEL, SEED, candidate_classifiers, holdout
 from tallgrove.sources.models import save_model, save_models
 from tallgrove.sources.tables import read_table
 from tallgrove.workspace import output_folder
 
-_BALANCED = Preparation(APPLICANTS, balanced=True)
 _IDENTITY = ("application_id", LABEL, "split_name")
 
 
 def hiring_forest_fit(
-    spark: SparkSession, data_dir: str, output: str | None = None, classifier: Estimator | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    classifier: Estimator | None = None,
+    size: ModelSize | str = "validated",
+    max_fit_rows: int | None = None,
 ) -> DataFrame:
     """Train and save a class-balanced forest, or another classifier, and score both sets of the holdout."""
     split = holdout(_usable_applicants(spark, data_dir))
-    train, _ = split_parts(split)
-    model = fit_pipeline(train, _BALANCED, classifier or candidate_classifiers()["forest"])
+    training = prepare(split.train, _balanced(max_fit_rows), split.train_sizes)
+    model = training.fit(classifier or ModelSize.of(size).forest(SEED))
     save_model(spark, model, f"{output_folder(spark, output)}/models/forest")
-    return score(spread(split), model).select(*_IDENTITY, "probability", "prediction")
+    return score(spread(split.rows), model).select(*_IDENTITY, "probability", "prediction")
 
 
-def hiring_boosted_fit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hiring_boosted_fit(
+    spark: SparkSession, data_dir: str, output: str | None = None, size: ModelSize | str = "validated"
+) -> DataFrame:
     """Train and save the two boosted candidates on one split, and score both sets with each."""
     split = holdout(_usable_applicants(spark, data_dir))
-    train, _ = split_parts(split)
-    boosters = {name: classifier for name, classifier in candidate_classifiers().items() if name != "forest"}
-    candidates = train_candidates(prepare(train, Preparation(APPLICANTS)), boosters)
+    boosters = {name: classifier for name, classifier in candidate_classifiers(size).items() if name != "forest"}
+    candidates = train_candidates(prepare(split.train, Preparation(APPLICANTS), split.train_sizes), boosters)
     models = {name: candidate.model for name, candidate in candidates.items()}
     save_models(spark, models, f"{output_folder(spark, output)}/models")
 
-    scored = with_probability(split, models["boost_deep"], "deep_probability")
+    scored = with_probability(split.rows, models["boost_deep"], "deep_probability")
     scored = with_probability(scored, models["boost_light"], "light_probability")
     return scored.select(*_IDENTITY, "deep_probability", "light_probability")
 
 
-def hiring_calibrated_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def hiring_calibrated_forest(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    size: ModelSize | str = "validated",
+    max_fit_rows: int | None = None,
+) -> DataFrame:
     """Calibrate a forest by cross-fitted isotonic regression, save it, and show each step of its scores."""
     split = holdout(_usable_applicants(spark, data_dir))
-    train, _ = split_parts(split)
-    folds = prepare_folds(train, _BALANCED, FOLDS, SEED)
-    model = calibrate_isotonic(folds, fit_folds(folds, candidate_classifiers()["forest"]))
+    folds = prepare_folds(split.train, _balanced(max_fit_rows), FOLDS, SEED)
+    model = calibrate_isotonic(folds, fit_folds(folds, ModelSize.of(size).forest(SEED)))
     save_model(spark, model, f"{output_folder(spark, output)}/models/calibrated_forest")
-    scored = with_calibration_details(spread(split), model)
+    scored = with_calibration_details(spread(split.rows), model)
     return scored.select(*_IDENTITY, "raw_probabilities", "mapped_probabilities", "probability")
 
 
-def hiring_forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def hiring_forest_importance(
+    spark: SparkSession, data_dir: str, size: ModelSize | str = "validated", max_fit_rows: int | None = None
+) -> DataFrame:
     """Train a class-balanced forest on all usable applicants and rank its encoded features."""
-    model = fit_pipeline(_usable_applicants(spark, data_dir), _BALANCED, candidate_classifiers()["forest"])
+    model = fit_pipeline(_usable_applicants(spark, data_dir), _balanced(max_fit_rows), ModelSize.of(size).forest(SEED))
     return impurity_importance(spark, model).withColumn("in_top_ten", F.col("rank_no") <= 10)
 
 
+def _balanced(max_fit_rows: int | None) -> Preparation:
+    return Preparation(APPLICANTS, balanced=True, max_fit_rows=max_fit_rows)
+
+
 def _usable_applicants(spark: SparkSession, data_dir: str) -> DataFrame:
     return trainable(read_table(spark, data_dir, "applicants"), APPLICANTS)

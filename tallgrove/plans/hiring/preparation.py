@@ -25,14 +25,14 @@ from tallgrove.workspace import output_folder
 
 def hiring_holdout_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Split the labelled applicants into training and test sets with exact class quotas; write both as CSV."""
-    split = holdout(_labelled_applicants(spark, data_dir))
+    split = holdout(_labelled_applicants(spark, data_dir)).rows
     write_split(split, f"{output_folder(spark, output)}/splits")
     return split.select("application_id", LABEL, "split_name")
 
 
 def hiring_split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the classes in both sets of the holdout, to show that their shares are kept."""
-    return class_balance(holdout(_labelled_applicants(spark, data_dir)), LABEL, ["split_name"])
+    return class_balance(holdout(_labelled_applicants(spark, data_dir)).rows, LABEL, ["split_name"])
 
 
 def hiring_cv_folds(spark: SparkSession, data_dir: str) -> DataFrame:

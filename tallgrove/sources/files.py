@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallgrove.execution import broadcast_if_small
 from tallgrove.sources import filesystem
 from tallgrove.workspace import checkpoint
 
@@ -20,6 +22,16 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Each part of a file carries a header of some hundred bytes.
+_MAX_BROADCAST_PARTS = 50_000
+
+
+class FolderLines(NamedTuple):
+    """The lines of a folder's files, and the number of those files, empty ones included."""
+
+    lines: DataFrame
+    file_count: int
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, multi_line: bool = False
@@ -53,6 +65,36 @@ def read_whole_files(spark: SparkSession, path: str, pattern: str = "*") -> Data
     )
 
 
+def read_lines(spark: SparkSession, folder: str, pattern: str = "*") -> FolderLines:
+    """The non-empty lines of all files below ``folder``, which end in LF or CRLF; fails if there is no file.
+
+    A row has the ``file``'s path within the folder, ``line_no`` from 0, the ``line`` and the file's ``first_line``.
+    A large file is read by many tasks, and only a summary of each part has to meet the others.
+    """
+    reader = spark.read.options(lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
+    text = reader.text([folder] if filesystem.exists(spark, folder) else [])
+    file_count = len(text.inputFiles())
+    if file_count == 0:
+        raise FileNotFoundError(f"{folder} has no file that matches {pattern}")
+
+    store, root = filesystem.locate(spark, folder)
+    above = rf"\A[^/]*(?://[^/]*)?/(?:[^/]+/){{0,{store.makeQualified(root).depth()}}}"
+    lines = text.select(
+        F.regexp_replace("_metadata.file_path", above, "").alias("file"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    )
+    # The lines of a part get consecutive numbers, which the checkpoint fixes.
+    lines = checkpoint(lines.where(F.col("line") != "").withColumn("number", F.monotonically_increasing_id()))
+    top = F.min(F.struct("number", "line")).alias("top")
+    parts = lines.groupBy("file", "part").agg(F.count("*").alias("size"), top)
+    in_file = Window.partitionBy("file").orderBy("part")
+    shift = F.sum("size").over(in_file) - F.col("size") - F.col("top.number")
+    parts = parts.select("file", "part", shift.alias("shift"), F.first("top.line").over(in_file).alias("first_line"))
+    placed = lines.join(broadcast_if_small(checkpoint(parts), _MAX_BROADCAST_PARTS), ["file", "part"])
+    return FolderLines(placed.selectExpr("file", "number + shift AS line_no", "line", "first_line"), file_count)
+
+
 def merge_batches(batches: Iterable[DataFrame]) -> DataFrame:
     """Append frames with their columns aligned by name. Repeated rows stay; absent columns are null."""
     return reduce(lambda merged, batch: merged.unionByName(batch, allowMissingColumns=True), batches)
@@ -68,26 +110,37 @@ def read_available(
     return merge_batches(reader(spark, path) for path in present)
 
 
-def read_numeric_rows(spark: SparkSession, source: DataFrame | str, key: str, columns: Sequence[str]) -> DataFrame:
+def read_numeric_rows(
+    spark: SparkSession, source: DataFrame | str, key: str, columns: Sequence[str], optional_ids: Sequence[str] = ()
+) -> DataFrame:
     """Take a key and numeric columns from a table, or from the path of CSV files with a header.
 
     Header names match whatever their case and underscores, so ``GenHlth`` gives ``gen_hlth``. A value
     that is no number becomes null. If the files have no key, each row gets one from its position.
+    ``optional_ids`` are further whole numbers, which are null if the source lacks them.
     """
+
+    def ids_of(available: Mapping[str, Column]) -> list[Column]:
+        return [available.get(_loose_name(name), F.lit(None)).try_cast("bigint").alias(name) for name in optional_ids]
+
     if isinstance(source, DataFrame):
-        return source.select(key, *columns)
+        return source.select(key, *columns, *ids_of(_by_loose_name(source)))
 
     text = spark.read.options(**CSV_OPTIONS).csv(source, enforceSchema=False)
-    headers = {_loose_name(header): text[f"`{header}`"] for header in text.columns}
+    headers = _by_loose_name(text)
     absent = [name for name in columns if _loose_name(name) not in headers]
     if absent:
         raise ValueError(f"{source} has no column for {', '.join(absent)}")
 
-    values = [headers[_loose_name(name)].try_cast("double").alias(name) for name in columns]
+    values = [headers[_loose_name(name)].try_cast("double").alias(name) for name in columns] + ids_of(headers)
     if _loose_name(key) in headers:
         return text.select(headers[_loose_name(key)].cast("bigint").alias(key), *values)
     return checkpoint(text.select(F.monotonically_increasing_id().alias(key), *values))
 
 
+def _by_loose_name(rows: DataFrame) -> dict[str, Column]:
+    return {_loose_name(name): rows[f"`{name}`"] for name in rows.columns}
+
+
 def _loose_name(name: str) -> str:
     return name.replace("_", "").strip().lower()

@@ -189,8 +189,8 @@ def test_training_reports_on_a_third_and_beats_chance(spark, small_tables, folde
 def test_training_from_a_csv_file_without_ids(spark, small_tables, tmp_path, folder):
     table = pd.DataFrame(load_rows(small_tables, "patients"))[[*FEATURES, "diabetes"]]
     table.rename(columns=lambda name: name.title().replace("_", "")).to_csv(tmp_path / "patients.csv", index=False)
-    model, test = training.train(spark, str(tmp_path / "patients.csv"), folder)
-    assert evaluate(test, model, "diabetes").accuracy >= 0.65
+    model, split = training.train(spark, str(tmp_path / "patients.csv"), folder)
+    assert evaluate(split.test, model, "diabetes").accuracy >= 0.65
 
 
 def test_explaining_a_trained_model(spark, small_tables, folder):
@@ -203,8 +203,15 @@ def test_explaining_a_trained_model(spark, small_tables, folder):
 
     trained = brute_force.Trees(spark.read.parquet(f"{folder}/tree_nodes").toArrow().to_pylist(), "diabetes")
     for row in spark.read.parquet(f"{folder}/contributions").take(3):
-        expected = trained.shapley(row.feature_values.asDict())
+        expected = trained.shapley(row.scaled_values.asDict())
         assert list(row.contributions) == pytest.approx([expected[name] for name in FEATURES])
-        assert row.log_odds == pytest.approx(trained.output(row.feature_values.asDict()))
+        assert row.log_odds == pytest.approx(trained.output(row.scaled_values.asDict()))
     assert spark.read.parquet(f"{folder}/shuffles").count() == 14 * 30
     assert spark.read.parquet(f"{folder}/partial_dependence").count() == 500
+
+    stored = f"{folder}/contributions"
+    patients = {row["patient_id"]: row for row in load_rows(small_tables, "patients")}
+    for summary in ("shapley_waterfall", "shapley_signs", "shapley_summary", "common_drivers"):
+        assert getattr(stored_model, f"diabetes_{summary}")(spark, "unused", stored).count() > 0
+    for row in stored_model.diabetes_shapley_dependence(spark, "unused", stored).collect():
+        assert row.feature_value == patients[row.patient_id][row.feature] and 0 < row.probability < 1

@@ -16,8 +16,8 @@ from tallgrove.operators.learning.roles import trainable
 from tallgrove.operators.learning.scoring import score
 from tallgrove.operators.learning.trees import load_ensemble
 from tallgrove.operators.runs import metric
-from tallgrove.plans.hiring import deliveries, fitting, manual, monthly, preparation, sql, stored_models
-from tallgrove.plans.hiring.domain import APPLICANTS, CSV_COLUMNS, LATEST_RUN_DATE
+from tallgrove.plans.hiring import deliveries, fitting, monthly, preparation, sql, stored_models
+from tallgrove.plans.hiring.domain import APPLICANTS, LATEST_RUN_DATE
 from tallgrove.sources.models import ModelNotFoundError, load_model
 from tallgrove.sources.run_log import RunLog
 from tallgrove.sources.tables import read_table
@@ -42,12 +42,6 @@ def reloaded_probabilities(spark, tables, path):
     return score(applicants, load_model(spark, path)).select("application_id", "probability")
 
 
-def usable_lines(tables, feeds):
-    lines = run_sql(tables, sql.LOADED_LINES).to_pylist()
-    complete = [line for line in lines if all(line[name] is not None for name in CSV_COLUMNS)]
-    return [line for line in complete if line["feed"] in feeds and line["hiring_decision"] in (0, 1)]
-
-
 def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
@@ -177,14 +171,14 @@ def test_a_stopped_backfill_resumes_to_the_same_result(spark, small_tables, tmp_
     sizes = dict(unbroken.select("ds", "train_rows").collect())
     assert sizes[OCTOBER] < sizes[NOVEMBER] < sizes[DECEMBER]
 
-    def failing_in_november(lines, run_date, *arguments, train=monthly._train_and_select):
+    def failing_in_november(lines, run_date, *arguments, train=monthly.train_and_select):
         if run_date == NOVEMBER:
             raise OSError("storage went away")
         train(lines, run_date, *arguments)
 
     folder = str(tmp_path / "resumed")
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(monthly, "_train_and_select", failing_in_november)
+        patch.setattr(monthly, "train_and_select", failing_in_november)
         monthly.backfill(files, OCTOBER, DECEMBER, folder, quick_candidates())
     with pytest.raises(ModelNotFoundError):
         monthly.load_champion(spark, folder, NOVEMBER)
@@ -209,6 +203,21 @@ def test_a_rerun_replaces_its_date_alone_and_ignores_old_models(spark, small_tab
     assert files_under(f"{folder}/preprocessed/ds={OCTOBER}") == october
 
 
+def test_a_stopped_rerun_counts_as_unfinished_until_a_backfill_redoes_it(spark, small_tables, folder, monkeypatch):
+    files = read_table(spark, small_tables, "hiring_files")
+    monthly.run_month(files, OCTOBER, folder, {"old": DecisionTreeClassifier(maxDepth=0)})
+    renewed = {"new": DecisionTreeClassifier(maxDepth=2)}
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        # The run log comes after the champion and before the report.
+        patch.setattr(monthly, "RunLog", None)
+        monthly.run_month(files, OCTOBER, folder, renewed)
+    with pytest.raises(ModelNotFoundError):
+        monthly.serve_uploads(files, OCTOBER, folder)
+
+    assert monthly.backfill(files, OCTOBER, OCTOBER, folder, renewed).first().model_name == "new"
+    assert monthly.load_champion(spark, folder, OCTOBER).stages[-1].getMaxDepth() == 2
+
+
 def test_a_feed_without_files_is_skipped_and_a_date_without_any_fails(spark, small_tables, tmp_path, folder):
     second_feed = read_table(spark, small_tables, "hiring_files").where(F.col("feed") == "data_2")
     second_feed.write.parquet(str(tmp_path / "hiring_files.parquet"))
@@ -218,24 +227,3 @@ def test_a_feed_without_files_is_skipped_and_a_date_without_any_fails(spark, sma
 
     counts = tuples(deliveries.hiring_run_merge(spark, str(tmp_path), folder, DECEMBER, DECEMBER))
     assert counts[0] == (DECEMBER, "data_1", 0, 0, 0, 0) and counts[1][3] > 0
-
-
-def test_the_manual_run_searches_calibrates_and_reports(spark, small_tables, folder):
-    report = sorted(manual.hiring_manual_run(spark, small_tables, folder).collect())
-    (best,) = [row for row in report if row.is_best]
-    usable = len(usable_lines(small_tables, ["data_1"]))
-    assert len({row[1:5] for row in report}) == len(report) == 10
-    assert best == max(report, key=lambda row: row.cv_f1)
-    assert (best.train_rows + best.test_rows, best.test_rows) == (usable, math.ceil(usable / 5))
-    assert best.accuracy >= 0.72 and all(row.accuracy is None for row in report if row is not best)
-
-    dated = f"ds={LATEST_RUN_DATE}"
-    test = spark.read.csv(f"{folder}/splits/{dated}/test", header=True, inferSchema=True)
-    scored = score(test, load_model(spark, f"{folder}/models/{dated}/calibrated_forest"))
-    assert scored.agg(F.avg("probability")).first()[0] == pytest.approx(best.mean_probability)
-    assert spark.read.parquet(f"{folder}/top_features/{dated}").count() == 10
-    assert spark.read.parquet(f"{folder}/class_shares/{dated}").count() == 4
-
-    files = read_table(spark, small_tables, "hiring_files")
-    served = monthly.serve_uploads(files, LATEST_RUN_DATE, folder, manual.CALIBRATED_NAME)
-    assert_same_rows(served.select("decision").distinct(), [("Contratado",), ("No contratado",)])

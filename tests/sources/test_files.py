@@ -64,7 +64,8 @@ def test_numeric_rows_match_headers_loosely(spark, tmp_path):
 @pytest.mark.parametrize("file_format", ["parquet", "csv"])
 def test_a_stage_replaces_only_its_dates_even_with_nothing(spark, folder, file_format):
     def write(rows, run_dates):
-        return DatedStages(folder).write(local_table(spark, rows, "x int, ds date"), "raw", run_dates, file_format)
+        table = local_table(spark, rows, "x int, ds date")
+        return DatedStages(spark, folder).write(table, "raw", run_dates, file_format)
 
     write([(1, MAY), (2, JUNE)], [MAY, JUNE])
     assert_same_rows(write([(3, JUNE), (4, MAY)], [JUNE]), [(3, JUNE)])
@@ -80,3 +81,21 @@ def test_a_rewrite_leaves_no_stale_quarantine_whatever_the_overwrite_mode(spark,
     second = sinks.write_with_quarantine(session.range(1), folder, F.col("id") == 1)
     assert_same_rows(sinks.accepted(second), [(0,)])
     assert sinks.quarantined(second).isEmpty()
+
+
+def test_lines_are_numbered_across_the_parts_of_a_large_file(spark, tmp_path):
+    inbox = tmp_path / "in box"
+    (inbox / "feed").mkdir(parents=True)
+    (inbox / "feed" / "large.csv").write_bytes(b"\r\n\n" + b"".join(b"line %d\r\n\n" % no for no in range(5_000)))
+    for name, body in (("small.csv", b"head\na\rb"), ("empty.csv", b""), ("other.txt", b"skipped")):
+        (inbox / name).write_bytes(body)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5k")
+
+    lines, file_count = files.read_lines(session, str(inbox), "*.csv")
+    expected = [("feed/large.csv", no, f"line {no}", "line 0") for no in range(5_000)]
+    assert_same_rows(lines, [*expected, ("small.csv", 0, "head", "head"), ("small.csv", 1, "a\rb", "head")])
+    assert file_count == 3
+    for absent in (inbox / "absent", inbox):
+        with pytest.raises(FileNotFoundError):
+            files.read_lines(spark, str(absent), "*.tsv")
