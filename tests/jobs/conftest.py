@@ -1,6 +1,8 @@
-"""A deliberately corrupted copy of the sample tables, made up for the tests."""
+"""A deliberately corrupted copy of the sample tables, made up for the tests, and the long training runs."""
 
 import random
+import subprocess
+import sys
 from pathlib import Path
 
 import pyarrow as pa
@@ -22,10 +24,29 @@ GUARANTEES = {
     "lander_steps": (("episode_id", "step_no", "policy_name", "logged_at"), True),
     "paper_files": (("paper_id", "corpus_id", "file_name", "uploaded_at"), False),
     "questions": (("question_id", "asked_at"), False),
+    "search_snippets": (("snippet_id", "source_kind"), False),
     "embeddings": (("vec_id",), False),
 }
 
 
+def pytest_collection_modifyitems(items):
+    items.sort(key=_needs_full_size_runs)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def full_size_runs(request, small_tables, tmp_path_factory):
+    """The process of the long runs and its folder. It starts with the first test, and its own tests come last."""
+    if not any(map(_needs_full_size_runs, request.session.items)):
+        yield None
+        return
+    root = tmp_path_factory.mktemp("full-size")
+    command = [sys.executable, "-m", "tests.jobs.full_size", small_tables, root]
+    with (root / "log").open("w") as log:
+        with subprocess.Popen(command, cwd=Path(__file__).parents[2], stdout=log, stderr=log) as process:
+            yield process, root
+            process.terminate()
+
+
 @pytest.fixture(scope="session")
 def dirty_tables(small_tables, tmp_path_factory):
     """Tables with extra nulls, NaN, infinities and repeats, shuffled and stored as folders of three files."""
@@ -54,6 +75,10 @@ def tables(request):
     return request.getfixturevalue(request.param)
 
 
+def _needs_full_size_runs(test: pytest.Item) -> bool:
+    return test.path.name == "test_full_size.py"
+
+
 def _spoiled(value, chance: random.Random):
     if chance.random() > 0.02:
         return value
