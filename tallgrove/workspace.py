@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """Return the session's shared folder, and make sure that checkpoints are switched on.
 
-    Only a single-machine session may do without the setting; it gets a temporary folder.
+    Only a single-machine session may do without the setting; it gets a temporary folder. On a
+    cluster a ``file:`` path draws a warning, as nothing here can tell whether all machines mount it.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -28,6 +30,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="tallgrove-")
+    elif folder.startswith("file:") and not context.master.startswith("local"):
+        warnings.warn(f"{folder} is safe only if every machine mounts the same folder there", stacklevel=2)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
