@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallgrove.execution import broadcast_if_small, spread
@@ -30,9 +30,25 @@ def tokenizer_file(name: str, folder: str = "") -> str:
     return os.path.join(folder or os.environ[TOKENIZER_FOLDER_VARIABLE], name)
 
 
+def valid_text(name: str) -> Column:
+    """A column as text in which any bytes that are not UTF-8 have become U+FFFD."""
+    return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
+
+
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, in enough partitions to keep every core busy."""
-    return spread(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    return spread(documents.select(F.col("doc_id").cast("long"), valid_text("text")))
+
+
+def lot_of(seed: int | str, *key: str) -> Column:
+    """A number strictly between 0 and 1 for every key, which a retried task draws alike."""
+    return (F.shiftright(F.xxhash64(*key, F.lit(seed)), 12) + 0.5) / float(1 << 52) + 0.5
+
+
+def bounded_sample(rows: DataFrame, lot: Column, size: int, n_rows: int | None = None) -> DataFrame:
+    """The ``size`` rows with the lowest lots. A filter first leaves only about twice as many to meet in one task."""
+    n_rows = rows.count() if n_rows is None else n_rows
+    return rows.where(lot * n_rows < 2 * size + 50).orderBy(lot).limit(size)
 
 
 def join_with_hot_keys(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:

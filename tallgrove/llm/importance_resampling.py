@@ -16,11 +16,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallgrove.llm.arrays import GOLDEN_RATIO, mix, sums
-from tallgrove.llm.frames import texts_of, without
+from tallgrove.llm.frames import bounded_sample, lot_of, texts_of, without
 from tallgrove.llm.words import ALPHANUMERIC_OR_MARKS, Words, small_batches
 from tallgrove.operators.ordering import in_range_blocks, with_running_count
 from tallgrove.workspace import checkpoint
@@ -63,7 +63,7 @@ def fit_log_ratios(documents: DataFrame, target_ids: DataFrame, settings: Resamp
         yield pa.record_batch({"bucket": seen, "raw": raw[seen], "target": target[seen]})
 
     ids = target_ids.select("doc_id").distinct()
-    sample = ids.orderBy(F.xxhash64("doc_id", F.lit("target"), F.lit(settings.seed))).limit(settings.max_target_rows)
+    sample = bounded_sample(ids, lot_of(f"target {settings.seed}", "doc_id"), settings.max_target_rows)
     totals = (
         texts_of(documents)
         .join(F.broadcast(sample.withColumn("is_target", F.lit(True))), "doc_id", "left")
@@ -96,8 +96,10 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 42) -> DataFrame:
 
     Adds ``draw_no``, the row's turn in the draw from 1, and ``kept``. The noise is a hash of ``doc_id``, so a
     retried task draws alike; ties go to the lower id. The order is exact and no task sorts more than a block of it.
+    The weights are read twice, so they should be stored.
     """
-    keyed = checkpoint(weights).withColumn("_key", -(F.col("log_weight") + _gumbel_noise(seed)))
+    noise = -F.log(-F.log(lot_of(seed, "doc_id")))
+    keyed = weights.withColumn("_key", -(F.col("log_weight") + noise))
     order = ["_key", "doc_id"]
     draw_no = F.col("position") + 1
     ranked = with_running_count(in_range_blocks(keyed, order), [], order)
@@ -110,18 +112,21 @@ def resample_by_quality(
     """Draw ``k`` documents that resemble those whose ``quality`` in ``labels`` is 1.
 
     Returns ``doc_id``, ``n_tokens``, ``log_weight``, ``draw_no`` and ``kept`` for every row. By default ``k`` is
-    the most good documents that the labels make plausible, so that the draw has room for every clean one.
+    the most good documents that the labels make plausible, and no less than the number that weigh above 1, so that
+    the draw has room for every clean one.
 
     Null labels are ignored, and with no label at all everything is kept. Null and empty texts weigh 1, and long
     texts are read whole. Repeated rows are weighed and drawn one by one. An empty table gives no rows.
     """
     judged = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     judged = checkpoint(judged.join(documents.select("doc_id"), "doc_id", "left_semi"))
+    log_ratios = fit_log_ratios(documents, judged.where(F.col("quality") == 1), settings)
+    weights = checkpoint(importance_weights(documents, log_ratios))
     if k is None:
         n_good, n_judged = judged.select(F.count_if(F.col("quality") == 1), F.count("*")).first()
-        k = math.ceil(documents.count() * _highest_plausible_share(n_good, n_judged))
-    log_ratios = fit_log_ratios(documents, judged.where(F.col("quality") == 1), settings)
-    return gumbel_top_k(importance_weights(documents, log_ratios), k, settings.seed)
+        n_like_target, n_rows = weights.select(F.count_if(F.col("log_weight") > 0), F.count("*")).first()
+        k = max(math.ceil(n_rows * _highest_plausible_share(n_good, n_judged)), n_like_target)
+    return gumbel_top_k(weights, k, settings.seed)
 
 
 def keep_resampled(
@@ -147,11 +152,6 @@ def _hashed_ngrams(texts: pa.Array, hash_bits: int) -> tuple[list[np.ndarray], n
     return [(mix(hashes) >> np.uint64(64 - hash_bits)).view(np.int64) for hashes in ngrams], words.bounds
 
 
-def _gumbel_noise(seed: int) -> Column:
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / float(1 << 52)
-    return -F.log(-F.log(uniform))
-
-
 def _highest_plausible_share(hits: int, trials: int, z: float = 1.645) -> float:
     """The upper end of Wilson's one-sided 95% interval for a share; 1 without trials."""
     if hits == trials:

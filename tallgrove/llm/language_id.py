@@ -8,7 +8,7 @@ counts as much as its classifier has proved right for that language (Escalera, P
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallgrove.execution import collect_bounded, local_table, spread
 from tallgrove.llm.arrays import GOLDEN_RATIO, bounds_of, ranges, sums
-from tallgrove.llm.frames import texts_of
+from tallgrove.llm.frames import texts_of, valid_text
 from tallgrove.llm.words import LETTERS, Words, padded_stream, small_batches, text_slices, utf8_bytes
 from tallgrove.operators.ordering import top_k
 
@@ -67,7 +67,7 @@ class LanguageModel:
         def nearest_codeword(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([self._decode(texts[rows], min_lead) for rows in text_slices(texts, _SLICE_BYTES)])
 
-        return nearest_codeword(text.cast("string"))
+        return nearest_codeword(text)
 
     def _decode(self, texts: pa.Array, min_lead: float) -> pa.Array:
         has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
@@ -113,7 +113,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
     """The rows of ``documents`` whose language is neither undetermined nor ambiguous."""
-    guess = model.guess(F.col("text"), min_lead)
+    guess = model.guess(valid_text("text"), min_lead)
     return documents.where((guess["lang_pred"] != UNDETERMINED) & ~guess["ambiguous"])
 
 
@@ -167,7 +167,7 @@ class _Ngrams:
 def _sample_per_language(labelled: DataFrame, max_rows: int, seed: int) -> tuple[tuple[str, ...], DataFrame]:
     """The languages in order, and their sampled texts. The cut-offs are found without reading any text."""
     lot = F.xxhash64("doc_id", F.lit(seed)).alias("lot")
-    rows = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"), lot).dropna(subset="lang")
+    rows = labelled.select(F.col("lang").cast("string"), valid_text("text"), lot).dropna(subset="lang")
     drawn = top_k(rows.select("lang", "lot"), ["lang"], ["lot"], max_rows)
     cutoffs = collect_bounded(drawn.groupBy("lang").agg(F.max("lot").alias("last")), MAX_LANGUAGES, "languages")
     numbered = [(row["lang"], number, row["last"]) for number, row in enumerate(cutoffs.sort_by("lang").to_pylist())]
@@ -182,7 +182,9 @@ def _texts_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int,
             yield language.as_py(), batch["text"].filter(pc.equal(batch["language"], language))
 
 
-def _totals_per_language(sample: DataFrame, measure, shape: tuple[int, int]) -> np.ndarray:
+def _totals_per_language(
+    sample: DataFrame, measure: Callable[[pa.Array], np.ndarray], shape: tuple[int, int]
+) -> np.ndarray:
     """Add up, over all texts of each language, the vector of counts that ``measure`` gives for some of them."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

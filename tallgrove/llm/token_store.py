@@ -24,6 +24,7 @@ from tallgrove.execution import broadcast_if_small
 from tallgrove.llm.arrays import as_binaries, as_lists, bounded_slices, bounds_of
 from tallgrove.llm.bit_planes import PlaneCodec
 from tallgrove.llm.byte_bpe import BatchEncoder
+from tallgrove.llm.frames import valid_text
 from tallgrove.llm.words import small_batches
 from tallgrove.operators.ordering import BLOCK, with_running_count
 
@@ -143,7 +144,7 @@ def write_token_store(
                 )
             written += len(ids)
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("long"), valid_text("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     frames = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(pack, _FRAMES)
     frames.write.options(**_FRAME_FILE_OPTIONS).parquet(f"{path}/frames")

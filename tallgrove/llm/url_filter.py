@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallgrove.execution import cached
+from tallgrove.llm.frames import bounded_sample, lot_of
 from tallgrove.llm.sql_boosting import BoostedTrees, Boosting, fit_boosted_trees
 from tallgrove.llm.urls import host_of, lexical_features, path_of, suffix_of
 
@@ -79,7 +80,7 @@ def fit_url_model(
     """
     url = F.col("url").cast("string")
     rows = labelled.select(url.alias("url"), F.col("blocked").cast("boolean")).dropna(subset="blocked").distinct()
-    drawn = rows.orderBy(F.xxhash64("url", "blocked", F.lit(seed))).limit(max_fit_rows)
+    drawn = bounded_sample(rows, lot_of(seed, "url", "blocked"), max_fit_rows)
     with cached(drawn.withColumns({"host": host_of(url), "path": path_of(url)})) as sample:
         counts = F.count("*").alias("n_rows"), F.count_if("blocked")
         n_rows, n_blocked = sample.select(*counts).first()

@@ -1,7 +1,5 @@
 """Importance weights, the Gumbel draw, and how well they tell junk from prose that no label covers."""
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -21,7 +19,8 @@ LABELS = "doc_id long, quality int"
 
 def test_held_out_labels_are_predicted(spark, small_tables):
     documents, labels = (read_corpus_table(spark, small_tables, name) for name in ("documents", "labels"))
-    drawn = resample_by_quality(documents, labels.where("doc_id % 3 > 0")).join(labels.where("doc_id % 3 = 0"), "doc_id")
+    known, held_out = labels.where("doc_id % 3 > 0"), labels.where("doc_id % 3 = 0")
+    drawn = resample_by_quality(documents, known).join(held_out, "doc_id")
     kept_share = dict(drawn.groupBy("quality").agg(F.avg(F.col("kept").cast("int"))).collect())
     assert kept_share[1] > 0.97 and kept_share[0] < 0.35
 
@@ -51,7 +50,7 @@ def test_without_target_text_the_models_are_equal(spark):
 
 
 def test_the_draw_is_exact_in_size_and_proportional_to_the_weights(spark):
-    weights = spark.range(40_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2 * math.log(3)).alias("log_weight"))
+    weights = spark.range(40_000).selectExpr("id AS doc_id", "id % 2 * ln(3) AS log_weight")
     drawn = gumbel_top_k(weights, 1_000).toArrow().to_pandas()
     kept = drawn[drawn.kept]
     assert sorted(drawn.draw_no) == list(range(1, 40_001)) and len(kept) == 1_000

@@ -88,3 +88,8 @@ def test_ids_that_stand_for_no_text_decode_to_nothing(spark, library):
     rows = [(1, None), (2, [1, None, -7, 10**6, *library.encode("kept"), 2]), (3, [library.piece_to_id("<0xFF>")])]
     decoded = decode_pieces(odd_table(spark, rows, "doc_id long, ids array<int>"), MODEL_PATH)
     assert dict(decoded.collect()) == {1: "", 2: "kept", 3: "�"}
+
+
+def test_bytes_that_are_not_utf8_are_replaced(spark):
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert decode_pieces(encode_pieces(broken, MODEL_PATH), MODEL_PATH).first().text == "a\ufffdb"
