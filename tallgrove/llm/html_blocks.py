@@ -19,6 +19,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Python refuses to read a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -53,12 +55,14 @@ _LAYOUT_WORDS = frozenset("category free has layout no tag with without".split()
 class Block(NamedTuple):
     """``containers`` numbers the parts of the page around the block, outermost first.
 
-    ``article`` is the one among them that the markup calls an article or the main content, or else 0.
+    ``article`` is the one among them that the markup calls an article or the main content, or else 0. Blocks
+    have the same ``slot`` if they stand alike in containers of the same names and classes, as an article's do.
     """
 
     text: str
     containers: tuple[int, ...]
     article: int
+    slot: int
     is_heading: bool
     is_headline: bool
     is_mostly_links: bool
@@ -90,6 +94,8 @@ class _Element:
     name: str = ""
     containers: tuple[int, ...] = ()
     article: int = 0
+    slot: int = 0
+    in_paragraph: bool = False
     furniture: int = 0
     heading: str = ""
     in_header: bool = False
@@ -106,6 +112,7 @@ class _Page:
         self.wrappers = {0}
         self._stack, self._open_names = [_Element()], Counter()
         self._parts: list[str] = []
+        self._slots: dict[tuple[int, str, str], int] = {}
         self._n_elements = self._link_chars = 0
         self._has_headline = False
 
@@ -122,20 +129,23 @@ class _Page:
 
         self._n_elements += 1
         outer, number = self._stack[-1], self._n_elements
-        kind = _kind_of(name, attributes)
+        values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
+        kind, look = _kind_of(name, values), (outer.slot, name, values.get("class", ""))
         is_container = (name in _CONTAINERS or kind == "article") and len(outer.containers) < self.MAX_DEPTH
         is_furniture = kind == "furniture" or kind == "header" and not outer.article
         self._open_names[name] += 1
         self._stack.append(
             _Element(
-                name,
-                (*outer.containers, number) if is_container else outer.containers,
-                number if kind == "article" else outer.article,
-                number if is_furniture and is_block else outer.furniture,
-                name if name in _HEADINGS else outer.heading if not is_block else "",
-                outer.in_header or kind in ("header", "article header"),
-                name == "a" or outer.in_link,
-                outer.is_silent or is_furniture and not is_block,
+                name=name,
+                containers=(*outer.containers, number) if is_container else outer.containers,
+                article=number if kind == "article" else outer.article,
+                slot=self._slots.setdefault(look, number) if is_container else outer.slot,
+                in_paragraph=not is_container and (is_block or outer.in_paragraph),
+                furniture=number if is_furniture and is_block else outer.furniture,
+                heading=name if name in _HEADINGS else "" if is_block else outer.heading,
+                in_header=outer.in_header and kind != "article" or kind in ("header", "article header"),
+                in_link=name == "a" or outer.in_link,
+                is_silent=outer.is_silent or is_furniture and not is_block,
             )
         )
         if name == "h1" and outer.article and outer.furniture <= outer.article and not self._has_headline:
@@ -155,7 +165,7 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         if not self._stack[-1].is_silent:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             self._link_chars += self._stack[-1].in_link * len(text.strip())
 
     def end_block(self) -> None:
@@ -164,15 +174,15 @@ class _Page:
         text, inner = " ".join("".join(self._parts).split()), self._stack[-1]
         if text and (inner.heading or not inner.in_header):
             flags = bool(inner.heading), inner.heading == "h1", 2 * self._link_chars > len(text)
-            self.blocks.append((Block(text, inner.containers, inner.article, *flags), inner.furniture))
+            slot = 2 * inner.slot + inner.in_paragraph
+            self.blocks.append((Block(text, inner.containers, inner.article, slot, *flags), inner.furniture))
         self._parts, self._link_chars = [], 0
 
 
-def _kind_of(name: str, attributes: str) -> str:
+def _kind_of(name: str, values: dict[str, str]) -> str:
     """'furniture', 'header', 'article header', 'article', or nothing."""
     if name in ("html", "body"):
         return ""
-    values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     words = set()
     for label in f"{values.get('class', '')} {'' if name in _HEADINGS else values.get('id', '')}".split():
         parts = {part.lower() for part in _NAME_PART.findall(label)}

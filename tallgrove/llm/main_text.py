@@ -4,11 +4,11 @@
    shuffled once, by host; a large host is dealt evenly into shards of bounded size.
 2. The word streams of a shard's pages are concatenated. Their suffix array brings equal substrings together, and
    shows on how many distinct pages each stands. The shards' counts are added up for the whole host.
-3. Every shard gets its host's repeated substrings. Blocks that they cover are boilerplate, and the runs of unique
-   text show which part of each page is its article.
+3. Every shard gets its host's repeated substrings. The runs of text that they leave uncovered show which part of
+   each page is its article, and the places of the layout that hold only covered text are boilerplate.
 
-Articles quote, copy and share lines too, so inside an article only what nearly all of the host's pages repeat is
-removed.
+Articles quote, copy and share lines too, so from among an article's own paragraphs only what nearly all of the
+host's pages repeat is removed.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallgrove.execution import spread
 from tallgrove.llm.arrays import bounds_of, owners, ranges, run_heads, sums
-from tallgrove.llm.frames import join_with_hot_keys
+from tallgrove.llm.frames import join_with_hot_keys, valid_text
 from tallgrove.llm.html_blocks import Block, content_blocks
 from tallgrove.llm.suffix_array import SEPARATOR, SuffixArray
 from tallgrove.llm.urls import host_of
@@ -43,9 +43,10 @@ class Boilerplate:
 
     A substring needs ``min_words`` words, or must be a whole shorter block. It is repeated if it stands on at least
     two, and on ``min_share``, of its host's distinct pages; and site-wide if on ``site_wide_pages`` and
-    ``site_wide_share`` of them. A block is judged by what covers ``min_cover`` of its words. A shard holds about
-    ``shard_bytes`` of HTML, which should be several times 1 / ``min_share`` pages, as a shard reports only
-    substrings that it has seen twice.
+    ``site_wide_share`` of them. A block is site-wide if such substrings cover ``min_cover`` of its words.
+
+    A shard holds about ``shard_bytes`` of HTML. That should be several
+    times 1 / ``min_share``, as a shard reports only the substrings that it has seen twice.
     """
 
     min_words: int = 6
@@ -64,12 +65,11 @@ def extract_main_text(pages: DataFrame, settings: Boilerplate = Boilerplate()) -
     one. Pages whose URL is null or has no host count as one host. Repeated rows and copies of a page all keep
     their article, and of equally good parts of a page the first is taken. An empty table gives no rows.
     """
-    html = F.col("html").cast("string")
-    pages = pages.select("page_id", F.col("url").cast("string"), html).withColumn("host", host_of(F.col("url")))
+    pages = pages.select("page_id", valid_text("url"), valid_text("html")).withColumn("host", host_of(F.col("url")))
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_OVERHEAD_BYTES
     large_hosts = pages.groupBy("host").agg(F.ceil(F.sum(size) / settings.shard_bytes).alias("n_shards"))
     n_shards = F.coalesce("n_shards", F.lit(1))
-    parsed = join_with_hot_keys(spread(pages), large_hosts.where("n_shards > 1"), "host", "left").select(
+    parsed = join_with_hot_keys(spread(pages), large_hosts, "host", "left").select(
         F.xxhash64("host").alias("host"),
         F.pmod(F.xxhash64("page_id", "url"), n_shards).alias("shard"),
         n_shards.alias("n_shards"),
@@ -93,7 +93,7 @@ def extract_main_text(pages: DataFrame, settings: Boilerplate = Boilerplate()) -
         .agg(F.sum("on_pages").alias("on_pages"), F.round(F.sum("share"), 9).alias("share"))
         .where(share >= settings.min_share)
         .select(
-            *("site", "substring"),
+            *("site", "substring", "on_pages"),
             F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("for_shard"),
             ((on_pages >= settings.site_wide_pages) & (share >= settings.site_wide_share)).alias("is_site_wide"),
         )
@@ -128,6 +128,11 @@ class _Stream:
     def page_bounds(self) -> np.ndarray:
         return bounds_of([len(page) for page in self.pages])
 
+    def novelty(self, on_pages: np.ndarray, min_words: int) -> np.ndarray:
+        """For every block, the mean over its substrings of one by the number of pages that have them."""
+        counts = np.diff(self.block_bounds) - min_words
+        return sums(1 / on_pages[ranges(self.block_bounds[:-1], counts)], bounds_of(counts)) / counts
+
     def cover(self, starts_substring: np.ndarray, min_words: int) -> np.ndarray:
         """The share of every block that substrings starting at the marked positions cover."""
         starts = np.flatnonzero(starts_substring)
@@ -162,12 +167,10 @@ def _repeats_in(shard: pa.Table, settings: Boilerplate) -> pa.Table:
 def _main_texts(shard: pa.Table, repeats: pa.Table, settings: Boilerplate) -> Iterator[str]:
     stream = _Stream.of(shard["blocks"], settings.min_words)
     substrings = pa.array(window_hashes(stream.hashes, settings.min_words).view(np.int64))
-    repeated, site_wide = (
-        stream.cover(np.asarray(pc.is_in(substrings, table["substring"].combine_chunks())), settings.min_words)
-        >= settings.min_cover
-        for table in (repeats, repeats.filter(repeats["is_site_wide"]))
-    )
-    facts = zip(stream.block_words.tolist(), repeated.tolist(), site_wide.tolist())
+    listed = pc.index_in(substrings, repeats["substring"].combine_chunks()).fill_null(-1).to_numpy()
+    novelty = stream.novelty(np.append(repeats["on_pages"], 1)[listed], settings.min_words)
+    site_wide = stream.cover(np.append(repeats["is_site_wide"], False)[listed], settings.min_words)
+    facts = zip(stream.block_words.tolist(), novelty.tolist(), (site_wide >= settings.min_cover).tolist())
     for page in stream.pages:
         blocks = [_Judged(block, *next(facts)) for block in page]
         yield "\n".join(each.block.text for each in _article(blocks))
@@ -177,33 +180,31 @@ def _main_texts(shard: pa.Table, repeats: pa.Table, settings: Boilerplate) -> It
 class _Judged:
     block: Block
     n_words: int
-    is_repeated: bool
+    novelty: float
     is_site_wide: bool
 
+    @property
+    def weight(self) -> float:
+        """The prose that is the page's own. Text that n pages have counts for a part in n."""
+        return 0 if self.block.is_mostly_links else self.n_words * self.novelty
+
 
 def _article(blocks: Sequence[_Judged]) -> Sequence[_Judged]:
     marked = [each for each in blocks if each.block.article]
     article = _best_marked_article(marked) if marked else _part_with_unique_text(blocks)
-    own = [each for each in article if not each.is_site_wide]
-    # An article that is mostly site-wide is one of many near copies, and not a template.
+    own = [each for each in _without_repeated_slots(article) if not each.is_site_wide]
+    # An article that would mostly go is one of many near copies, and not a template.
     is_copy = 2 * sum(each.n_words for each in own) < sum(each.n_words for each in article) if marked else not own
     return article if is_copy else own
 
 
-def _prose_words(blocks: Sequence[_Judged]) -> list[int]:
-    """How far each block speaks for its surroundings: by its unique words, or else by those that are least repeated."""
-    unique = [each.n_words * (not each.block.is_mostly_links and not each.is_repeated) for each in blocks]
-    shared = [each.n_words * (not each.block.is_mostly_links and not each.is_site_wide) for each in blocks]
-    return next((words for words in (unique, shared) if any(words)), [each.n_words for each in blocks])
-
-
 def _best_marked_article(blocks: Sequence[_Judged]) -> Sequence[_Judged]:
-    """Of the parts marked as articles, the one with the most unique text among those with a headline, if any."""
-    words: Counter[int] = Counter()
-    for each, count in zip(blocks, _prose_words(blocks)):
-        words[each.block.article] += count
+    """Of the parts marked as articles, the weightiest; among those with a headline, if there are any."""
+    weights: Counter[int] = Counter()
+    for each in blocks:
+        weights[each.block.article] += each.weight
     headed = dict.fromkeys(each.block.article for each in blocks if each.block.is_headline)
-    best = max(headed or words, key=words.get)
+    best = max(headed or weights, key=weights.get)
     own = [each for each in blocks if each.block.article == best]
     if all(each.block.is_heading for each in own):
         return [each for each in blocks if each.block.article == best or best in each.block.containers]
@@ -211,23 +212,26 @@ def _best_marked_article(blocks: Sequence[_Judged]) -> Sequence[_Judged]:
 
 
 def _part_with_unique_text(blocks: Sequence[_Judged]) -> Sequence[_Judged]:
-    """The innermost part of an unmarked page that has its headline and some prose, or else most of its unique text.
-
-    Of that part, the containers that have unique text of their own stay, and the wholly repeated ones go.
-    """
-    weighed = [(each.block, count) for each, count in zip(blocks, _prose_words(blocks)) if count]
-    words: Counter[int] = Counter()
-    for block, count in weighed:
-        if not block.is_heading:
-            words.update(dict.fromkeys(block.containers, count))
-    total = sum(count for block, count in weighed if not block.is_heading)
-    headline = next((block for block, _ in weighed if block.is_headline), None)
-    if headline:
-        parts = [part for part in headline.containers if 5 * words[part] >= total]
+    """The innermost part of an unmarked page that has its headline and some of its weight, or else most of that."""
+    weights: Counter[int] = Counter()
+    prose = [each for each in blocks if not each.block.is_heading]
+    for each in prose:
+        weights.update(dict.fromkeys(each.block.containers, each.weight))
+    total = sum(each.weight for each in prose)
+    headlines = [each for each in blocks if each.block.is_headline and each.weight and not each.is_site_wide]
+    if headlines:
+        parts = [part for part in headlines[0].block.containers if 5 * weights[part] >= total]
     else:
-        parts = [part for part, count in words.items() if 3 * count > 2 * total]
-    inside = [block for block, _ in weighed if not parts or parts[-1] in block.containers]
-    with_prose = {tuple(block.containers) for block in inside}
-    article = [each for each in blocks if tuple(each.block.containers) in with_prose]
-    prose = [at for at, each in enumerate(article) if not each.block.is_mostly_links or each.block.is_heading]
-    return article[prose[0] : prose[-1] + 1] if prose else []
+        parts = [part for part, weight in weights.items() if 3 * weight > 2 * total]
+    inside = [each for each in blocks if not parts or parts[-1] in each.block.containers]
+    places = [place for place, each in enumerate(inside) if each.weight or each.block.is_heading]
+    return inside[places[0] : places[-1] + 1] if places else []
+
+
+def _without_repeated_slots(blocks: Sequence[_Judged]) -> Sequence[_Judged]:
+    """Drop the slots that hold nothing but links and text that is clearly more repeated than the article."""
+    typical = sum(each.weight * each.novelty for each in blocks) / (sum(each.weight for each in blocks) or 1)
+    own_slots = {
+        each.block.slot for each in blocks if each.block.is_headline or each.weight >= 0.6 * typical * each.n_words
+    }
+    return [each for each in blocks if each.block.slot in own_slots]

@@ -44,8 +44,10 @@ def test_job_returns_exactly_the_articles_and_parses_each_page_once(spark, small
         ('<div class="page has-sidebar"><p>yes <span class="ad">no</span><button>no</button> too', ["yes too"]),
         ("<form><nav>no</nav><article><h1>yes</h1><p>too</article></form>", ["yes", "too"]),
         ("<article><header><h1>yes</h1><p>no</p></header><ul><li>a<li>b</ul><footer>no", ["yes", "a", "b"]),
+        (f"&#{'9' * 5_000};&#1114112;", ["\ufffd\ufffd"]),
         ("</div><p>yes<script>never closed <p>no", ["yes"]),
     ],
+    ids=lambda value: str(value)[:30],
 )
 def test_blocks_of_malformed_and_marked_up_pages(page, blocks):
     assert [block.text for block in content_blocks(page)] == blocks
@@ -85,6 +87,17 @@ def test_a_template_line_in_a_marked_article_goes_but_only_on_the_host_that_repe
     assert texts_of(spark, rows) == {key: prose(key, 40) + f"\n{plea}" * (key == 10) for key in range(11)}
 
 
+def test_rotating_adverts_in_a_slot_of_their_own_go_while_shared_paragraphs_stay(spark):
+    articles = {key: [prose((key, "own"), 40), prose((key % 3, "quoted"), 10)] for key in range(12)}
+
+    def page(key):
+        body = "".join(f'<div class="t1">{paragraphs([line])}</div>' for line in articles[key])
+        return f'<article>{body}<div class="t2">{paragraphs([prose(key % 4, 30)])}</div></article>'
+
+    rows = [(key, "http://a.example/", page(key)) for key in articles]
+    assert texts_of(spark, rows) == {key: "\n".join(lines) for key, lines in articles.items()}
+
+
 def test_copies_and_near_copies_keep_their_article(spark):
     lines = [prose(no, 30) for no in range(3)]
     exact = [(key, "http://a.example/", f"<div>{paragraphs(lines)}</div>") for key in range(10)]
