@@ -57,11 +57,13 @@ BENCHMARK_HITS = f"""
         SELECT item, least(len(words), 13) AS width,
             unnest([words[place : place + 12] FOR place IN range(1, greatest(len(words) - 11, 2))]) AS phrase
         FROM items WHERE len(words) > 0),
+    placed AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
     stretches AS (
-        SELECT doc_id, generate_subscripts(words, 1) AS place,
-            unnest([words[place : place + width - 1] FOR place IN range(1, len(words) + 1)]) AS phrase
-        FROM split JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words)),
-    hits AS (SELECT doc_id, item, unnest(range(place, place + width)) AS hit FROM stretches JOIN windows USING (phrase))
+        SELECT doc_id, place, list(word) OVER onward AS stretch
+        FROM placed WINDOW onward AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)),
+    hits AS (
+        SELECT doc_id, item, unnest(range(place, place + width)) AS hit
+        FROM stretches JOIN windows ON stretch[1] = phrase[1] AND stretch[:width] = phrase)
     SELECT doc_id, any_value(len(words)) AS n_words, count(DISTINCT hit) AS n_hit, count(DISTINCT item) AS n_items,
         sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
         n_hit > 0 AND 20 * n_hit >= n_words AS contaminated

@@ -8,8 +8,9 @@ import pytest
 import corpus_pipeline
 from tallgrove import cli
 from tallgrove.llm import jobs
+from tests.jobs.test_lost_executors import losing_executors
 from tests.llm.support import by_id, write_tables
-from tests.support import load_rows
+from tests.support import assert_same_rows, load_rows
 
 NO_TEXT, NO_LETTERS, JUNK, ORIGINAL, COPY, NEAR_COPY, LEAK = range(9_000, 9_007)
 
@@ -57,7 +58,8 @@ def test_stages_keep_the_columns_and_the_last_is_lossless(finished):
 def test_a_resumed_run_repeats_no_finished_stage(spark, finished, monkeypatch):
     data_dir, stages, _ = finished
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
-    assert corpus_pipeline.run(spark, data_dir, f"{data_dir}/out", resume=True).count() == stages["sentencepiece"].count()
+    resumed = corpus_pipeline.run(spark, data_dir, f"{data_dir}/out", resume=True)
+    assert resumed.count() == stages["sentencepiece"].count()
 
 
 def test_an_empty_corpus_passes_every_stage(spark, small_tables, tmp_path):
@@ -66,6 +68,14 @@ def test_an_empty_corpus_passes_every_stage(spark, small_tables, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, **tables)).count() == 0
 
 
+@pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.token_export, jobs.quality_resampling])
+def test_losing_executors_changes_no_result(spark, small_tables, job):
+    undisturbed = job(spark, small_tables).toArrow()
+    with losing_executors(spark, times=6):
+        disturbed = job(spark, small_tables).toArrow()
+    assert_same_rows(disturbed, undisturbed)
+
+
 def test_every_job_is_on_the_command_line():
     assert len(cli.find_jobs([jobs])) == 10
     assert cli.build_parser([jobs]).parse_args(["near_duplicates", "in", "--percent", "90"]).percent == 90

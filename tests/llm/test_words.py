@@ -32,7 +32,8 @@ def test_words_are_those_of_the_patterns_and_equal_exactly_if_their_hashes_are(t
 
 
 def test_the_order_of_a_long_words_parts_changes_its_hash():
-    first, second = Words.split(pa.array(["0" * 8 + "a" * 8 + "b" * 8, "0" * 8 + "b" * 8 + "a" * 8]), NOT_SPACE).hashes()
+    words = pa.array(["0" * 8 + "a" * 8 + "b" * 8, "0" * 8 + "b" * 8 + "a" * 8])
+    first, second = Words.split(words, NOT_SPACE).hashes()
     assert first != second
 
 
