@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tallgrove.execution import local_table, spread
 from tallgrove.llm.arrays import as_binaries, as_lists, bounds_of, owners, places_in_runs, ranges, run_bounds, run_heads
 from tallgrove.llm.centroid_graph import CentroidGraph, balanced_centroids
-from tallgrove.llm.frames import join_with_hot_keys
+from tallgrove.llm.frames import bounded_sample, join_with_hot_keys, lot_of
 from tallgrove.operators.ordering import top_k
 from tallgrove.operators.vectors import to_matrix
 from tallgrove.workspace import checkpoint
@@ -120,6 +120,9 @@ def build_posting_index(vectors: DataFrame, settings: Indexing = Indexing()) ->
     assigned = checkpoint(usable.mapInArrow(assign, f"{usable.schema.toNullable().toDDL()}, lists array<long>"))
     sizes = assigned.select(F.explode("lists").alias("list_no")).groupBy("list_no").count().toArrow()
     list_sizes = np.bincount(sizes["list_no"], sizes["count"], len(graph.centroids)).astype(np.int64)
+    # A small index gets shorter segments, so that every core has some to read.
+    per_task = math.ceil(list_sizes.sum() / (2 * vectors.sparkSession.sparkContext.defaultParallelism))
+    settings = replace(settings, segment_postings=min(settings.segment_postings, per_task))
     return PostingIndex(assigned, graph, bounds_of(list_sizes), settings)
 
 
@@ -203,9 +206,7 @@ def _best(hits: DataFrame, k: int) -> DataFrame:
 
 
 def _sample(vectors: DataFrame, size: int, n_rows: int, settings: Indexing) -> pa.Table:
-    """The rows with the lowest hashes of their ids. A filter first leaves only about twice as many to be sorted."""
-    lot = F.shiftrightunsigned(F.xxhash64("vec_id", F.lit(settings.seed)), 11) / float(1 << 53)
-    return vectors.where(lot * n_rows < 2 * size + 50).orderBy(lot, "vec_id").limit(size).toArrow()
+    return bounded_sample(vectors, lot_of(settings.seed, "vec_id"), size, n_rows).toArrow()
 
 
 def _at_most(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
