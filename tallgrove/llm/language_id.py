@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallgrove.execution import collect_bounded, local_table, spread
 from tallgrove.llm.arrays import GOLDEN_RATIO, bounds_of, ranges, sums
-from tallgrove.llm.frames import texts_of, valid_text
+from tallgrove.llm.frames import limit_text_batches, texts_of, valid_text
 from tallgrove.llm.words import LETTERS, Words, padded_stream, small_batches, text_slices, utf8_bytes
 from tallgrove.operators.ordering import top_k
 
@@ -90,6 +90,7 @@ def fit_language_model(labelled: DataFrame, max_rows_per_language: int = 10_000,
     languages count alike, however many rows they have. One pass counts the n-grams and a second measures how
     often each bit is right for each language; tasks send on only their totals.
     """
+    limit_text_batches(labelled.sparkSession)
     languages, sample = _sample_per_language(labelled, max_rows_per_language, seed)
     codewords = make_codewords(len(languages), seed)
     frequencies = _ngram_frequencies(sample, len(languages))
@@ -113,6 +114,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
     """The rows of ``documents`` whose language is neither undetermined nor ambiguous."""
+    limit_text_batches(documents.sparkSession)
     guess = model.guess(valid_text("text"), min_lead)
     return documents.where((guess["lang_pred"] != UNDETERMINED) & ~guess["ambiguous"])
 

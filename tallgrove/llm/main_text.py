@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallgrove.execution import spread
 from tallgrove.llm.arrays import bounds_of, owners, ranges, run_heads, sums
-from tallgrove.llm.frames import join_with_hot_keys, valid_text
+from tallgrove.llm.frames import join_with_hot_keys, limit_text_batches, valid_text
 from tallgrove.llm.html_blocks import Block, content_blocks
 from tallgrove.llm.suffix_array import SEPARATOR, SuffixArray
 from tallgrove.llm.urls import host_of
@@ -65,6 +65,7 @@ def extract_main_text(pages: DataFrame, settings: Boilerplate = Boilerplate()) -
     one. Pages whose URL is null or has no host count as one host. Repeated rows and copies of a page all keep
     their article, and of equally good parts of a page the first is taken. An empty table gives no rows.
     """
+    limit_text_batches(pages.sparkSession)
     pages = pages.select("page_id", valid_text("url"), valid_text("html")).withColumn("host", host_of(F.col("url")))
     size = F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_OVERHEAD_BYTES
     large_hosts = pages.groupBy("host").agg(F.ceil(F.sum(size) / settings.shard_bytes).alias("n_shards"))

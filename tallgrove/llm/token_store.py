@@ -24,7 +24,7 @@ from tallgrove.execution import broadcast_if_small
 from tallgrove.llm.arrays import as_binaries, as_lists, bounded_slices, bounds_of
 from tallgrove.llm.bit_planes import PlaneCodec
 from tallgrove.llm.byte_bpe import BatchEncoder
-from tallgrove.llm.frames import valid_text
+from tallgrove.llm.frames import limit_text_batches, valid_text
 from tallgrove.llm.words import small_batches
 from tallgrove.operators.ordering import BLOCK, with_running_count
 
@@ -38,7 +38,7 @@ _FRAME_FILE_OPTIONS = {
     "parquet.block.size": str(8 << 20),
     "parquet.page.size.row.check.min": "1",
 }
-_ENCODED_SLICE_BYTES = 6 << 20
+_ENCODED_SLICE_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -144,6 +144,7 @@ def write_token_store(
                 )
             written += len(ids)
 
+    limit_text_batches(spark)
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text"))
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     frames = ordered.withColumn("shard", F.spark_partition_id()).mapInArrow(pack, _FRAMES)
