@@ -33,9 +33,6 @@ from tallgrove.llm.suffix_array import SEPARATOR, SuffixArray
 from tallgrove.llm.urls import host_of
 from tallgrove.llm.words import NOT_SPACE, Words, padded_stream, window_hashes
 
-# What a page costs a task beyond its text.
-_PAGE_OVERHEAD_BYTES = 500
-
 
 @dataclass(frozen=True)
 class Boilerplate:
@@ -45,7 +42,7 @@ class Boilerplate:
     two, and on ``min_share``, of its host's distinct pages; and site-wide if on ``site_wide_pages`` and
     ``site_wide_share`` of them. A block is site-wide if such substrings cover ``min_cover`` of its words.
 
-    A shard holds about ``shard_bytes`` of HTML. That should be several
+    A shard holds about ``shard_pages`` pages, or fewer if their HTML exceeds ``shard_bytes``. That should be several
     times 1 / ``min_share``, as a shard reports only the substrings that it has seen twice.
     """
 
@@ -54,7 +51,8 @@ class Boilerplate:
     site_wide_pages: int = 8
     site_wide_share: float = 0.8
     min_cover: float = 0.7
-    shard_bytes: int = 4 << 20
+    shard_pages: int = 1_000
+    shard_bytes: int = 16 << 20
 
 
 def extract_main_text(pages: DataFrame, settings: Boilerplate = Boilerplate()) -> DataFrame:
@@ -67,8 +65,8 @@ def extract_main_text(pages: DataFrame, settings: Boilerplate = Boilerplate()) -
     """
     limit_text_batches(pages.sparkSession)
     pages = pages.select("page_id", valid_text("url"), valid_text("html")).withColumn("host", host_of(F.col("url")))
-    size = F.coalesce(F.octet_length("html"), F.lit(0)) + _PAGE_OVERHEAD_BYTES
-    large_hosts = pages.groupBy("host").agg(F.ceil(F.sum(size) / settings.shard_bytes).alias("n_shards"))
+    load = F.greatest(F.count("*") / settings.shard_pages, F.sum(F.octet_length("html")) / settings.shard_bytes)
+    large_hosts = pages.groupBy("host").agg(F.ceil(load).alias("n_shards")).where("n_shards > 1")
     n_shards = F.coalesce("n_shards", F.lit(1))
     parsed = join_with_hot_keys(spread(pages), large_hosts, "host", "left").select(
         F.xxhash64("host").alias("host"),
