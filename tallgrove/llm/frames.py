@@ -14,6 +14,9 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
 
+# Any key beyond so many of the commonest has less than that share of the rows.
+_MAX_HOT_KEYS = 10_000
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which is one of:
@@ -64,13 +67,33 @@ def bounded_sample(rows: DataFrame, lot: Column, size: int, n_rows: int | None =
     return rows.where(lot * n_rows < 2 * size + 50).orderBy(lot).limit(size)
 
 
-def join_with_hot_keys(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def join_with_hot_keys(
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    how: str = "inner",
+    max_broadcast_keys: int = _MAX_HOT_KEYS,
+    rows_per_salt: int = 100_000,
+) -> DataFrame:
     """Join a narrow table that has one row per key to rows of which any share may have the same key.
 
-    The narrow table is stored, counted and broadcast if it is small. If it is not, both sides are plain
-    shuffles, which is the shape in which adaptive execution splits a hot key's partition among many tasks.
+    The narrow table is stored and counted, and broadcast if it is small. Otherwise both sides are shuffled, and each
+    of the commonest keys is salted so that a task gets about ``rows_per_salt`` of its rows. Those keys are found by
+    the narrow table's ``size`` if it has one, and else by counting the rows.
     """
-    return rows.join(broadcast_if_small(checkpoint(per_key)), key, how)
+    per_key = checkpoint(per_key)
+    if per_key.count() <= max_broadcast_keys:
+        return rows.join(F.broadcast(per_key), key, how)
+
+    sizes = per_key if "size" in per_key.columns else rows.groupBy(key).agg(F.count("*").alias("size"))
+    salts = sizes.select(key, F.ceil(F.col("size") / rows_per_salt).alias("_salts")).where("_salts > 1")
+    hot = salts.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS).toArrow()
+    if hot.num_rows == 0:
+        return rows.join(per_key, key, how)
+    hot, n_salts = F.broadcast(rows.sparkSession.createDataFrame(hot)), F.coalesce("_salts", F.lit(1))
+    salted = rows.join(hot, key, "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), n_salts))
+    copied = per_key.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
 def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -36,11 +36,13 @@ def link_within_groups(
     make_test: Callable[[pa.RecordBatch], PairTest],
     chunk_weight: int,
     chunks_per_batch: int = 1,
+    max_broadcast: int = 0,
 ) -> DataFrame:
     """Links (``id``, ``root``), with ``root < id``, that span the connected parts of every group.
 
     ``members`` has ``group``, ``id`` and ``weight``, which stands for the memory that a member takes in a task.
     ``payloads`` has ``id`` and the columns from which ``make_test`` builds the test for a batch of rows.
+    Heavy payloads are spared a shuffle if at most ``max_broadcast`` members are in groups with others.
     """
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), _parts(chunk_weight).alias("n_chunks"))
     # Heavy members get fewer anchors, so that those never outweigh a chunk's own members.
@@ -53,6 +55,9 @@ def link_within_groups(
         )
     )
 
+    def with_payloads(stored: DataFrame) -> DataFrame:
+        return payloads.join(broadcast_if_small(stored, max_broadcast) if max_broadcast else stored, "id")
+
     def connect(cells: DataFrame) -> DataFrame:
         def connect_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _whole_cells(batches, chunks_per_batch * chunk_weight):
@@ -62,15 +67,15 @@ def link_within_groups(
         return ordered.mapInArrow(connect_cells, "group long, id long, weight long, root long, is_left boolean")
 
     chunks = F.when(F.col("is_anchor"), _numbers_below("n_chunks")).otherwise(F.array("chunk"))
-    loaded = payloads.join(broadcast_if_small(placed), "id")
-    found = checkpoint(connect(loaded.withColumn("chunk", F.explode(chunks)).withColumn("block", F.lit(0))))
+    in_chunks = with_payloads(placed).withColumn("chunk", F.explode(chunks)).withColumn("block", F.lit(0))
+    found = checkpoint(connect(in_chunks))
 
     left = found.where("is_left").select("group", "id", "weight")
     if left.count():
         blocks = left.groupBy("group").agg(_parts(chunk_weight).alias("n_blocks"))
         own_blocks = left.select("group", "id", F.lit(True).alias("is_left")).distinct()
         involved = join_with_hot_keys(placed, blocks, "group").join(own_blocks, ["group", "id"], "left")
-        found = found.union(connect(_tiles(payloads.join(broadcast_if_small(checkpoint(involved)), "id"))))
+        found = found.union(connect(_tiles(with_payloads(checkpoint(involved)))))
     return found.where("root < id").select("id", "root")
 
 

@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallgrove.execution import spread
+from tallgrove.execution import MAX_BROADCAST_ROWS, spread
 from tallgrove.llm.arrays import bounds_of, owners, ranges, run_heads, sums
 from tallgrove.llm.frames import join_with_hot_keys, limit_text_batches, valid_text
 from tallgrove.llm.html_blocks import Block, content_blocks
@@ -68,7 +68,7 @@ def extract_main_text(pages: DataFrame, settings: Boilerplate = Boilerplate()) -
     load = F.greatest(F.count("*") / settings.shard_pages, F.sum(F.octet_length("html")) / settings.shard_bytes)
     large_hosts = pages.groupBy("host").agg(F.ceil(load).alias("n_shards")).where("n_shards > 1")
     n_shards = F.coalesce("n_shards", F.lit(1))
-    parsed = join_with_hot_keys(spread(pages), large_hosts, "host", "left").select(
+    parsed = join_with_hot_keys(spread(pages), large_hosts, "host", "left", MAX_BROADCAST_ROWS).select(
         F.xxhash64("host").alias("host"),
         F.pmod(F.xxhash64("page_id", "url"), n_shards).alias("shard"),
         n_shards.alias("n_shards"),

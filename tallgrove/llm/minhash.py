@@ -41,6 +41,8 @@ from tallgrove.workspace import checkpoint
 
 # In a chunk of texts, a document counts as one row for every so many shingles, and at least as one.
 _SHINGLES_PER_ROW = 2_000
+# Up to so many ids are sent to the texts or sketches that they pick, which then need no shuffle.
+_MAX_BROADCAST_IDS = 200_000
 
 
 @dataclass(frozen=True)
@@ -150,11 +152,11 @@ def find_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) ->
         texts.mapInArrow(sketch, "id long, n_shingles long, digest binary, signature binary, bands array<long>")
     )
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
-    copies = checkpoint(_links_between_equal_sets(linkable))
-    distinct = linkable.join(broadcast_if_small(copies), "id", "left_anti")
+    copies = checkpoint(_links_between_equal_sets(linkable.select("id", "digest")))
+    distinct = linkable.join(broadcast_if_small(copies.select("id"), _MAX_BROADCAST_IDS), "id", "left_anti")
 
     clusters = connected_components(_likely_links(distinct, settings))
-    components = connected_components(_confirmed_links(clusters, linkable, texts, settings))
+    components = connected_components(_confirmed_links(clusters, distinct, texts, settings))
 
     onward = components.select(F.col("id").alias("root"), F.col("root").alias("least"))
     of_copies = join_with_hot_keys(copies, onward, "root", "left").select("id", F.coalesce("least", "root"))
@@ -177,9 +179,9 @@ def _row_bytes(matrix: np.ndarray) -> pa.Array:
     return as_binaries(data.ravel(), data.shape[1] * np.arange(len(data) + 1)).cast(pa.binary())
 
 
-def _links_between_equal_sets(sketches: DataFrame) -> DataFrame:
-    firsts = sketches.groupBy("digest").agg(F.min("id").alias("root"), F.count("*").alias("size")).where("size > 1")
-    return join_with_hot_keys(sketches, firsts, "digest").where("root < id").select("id", "root")
+def _links_between_equal_sets(digests: DataFrame) -> DataFrame:
+    firsts = digests.groupBy("digest").agg(F.min("id").alias("root"), F.count("*").alias("size")).where("size > 1")
+    return join_with_hot_keys(digests, firsts, "digest").where("root < id").select("id", "root")
 
 
 def _likely_links(sketches: DataFrame, settings: MinHash) -> DataFrame:
@@ -215,4 +217,4 @@ def _confirmed_links(clusters: DataFrame, sketches: DataFrame, texts: DataFrame,
     nodes = clusters.union(clusters.select("root", "root").distinct())
     weight = F.ceil(F.col("n_shingles") / _SHINGLES_PER_ROW).alias("weight")
     members = checkpoint(sketches.join(nodes, "id").select(F.col("root").alias("group"), "id", weight))
-    return link_within_groups(members, texts, are_similar, settings.chunk_rows)
+    return link_within_groups(members, texts, are_similar, settings.chunk_rows, max_broadcast=_MAX_BROADCAST_IDS)

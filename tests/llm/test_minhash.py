@@ -6,14 +6,17 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallgrove.execution import local_table
 from tallgrove.llm.components import connected_components
+from tallgrove.llm.frames import join_with_hot_keys
 from tallgrove.llm.jobs import near_duplicates
 from tallgrove.llm.linking import link_within_groups
 from tallgrove.llm.minhash import MinHash, drop_near_duplicates, find_near_duplicates
 from tallgrove.llm.sql import NEAR_DUPLICATE_GROUPS
 from tests.llm.support import assert_agrees_with_sql, by_id, odd_table, prose
+from tests.support import assert_same_rows
 
 
 def least_reachable(nodes, links) -> dict:
@@ -109,3 +112,16 @@ def test_components_of_a_long_path_and_a_hub(spark):
     table = local_table(spark, [(max(link), min(link)) for link in links], "id long, root long")
     expected = least_reachable({node for link in links for node in link}, links)
     assert dict(connected_components(table).collect()) == {key: root for key, root in expected.items() if key != root}
+
+
+@pytest.mark.parametrize("rows_per_salt", [100, 100_000])
+def test_a_shuffled_join_is_whole_and_salting_spreads_its_hot_key(spark, rows_per_salt):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(9_000).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
+    per_key = session.range(0, 9_000, 2).selectExpr("id AS key", "-id AS value")
+    joined = join_with_hot_keys(rows, per_key, "key", "left", max_broadcast_keys=10, rows_per_salt=rows_per_salt)
+    assert_same_rows(joined, rows.join(per_key, "key", "left"))
+    largest_task = max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect())
+    assert (largest_task < 2_000) == (rows_per_salt == 100)
