@@ -14,14 +14,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallgrove.execution import collect_bounded, local_table, spread
 from tallgrove.llm.arrays import GOLDEN_RATIO, bounds_of, ranges, sums
-from tallgrove.llm.frames import limit_text_batches, texts_of, valid_text
+from tallgrove.llm.frames import limit_text_batches, lot_of, texts_of, valid_text
 from tallgrove.llm.words import LETTERS, Words, padded_stream, small_batches, text_slices, utf8_bytes
-from tallgrove.operators.ordering import top_k
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -167,10 +166,16 @@ class _Ngrams:
 
 
 def _sample_per_language(labelled: DataFrame, max_rows: int, seed: int) -> tuple[tuple[str, ...], DataFrame]:
-    """The languages in order, and their sampled texts. The cut-offs are found without reading any text."""
-    lot = F.xxhash64("doc_id", F.lit(seed)).alias("lot")
+    """The languages in order, and their sampled texts.
+
+    The cut-offs come from a histogram of the lots on a log scale, which is as fine for a rare language as for a
+    common one. No text is read for it.
+    """
+    lot = F.floor(100 * F.log(lot_of(seed, "doc_id"))).alias("lot")
     rows = labelled.select(F.col("lang").cast("string"), valid_text("text"), lot).dropna(subset="lang")
-    drawn = top_k(rows.select("lang", "lot"), ["lang"], ["lot"], max_rows)
+    counted = rows.groupBy("lang", "lot").count()
+    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy("lot"))
+    drawn = counted.withColumn("so_far", so_far).where(F.col("so_far") <= F.greatest("count", F.lit(max_rows)))
     cutoffs = collect_bounded(drawn.groupBy("lang").agg(F.max("lot").alias("last")), MAX_LANGUAGES, "languages")
     numbered = [(row["lang"], number, row["last"]) for number, row in enumerate(cutoffs.sort_by("lang").to_pylist())]
     lookup = local_table(labelled.sparkSession, numbered, "lang string, language long, last long")
