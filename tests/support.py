@@ -9,8 +9,6 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from tallgrove.sources.tables import SCHEMAS
-
 NAN = float("nan")
 INF = float("inf")
 
@@ -18,10 +16,8 @@ INF = float("inf")
 def run_sql(tables: str, query: str) -> pa.Table:
     """Run DuckDB SQL over views of the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(tables, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(tables).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(query).to_arrow_table()
 
 
