@@ -71,7 +71,8 @@ class Block(NamedTuple):
 def content_blocks(html: str) -> list[Block]:
     """The non-empty blocks of a page in order, without those that the markup declares to be furniture.
 
-    A mark on an element around the article's headline is disregarded: it is a wrapper, or was never closed.
+    A mark on an element around the article's headline is disregarded: it is a wrapper, or was never closed. The
+    same goes for a headline outside any marked article, if nothing would be left otherwise.
     """
     page, position = _Page(), 0
     for markup in _MARKUP.finditer(html):
@@ -84,7 +85,7 @@ def content_blocks(html: str) -> list[Block]:
             page.open(markup["name"].lower(), markup["attributes"])
     page.add_text(html[position:])
     page.end_block()
-    return [block for block, furniture in page.blocks if furniture in page.wrappers]
+    return page.blocks_within(page.wrappers) or page.blocks_within(page.last_resort)
 
 
 @dataclass(slots=True)
@@ -109,7 +110,7 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[tuple[Block, int]] = []
-        self.wrappers = {0}
+        self.wrappers, self.last_resort = {0}, {0}
         self._stack, self._open_names = [_Element()], Counter()
         self._parts: list[str] = []
         self._slots: dict[tuple[int, str, str], int] = {}
@@ -150,7 +151,15 @@ class _Page:
         )
         if name == "h1" and outer.article and outer.furniture <= outer.article and not self._has_headline:
             self._has_headline = outer.furniture == 0
-            self.wrappers = {element.furniture for element in self._stack[: self.MAX_DEPTH]}
+            self.wrappers = self._open_furniture()
+        elif name == "h1" and not outer.in_header:
+            self.last_resort = self._open_furniture()
+
+    def blocks_within(self, wrappers: set[int]) -> list[Block]:
+        return [block for block, furniture in self.blocks if furniture in wrappers]
+
+    def _open_furniture(self) -> set[int]:
+        return {element.furniture for element in self._stack[: self.MAX_DEPTH]}
 
     def close(self, name: str) -> None:
         if name in _BLOCKS:

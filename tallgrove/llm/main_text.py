@@ -189,7 +189,7 @@ class _Judged:
 
 
 def _article(blocks: Sequence[_Judged]) -> Sequence[_Judged]:
-    marked = [each for each in blocks if each.block.article]
+    marked = [] if _marks_only_teasers(blocks) else [each for each in blocks if each.block.article]
     article = _best_marked_article(marked) if marked else _part_with_unique_text(blocks)
     own = [each for each in _without_repeated_slots(article) if not each.is_site_wide]
     # An article that would mostly go is one of many near copies, and not a template.
@@ -197,6 +197,13 @@ def _article(blocks: Sequence[_Judged]) -> Sequence[_Judged]:
     return article if is_copy else own
 
 
+def _marks_only_teasers(blocks: Sequence[_Judged]) -> bool:
+    """Whether the page's own headline and most of its weight both lie outside what is marked as articles."""
+    headlines = [each.block for each in blocks if each.block.is_headline and not each.is_site_wide]
+    balance = sum(-each.weight if each.block.article else each.weight for each in blocks)
+    return bool(headlines) and not any(block.article for block in headlines) and balance > 0
+
+
 def _best_marked_article(blocks: Sequence[_Judged]) -> Sequence[_Judged]:
     """Of the parts marked as articles, the weightiest; among those with a headline, if there are any."""
     weights: Counter[int] = Counter()
@@ -204,10 +211,11 @@ def _best_marked_article(blocks: Sequence[_Judged]) -> Sequence[_Judged]:
         weights[each.block.article] += each.weight
     headed = dict.fromkeys(each.block.article for each in blocks if each.block.is_headline)
     best = max(headed or weights, key=weights.get)
-    own = [each for each in blocks if each.block.article == best]
-    if all(each.block.is_heading for each in own):
-        return [each for each in blocks if each.block.article == best or best in each.block.containers]
-    return own
+    # The headline may stand in the main content, above an article that has nearly all of the text.
+    inner = max((each.block.article for each in blocks if best in each.block.containers), key=weights.get, default=best)
+    own_prose = sum(each.weight for each in blocks if each.block.article == best and not each.block.is_heading)
+    chosen = {best, inner} if weights[inner] > 5 * own_prose else {best}
+    return [each for each in blocks if each.block.article in chosen]
 
 
 def _part_with_unique_text(blocks: Sequence[_Judged]) -> Sequence[_Judged]:

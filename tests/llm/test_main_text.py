@@ -106,6 +106,17 @@ def test_copies_and_near_copies_keep_their_article(spark):
     assert texts == {key: "\n".join(lines + [str(key)] * (key >= 10)) for key in range(20)}
 
 
+def test_misleading_markup_does_not_cost_the_article(spark):
+    body, teaser = prose("body", 80), f"<article>{prose('teaser', 10)}</article>"
+    layouts = [
+        f"<main><h1>Title</h1><p>By someone</p><article><p>{body}</p></article>{teaser}</main>",
+        f'<div class="sidebar-left"><nav>menu</nav><h1>Title</h1><p>By someone<p>{body}</div>',
+        f"<div><h1>Title</h1><p>By someone<p>{body}</div><div>{teaser}</div>",
+    ]
+    rows = [(key, f"http://site{key}.example/", page) for key, page in enumerate(layouts)]
+    assert texts_of(spark, rows) == dict.fromkeys(range(3), f"Title\nBy someone\n{body}")
+
+
 def test_odd_rows(spark):
     long = [prose(no, 100) for no in range(2_000)]
     rows = [
