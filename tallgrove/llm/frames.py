@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrove.execution import broadcast_if_small, spread
+from tallgrove.execution import broadcast_if_small, evaluate_once, spread
 from tallgrove.workspace import checkpoint
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -56,7 +56,7 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return spread(documents.select(F.col("doc_id").cast("long"), valid_text("text")))
 
 
-def lot_of(seed: int | str, *key: str) -> Column:
+def lot_of(seed: int | str, *key: Column | str) -> Column:
     """A number strictly between 0 and 1 for every key, which a retried task draws alike."""
     return (F.shiftright(F.xxhash64(*key, F.lit(seed)), 12) + 0.5) / float(1 << 52) + 0.5
 
@@ -96,7 +96,23 @@ def join_with_hot_keys(
     return salted.drop("_salts").join(copied.drop("_salts"), [key, "_salt"], how).drop("_salt")
 
 
-def without(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not among the rejected. Texts are shuffled only if those are many."""
-    ids = broadcast_if_small(checkpoint(rejected.select("doc_id")))
-    return documents.alias("all").join(ids.alias("out"), F.col("all.doc_id") == F.col("out.doc_id"), "left_anti")
+def keep_where(documents: DataFrame, passes: Column) -> DataFrame:
+    """The documents that pass a costly test of their own columns. Each is judged once, and nothing is joined."""
+    limit_text_batches(documents.sparkSession)
+    verdict = _unused_name(documents)
+    return evaluate_once(spread(documents), verdict, passes).where(F.col(verdict)).drop(verdict)
+
+
+def without(documents: DataFrame, rejected: DataFrame, key: Column | None = None) -> DataFrame:
+    """The documents whose ``key``, by default their ``doc_id``, is not in the first column of ``rejected``.
+
+    Texts are shuffled only if the rejected are too many to broadcast.
+    """
+    name = _unused_name(documents)
+    keys = broadcast_if_small(checkpoint(rejected.select(F.col(rejected.columns[0]).alias(name))))
+    return documents.join(keys, F.col(name) == (F.col("doc_id") if key is None else key), "left_anti")
+
+
+def _unused_name(frame: DataFrame) -> str:
+    """A name for a working column that is longer than any of the frame's own."""
+    return "_working".ljust(1 + max(map(len, frame.columns)), "_")

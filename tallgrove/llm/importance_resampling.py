@@ -16,12 +16,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallgrove.llm.arrays import GOLDEN_RATIO, mix, sums
-from tallgrove.llm.frames import bounded_sample, lot_of, texts_of, without
-from tallgrove.llm.words import ALPHANUMERIC_OR_MARKS, Words, small_batches
+from tallgrove.llm.frames import bounded_sample, keep_where, lot_of, texts_of, valid_text
+from tallgrove.llm.words import ALPHANUMERIC_OR_MARKS, Words, small_batches, text_slices
 from tallgrove.operators.ordering import in_range_blocks, with_running_count
 from tallgrove.workspace import checkpoint
 
@@ -80,13 +80,10 @@ def fit_log_ratios(documents: DataFrame, target_ids: DataFrame, settings: Resamp
 
 def importance_weights(documents: DataFrame, log_ratios: np.ndarray) -> DataFrame:
     """``doc_id``, ``n_tokens`` and ``log_weight`` of every row. A null or empty text has log weight 0."""
-    hash_bits = len(log_ratios).bit_length() - 1
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            (unigrams, bigrams), bounds = _hashed_ngrams(batch["text"], hash_bits)
-            log_weight = sums(log_ratios[unigrams] + log_ratios[bigrams], bounds)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": np.diff(bounds), "log_weight": log_weight})
+            yield pa.record_batch({"doc_id": batch["doc_id"], **_weigh(batch["text"], log_ratios)})
 
     return texts_of(documents).mapInArrow(weigh, "doc_id long, n_tokens long, log_weight double")
 
@@ -98,8 +95,7 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 42) -> DataFrame:
     retried task draws alike; ties go to the lower id. The order is exact and no task sorts more than a block of it.
     The weights are read twice, so they should be stored.
     """
-    noise = -F.log(-F.log(lot_of(seed, "doc_id")))
-    keyed = weights.withColumn("_key", -(F.col("log_weight") + noise))
+    keyed = weights.withColumn("_key", -_perturbed(F.col("log_weight"), seed))
     order = ["_key", "doc_id"]
     draw_no = F.col("position") + 1
     ranked = with_running_count(in_range_blocks(keyed, order), [], order)
@@ -118,6 +114,29 @@ def resample_by_quality(
     Null labels are ignored, and with no label at all everything is kept. Null and empty texts weigh 1, and long
     texts are read whole. Repeated rows are weighed and drawn one by one. An empty table gives no rows.
     """
+    return _draw(documents, labels, k, settings)[0]
+
+
+def keep_resampled(
+    documents: DataFrame, labels: DataFrame, k: int | None = None, settings: Resampling = Resampling()
+) -> DataFrame:
+    """The rows of ``documents`` that :func:`resample_by_quality` draws, and any that tie with the last one drawn.
+
+    The draw comes down to one number, the lowest perturbed weight that it took. Every text is weighed again where
+    it lies and held against that, so the texts are not joined or shuffled, however many of them go.
+    """
+    drawn, log_ratios = _draw(documents, labels, k, settings)
+    lowest = drawn.where("kept").select(F.min(_perturbed(F.col("log_weight"), settings.seed))).first()[0]
+
+    @F.arrow_udf("double")
+    def log_weight(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([_weigh(texts[rows], log_ratios)["log_weight"] for rows in text_slices(texts)]))
+
+    return keep_where(documents, _perturbed(log_weight(valid_text("text")), settings.seed) >= F.lit(lowest))
+
+
+def _draw(documents: DataFrame, labels: DataFrame, k: int | None, settings: Resampling) -> tuple[DataFrame, np.ndarray]:
+    """The draw, and the log ratios that its weights came from."""
     judged = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     judged = checkpoint(judged.join(documents.select("doc_id"), "doc_id", "left_semi"))
     log_ratios = fit_log_ratios(documents, judged.where(F.col("quality") == 1), settings)
@@ -126,14 +145,17 @@ def resample_by_quality(
         n_good, n_judged = judged.select(F.count_if(F.col("quality") == 1), F.count("*")).first()
         n_like_target, n_rows = weights.select(F.count_if(F.col("log_weight") > 0), F.count("*")).first()
         k = max(math.ceil(n_rows * _highest_plausible_share(n_good, n_judged)), n_like_target)
-    return gumbel_top_k(weights, k, settings.seed)
+    return gumbel_top_k(weights, k, settings.seed), log_ratios
 
 
-def keep_resampled(
-    documents: DataFrame, labels: DataFrame, k: int | None = None, settings: Resampling = Resampling()
-) -> DataFrame:
-    """The rows of ``documents`` that :func:`resample_by_quality` draws, and those without a ``doc_id``."""
-    return without(documents, resample_by_quality(documents, labels, k, settings).where(~F.col("kept")))
+def _perturbed(log_weight: Column, seed: int) -> Column:
+    """A log weight plus the Gumbel noise of the row's ``doc_id``."""
+    return log_weight - F.log(-F.log(lot_of(seed, F.col("doc_id").cast("long"))))
+
+
+def _weigh(texts: pa.Array, log_ratios: np.ndarray) -> dict[str, np.ndarray]:
+    (unigrams, bigrams), bounds = _hashed_ngrams(texts, len(log_ratios).bit_length() - 1)
+    return {"n_tokens": np.diff(bounds), "log_weight": sums(log_ratios[unigrams] + log_ratios[bigrams], bounds)}
 
 
 def _hashed_ngrams(texts: pa.Array, hash_bits: int) -> tuple[list[np.ndarray], np.ndarray]:

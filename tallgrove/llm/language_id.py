@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallgrove.execution import collect_bounded, local_table, spread
 from tallgrove.llm.arrays import GOLDEN_RATIO, bounds_of, ranges, sums
-from tallgrove.llm.frames import limit_text_batches, lot_of, texts_of, valid_text
+from tallgrove.llm.frames import keep_where, limit_text_batches, lot_of, texts_of, valid_text
 from tallgrove.llm.words import LETTERS, Words, padded_stream, small_batches, text_slices, utf8_bytes
 
 UNDETERMINED = "und"
@@ -113,9 +113,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
     """The rows of ``documents`` whose language is neither undetermined nor ambiguous."""
-    limit_text_batches(documents.sparkSession)
     guess = model.guess(valid_text("text"), min_lead)
-    return documents.where((guess["lang_pred"] != UNDETERMINED) & ~guess["ambiguous"])
+    return keep_where(documents, (guess["lang_pred"] != UNDETERMINED) & ~guess["ambiguous"])
 
 
 def make_codewords(n_languages: int, seed: int = 42) -> np.ndarray:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallgrove.execution import local_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 # The syllables of invented languages.
 SYLLABLES = {
@@ -57,6 +57,13 @@ def by_id(frame: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in frame.toArrow().to_pylist()}
 
 
+def assert_filters_in_place(spark, keep) -> None:
+    """Check that ``keep`` reads a well-split table of documents in one pass through Python, and moves no row."""
+    ids = spark.range(0, 100, numPartitions=spark.sparkContext.defaultParallelism)
+    plan = physical_plan(keep(ids.selectExpr("id AS doc_id", "repeat('kalo mitu ', int(id)) AS text")))
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
 def write_tables(folder: Path, **tables: dict) -> str:
     """Store tables, given by their columns, as a job's input."""
     for name, columns in tables.items():

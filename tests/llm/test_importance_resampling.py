@@ -12,7 +12,7 @@ from tallgrove.llm.importance_resampling import (
     keep_resampled,
     resample_by_quality,
 )
-from tests.llm.support import by_id, odd_table, prose
+from tests.llm.support import assert_filters_in_place, by_id, odd_table, prose
 
 LABELS = "doc_id long, quality int"
 
@@ -33,6 +33,21 @@ def test_every_kind_of_junk_goes_and_unlabelled_prose_stays(spark):
     assert kept.columns == documents.columns and set(by_id(kept)) == set(range(60))
 
 
+@pytest.mark.parametrize("k", [0, 17, 99])
+def test_the_rows_that_stay_are_exactly_those_drawn(spark, k):
+    rows = [*((key, prose(key, key)) for key in range(40)), (40, None), (None, "kalo " * 200)]
+    documents = odd_table(spark, rows, "doc_id int, text string")
+    labels = odd_table(spark, [(key, 1) for key in range(0, 40, 2)], LABELS)
+    drawn = set(by_id(resample_by_quality(documents, labels, k).where("kept")))
+    assert set(by_id(keep_resampled(documents.repartition(5), labels, k))) == drawn
+    assert len(drawn) == min(k, len(rows)) and (None in drawn) == (k > len(rows))
+
+
+def test_selection_moves_no_text(spark):
+    labels = odd_table(spark, [(1, 1), (2, 0)], LABELS)
+    assert_filters_in_place(spark, lambda documents: keep_resampled(documents, labels, k=50))
+
+
 def test_a_weight_adds_up_a_unigram_and_a_bigram_for_every_token_of_the_whole_text(spark):
     rows = [(1, "One, two... three"), (2, None), (3, ""), (4, "word " * 300_000)]
     weights = by_id(importance_weights(odd_table(spark, rows), np.full(16, 0.5)))

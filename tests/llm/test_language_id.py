@@ -12,7 +12,7 @@ from tallgrove.llm.language_id import (
     keep_identified,
     make_codewords,
 )
-from tests.llm.support import SYLLABLES, by_id, odd_table, prose
+from tests.llm.support import SYLLABLES, assert_filters_in_place, by_id, odd_table, prose
 from tests.support import load_rows
 
 LABELLED = "doc_id long, text string, lang string"
@@ -67,6 +67,10 @@ def test_undetermined_and_ambiguous_documents_are_rejected(spark, model):
     assert kept.columns == documents.columns and set(by_id(kept)) == {1, 4}
 
 
+def test_rejection_moves_no_text(spark, model):
+    assert_filters_in_place(spark, lambda documents: keep_identified(documents, model))
+
+
 def test_a_tie_goes_to_the_first_language_and_is_ambiguous(spark):
     twins = fit_language_model(odd_table(spark, [(1, "same text", "zz"), (2, "same text", "yy")], LABELLED))
     assert tuple(identify_languages(odd_table(spark, [(1, "same")]), twins).first()) == (1, "yy", 0.5, True)
