@@ -170,8 +170,17 @@ def find_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) ->
 
 
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
-    """The rows of ``documents`` that :func:`find_near_duplicates` keeps: the least id of every group."""
-    return without(documents, find_near_duplicates(documents, settings).where(~F.col("kept")))
+    """The rows of ``documents`` that :func:`find_near_duplicates` keeps: the least id of every group.
+
+    Of rows that repeat both an id and its text, one stays. Only those rows are shuffled to choose it.
+    """
+    per_id = find_near_duplicates(documents, settings).groupBy("doc_id", "kept").agg(F.count("*").alias("n_rows"))
+    affected = checkpoint(per_id.where("doc_id IS NOT NULL AND (n_rows > 1 OR NOT kept)"))
+    untouched, repeated = without(documents, affected), affected.where("kept").select("doc_id")
+    if repeated.isEmpty():
+        return untouched
+    repeats = documents.join(broadcast_if_small(repeated), "doc_id", "left_semi")
+    return untouched.unionByName(repeats.dropDuplicates(["doc_id", "text"]))
 
 
 def _row_bytes(matrix: np.ndarray) -> pa.Array:

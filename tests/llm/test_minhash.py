@@ -88,6 +88,15 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == documents.columns and set(by_id(kept)) == {1, 2}
 
 
+def test_a_repeated_row_stays_once(spark):
+    first, second = (1, prose(1, 100)), (2, prose(2, 100))
+    staying = [first, second, (2, prose(3, 100)), (4, None), (None, "no id"), (None, "nor this")]
+    documents = odd_table(spark, [*staying, *[first] * 50, (4, None), *[(3, first[1])] * 2])
+    kept = drop_near_duplicates(documents.select(*documents.columns[::-1]))
+    assert kept.columns == documents.columns[::-1]
+    assert_same_rows(kept.select("doc_id", "text"), staying)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_near_duplicates(odd_table(spark, [])).count() == 0
 
