@@ -11,7 +11,7 @@ their spelling and not by a hash, so all results are exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -22,11 +22,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallgrove.llm.arrays import as_lists, bounded_slices, owners, ranges, run_bounds, run_heads
-from tallgrove.llm.frames import texts_of, without
+from tallgrove.llm.frames import keep_where, texts_of, valid_text, without
 from tallgrove.llm.suffix_array import SEPARATOR, SuffixArray
 from tallgrove.llm.words import ALPHANUMERIC, Words, padded_stream, small_batches
 from tallgrove.operators.ordering import top_k
 
+_FINDINGS = "n_words long, matches array<struct<first_word long, n_words long, item_id string>>"
+
 
 @dataclass(frozen=True)
 class Decontamination:
@@ -60,9 +62,9 @@ class _Items:
 
 @dataclass(frozen=True)
 class _Shard:
-    """Some documents as one indexed stream. A word that no item has acts as a separator."""
+    """Some texts as one indexed stream, with their other columns. A word that no item has acts as a separator."""
 
-    doc_ids: pa.Array
+    keys: dict[str, pa.Array]
     bounds: np.ndarray
     suffixes: SuffixArray
 
@@ -70,42 +72,55 @@ class _Shard:
     def of(cls, documents: pa.RecordBatch, items: _Items) -> _Shard:
         words = Words.split(documents["text"], ALPHANUMERIC)
         stream, bounds = padded_stream(words.numbers_in(items.vocabulary), words.bounds, 0, SEPARATOR)
-        return cls(documents["doc_id"], bounds, SuffixArray.build(stream))
+        keys = {name: documents[name] for name in documents.column_names if name != "text"}
+        return cls(keys, bounds, SuffixArray.build(stream))
 
     def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         rows = np.searchsorted(self.bounds, positions, side="right") - 1
         return rows, positions - self.bounds[rows]
 
 
+_Report = Callable[[_Shard, _Items], pa.RecordBatch]
+
+
 def find_contamination(
     documents: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination()
 ) -> DataFrame:
     """Locate the text of the benchmark (``item_id``, ``text``) in every document.
 
-    Returns one row per ``doc_id`` with ``n_words``; ``matches``, each a longest run of consecutive windows of one
+    Returns per document ``doc_id`` and ``n_words``; ``matches``, each a longest run of consecutive windows of one
     item as (``first_word`` from 0, ``n_words``, ``item_id`` as text), in order; ``n_hit``, the words inside any
     match; and ``contaminated``.
 
     A null or empty text has no words: such a document is clean, and such an item matches nothing, as does an
     empty benchmark. Texts of any length are searched whole. Repeated rows count once on both sides, items with
-    equal texts all match, and an item without an id matches under a null id.
+    equal texts all match, and an item without an id matches under a null id. Different texts that share a
+    ``doc_id``, or have none, are judged one by one.
     """
-    schema = "doc_id long, n_words long, matches array<struct<first_word long, n_words long, item_id string>>"
-    found = _search_shards(documents, benchmark, settings, partial(_window_runs, settings.window), schema)
-    per_document = found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.sort_array(F.flatten(F.collect_set("matches"))).alias("matches")
-    )
-    n_hit = F.col("n_hit")
-    return per_document.withColumn("n_hit", _covered_words(F.col("matches"))).withColumn(
-        "contaminated", (n_hit > 0) & (100 * n_hit >= settings.min_hit_percent * F.col("n_words"))
-    )
+    return _contamination(documents, _broadcast_blocks(benchmark, settings), settings).drop("key")
 
 
 def remove_contaminated(
     documents: DataFrame, benchmark: DataFrame, settings: Decontamination = Decontamination()
 ) -> DataFrame:
-    """The rows of ``documents`` that :func:`find_contamination` finds clean, and those without a ``doc_id``."""
-    return without(documents, find_contamination(documents, benchmark, settings).where("contaminated"))
+    """The rows of ``documents`` that :func:`find_contamination` finds clean.
+
+    Against a benchmark of one block, every text is judged where it lies, in a single pass without a join. The
+    matches of several blocks have to meet first, and the documents that they condemn are then joined away.
+    """
+    blocks = _broadcast_blocks(benchmark, settings)
+    if len(blocks) > 1:
+        condemned = _contamination(documents, blocks, settings).where("contaminated").select("key")
+        return without(documents, condemned, _document_key())
+
+    @F.arrow_udf(_FINDINGS)
+    def findings(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        batches = (pa.record_batch({"text": texts}) for texts in columns)
+        for batch in _search_block(blocks[0], settings, partial(_window_runs, settings.window), batches):
+            yield batch.to_struct_array()
+
+    found = findings(valid_text("text"))
+    return keep_where(documents, ~_is_contaminated(_covered_words(found["matches"]), found["n_words"], settings))
 
 
 def longest_matches(
@@ -118,34 +133,53 @@ def longest_matches(
     word with the documents has no row.
     """
     schema = "item_id string, n_words long, item_word long, doc_id long, doc_word long"
-    found = _search_shards(documents, benchmark, settings, _longest_runs, schema)
+    blocks = _broadcast_blocks(benchmark, settings)
+    found = _search_shards(texts_of(documents), blocks, settings, _longest_runs, schema).drop("block")
     return top_k(found, ["item_id"], [F.desc("n_words"), "item_word", "doc_id", "doc_word"], 1).drop("rank_no")
 
 
+def _document_key() -> Column:
+    """What tells documents apart, even those that share an id or have none."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(valid_text("text")).alias("text_hash"))
+
+
+def _contamination(documents: DataFrame, blocks: Sequence[Broadcast], settings: Decontamination) -> DataFrame:
+    texts = texts_of(documents).select(_document_key().alias("key"), "text")
+    schema = f"key struct<doc_id long, text_hash long>, {_FINDINGS}"
+    found = _search_shards(texts, blocks, settings, partial(_window_runs, settings.window), schema)
+    # Repeated rows have equal matches, so a document gathers no more than one list per block.
+    matches = F.sort_array(F.flatten(F.collect_set(F.struct("block", "matches"))["matches"]))
+    per_document = found.groupBy("key").agg(F.max("n_words").alias("n_words"), matches.alias("matches"))
+    measured = per_document.select("key.doc_id", "*", _covered_words(F.col("matches")).alias("n_hit"))
+    return measured.withColumn("contaminated", _is_contaminated(F.col("n_hit"), F.col("n_words"), settings))
+
+
+def _is_contaminated(n_hit: Column, n_words: Column, settings: Decontamination) -> Column:
+    return 100 * n_hit >= F.greatest(settings.min_hit_percent * n_words, F.lit(1))
+
+
 def _search_shards(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    settings: Decontamination,
-    report: Callable[[_Shard, _Items], pa.RecordBatch],
-    schema: str,
+    texts: DataFrame, blocks: Sequence[Broadcast], settings: Decontamination, report: _Report, schema: str
 ) -> DataFrame:
-    def search(block: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items = _Items.of(block.value)
-        for batch in small_batches(batches, settings.shard_bytes):
-            yield report(_Shard.of(batch, items), items)
+    passes = (texts.mapInArrow(partial(_search_block, block, settings, report), schema) for block in blocks)
+    return reduce(DataFrame.union, [found.withColumn("block", F.lit(number)) for number, found in enumerate(passes)])
+
 
-    texts = texts_of(documents)
-    blocks = _broadcast_blocks(benchmark, settings.benchmark_block_bytes)
-    return reduce(DataFrame.union, [texts.mapInArrow(partial(search, block), schema) for block in blocks])
+def _search_block(
+    block: Broadcast, settings: Decontamination, report: _Report, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    items = _Items.of(block.value)
+    for batch in small_batches(batches, settings.shard_bytes):
+        yield report(_Shard.of(batch, items), items)
 
 
-def _broadcast_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()
+def _broadcast_blocks(benchmark: DataFrame, settings: Decontamination) -> list[Broadcast]:
+    """The distinct items, dealt by id and text so that no shared id can fill a block."""
+    items = benchmark.select(valid_text("item_id"), valid_text("text")).distinct()
     total_bytes = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    n_blocks = max(1, math.ceil(total_bytes / block_bytes))
-    for number in range(n_blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)) == number)
-        yield benchmark.sparkSession.sparkContext.broadcast(block.toArrow())
+    n_blocks = max(1, math.ceil(total_bytes / settings.benchmark_block_bytes))
+    block_no, context = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)), benchmark.sparkSession.sparkContext
+    return [context.broadcast(items.where(block_no == number).toArrow()) for number in range(n_blocks)]
 
 
 def _window_runs(window: int, shard: _Shard, items: _Items) -> pa.RecordBatch:
@@ -171,7 +205,7 @@ def _window_runs(window: int, shard: _Shard, items: _Items) -> pa.RecordBatch:
         ["first_word", "n_words", "item_id"],
     )
     per_document = as_lists(matches, np.searchsorted(row, np.arange(len(shard.bounds))))
-    return pa.record_batch({"doc_id": shard.doc_ids, "n_words": np.diff(shard.bounds) - 1, "matches": per_document})
+    return pa.record_batch({**shard.keys, "n_words": np.diff(shard.bounds) - 1, "matches": per_document})
 
 
 def _consecutive(item: np.ndarray, position: np.ndarray) -> np.ndarray:
@@ -193,7 +227,7 @@ def _longest_runs(shard: _Shard, items: _Items) -> pa.RecordBatch:
             "item_id": items.ids.take(item[best]),
             "n_words": length[best],
             "item_word": best - items.bounds[item[best]],
-            "doc_id": shard.doc_ids.take(row),
+            "doc_id": shard.keys["doc_id"].take(row),
             "doc_word": doc_word,
         }
     )

@@ -2,10 +2,13 @@
 
 import random
 
+import pytest
+
 from tallgrove.llm.decontamination import Decontamination, find_contamination, longest_matches, remove_contaminated
 from tallgrove.llm.jobs import benchmark_decontamination
 from tallgrove.llm.sql import BENCHMARK_HITS
-from tests.llm.support import assert_agrees_with_sql, by_id, odd_table, prose, write_tables
+from tests.llm.support import assert_agrees_with_sql, assert_filters_in_place, by_id, odd_table, prose, write_tables
+from tests.support import assert_same_rows
 
 ITEM = prose("item", 20)
 BENCHMARK = "item_id long, text string"
@@ -53,6 +56,28 @@ def test_removal_starts_at_exactly_a_twentieth_and_keeps_all_columns(spark):
     assert kept.columns == documents.columns and set(by_id(kept)) == {2, None}
 
 
+@pytest.mark.parametrize("block_bytes", [1 << 20, 150])
+def test_texts_that_share_an_id_or_have_none_are_judged_one_by_one(spark, block_bytes):
+    items, settings = [prose(seed, 20, "bb") for seed in range(4)], Decontamination(benchmark_block_bytes=block_bytes)
+    clean = [(None, prose(1, 500)), (1, prose(2, 500)), (2, None), (3, f"{prose(3, 1_000)} {items[0]}")]
+    # The last reaches a twentieth only with all four items, whichever blocks they are in.
+    leaked = [(None, items[0]), (1, items[1]), (1, items[1]), (4, " ".join([prose(4, 1_500), *items]))]
+    documents = odd_table(spark, clean + leaked, "doc_id int, text string")
+    benchmark = odd_table(spark, [(7, item) for item in items], BENCHMARK)
+
+    found = find_contamination(documents, benchmark, settings).collect()
+    assert len(found) == len({*clean, *leaked})
+    assert {(row.doc_id, row.n_hit) for row in found if row.contaminated} == {(None, 20), (1, 20), (4, 80)}
+    kept = remove_contaminated(documents, benchmark, settings)
+    assert kept.dtypes == documents.dtypes
+    assert_same_rows(kept.select("doc_id", "text"), clean)
+
+
+def test_removal_moves_no_text(spark):
+    benchmark = odd_table(spark, [(1, ITEM)], BENCHMARK)
+    assert_filters_in_place(spark, lambda documents: remove_contaminated(documents, benchmark))
+
+
 def test_the_longest_match_of_every_item_is_found_however_short(spark):
     documents = odd_table(spark, [(1, "x b c x"), (2, "y y b c d y"), (3, "e"), (4, "f")])
     benchmark = odd_table(spark, [(1, "a b c d e f"), (2, "unseen"), (3, None)], BENCHMARK)
