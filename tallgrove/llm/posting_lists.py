@@ -31,6 +31,7 @@ from tallgrove.workspace import checkpoint
 
 _HITS = "query_id long, vec_id long, score double"
 _SCORES_AT_ONCE = 1 << 21
+_QUERIES_AT_ONCE = 1_024
 # Two centroids this many times closer to each other than to a vector, in squared distance, are read together anyway.
 _SHADOW = 10
 
@@ -57,12 +58,12 @@ class Indexing:
 class Probing:
     """How lists are chosen: by the least ratio at which ``calibration_queries`` queries reach ``target_recall``.
 
-    A task reads one segment for about ``block_queries`` queries.
+    A task reads one segment for about ``block_queries`` queries, so a segment is shuffled once for every so many.
     """
 
     target_recall: float = 0.97
     calibration_queries: int = 200
-    block_queries: int = 1_024
+    block_queries: int = 16_384
 
 
 @dataclass(frozen=True)
@@ -152,7 +153,8 @@ def search_posting_index(index: PostingIndex, queries: DataFrame, k: int, probin
             yield pa.record_batch(columns, ["query_id", "query", "segment", "lists"])
 
     def scan(probes: pa.Table, postings: pa.Table) -> pa.Table:
-        return _scan_segment(probes, postings, k)
+        by_list, starts = postings.sort_by("list_no"), range(0, max(probes.num_rows, 1), _QUERIES_AT_ONCE)
+        return pa.concat_tables([_scan_segment(probes.slice(start, _QUERIES_AT_ONCE), by_list, k) for start in starts])
 
     vector_type = queries.schema["embedding"].dataType.simpleString()
     probes = spread(queries).mapInArrow(probe, f"query_id long, query {vector_type}, segment long, lists array<long>")
@@ -251,9 +253,9 @@ def _lists_to_read(
 
 
 def _scan_segment(probes: pa.Table, postings: pa.Table, k: int) -> pa.Table:
+    """Every query's best ``k`` in the lists that it asks for, from postings that are sorted by list."""
     hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     if probes.num_rows and postings.num_rows:
-        postings = postings.sort_by("list_no")
         list_nos, ids = postings["list_no"].to_numpy(), postings["vec_id"].to_numpy()
         vectors, queries = to_matrix(postings["embedding"]), to_matrix(probes["query"])
         wanted, query_ids = pc.list_flatten(probes["lists"]).to_numpy(), probes["query_id"].to_numpy()

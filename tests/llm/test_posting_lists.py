@@ -7,7 +7,7 @@ from tallgrove.llm.centroid_graph import CentroidGraph, balanced_centroids, squa
 from tallgrove.llm.jobs import nearest_neighbours
 from tallgrove.llm.posting_lists import Indexing, Probing, build_posting_index, measure_ratio, search_posting_index
 from tests.llm.support import odd_table
-from tests.support import INF, NAN, load_rows
+from tests.support import INF, NAN, assert_same_rows, load_rows
 
 VECTORS = "vec_id long, embedding array<double>"
 
@@ -66,6 +66,12 @@ def test_on_clustered_data_lists_are_balanced_and_few_are_read(spark):
     assert n_read / 100 < 0.1 * len(sizes) and sizes.max() < 5 * sizes.mean()
 
 
+def test_hits_do_not_depend_on_how_many_queries_share_a_task(spark):
+    table = odd_table(spark, enumerate(np.random.default_rng(3).normal(size=(2_500, 24)).tolist()), VECTORS)
+    index = build_posting_index(table, Indexing(list_size=1_000))
+    assert_same_rows(*(search_posting_index(index, table, 3, Probing(block_queries=size)) for size in (500, 5_000)))
+
+
 def test_the_graph_finds_the_nearest_centroid():
     points = clustered(5_000).astype(np.float32)
     graph = CentroidGraph.build(balanced_centroids(points, 500, np.random.default_rng(0)))
