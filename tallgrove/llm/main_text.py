@@ -3,7 +3,8 @@
 1. Pages are cut into blocks, and what the markup itself calls furniture is dropped. The rest is compressed and
    shuffled once, by host; a large host is dealt evenly into shards of bounded size.
 2. The word streams of a shard's pages are concatenated. Their suffix array brings equal substrings together, and
-   shows on how many distinct pages each stands. The shards' counts are added up for the whole host.
+   shows on how many distinct pages each stands. Those that may be frequent in the whole host are then counted in
+   all its shards, so the counts are exact however a host is divided (after Cao and Wang, 2004).
 3. Every shard gets its host's repeated substrings. The runs of text that they leave uncovered show which part of
    each page is its article, and the places of the layout that hold only covered text are boilerplate.
 
@@ -15,14 +16,14 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tallgrove.execution import MAX_BROADCAST_ROWS, spread
@@ -33,6 +34,9 @@ from tallgrove.llm.suffix_array import SEPARATOR, SuffixArray
 from tallgrove.llm.urls import host_of
 from tallgrove.llm.words import NOT_SPACE, Words, padded_stream, window_hashes
 
+# A host as its counts name it: its hash, and the number of its shards and of its distinct pages.
+_SITE = ("site", "site_shards", "site_pages")
+
 
 @dataclass(frozen=True)
 class Boilerplate:
@@ -42,8 +46,8 @@ class Boilerplate:
     two, and on ``min_share``, of its host's distinct pages; and site-wide if on ``site_wide_pages`` and
     ``site_wide_share`` of them. A block is site-wide if such substrings cover ``min_cover`` of its words.
 
-    A shard holds about ``shard_pages`` pages, or fewer if their HTML exceeds ``shard_bytes``. That should be several
-    times 1 / ``min_share``, as a shard reports only the substrings that it has seen twice.
+    A shard holds about ``shard_pages`` pages, or fewer if their HTML exceeds ``shard_bytes``. These two sizes
+    bound a task's memory and do not affect any result.
     """
 
     min_words: int = 6
@@ -63,8 +67,25 @@ def extract_main_text(pages: DataFrame, settings: Boilerplate = Boilerplate()) -
     one. Pages whose URL is null or has no host count as one host. Repeated rows and copies of a page all keep
     their article, and of equally good parts of a page the first is taken. An empty table gives no rows.
     """
+
+    def extract(shard: pa.Table, repeats: pa.Table) -> pa.Table:
+        texts = pa.array(_main_texts(shard, repeats, settings), pa.string())
+        return shard.select(["page_id", "url"]).append_column("text", texts)
+
     limit_text_batches(pages.sparkSession)
-    pages = pages.select("page_id", valid_text("url"), valid_text("html")).withColumn("host", host_of(F.col("url")))
+    pages = pages.select("page_id", valid_text("url"), valid_text("html"))
+    shards, on_pages = _host_shards(pages, settings), F.col("on_pages")
+    is_site_wide = on_pages >= _pages_needed(settings.site_wide_pages, settings.site_wide_share)
+    repeats = _for_every_shard(_repeated_substrings(shards, settings)).select(
+        "site", "for_shard", "substring", "on_pages", is_site_wide.alias("is_site_wide")
+    )
+    schema = pages.withColumnRenamed("html", "text").schema.toNullable()
+    return shards.cogroup(repeats.groupBy("site", "for_shard")).applyInArrow(extract, schema)
+
+
+def _host_shards(pages: DataFrame, settings: Boilerplate) -> GroupedData:
+    """The parsed pages by shard. All passes over them in one query read one shuffle, so a page is parsed once."""
+    pages = pages.withColumn("host", host_of(F.col("url")))
     load = F.greatest(F.count("*") / settings.shard_pages, F.sum(F.octet_length("html")) / settings.shard_bytes)
     large_hosts = pages.groupBy("host").agg(F.ceil(load).alias("n_shards")).where("n_shards > 1")
     n_shards = F.coalesce("n_shards", F.lit(1))
@@ -75,30 +96,52 @@ def extract_main_text(pages: DataFrame, settings: Boilerplate = Boilerplate()) -
         *("page_id", "url"),
         F.arrow_udf(_packed_blocks, "binary")("html").alias("blocks"),
     )
+    return parsed.withColumn("digest", F.xxhash64("blocks")).groupBy("host", "shard")
 
-    def find_repeats(shard: pa.Table) -> pa.Table:
-        return _repeats_in(shard, settings)
 
-    def extract(shard: pa.Table, repeats: pa.Table) -> pa.Table:
-        texts = pa.array(_main_texts(shard, repeats, settings), pa.string())
-        return shard.select(["page_id", "url"]).append_column("text", texts)
+def _repeated_substrings(shards: GroupedData, settings: Boilerplate) -> DataFrame:
+    """Every host's repeated substrings, with the exact number of distinct pages that each is on.
 
-    # Both passes group the same rows in the same way, so they read one shuffle and the pages are parsed once.
-    shards = parsed.groupBy("host", "shard")
-    on_pages, share = F.col("on_pages"), F.col("share")
-    repeats = (
-        shards.applyInArrow(find_repeats, "site long, n_shards long, substring long, on_pages long, share double")
-        .groupBy("site", "n_shards", "substring")
-        .agg(F.sum("on_pages").alias("on_pages"), F.round(F.sum("share"), 9).alias("share"))
-        .where(share >= settings.min_share)
-        .select(
-            *("site", "substring", "on_pages"),
-            F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("for_shard"),
-            ((on_pages >= settings.site_wide_pages) & (share >= settings.site_wide_share)).alias("is_site_wide"),
-        )
-    )
-    schema = pages.select("page_id", "url", F.col("html").alias("text")).schema.toNullable()
-    return shards.cogroup(repeats.groupBy("site", "for_shard")).applyInArrow(extract, schema)
+    Of a page's copies, only the one in the lowest shard counts. A shard first reports what it has on more than a
+    few pages: so few that all shards together pass over at most half of what a substring needs. Whatever could
+    still get there is counted again in every shard.
+    """
+
+    def list_pages(shard: pa.Table) -> pa.Table:
+        names = {"host": "site", "n_shards": "site_shards", "shard": "for_shard", "digest": "page"}
+        return shard.select(list(names)).rename_columns(names)
+
+    def totals(count: Callable[[_Stream, pa.Table, int], pa.Table], notes: DataFrame) -> DataFrame:
+        def count_shard(shard: pa.Table, own_notes: pa.Table) -> pa.Table:
+            own_pages = shard["blocks"].filter(pc.is_in(shard["digest"], own_notes["page"].combine_chunks()))
+            counts = count(_Stream.of(own_pages.unique(), settings.min_words), own_notes, settings.min_words)
+            for name in _SITE:
+                counts = counts.append_column(name, pa.repeat(pc.max(own_notes[name]), counts.num_rows))
+            return counts
+
+        schema = ", ".join(f"{name} long" for name in ("substring", "on_pages", *_SITE))
+        counted = shards.cogroup(notes.groupBy("site", "for_shard")).applyInArrow(count_shard, schema)
+        return counted.groupBy(*_SITE, "substring").agg(F.sum("on_pages").alias("on_pages"))
+
+    on_pages, needed = F.col("on_pages"), _pages_needed(2, settings.min_share)
+    passed_over = F.floor(needed / (2 * F.col("site_shards")))
+    listed = shards.applyInArrow(list_pages, "site long, site_shards long, for_shard long, page long")
+    distinct = listed.groupBy("site", "site_shards", "page").agg(F.min("for_shard").alias("for_shard"))
+    sites = distinct.groupBy("site", "site_shards").agg(F.count("for_shard").alias("site_pages"))
+    # A shard is told all that it needs in one table, whose rows are about a page, its host or a substring.
+    about_host = _for_every_shard(sites.withColumn("passed_over", passed_over))
+    notes = distinct.unionByName(about_host, allowMissingColumns=True)
+    candidates = totals(_count_frequent, notes).where(on_pages + passed_over * F.col("site_shards") >= needed)
+    asked = _for_every_shard(candidates).select("site", "for_shard", "substring")
+    return totals(_count_asked, notes.unionByName(asked, allowMissingColumns=True)).where(on_pages >= needed)
+
+
+def _pages_needed(at_least: int, share: float) -> Column:
+    return F.greatest(F.lit(at_least), F.ceil(F.round(share * F.col("site_pages"), 6)))
+
+
+def _for_every_shard(per_site: DataFrame) -> DataFrame:
+    return per_site.withColumn("for_shard", F.explode(F.sequence(F.lit(0), F.col("site_shards") - 1)))
 
 
 def _packed_blocks(pages: pa.Array) -> pa.Array:
@@ -127,6 +170,19 @@ class _Stream:
     def page_bounds(self) -> np.ndarray:
         return bounds_of([len(page) for page in self.pages])
 
+    def pages_with(self, numbers: np.ndarray, min_words: int) -> np.ndarray:
+        """Given the number of the substring at every position, or -1, on how many pages each number stands."""
+        starts = ranges(self.block_bounds[:-1], np.diff(self.block_bounds) - min_words)
+        starts, n_pages = starts[numbers[starts] >= 0], len(self.pages)
+        page_nos = owners(self.block_bounds[self.page_bounds])[starts]
+        sightings = np.sort(numbers[starts].astype(np.int64) * n_pages + page_nos)
+        return np.bincount(sightings[run_heads(sightings)] // n_pages)
+
+    def places_in(self, substrings: pa.Array, min_words: int) -> np.ndarray:
+        """For every position, the place of its substring among the given hashes, or -1."""
+        own = pa.array(window_hashes(self.hashes, min_words).view(np.int64))
+        return pc.index_in(own, substrings).fill_null(-1).to_numpy()
+
     def novelty(self, on_pages: np.ndarray, min_words: int) -> np.ndarray:
         """For every block, the mean over its substrings of one by the number of pages that have them."""
         counts = np.diff(self.block_bounds) - min_words
@@ -141,32 +197,28 @@ class _Stream:
         return sums(is_covered[: len(self.hashes)], self.block_bounds, np.int64) / (np.diff(self.block_bounds) - 1)
 
 
-def _repeats_in(shard: pa.Table, settings: Boilerplate) -> pa.Table:
-    """The substrings on two or more distinct pages of a shard, with what the shard adds to their host-wide share."""
-    stream = _Stream.of(shard["blocks"].unique(), settings.min_words)
+def _count_frequent(stream: _Stream, notes: pa.Table, min_words: int) -> pa.Table:
+    """The substrings that a shard's suffix array shows on more pages than may be passed over."""
     symbols = pa.array(stream.hashes).dictionary_encode().indices.to_numpy().copy()
     symbols[stream.block_bounds[1:] - 1] = SEPARATOR
-    suffixes = SuffixArray.build(symbols, depth=settings.min_words)
-
-    n_pages, n_shards = len(stream.pages), shard["n_shards"][0].as_py()
-    sightings = np.sort(suffixes.rank * n_pages + owners(stream.block_bounds[stream.page_bounds]))
-    on_pages = np.bincount(sightings[run_heads(sightings)] // n_pages)
-    repeated = np.flatnonzero(on_pages > 1)
-    return pa.table(
-        {
-            "site": np.full(len(repeated), shard["host"][0].as_py()),
-            "n_shards": np.full(len(repeated), n_shards),
-            "substring": window_hashes(stream.hashes, settings.min_words)[suffixes.order[repeated]].view(np.int64),
-            "on_pages": on_pages[repeated],
-            "share": on_pages[repeated] / n_pages / n_shards,
-        }
-    )
+    suffixes = SuffixArray.build(symbols, depth=min_words)
+    on_pages = stream.pages_with(suffixes.rank, min_words)
+    frequent = np.flatnonzero(on_pages > pc.max(notes["passed_over"]).as_py())
+    substrings = window_hashes(stream.hashes, min_words)[suffixes.order[frequent]]
+    return pa.table({"substring": substrings.view(np.int64), "on_pages": on_pages[frequent]})
+
+
+def _count_asked(stream: _Stream, notes: pa.Table, min_words: int) -> pa.Table:
+    """Those of the substrings asked for that a shard has, on however few pages."""
+    asked = notes["substring"].combine_chunks().drop_null()
+    on_pages = stream.pages_with(stream.places_in(asked, min_words), min_words)
+    seen = np.flatnonzero(on_pages)
+    return pa.table({"substring": asked.take(seen), "on_pages": on_pages[seen]})
 
 
 def _main_texts(shard: pa.Table, repeats: pa.Table, settings: Boilerplate) -> Iterator[str]:
     stream = _Stream.of(shard["blocks"], settings.min_words)
-    substrings = pa.array(window_hashes(stream.hashes, settings.min_words).view(np.int64))
-    listed = pc.index_in(substrings, repeats["substring"].combine_chunks()).fill_null(-1).to_numpy()
+    listed = stream.places_in(repeats["substring"].combine_chunks(), settings.min_words)
     novelty = stream.novelty(np.append(repeats["on_pages"], 1)[listed], settings.min_words)
     site_wide = stream.cover(np.append(repeats["is_site_wide"], False)[listed], settings.min_words)
     facts = zip(stream.block_words.tolist(), novelty.tolist(), (site_wide >= settings.min_cover).tolist())

@@ -87,6 +87,16 @@ def test_a_template_line_in_a_marked_article_goes_but_only_on_the_host_that_repe
     assert texts_of(spark, rows) == {key: prose(key, 40) + f"\n{plea}" * (key == 10) for key in range(11)}
 
 
+@pytest.mark.parametrize(("shard_pages", "min_share"), [(1, 0.01), (7, 0.01), (7, 0.8), (1_000, 0.01)])
+def test_pages_are_counted_exactly_and_copies_once_however_a_host_is_sharded(spark, shard_pages, min_share):
+    on_80, on_79 = prose("just site-wide", 12), prose("one page short", 12)
+    lines = {key: [prose(key, 60), *[on_79] * (key < 79), *[on_80] * (key >= 20)] for key in range(100)}
+    lines |= dict.fromkeys(range(100, 150), lines[0])
+    rows = [(key, f"http://a.example/{key}", f"<article>{paragraphs(lines[key])}</article>") for key in lines]
+    expected = {key: "\n".join(line for line in lines[key] if line != on_80) for key in lines}
+    assert texts_of(spark, rows, Boilerplate(min_share=min_share, shard_pages=shard_pages)) == expected
+
+
 def test_rotating_adverts_in_a_slot_of_their_own_go_while_shared_paragraphs_stay(spark):
     articles = {key: [prose((key, "own"), 40), prose((key % 3, "quoted"), 10)] for key in range(12)}
 
