@@ -14,6 +14,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ _UNKNOWN, _ABSORBED = -1, -2
 _NO_MERGE = np.iinfo(np.int32).max
 # Stretches up to this many characters are merged side by side as rows of a matrix; longer ones through a heap.
 _LONGEST_ROW = 64
+# An agenda takes about 80 bytes per character, so a text is encoded in parts of about this many.
+_PART_CHARACTERS = SLICE_BYTES // 2
 
 
 def encode_pieces(documents: DataFrame, model_path: str, dropout: float = 0.1, seed: int = 42) -> DataFrame:
@@ -40,14 +43,15 @@ def encode_pieces(documents: DataFrame, model_path: str, dropout: float = 0.1, s
 
     Returns ``doc_id``, ``ids``, ``n_tokens`` and ``lossless``, the outcome of decoding those ids and comparing with
     the text. A null text is taken as empty, and an empty one has no ids. A null ``doc_id`` draws like 0. Repeated
-    rows get equal ids, and an empty table gives no rows. Use another ``seed`` for every epoch.
+    rows get equal ids, and an empty table gives no rows. A very long text is worked on in parts, cut only where no
+    merge can cross, which changes no id. Use another ``seed`` for every epoch.
     """
     if not 0 <= dropout <= 1:
         raise ValueError("dropout must lie between 0 and 1")
     model = PieceModel(model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, SLICE_BYTES // 2):
+        for batch in small_batches(batches, _PART_CHARACTERS):
             texts = pc.fill_null(batch["text"], "")
             keys = mix(mix(pc.fill_null(batch["doc_id"], 0).to_numpy().view(np.uint64)) + np.uint64(seed % 2**64))
             ids = model.encode(texts, keys, dropout)
@@ -128,12 +132,15 @@ class PieceModel:
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.Array:
         """The list of ids of every text, with merges skipped by a hash of the text's 64-bit key."""
         strings = [self.prefix + text if text else "" for text in texts.to_pylist()]
-        bounds = bounds_of([len(text) for text in strings])
-        characters = np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
-        positions = ranges(np.zeros(len(strings), np.int64), np.diff(bounds)).view(np.uint64)
-        salts = mix(np.repeat(keys, np.diff(bounds)) + (positions + np.uint64(1)) * GOLDEN_RATIO)
-        agenda = _Agenda(self, self.of_character.take(characters, mode="clip"), bounds, salts, dropout)
-        return self._with_byte_fallback(agenda.work_off(), characters, bounds)
+        cuts = [self._cuts(text) for text in strings]
+        parts = [text[start:stop] for text, own in zip(strings, cuts) for start, stop in pairwise(own)]
+        n_parts, starts = [len(own) - 1 for own in cuts], [start for own in cuts for start in own[:-1]]
+        # A part's key is moved on by its start, so that its characters draw as they would in the whole text.
+        keys = np.repeat(keys, n_parts) + np.array(starts, np.uint64) * GOLDEN_RATIO
+        groups = bounded_slices([len(part) for part in parts], _PART_CHARACTERS)
+        encoded = [self._encode_parts(parts[some], keys[some], dropout) for some in groups]
+        ids = pa.chunked_array(encoded, pa.list_(pa.int32())).combine_chunks()
+        return as_lists(ids.flatten(), ids.offsets.to_numpy()[bounds_of(n_parts)])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The text of every list of ids."""
@@ -162,6 +169,26 @@ class PieceModel:
     def _pair(self, left: int | np.ndarray, right: int | np.ndarray) -> int | np.ndarray:
         return left * (self.size + 1) + right
 
+    def _cuts(self, text: str) -> list[int]:
+        """A text's ends, and about once per part a place between two characters that no piece has side by side."""
+        cuts, at = [0], _PART_CHARACTERS
+        while at < len(text):
+            pieces = self.of_character.take(_code_points(text[at - 1 : at + _LONGEST_ROW]), mode="clip")
+            free = np.flatnonzero(self.neighbours_in(pieces.astype(np.int64))[:-1] < 0)
+            if len(free):
+                cuts.append(at + free.item(0))
+                at = cuts[-1] + _PART_CHARACTERS
+            else:
+                at += _LONGEST_ROW
+        return [*cuts, len(text)]
+
+    def _encode_parts(self, parts: list[str], keys: np.ndarray, dropout: float) -> pa.Array:
+        bounds, characters = bounds_of([len(part) for part in parts]), _code_points("".join(parts))
+        positions = ranges(np.zeros(len(parts), np.int64), np.diff(bounds)).view(np.uint64)
+        salts = mix(np.repeat(keys, np.diff(bounds)) + (positions + np.uint64(1)) * GOLDEN_RATIO)
+        agenda = _Agenda(self, self.of_character.take(characters, mode="clip"), bounds, salts, dropout)
+        return self._with_byte_fallback(agenda.work_off(), characters, bounds)
+
     def _with_byte_fallback(self, pieces: np.ndarray, characters: np.ndarray, bounds: np.ndarray) -> pa.Array:
         standing = np.flatnonzero(pieces != _ABSORBED)
         pieces = pieces[standing].astype(np.int32)
@@ -174,6 +201,10 @@ class PieceModel:
         return as_lists(ids, bounds_of(counts)[np.searchsorted(standing, bounds)])
 
 
+def _code_points(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), "<u4")
+
+
 class _Agenda:
     """The merges that are open in some texts. Each piece is kept at the position of its first character.
 

@@ -1,5 +1,8 @@
 """Merge-dropout against SentencePiece itself, and by round trips."""
 
+import tracemalloc
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -55,6 +58,25 @@ def test_the_heap_and_the_matrix_skip_the_same_merges(model, monkeypatch):
     assert encoded(model, texts, 0.3) == side_by_side
 
 
+@settings(deadline=None)
+@given(TEXTS, st.integers(1, 30))
+def test_cutting_texts_into_parts_changes_no_id(model, texts, part_characters):
+    whole = encoded(model, texts, 0.3)
+    with patch.object(merge_dropout, "_PART_CHARACTERS", part_characters):
+        assert encoded(model, texts, 0.3) == whole
+
+
+def test_a_very_long_text_takes_little_more_memory_than_one_part(model):
+    text = prose(1, 10_000) * 60
+    tracemalloc.start()
+    try:
+        ids = encoded(model, [text], 0.1)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 20 * len(text) and model.decode(ids).to_pylist() == [text]
+
+
 def test_dropout_lengthens_texts_as_the_librarys_own_sampling_does(model, library):
     text = prose(1, 20_000)
     sampled = library.encode(text, enable_sampling=True, alpha=0.2)
