@@ -111,8 +111,9 @@ def resample_by_quality(
     the most good documents that the labels make plausible, and no less than the number that weigh above 1, so that
     the draw has room for every clean one.
 
-    Null labels are ignored, and with no label at all everything is kept. Null and empty texts weigh 1, and long
-    texts are read whole. Repeated rows are weighed and drawn one by one. An empty table gives no rows.
+    Null labels are ignored. If no document is labelled good there is nothing to resemble, and by default all are
+    kept. Null and empty texts weigh 1, and long texts are read whole. Repeated rows are weighed and drawn one by
+    one. An empty table gives no rows.
     """
     return _draw(documents, labels, k, settings)[0]
 
@@ -144,7 +145,7 @@ def _draw(documents: DataFrame, labels: DataFrame, k: int | None, settings: Resa
     if k is None:
         n_good, n_judged = judged.select(F.count_if(F.col("quality") == 1), F.count("*")).first()
         n_like_target, n_rows = weights.select(F.count_if(F.col("log_weight") > 0), F.count("*")).first()
-        k = max(math.ceil(n_rows * _highest_plausible_share(n_good, n_judged)), n_like_target)
+        k = max(math.ceil(n_rows * _highest_plausible_share(n_good, n_judged)), n_like_target) if n_good else n_rows
     return gumbel_top_k(weights, k, settings.seed), log_ratios
 
 

@@ -25,6 +25,7 @@ from tallgrove.llm.words import LETTERS, Words, padded_stream, small_batches, te
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
+_LETTER = r"\p{L}"
 _LONGEST_NGRAM = 4
 _HASH_BITS = 17
 # A word is scored once per slice however often it occurs, so larger slices save work.
@@ -69,7 +70,7 @@ class LanguageModel:
         return nearest_codeword(text)
 
     def _decode(self, texts: pa.Array, min_lead: float) -> pa.Array:
-        has_letter = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
+        has_letter = pc.fill_null(pc.match_substring_regex(texts, _LETTER), False).to_numpy(zero_copy_only=False)
         losses = self.losses(self.margins(texts))
         shares = np.exp(len(self.weights) * (losses.min(axis=1, keepdims=True) - losses))
         shares = np.sort(shares / shares.sum(axis=1, keepdims=True), axis=1)
@@ -112,7 +113,12 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_lead: flo
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_lead: float = 0.1) -> DataFrame:
-    """The rows of ``documents`` whose language is neither undetermined nor ambiguous."""
+    """The rows of ``documents`` whose language is neither undetermined nor ambiguous.
+
+    A model that knows no language has no grounds to reject prose, so it keeps every text that has a letter.
+    """
+    if not model.languages:
+        return documents.where(valid_text("text").rlike(_LETTER))
     guess = model.guess(valid_text("text"), min_lead)
     return keep_where(documents, (guess["lang_pred"] != UNDETERMINED) & ~guess["ambiguous"])
 

@@ -9,11 +9,21 @@ import corpus_pipeline
 from tallgrove import cli
 from tallgrove.llm import jobs
 from tests.jobs.test_lost_executors import losing_executors
-from tests.llm.support import by_id, write_tables
+from tests.llm.support import by_id, odd_table, prose, write_tables
 from tests.support import assert_same_rows, load_rows
 
 NO_TEXT, NO_LETTERS, JUNK, ORIGINAL, COPY, NEAR_COPY, LEAK = range(9_000, 9_007)
 
+DOCUMENTS = "doc_id long, text string, lang string, source string"
+ODD_ROWS = [
+    *((key, prose(key, 80, language), language, "web") for key, language in enumerate(["aa", "bb"] * 5)),
+    (10, None, "aa", None),
+    (11, "", None, None),
+    (12, prose(12, 100_000), None, "web"),
+    *[(13, prose(13, 80), "aa", "web")] * 2,
+    (None, prose(14, 80), "aa", None),
+]
+
 
 @pytest.fixture(scope="module")
 def finished(spark, small_tables, tmp_path_factory):
@@ -68,6 +78,41 @@ def test_an_empty_corpus_passes_every_stage(spark, small_tables, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(tmp_path, **tables)).count() == 0
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("language_id", {10, 11}),
+        ("quality", set()),
+        ("near_duplicates", {14}),
+        ("decontamination", {13, 14}),
+        ("sentencepiece", set()),
+    ],
+)
+def test_every_stage_takes_odd_rows_and_clashing_columns(spark, tmp_path, name, dropped):
+    tables = write_tables(
+        tmp_path,
+        labels={"doc_id": [0, 1, 1, 2, None], "quality": [1, 1, 1, None, 0]},
+        benchmark={"item_id": [None, 1], "text": [prose(13, 80), None]},
+    )
+    documents = odd_table(spark, ODD_ROWS, DOCUMENTS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, tables)
+    kept = [row for place, row in enumerate(ODD_ROWS) if place not in dropped]
+    if name == "sentencepiece":
+        outcomes = result.selectExpr("doc_id", "n_tokens > 0", "lossless")
+        assert_same_rows(outcomes, [(key, bool(text), True) for key, text, *_ in kept])
+    else:
+        assert result.dtypes == documents.dtypes
+        assert_same_rows(result, odd_table(spark, kept, DOCUMENTS))
+
+
+def test_with_nothing_to_learn_from_the_filters_keep_all_prose(spark, tmp_path):
+    tables = write_tables(tmp_path, labels={"doc_id": [0, 1, 2], "quality": [0, 0, 0]})
+    rows = [(key, prose(key, 50), None, None) for key in range(20)]
+    documents = odd_table(spark, [*rows, (20, "123", None, None)], DOCUMENTS)
+    assert set(by_id(corpus_pipeline.identify_language(spark, documents, tables))) == set(range(20))
+    assert corpus_pipeline.select_by_quality(spark, documents, tables).count() == 21
+
+
 @pytest.mark.parametrize("job", [jobs.near_duplicates, jobs.token_export, jobs.quality_resampling])
 def test_losing_executors_changes_no_result(spark, small_tables, job):
     undisturbed = job(spark, small_tables).toArrow()
