@@ -1,7 +1,8 @@
 """From raw documents to training tokens in five stages.
 
 Every stage takes the documents that the one before it kept, and the folder of the tables for its side inputs.
-All but the last return rows of the documents table.
+All but the last return rows of the documents table, with any further columns untouched, whatever their names.
+Every stage reads whole texts, however long, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -21,27 +22,46 @@ from tallgrove.workspace import output_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the corpus's languages from its own tags, and drop the undetermined and the ambiguous documents."""
+    """Learn the corpus's languages from its own tags, and drop the undetermined and the ambiguous documents.
+
+    A text that is null or has no letter goes, as does one on which two languages tie. A null tag or id does not
+    count against a row, and repeated rows share their fate. Without any tag, every text that has a letter stays.
+    """
     return keep_identified(docs, fit_language_model(docs))
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling toward those labelled good draws."""
+    """Keep the documents that importance resampling toward those labelled good draws.
+
+    Null and empty texts weigh 1 and take part in the draw, as do rows without an id. Rows that tie with the last
+    one drawn stay, so repeated rows share their fate. If none of the documents is labelled good, all stay.
+    """
     return keep_resampled(docs, read_corpus_table(spark, sf_dir, "labels"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of every group whose five-word shingles overlap by 80% or more."""
+    """Keep one document of every group whose five-word shingles overlap by 80% or more.
+
+    The least id stays, and one of the rows that repeat an id and its text. A text that is null or has no word is
+    nobody's copy, nor is a row without an id.
+    """
     return drop_near_duplicates(docs, MinHash(shingle_words=5, percent=80))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Each row is judged by its text alone, so null ids and repeated rows need no rule. Null and empty texts stay.
+    """
     return remove_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn every document into SentencePiece ids with merge-dropout, checked by decoding them."""
+    """Turn every document into SentencePiece ids with merge-dropout, checked by decoding them.
+
+    Returns ``doc_id``, ``ids``, ``n_tokens`` and ``lossless`` for every row. Null and empty texts have no ids, a
+    null id draws like 0, repeated rows get equal ids, and of equally good merges the leftmost comes first.
+    """
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL_FILE))
 
 
