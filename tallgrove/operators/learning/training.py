@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 import time
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,8 @@ from tallgrove.operators.learning.roles import Roles, select_roles
 from tallgrove.operators.sampling import count_classes, seeded_hash, stratified_holdout
 from tallgrove.workspace import checkpoint
 
-_ROWS_WORTH_A_TASK = 4_000
+# Starting a task costs about as much as leading so many rows down one tree, and its summary so many more per leaf.
+_ROWS_WORTH_A_TASK, _ROWS_WORTH_A_LEAF = 4_000, 4
 _MAX_TASK_ROWS = 200_000
 
 # One training row in so many is a validation row. Both seeds differ from those that jobs split with.
@@ -36,7 +38,7 @@ class Preparation:
 
     With ``max_fit_rows``, classifiers are fitted on a seeded, stratified sample of at most that many rows, which
     bounds a model that would grow with the data. Preprocessing is always fitted on all rows. No task of a fit gets
-    many more than ``max_task_rows``.
+    many more than ``max_task_rows``; below that, a lower ``task_cost``, counted in rows, gives more tasks.
     """
 
     roles: Roles
@@ -44,6 +46,18 @@ class Preparation:
     balanced: bool = False
     max_fit_rows: int | None = None
     max_task_rows: int = _MAX_TASK_ROWS
+    task_cost: int = _ROWS_WORTH_A_TASK
+
+    def suited_to(self, classifier: Estimator) -> Preparation:
+        """This preparation for one classifier alone.
+
+        A forest leads every row down all its trees in each pass, so fewer rows are worth a task of their own,
+        unless the trees are so deep that merging the tasks' summaries would undo the gain.
+        """
+        if not isinstance(classifier, RandomForestClassifier):
+            return self
+        cost = self.task_cost // classifier.getNumTrees() + _ROWS_WORTH_A_LEAF * 2 ** classifier.getMaxDepth()
+        return replace(self, task_cost=min(cost, self.task_cost))
 
 
 @dataclass(frozen=True)
@@ -103,7 +117,7 @@ def prepare(train: DataFrame, preparation: Preparation, class_sizes: Mapping | N
 
 def fit_pipeline(train: DataFrame, preparation: Preparation, classifier: Estimator) -> PipelineModel:
     """Fit preprocessing and classifier on the training rows alone."""
-    return prepare(train, preparation).fit(classifier)
+    return prepare(train, preparation.suited_to(classifier)).fit(classifier)
 
 
 def train_candidates(training: TrainingSet, classifiers: Mapping[str, Estimator]) -> dict[str, Candidate]:
@@ -117,18 +131,18 @@ def train_candidates(training: TrainingSet, classifiers: Mapping[str, Estimator]
     return dict(zip(classifiers, run_concurrently(training.matrix.sparkSession, fit, classifiers.values())))
 
 
-def partitions_for(row_count: int, max_task_rows: int = _MAX_TASK_ROWS) -> int:
+def partitions_for(row_count: int, max_task_rows: int = _MAX_TASK_ROWS, task_cost: int = _ROWS_WORTH_A_TASK) -> int:
     """How many partitions an iterative learner gets.
 
     Each pass does work per row and merges one summary per partition; the square root balances the
     two, until partitions would outgrow a task. The cluster's size plays no part, so that a model does
     not depend on where it is trained.
     """
-    balanced = math.sqrt(row_count / _ROWS_WORTH_A_TASK)
+    balanced = math.sqrt(row_count / task_cost)
     return max(math.ceil(balanced), math.ceil(row_count / max_task_rows), 2)
 
 
 def _in_fixed_layout(rows: DataFrame, preparation: Preparation, row_count: int) -> DataFrame:
     """MLlib seeds its draws by partition and position, so equal rows must be laid out equally."""
-    key = preparation.roles.key
-    return rows.repartition(partitions_for(row_count, preparation.max_task_rows), *key).sortWithinPartitions(*key)
+    key, count = preparation.roles.key, partitions_for(row_count, preparation.max_task_rows, preparation.task_cost)
+    return rows.repartition(count, *key).sortWithinPartitions(*key)

@@ -35,8 +35,8 @@ def hiring_forest_fit(
 ) -> DataFrame:
     """Train and save a class-balanced forest, or another classifier, and score both sets of the holdout."""
     split = holdout(_usable_applicants(spark, data_dir))
-    training = prepare(split.train, _balanced(max_fit_rows), split.train_sizes)
-    model = training.fit(classifier or ModelSize.of(size).forest(SEED))
+    classifier = classifier or ModelSize.of(size).forest(SEED)
+    model = prepare(split.train, _balanced(max_fit_rows).suited_to(classifier), split.train_sizes).fit(classifier)
     save_model(spark, model, f"{output_folder(spark, output)}/models/forest")
     return score(spread(split.rows), model).select(*_IDENTITY, "probability", "prediction")
 
