@@ -3,10 +3,10 @@
 1. Pages are cut into blocks, and what the markup itself calls furniture is dropped. The rest is compressed and
    shuffled once, by host; a large host is dealt evenly into shards of bounded size.
 2. The word streams of a shard's pages are concatenated. Their suffix array brings equal substrings together, and
-   shows on how many distinct pages each stands. Those that may be frequent in the whole host are then counted in
-   all its shards, so the counts are exact however a host is divided (after Cao and Wang, 2004).
-3. Every shard gets its host's repeated substrings. The runs of text that they leave uncovered show which part of
-   each page is its article, and the places of the layout that hold only covered text are boilerplate.
+   shows on how many distinct pages each stands. Shards that share a substring exchange their counts of it, so every
+   count is exact, however large a host is and however it is divided.
+3. The runs of text that repeated substrings leave uncovered show which part of each page is its article, and the
+   places of the layout that hold only covered text are boilerplate.
 
 Articles quote, copy and share lines too, so from among an article's own paragraphs only what nearly all of the
 host's pages repeat is removed.
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,12 +30,13 @@ from tallgrove.execution import MAX_BROADCAST_ROWS, spread
 from tallgrove.llm.arrays import bounds_of, owners, ranges, run_heads, sums
 from tallgrove.llm.frames import join_with_hot_keys, limit_text_batches, valid_text
 from tallgrove.llm.html_blocks import Block, content_blocks
+from tallgrove.llm.shard_counts import NO_REPORT, REPORT, counts_elsewhere, read_counts, report
 from tallgrove.llm.suffix_array import SEPARATOR, SuffixArray
 from tallgrove.llm.urls import host_of
 from tallgrove.llm.words import NOT_SPACE, Words, padded_stream, window_hashes
 
-# A host as its counts name it: its hash, and the number of its shards and of its distinct pages.
-_SITE = ("site", "site_shards", "site_pages")
+# Far more than a shard has substrings, so few agree by chance. Those that do cost some traffic and change no count.
+_FINGERPRINTS_PER_SHARD = 1 << 24
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,7 @@ class Boilerplate:
     """What counts as repeated.
 
     A substring needs ``min_words`` words, or must be a whole shorter block. It is repeated if it stands on at least
-    two, and on ``min_share``, of its host's distinct pages; and site-wide if on ``site_wide_pages`` and
+    ``min_pages`` of its host's distinct pages, whatever the host's size; and site-wide if on ``site_wide_pages`` and
     ``site_wide_share`` of them. A block is site-wide if such substrings cover ``min_cover`` of its words.
 
     A shard holds about ``shard_pages`` pages, or fewer if their HTML exceeds ``shard_bytes``. These two sizes
@@ -51,7 +52,7 @@ class Boilerplate:
     """
 
     min_words: int = 6
-    min_share: float = 0.01
+    min_pages: int = 2
     site_wide_pages: int = 8
     site_wide_share: float = 0.8
     min_cover: float = 0.7
@@ -68,19 +69,15 @@ def extract_main_text(pages: DataFrame, settings: Boilerplate = Boilerplate()) -
     their article, and of equally good parts of a page the first is taken. An empty table gives no rows.
     """
 
-    def extract(shard: pa.Table, repeats: pa.Table) -> pa.Table:
-        texts = pa.array(_main_texts(shard, repeats, settings), pa.string())
+    def extract(shard: pa.Table, notes: pa.Table) -> pa.Table:
+        texts = pa.array(_main_texts(shard, notes, settings), pa.string())
         return shard.select(["page_id", "url"]).append_column("text", texts)
 
     limit_text_batches(pages.sparkSession)
     pages = pages.select("page_id", valid_text("url"), valid_text("html"))
-    shards, on_pages = _host_shards(pages, settings), F.col("on_pages")
-    is_site_wide = on_pages >= _pages_needed(settings.site_wide_pages, settings.site_wide_share)
-    repeats = _for_every_shard(_repeated_substrings(shards, settings)).select(
-        "site", "for_shard", "substring", "on_pages", is_site_wide.alias("is_site_wide")
-    )
+    shards = _host_shards(pages, settings)
     schema = pages.withColumnRenamed("html", "text").schema.toNullable()
-    return shards.cogroup(repeats.groupBy("site", "for_shard")).applyInArrow(extract, schema)
+    return shards.cogroup(_shard_notes(shards, settings).groupBy("site", "for_shard")).applyInArrow(extract, schema)
 
 
 def _host_shards(pages: DataFrame, settings: Boilerplate) -> GroupedData:
@@ -99,41 +96,68 @@ def _host_shards(pages: DataFrame, settings: Boilerplate) -> GroupedData:
     return parsed.withColumn("digest", F.xxhash64("blocks")).groupBy("host", "shard")
 
 
-def _repeated_substrings(shards: GroupedData, settings: Boilerplate) -> DataFrame:
-    """Every host's repeated substrings, with the exact number of distinct pages that each is on.
+def _shard_notes(shards: GroupedData, settings: Boilerplate) -> DataFrame:
+    """What every shard has to know about the rest of its host, in rows of three kinds.
 
-    Of a page's copies, only the one in the lowest shard counts. A shard first reports what it has on more than a
-    few pages: so few that all shards together pass over at most half of what a substring needs. Whatever could
-    still get there is counted again in every shard.
+    A ``page`` is one that counts here: of a page's copies, only the one in the lowest shard does. ``site_wide_from``
+    is the number of pages that makes a substring site-wide. ``counts`` say on how many pages of other shards the
+    shard's substrings stand. Most stand on none, so shards first compare short fingerprints, and send whole hashes
+    only where these agree. Equal substrings have equal fingerprints, so none is missed.
     """
 
     def list_pages(shard: pa.Table) -> pa.Table:
         names = {"host": "site", "n_shards": "site_shards", "shard": "for_shard", "digest": "page"}
         return shard.select(list(names)).rename_columns(names)
 
-    def totals(count: Callable[[_Stream, pa.Table, int], pa.Table], notes: DataFrame) -> DataFrame:
-        def count_shard(shard: pa.Table, own_notes: pa.Table) -> pa.Table:
-            own_pages = shard["blocks"].filter(pc.is_in(shard["digest"], own_notes["page"].combine_chunks()))
-            counts = count(_Stream.of(own_pages.unique(), settings.min_words), own_notes, settings.min_words)
-            for name in _SITE:
-                counts = counts.append_column(name, pa.repeat(pc.max(own_notes[name]), counts.num_rows))
-            return counts
-
-        schema = ", ".join(f"{name} long" for name in ("substring", "on_pages", *_SITE))
-        counted = shards.cogroup(notes.groupBy("site", "for_shard")).applyInArrow(count_shard, schema)
-        return counted.groupBy(*_SITE, "substring").agg(F.sum("on_pages").alias("on_pages"))
-
-    on_pages, needed = F.col("on_pages"), _pages_needed(2, settings.min_share)
-    passed_over = F.floor(needed / (2 * F.col("site_shards")))
+    def report_fingerprints(shard: pa.Table) -> pa.Table:
+        site, number, n_shards = _place_of(shard)
+        if n_shards == 1:
+            return NO_REPORT
+        stream = _Stream.of(shard["blocks"].unique(), min_words)
+        held = _distinct(_fingerprints(stream.substrings(min_words), n_shards))
+        return report(site, number, held, np.ones_like(held), _FINGERPRINTS_PER_SHARD)
+
+    def report_counts(shard: pa.Table, notes: pa.Table) -> pa.Table:
+        site, number, n_shards = _place_of(shard)
+        agreeing, _ = read_counts(notes["counts"])
+        if len(agreeing) == 0:
+            return NO_REPORT
+        stream = _Stream.of(shard["blocks"], min_words)
+        held = stream.substrings(min_words)
+        shared = _distinct(held[np.asarray(pc.is_in(_fingerprints(held, n_shards), pa.array(agreeing)))])
+        on_pages = stream.pages_with(stream.places_in(shared, min_words), _counted_pages(shard, notes), min_words)
+        return report(site, number, shared, on_pages[: len(shared)], (1 << 64) // n_shards + 1)
+
+    min_words, site_wide_from = settings.min_words, _pages_needed(settings.site_wide_pages, settings.site_wide_share)
     listed = shards.applyInArrow(list_pages, "site long, site_shards long, for_shard long, page long")
     distinct = listed.groupBy("site", "site_shards", "page").agg(F.min("for_shard").alias("for_shard"))
     sites = distinct.groupBy("site", "site_shards").agg(F.count("for_shard").alias("site_pages"))
-    # A shard is told all that it needs in one table, whose rows are about a page, its host or a substring.
-    about_host = _for_every_shard(sites.withColumn("passed_over", passed_over))
-    notes = distinct.unionByName(about_host, allowMissingColumns=True)
-    candidates = totals(_count_frequent, notes).where(on_pages + passed_over * F.col("site_shards") >= needed)
-    asked = _for_every_shard(candidates).select("site", "for_shard", "substring")
-    return totals(_count_asked, notes.unionByName(asked, allowMissingColumns=True)).where(on_pages >= needed)
+    about_host = _for_every_shard(sites).select("site", "for_shard", site_wide_from.alias("site_wide_from"))
+    counted = distinct.drop("site_shards")
+    fingerprints = counts_elsewhere(shards.applyInArrow(report_fingerprints, REPORT))
+    asked = counted.unionByName(fingerprints, allowMissingColumns=True).groupBy("site", "for_shard")
+    counts = counts_elsewhere(shards.cogroup(asked).applyInArrow(report_counts, REPORT))
+    return counted.unionByName(about_host, allowMissingColumns=True).unionByName(counts, allowMissingColumns=True)
+
+
+def _place_of(shard: pa.Table) -> tuple[int, ...]:
+    return tuple(shard[name][0].as_py() for name in ("host", "shard", "n_shards"))
+
+
+def _fingerprints(substrings: np.ndarray, n_shards: int) -> np.ndarray:
+    return substrings % np.uint64(n_shards * _FINGERPRINTS_PER_SHARD)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[run_heads(values)]
+
+
+def _counted_pages(shard: pa.Table, notes: pa.Table) -> np.ndarray:
+    """Mark the first copy of every page that counts in this shard."""
+    is_counted = np.zeros(shard.num_rows, bool)
+    is_counted[pc.index_in(notes["page"].drop_null(), shard["digest"].combine_chunks()).to_numpy()] = True
+    return is_counted
 
 
 def _pages_needed(at_least: int, share: float) -> Column:
@@ -170,23 +194,35 @@ class _Stream:
     def page_bounds(self) -> np.ndarray:
         return bounds_of([len(page) for page in self.pages])
 
-    def pages_with(self, numbers: np.ndarray, min_words: int) -> np.ndarray:
-        """Given the number of the substring at every position, or -1, on how many pages each number stands."""
-        starts = ranges(self.block_bounds[:-1], np.diff(self.block_bounds) - min_words)
-        starts, n_pages = starts[numbers[starts] >= 0], len(self.pages)
-        page_nos = owners(self.block_bounds[self.page_bounds])[starts]
-        sightings = np.sort(numbers[starts].astype(np.int64) * n_pages + page_nos)
-        return np.bincount(sightings[run_heads(sightings)] // n_pages)
+    def starts(self, min_words: int) -> np.ndarray:
+        """The positions at which a substring starts."""
+        return ranges(self.block_bounds[:-1], np.diff(self.block_bounds) - min_words)
+
+    def substrings(self, min_words: int) -> np.ndarray:
+        """The hash of every substring, as often as it occurs."""
+        return window_hashes(self.hashes, min_words)[self.starts(min_words)]
 
-    def places_in(self, substrings: pa.Array, min_words: int) -> np.ndarray:
+    def suffix_ranks(self, min_words: int) -> np.ndarray:
+        """For every position, its rank in the suffix array, which equal substrings share."""
+        symbols = pa.array(self.hashes).dictionary_encode().indices.to_numpy().copy()
+        symbols[self.block_bounds[1:] - 1] = SEPARATOR
+        return SuffixArray.build(symbols, depth=min_words).rank
+
+    def pages_with(self, numbers: np.ndarray, is_counted: np.ndarray, min_words: int) -> np.ndarray:
+        """Given the number of the substring at every position, or -1, on how many counted pages each number stands."""
+        starts, page_nos, n_pages = self.starts(min_words), owners(self.block_bounds[self.page_bounds]), len(self.pages)
+        starts = starts[(numbers[starts] >= 0) & is_counted[page_nos[starts]]]
+        sightings = _distinct(numbers[starts].astype(np.int64) * n_pages + page_nos[starts])
+        return np.bincount(sightings // n_pages, minlength=len(numbers))
+
+    def places_in(self, substrings: np.ndarray, min_words: int) -> np.ndarray:
         """For every position, the place of its substring among the given hashes, or -1."""
-        own = pa.array(window_hashes(self.hashes, min_words).view(np.int64))
-        return pc.index_in(own, substrings).fill_null(-1).to_numpy()
+        return pc.index_in(window_hashes(self.hashes, min_words), pa.array(substrings)).fill_null(-1).to_numpy()
 
     def novelty(self, on_pages: np.ndarray, min_words: int) -> np.ndarray:
         """For every block, the mean over its substrings of one by the number of pages that have them."""
         counts = np.diff(self.block_bounds) - min_words
-        return sums(1 / on_pages[ranges(self.block_bounds[:-1], counts)], bounds_of(counts)) / counts
+        return sums(1 / on_pages[self.starts(min_words)], bounds_of(counts)) / counts
 
     def cover(self, starts_substring: np.ndarray, min_words: int) -> np.ndarray:
         """The share of every block that substrings starting at the marked positions cover."""
@@ -197,30 +233,19 @@ class _Stream:
         return sums(is_covered[: len(self.hashes)], self.block_bounds, np.int64) / (np.diff(self.block_bounds) - 1)
 
 
-def _count_frequent(stream: _Stream, notes: pa.Table, min_words: int) -> pa.Table:
-    """The substrings that a shard's suffix array shows on more pages than may be passed over."""
-    symbols = pa.array(stream.hashes).dictionary_encode().indices.to_numpy().copy()
-    symbols[stream.block_bounds[1:] - 1] = SEPARATOR
-    suffixes = SuffixArray.build(symbols, depth=min_words)
-    on_pages = stream.pages_with(suffixes.rank, min_words)
-    frequent = np.flatnonzero(on_pages > pc.max(notes["passed_over"]).as_py())
-    substrings = window_hashes(stream.hashes, min_words)[suffixes.order[frequent]]
-    return pa.table({"substring": substrings.view(np.int64), "on_pages": on_pages[frequent]})
-
-
-def _count_asked(stream: _Stream, notes: pa.Table, min_words: int) -> pa.Table:
-    """Those of the substrings asked for that a shard has, on however few pages."""
-    asked = notes["substring"].combine_chunks().drop_null()
-    on_pages = stream.pages_with(stream.places_in(asked, min_words), min_words)
-    seen = np.flatnonzero(on_pages)
-    return pa.table({"substring": asked.take(seen), "on_pages": on_pages[seen]})
+def _pages_of_host(stream: _Stream, shard: pa.Table, notes: pa.Table, min_words: int) -> np.ndarray:
+    """For every position, on how many of the host's distinct pages its substring stands."""
+    ranks, (shared, elsewhere) = stream.suffix_ranks(min_words), read_counts(notes["counts"])
+    here = stream.pages_with(ranks, _counted_pages(shard, notes), min_words)[ranks]
+    return here + np.append(elsewhere, 0)[stream.places_in(shared, min_words)]
 
 
-def _main_texts(shard: pa.Table, repeats: pa.Table, settings: Boilerplate) -> Iterator[str]:
+def _main_texts(shard: pa.Table, notes: pa.Table, settings: Boilerplate) -> Iterator[str]:
     stream = _Stream.of(shard["blocks"], settings.min_words)
-    listed = stream.places_in(repeats["substring"].combine_chunks(), settings.min_words)
-    novelty = stream.novelty(np.append(repeats["on_pages"], 1)[listed], settings.min_words)
-    site_wide = stream.cover(np.append(repeats["is_site_wide"], False)[listed], settings.min_words)
+    on_pages = _pages_of_host(stream, shard, notes, settings.min_words)
+    is_repeated = on_pages >= settings.min_pages
+    novelty = stream.novelty(np.where(is_repeated, on_pages, 1), settings.min_words)
+    site_wide = stream.cover(is_repeated & (on_pages >= pc.max(notes["site_wide_from"]).as_py()), settings.min_words)
     facts = zip(stream.block_words.tolist(), novelty.tolist(), (site_wide >= settings.min_cover).tolist())
     for page in stream.pages:
         blocks = [_Judged(block, *next(facts)) for block in page]

@@ -87,14 +87,14 @@ def test_a_template_line_in_a_marked_article_goes_but_only_on_the_host_that_repe
     assert texts_of(spark, rows) == {key: prose(key, 40) + f"\n{plea}" * (key == 10) for key in range(11)}
 
 
-@pytest.mark.parametrize(("shard_pages", "min_share"), [(1, 0.01), (7, 0.01), (7, 0.8), (1_000, 0.01)])
-def test_pages_are_counted_exactly_and_copies_once_however_a_host_is_sharded(spark, shard_pages, min_share):
+@pytest.mark.parametrize(("shard_pages", "min_pages"), [(1, 2), (7, 2), (7, 80), (1_000, 2)])
+def test_pages_are_counted_exactly_and_copies_once_however_a_host_is_sharded(spark, shard_pages, min_pages):
     on_80, on_79 = prose("just site-wide", 12), prose("one page short", 12)
     lines = {key: [prose(key, 60), *[on_79] * (key < 79), *[on_80] * (key >= 20)] for key in range(100)}
     lines |= dict.fromkeys(range(100, 150), lines[0])
     rows = [(key, f"http://a.example/{key}", f"<article>{paragraphs(lines[key])}</article>") for key in lines]
     expected = {key: "\n".join(line for line in lines[key] if line != on_80) for key in lines}
-    assert texts_of(spark, rows, Boilerplate(min_share=min_share, shard_pages=shard_pages)) == expected
+    assert texts_of(spark, rows, Boilerplate(min_pages=min_pages, shard_pages=shard_pages)) == expected
 
 
 def test_rotating_adverts_in_a_slot_of_their_own_go_while_shared_paragraphs_stay(spark):
@@ -108,6 +108,21 @@ def test_rotating_adverts_in_a_slot_of_their_own_go_while_shared_paragraphs_stay
     assert texts_of(spark, rows) == {key: "\n".join(lines) for key, lines in articles.items()}
 
 
+@pytest.mark.parametrize("shard_pages", [10, 1_000])
+def test_adverts_on_two_pages_go_however_many_unrelated_pages_join_the_host(spark, shard_pages):
+    def row(key, article, advert=""):
+        page = f'<article><div class="t1"><p>{article}</div><div class="t2"><p>{advert}</div></article>'
+        return key, f"http://a.example/{key}", page
+
+    # Pages 12 to 23 are copies of the first twelve.
+    articles = {key: prose(key % 12, 60) for key in range(24)}
+    unrelated = {key: prose(key, 60) for key in range(24, 313)}
+    rows = [row(key, text, prose(("advert", key % 6), 20)) for key, text in articles.items()]
+    boilerplate = Boilerplate(shard_pages=shard_pages)
+    assert texts_of(spark, rows, boilerplate) == articles
+    assert texts_of(spark, rows + [row(*each) for each in unrelated.items()], boilerplate) == articles | unrelated
+
+
 def test_copies_and_near_copies_keep_their_article(spark):
     lines = [prose(no, 30) for no in range(3)]
     exact = [(key, "http://a.example/", f"<div>{paragraphs(lines)}</div>") for key in range(10)]
