@@ -2,7 +2,8 @@
 
 Every task cuts its documents into shards, builds each shard's suffix array over words and binary-searches
 every suffix of every benchmark item in it. The training text is never shuffled: the benchmark travels to it,
-in blocks of a checked size, with one pass over the documents for each block.
+in blocks of a checked size, with one pass over the documents for each block. A single block is broadcast; several
+are written to the shared folder, from which each task reads the one that it needs.
 
 Words are runs of digits, letters and characters beyond ASCII, with A-Z in lower case. They are compared by
 their spelling and not by a hash, so all results are exact.
@@ -11,21 +12,23 @@ their spelling and not by a hash, so all results are exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tallgrove.llm.arrays import as_lists, bounded_slices, owners, ranges, run_bounds, run_heads
 from tallgrove.llm.frames import keep_where, texts_of, valid_text, without
 from tallgrove.llm.suffix_array import SEPARATOR, SuffixArray
 from tallgrove.llm.words import ALPHANUMERIC, Words, padded_stream, small_batches
 from tallgrove.operators.ordering import top_k
+from tallgrove.workspace import checkpoint
 
 _FINDINGS = "n_words long, matches array<struct<first_word long, n_words long, item_id string>>"
 
@@ -97,7 +100,7 @@ def find_contamination(
     equal texts all match, and an item without an id matches under a null id. Different texts that share a
     ``doc_id``, or have none, are judged one by one.
     """
-    return _contamination(documents, _broadcast_blocks(benchmark, settings), settings).drop("key")
+    return _contamination(documents, _benchmark_blocks(benchmark, settings), settings).drop("key")
 
 
 def remove_contaminated(
@@ -108,15 +111,15 @@ def remove_contaminated(
     Against a benchmark of one block, every text is judged where it lies, in a single pass without a join. The
     matches of several blocks have to meet first, and the documents that they condemn are then joined away.
     """
-    blocks = _broadcast_blocks(benchmark, settings)
-    if len(blocks) > 1:
+    blocks = _benchmark_blocks(benchmark, settings)
+    if isinstance(blocks, DataFrame):
         condemned = _contamination(documents, blocks, settings).where("contaminated").select("key")
         return without(documents, condemned, _document_key())
 
     @F.arrow_udf(_FINDINGS)
     def findings(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         batches = (pa.record_batch({"text": texts}) for texts in columns)
-        for batch in _search_block(blocks[0], settings, partial(_window_runs, settings.window), batches):
+        for batch in _search_block(blocks, settings, partial(_window_runs, settings.window), batches):
             yield batch.to_struct_array()
 
     found = findings(valid_text("text"))
@@ -133,7 +136,7 @@ def longest_matches(
     word with the documents has no row.
     """
     schema = "item_id string, n_words long, item_word long, doc_id long, doc_word long"
-    blocks = _broadcast_blocks(benchmark, settings)
+    blocks = _benchmark_blocks(benchmark, settings)
     found = _search_shards(texts_of(documents), blocks, settings, _longest_runs, schema).drop("block")
     return top_k(found, ["item_id"], [F.desc("n_words"), "item_word", "doc_id", "doc_word"], 1).drop("rank_no")
 
@@ -143,7 +146,7 @@ def _document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(valid_text("text")).alias("text_hash"))
 
 
-def _contamination(documents: DataFrame, blocks: Sequence[Broadcast], settings: Decontamination) -> DataFrame:
+def _contamination(documents: DataFrame, blocks: Broadcast | DataFrame, settings: Decontamination) -> DataFrame:
     texts = texts_of(documents).select(_document_key().alias("key"), "text")
     schema = f"key struct<doc_id long, text_hash long>, {_FINDINGS}"
     found = _search_shards(texts, blocks, settings, partial(_window_runs, settings.window), schema)
@@ -159,10 +162,26 @@ def _is_contaminated(n_hit: Column, n_words: Column, settings: Decontamination)
 
 
 def _search_shards(
-    texts: DataFrame, blocks: Sequence[Broadcast], settings: Decontamination, report: _Report, schema: str
+    texts: DataFrame, blocks: Broadcast | DataFrame, settings: Decontamination, report: _Report, schema: str
 ) -> DataFrame:
-    passes = (texts.mapInArrow(partial(_search_block, block, settings, report), schema) for block in blocks)
-    return reduce(DataFrame.union, [found.withColumn("block", F.lit(number)) for number, found in enumerate(passes)])
+    """Report on every shard against every block, whose number is added as ``block``."""
+    if isinstance(blocks, Broadcast):
+        return texts.mapInArrow(partial(_search_block, blocks, settings, report), schema).withColumn("block", F.lit(0))
+
+    def as_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, settings.shard_bytes):
+            yield pa.record_batch({"texts": as_lists(batch.to_struct_array(), np.array([0, batch.num_rows]))})
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, number, block in zip(batch["texts"], batch["block"], batch["items"]):
+                items = _Items.of(pa.Table.from_struct_array(block.values))
+                found = report(_Shard.of(pa.RecordBatch.from_struct_array(shard.values), items), items)
+                yield found.append_column("block", pa.repeat(number, found.num_rows))
+
+    shards = texts.mapInArrow(as_shards, StructType().add("texts", ArrayType(texts.schema.toNullable())))
+    # The hint pairs partitions where they lie. Without it Spark might gather a side in order to broadcast it.
+    return shards.crossJoin(blocks.hint("shuffle_replicate_nl")).mapInArrow(search, f"{schema}, block int")
 
 
 def _search_block(
@@ -173,13 +192,19 @@ def _search_block(
         yield report(_Shard.of(batch, items), items)
 
 
-def _broadcast_blocks(benchmark: DataFrame, settings: Decontamination) -> list[Broadcast]:
-    """The distinct items, dealt by id and text so that no shared id can fill a block."""
+def _benchmark_blocks(benchmark: DataFrame, settings: Decontamination) -> Broadcast | DataFrame:
+    """The distinct items: broadcast if they fit one block, and else stored as one row and partition per block.
+
+    They are dealt by id and text, so that no shared id can fill a block.
+    """
     items = benchmark.select(valid_text("item_id"), valid_text("text")).distinct()
     total_bytes = items.select(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    n_blocks = max(1, math.ceil(total_bytes / settings.benchmark_block_bytes))
-    block_no, context = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)), benchmark.sparkSession.sparkContext
-    return [context.broadcast(items.where(block_no == number).toArrow()) for number in range(n_blocks)]
+    n_blocks = math.ceil(total_bytes / settings.benchmark_block_bytes)
+    if n_blocks <= 1:
+        return benchmark.sparkSession.sparkContext.broadcast(items.toArrow())
+    numbered = items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)).cast("int"))
+    by_block = numbered.repartitionById(n_blocks, "block").groupBy("block")
+    return checkpoint(by_block.agg(F.collect_list(F.struct("item_id", "text")).alias("items")))
 
 
 def _window_runs(window: int, shard: _Shard, items: _Items) -> pa.RecordBatch:

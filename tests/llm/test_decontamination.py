@@ -8,7 +8,7 @@ from tallgrove.llm.decontamination import Decontamination, find_contamination, l
 from tallgrove.llm.jobs import benchmark_decontamination
 from tallgrove.llm.sql import BENCHMARK_HITS
 from tests.llm.support import assert_agrees_with_sql, assert_filters_in_place, by_id, odd_table, prose, write_tables
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 ITEM = prose("item", 20)
 BENCHMARK = "item_id long, text string"
@@ -73,6 +73,19 @@ def test_texts_that_share_an_id_or_have_none_are_judged_one_by_one(spark, block_
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_a_benchmark_of_several_blocks_is_neither_fetched_nor_broadcast(spark, monkeypatch):
+    items = [(key, prose(key, 20, "bb")) for key in range(6)]
+    documents, benchmark = odd_table(spark, [*items, (6, prose(6, 50))]), odd_table(spark, items, BENCHMARK)
+    settings = Decontamination(benchmark_block_bytes=400)
+    with monkeypatch.context() as patch:
+        patch.setattr(type(benchmark), "toArrow", lambda *_: pytest.fail("a block was fetched"))
+        patch.setattr(spark.sparkContext, "broadcast", lambda *_: pytest.fail("a block was broadcast"))
+        found, longest = (search(documents, benchmark, settings) for search in (find_contamination, longest_matches))
+    assert "Broadcast" not in physical_plan(found)
+    assert_same_rows(found.select("doc_id", "n_hit"), [(key, 20 * (key < 6)) for key in range(7)])
+    assert_same_rows(longest, [(str(key), 20, 0, key, 0) for key in range(6)])
+
+
 def test_removal_moves_no_text(spark):
     benchmark = odd_table(spark, [(1, ITEM)], BENCHMARK)
     assert_filters_in_place(spark, lambda documents: remove_contaminated(documents, benchmark))
