@@ -9,7 +9,7 @@
    places of the layout that hold only covered text are boilerplate.
 
 Articles quote, copy and share lines too, so from among an article's own paragraphs only what nearly all of the
-host's pages repeat is removed.
+pages of its host, or of its section, repeat is removed. A section is the first folder of a URL's path, as in ``/fr/``.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from tallgrove.llm.frames import join_with_hot_keys, limit_text_batches, valid_t
 from tallgrove.llm.html_blocks import Block, content_blocks
 from tallgrove.llm.shard_counts import NO_REPORT, REPORT, counts_elsewhere, read_counts, report
 from tallgrove.llm.suffix_array import SEPARATOR, SuffixArray
-from tallgrove.llm.urls import host_of
+from tallgrove.llm.urls import host_of, path_of
 from tallgrove.llm.words import NOT_SPACE, Words, padded_stream, window_hashes
 
 # Far more than a shard has substrings, so few agree by chance. Those that do cost some traffic and change no count.
@@ -45,7 +45,8 @@ class Boilerplate:
 
     A substring needs ``min_words`` words, or must be a whole shorter block. It is repeated if it stands on at least
     ``min_pages`` of its host's distinct pages, whatever the host's size; and site-wide if on ``site_wide_pages`` and
-    ``site_wide_share`` of them. A block is site-wide if such substrings cover ``min_cover`` of its words.
+    ``site_wide_share`` of them, or of those in the page's section. A block is site-wide if such substrings cover
+    ``min_cover`` of its words.
 
     A shard holds about ``shard_pages`` pages, or fewer if their HTML exceeds ``shard_bytes``. These two sizes
     bound a task's memory and do not affect any result.
@@ -91,23 +92,29 @@ def _host_shards(pages: DataFrame, settings: Boilerplate) -> GroupedData:
         F.pmod(F.xxhash64("page_id", "url"), n_shards).alias("shard"),
         n_shards.alias("n_shards"),
         *("page_id", "url"),
+        F.xxhash64(F.regexp_extract(path_of(F.col("url")), "^/([^/]*)/", 1)).alias("section"),
         F.arrow_udf(_packed_blocks, "binary")("html").alias("blocks"),
     )
-    return parsed.withColumn("digest", F.xxhash64("blocks")).groupBy("host", "shard")
+    digests = {"digest": F.xxhash64("blocks"), "digest_in_section": F.xxhash64("blocks", "section")}
+    return parsed.withColumns(digests).groupBy("host", "shard")
 
 
 def _shard_notes(shards: GroupedData, settings: Boilerplate) -> DataFrame:
     """What every shard has to know about the rest of its host, in rows of three kinds.
 
-    A ``page`` is one that counts here: of a page's copies, only the one in the lowest shard does. ``site_wide_from``
-    is the number of pages that makes a substring site-wide. ``counts`` say on how many pages of other shards the
-    shard's substrings stand. Most stand on none, so shards first compare short fingerprints, and send whole hashes
-    only where these agree. Equal substrings have equal fingerprints, so none is missed.
+    A ``page`` is one that counts here, for its host or for its section: of a page's copies, only the one in the lowest
+    shard does. ``site_pages`` is the number of the host's distinct pages. ``counts`` say on how many pages of other
+    shards the shard's substrings stand, in all and by section. Most stand on none, so shards first compare short
+    fingerprints, and send whole hashes only where these agree. Equal substrings always do, so none is missed.
     """
 
     def list_pages(shard: pa.Table) -> pa.Table:
-        names = {"host": "site", "n_shards": "site_shards", "shard": "for_shard", "digest": "page"}
-        return shard.select(list(names)).rename_columns(names)
+        def listing(digest: str) -> pa.Table:
+            names = {"host": "site", "n_shards": "site_shards", "shard": "for_shard", digest: "page"}
+            for_host = pa.repeat(digest == "digest", shard.num_rows)
+            return shard.select(list(names)).rename_columns(names).append_column("for_host", for_host)
+
+        return pa.concat_tables([listing("digest"), listing("digest_in_section")])
 
     def report_fingerprints(shard: pa.Table) -> pa.Table:
         site, number, n_shards = _place_of(shard)
@@ -119,21 +126,25 @@ def _shard_notes(shards: GroupedData, settings: Boilerplate) -> DataFrame:
 
     def report_counts(shard: pa.Table, notes: pa.Table) -> pa.Table:
         site, number, n_shards = _place_of(shard)
-        agreeing, _ = read_counts(notes["counts"])
-        if len(agreeing) == 0:
+        if n_shards == 1:
             return NO_REPORT
-        stream = _Stream.of(shard["blocks"], min_words)
+        stream, (agreeing, _) = _Stream.of(shard["blocks"], min_words), read_counts(notes["counts"])
         held = stream.substrings(min_words)
-        shared = _distinct(held[np.asarray(pc.is_in(_fingerprints(held, n_shards), pa.array(agreeing)))])
-        on_pages = stream.pages_with(stream.places_in(shared, min_words), _counted_pages(shard, notes), min_words)
-        return report(site, number, shared, on_pages[: len(shared)], (1 << 64) // n_shards + 1)
-
-    min_words, site_wide_from = settings.min_words, _pages_needed(settings.site_wide_pages, settings.site_wide_share)
-    listed = shards.applyInArrow(list_pages, "site long, site_shards long, for_shard long, page long")
-    distinct = listed.groupBy("site", "site_shards", "page").agg(F.min("for_shard").alias("for_shard"))
-    sites = distinct.groupBy("site", "site_shards").agg(F.count("for_shard").alias("site_pages"))
-    about_host = _for_every_shard(sites).select("site", "for_shard", site_wide_from.alias("site_wide_from"))
-    counted = distinct.drop("site_shards")
+        agrees = np.asarray(pc.is_in(_fingerprints(held, n_shards), pa.array(agreeing)))
+        shared, page_nos = held[agrees], stream.page_nos[stream.starts(min_words)[agrees]]
+        host_keys, numbers = np.unique(shared, return_inverse=True)
+        in_host = _pages_with(numbers, page_nos, _counted_pages(shard["digest"], notes))
+        section_keys, in_section, _ = _section_counts(shared, page_nos, shard, notes)
+        keys, counts = np.append(host_keys, section_keys), np.append(in_host, in_section)
+        in_order = np.argsort(keys)
+        return report(site, number, keys[in_order], counts[in_order], (1 << 64) // n_shards + 1)
+
+    min_words = settings.min_words
+    listed = shards.applyInArrow(list_pages, "site long, site_shards long, for_shard long, page long, for_host boolean")
+    distinct = listed.groupBy("site", "site_shards", "page", "for_host").agg(F.min("for_shard").alias("for_shard"))
+    site_pages = F.count(F.when(F.col("for_host"), F.col("for_shard"))).alias("site_pages")
+    about_host = _for_every_shard(distinct.groupBy("site", "site_shards").agg(site_pages)).drop("site_shards")
+    counted = distinct.select("site", "for_shard", "page")
     fingerprints = counts_elsewhere(shards.applyInArrow(report_fingerprints, REPORT))
     asked = counted.unionByName(fingerprints, allowMissingColumns=True).groupBy("site", "for_shard")
     counts = counts_elsewhere(shards.cogroup(asked).applyInArrow(report_counts, REPORT))
@@ -153,15 +164,30 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     return values[run_heads(values)]
 
 
-def _counted_pages(shard: pa.Table, notes: pa.Table) -> np.ndarray:
+def _counted_pages(digests: pa.ChunkedArray, notes: pa.Table) -> np.ndarray:
     """Mark the first copy of every page that counts in this shard."""
-    is_counted = np.zeros(shard.num_rows, bool)
-    is_counted[pc.index_in(notes["page"].drop_null(), shard["digest"].combine_chunks()).to_numpy()] = True
+    is_counted = np.zeros(len(digests), bool)
+    is_counted[pc.index_in(notes["page"], digests.combine_chunks()).drop_null().to_numpy()] = True
     return is_counted
 
 
-def _pages_needed(at_least: int, share: float) -> Column:
-    return F.greatest(F.lit(at_least), F.ceil(F.round(share * F.col("site_pages"), 6)))
+def _pages_with(numbers: np.ndarray, page_nos: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
+    """Given the number and the page of every occurrence, on how many counted pages each number stands."""
+    sightings = _distinct((numbers * len(is_counted) + page_nos)[is_counted[page_nos]])
+    return np.bincount(sightings // len(is_counted), minlength=numbers.max(initial=-1) + 1)
+
+
+def _section_counts(
+    substrings: np.ndarray, page_nos: np.ndarray, shard: pa.Table, notes: pa.Table
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys for substrings within their sections, the counted pages with each, and every occurrence's key number.
+
+    After the given occurrences, every page adds one of an empty substring, which thus counts the section's pages.
+    """
+    page_nos = np.append(page_nos, np.arange(shard.num_rows))
+    sections = shard["section"].to_numpy().view(np.uint64)[page_nos]
+    keys, numbers = np.unique(np.pad(substrings, (0, shard.num_rows)) ^ sections, return_inverse=True)
+    return keys, _pages_with(numbers, page_nos, _counted_pages(shard["digest_in_section"], notes)), numbers
 
 
 def _for_every_shard(per_site: DataFrame) -> DataFrame:
@@ -191,8 +217,9 @@ class _Stream:
         return cls(pages, *padded_stream(words.hashes(), words.bounds, min_words, 0), words.counts)
 
     @property
-    def page_bounds(self) -> np.ndarray:
-        return bounds_of([len(page) for page in self.pages])
+    def page_nos(self) -> np.ndarray:
+        """The page of every position."""
+        return owners(self.block_bounds[bounds_of([len(page) for page in self.pages])])
 
     def starts(self, min_words: int) -> np.ndarray:
         """The positions at which a substring starts."""
@@ -203,49 +230,56 @@ class _Stream:
         return window_hashes(self.hashes, min_words)[self.starts(min_words)]
 
     def suffix_ranks(self, min_words: int) -> np.ndarray:
-        """For every position, its rank in the suffix array, which equal substrings share."""
+        """For every substring, its rank in the suffix array, which equal substrings share."""
         symbols = pa.array(self.hashes).dictionary_encode().indices.to_numpy().copy()
         symbols[self.block_bounds[1:] - 1] = SEPARATOR
-        return SuffixArray.build(symbols, depth=min_words).rank
-
-    def pages_with(self, numbers: np.ndarray, is_counted: np.ndarray, min_words: int) -> np.ndarray:
-        """Given the number of the substring at every position, or -1, on how many counted pages each number stands."""
-        starts, page_nos, n_pages = self.starts(min_words), owners(self.block_bounds[self.page_bounds]), len(self.pages)
-        starts = starts[(numbers[starts] >= 0) & is_counted[page_nos[starts]]]
-        sightings = _distinct(numbers[starts].astype(np.int64) * n_pages + page_nos[starts])
-        return np.bincount(sightings // n_pages, minlength=len(numbers))
-
-    def places_in(self, substrings: np.ndarray, min_words: int) -> np.ndarray:
-        """For every position, the place of its substring among the given hashes, or -1."""
-        return pc.index_in(window_hashes(self.hashes, min_words), pa.array(substrings)).fill_null(-1).to_numpy()
+        return SuffixArray.build(symbols, depth=min_words).rank[self.starts(min_words)]
 
     def novelty(self, on_pages: np.ndarray, min_words: int) -> np.ndarray:
         """For every block, the mean over its substrings of one by the number of pages that have them."""
         counts = np.diff(self.block_bounds) - min_words
-        return sums(1 / on_pages[self.starts(min_words)], bounds_of(counts)) / counts
+        return sums(1 / on_pages, bounds_of(counts)) / counts
 
-    def cover(self, starts_substring: np.ndarray, min_words: int) -> np.ndarray:
-        """The share of every block that substrings starting at the marked positions cover."""
-        starts = np.flatnonzero(starts_substring)
+    def cover(self, is_marked: np.ndarray, min_words: int) -> np.ndarray:
+        """The share of every block that the marked substrings cover."""
+        starts = self.starts(min_words)[is_marked]
         is_covered = np.zeros(len(self.hashes) + min_words, bool)
         is_covered[ranges(starts, np.full(len(starts), min_words))] = True
         is_covered[self.block_bounds[1:] - 1] = False
         return sums(is_covered[: len(self.hashes)], self.block_bounds, np.int64) / (np.diff(self.block_bounds) - 1)
 
 
-def _pages_of_host(stream: _Stream, shard: pa.Table, notes: pa.Table, min_words: int) -> np.ndarray:
-    """For every position, on how many of the host's distinct pages its substring stands."""
-    ranks, (shared, elsewhere) = stream.suffix_ranks(min_words), read_counts(notes["counts"])
-    here = stream.pages_with(ranks, _counted_pages(shard, notes), min_words)[ranks]
-    return here + np.append(elsewhere, 0)[stream.places_in(shared, min_words)]
+def _repetition(
+    stream: _Stream, shard: pa.Table, notes: pa.Table, settings: Boilerplate
+) -> tuple[np.ndarray, np.ndarray]:
+    """For every substring, on how many of the host's distinct pages it stands, and whether it is site-wide."""
+    shared, counts = read_counts(notes["counts"])
+
+    def elsewhere(keys: np.ndarray) -> np.ndarray:
+        return np.append(counts, 0)[pc.index_in(keys, pa.array(shared)).fill_null(-1).to_numpy()]
+
+    def nearly_all(n_pages: np.ndarray | int) -> np.ndarray:
+        return np.maximum(settings.site_wide_pages, np.round(settings.site_wide_share * n_pages, 6))
+
+    substrings, ranks = stream.substrings(settings.min_words), stream.suffix_ranks(settings.min_words)
+    page_nos = stream.page_nos[stream.starts(settings.min_words)]
+    on_pages = _pages_with(ranks, page_nos, _counted_pages(shard["digest"], notes))[ranks] + elsewhere(substrings)
+    is_site_wide = on_pages >= nearly_all(pc.max(notes["site_pages"]).as_py())
+
+    # No section has a substring on more pages than its host does.
+    undecided = np.flatnonzero(~is_site_wide & (on_pages >= settings.site_wide_pages))
+    keys, here, numbers = _section_counts(substrings[undecided], page_nos[undecided], shard, notes)
+    in_section, section_pages = np.split((here + elsewhere(keys))[numbers], [len(undecided)])
+    is_site_wide[undecided] = in_section >= nearly_all(section_pages)[page_nos[undecided]]
+    return on_pages, is_site_wide
 
 
 def _main_texts(shard: pa.Table, notes: pa.Table, settings: Boilerplate) -> Iterator[str]:
     stream = _Stream.of(shard["blocks"], settings.min_words)
-    on_pages = _pages_of_host(stream, shard, notes, settings.min_words)
+    on_pages, is_site_wide = _repetition(stream, shard, notes, settings)
     is_repeated = on_pages >= settings.min_pages
     novelty = stream.novelty(np.where(is_repeated, on_pages, 1), settings.min_words)
-    site_wide = stream.cover(is_repeated & (on_pages >= pc.max(notes["site_wide_from"]).as_py()), settings.min_words)
+    site_wide = stream.cover(is_repeated & is_site_wide, settings.min_words)
     facts = zip(stream.block_words.tolist(), novelty.tolist(), (site_wide >= settings.min_cover).tolist())
     for page in stream.pages:
         blocks = [_Judged(block, *next(facts)) for block in page]

@@ -87,6 +87,21 @@ def test_a_template_line_in_a_marked_article_goes_but_only_on_the_host_that_repe
     assert texts_of(spark, rows) == {key: prose(key, 40) + f"\n{plea}" * (key == 10) for key in range(11)}
 
 
+@pytest.mark.parametrize("shard_pages", [3, 1_000])
+def test_a_notice_on_nearly_all_pages_of_a_section_goes_from_that_section_only(spark, shard_pages):
+    notice, quote = prose("notice", 12), prose("quote", 12)
+    bodies = {key: [prose(key, 40), *[quote] * (key < 7), *[notice] * (2 <= key <= 10)] for key in range(40)}
+    pages = [("fr" if key < 10 else "en", lines) for key, lines in bodies.items()]
+    # Copies count once in each section that has them.
+    pages += [("fr", bodies[0])] * 10 + [("en", bodies[key]) for key in range(2, 7)]
+    rows = [
+        (key, f"http://a.example/{section}/{key}?from=/x/", f"<article>{paragraphs(lines)}</article>")
+        for key, (section, lines) in enumerate(pages)
+    ]
+    expected = ["\n".join(line for line in lines if (section, line) != ("fr", notice)) for section, lines in pages]
+    assert texts_of(spark, rows, Boilerplate(shard_pages=shard_pages)) == dict(enumerate(expected))
+
+
 @pytest.mark.parametrize(("shard_pages", "min_pages"), [(1, 2), (7, 2), (7, 80), (1_000, 2)])
 def test_pages_are_counted_exactly_and_copies_once_however_a_host_is_sharded(spark, shard_pages, min_pages):
     on_80, on_79 = prose("just site-wide", 12), prose("one page short", 12)
