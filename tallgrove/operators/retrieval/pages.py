@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallgrove.execution import evaluate_once, other_columns
@@ -24,33 +25,51 @@ def text_pages(body: Column) -> Column:
     return F.struct(F.when(error.isNull(), F.split(text, "\f")).alias("pages"), error.alias("error"))
 
 
-def python_extractor(read_file: Callable[[bytes], Sequence[str]]) -> Extractor:
-    """Make an extractor of a function from one file to its pages. What it raises is kept as the error."""
+def python_extractor(read_file: Callable[..., Sequence[str]]) -> Callable[..., Column]:
+    """Make an extractor of a function from one file to its pages. What it raises is kept as the error.
 
-    def attempt(body: bytes | None) -> dict:
+    Columns given after the file's become further arguments of the function.
+    """
+
+    def attempt(body: bytes | None, *arguments: object) -> dict:
         if body is None:
             return {"error": "no content"}
         try:
-            return {"pages": list(read_file(body))}
+            return {"pages": list(read_file(body, *arguments))}
         except Exception as failure:
             return {"error": f"{type(failure).__name__}: {failure}"}
 
     @F.arrow_udf("pages array<string>, error string")
-    def extract(bodies: pa.Array) -> pa.Array:
+    def extract(*columns: pa.Array) -> pa.Array:
         result_type = pa.struct({"pages": pa.list_(pa.string()), "error": pa.string()})
-        return pa.array([attempt(body.as_py()) for body in bodies], result_type)
+        return pa.array([attempt(*(value.as_py() for value in row)) for row in zip(*columns)], result_type)
 
     return extract
 
 
-def pdf_or_text_pages(body: Column) -> Column:
+def open_pdf(body: bytes) -> Sequence:
+    """The pages of one PDF file, whose text is not yet extracted."""
+    import pypdf
+
+    return pypdf.PdfReader(io.BytesIO(body)).pages
+
+
+def read_pdf(
+    body: bytes, start: int = 0, stop: int | None = None, open_file: Callable[[bytes], Sequence] = open_pdf
+) -> list[str]:
+    """The text of every page of one PDF file, or of those from ``start`` up to ``stop``."""
+    pages = open_file(body)
+    return [pages[number].extract_text() or "" for number in range(len(pages))[start:stop]]
+
+
+def pdf_or_text_pages(body: Column, read_file: Callable[[bytes], Sequence[str]] = read_pdf) -> Column:
     """The extractor for a mixed set of PDF and text files, told apart by their first bytes.
 
     Only the PDFs are handed to Python. They need ``pypdf`` on the executors; without it each one is
     reported as unreadable, with that as its error.
     """
     is_pdf = F.startswith(body, F.lit(_PDF_SIGNATURE))
-    return F.when(is_pdf, python_extractor(read_pdf)(F.when(is_pdf, body))).otherwise(text_pages(body))
+    return F.when(is_pdf, python_extractor(read_file)(F.when(is_pdf, body))).otherwise(text_pages(body))
 
 
 def read_pages(files: DataFrame, extractor: Extractor = text_pages) -> DataFrame:
@@ -66,6 +85,47 @@ def read_pages(files: DataFrame, extractor: Extractor = text_pages) -> DataFrame
     return pages.where((F.col("page_text") != "") | F.col("error").isNotNull())
 
 
+def read_pages_in_ranges(
+    files: DataFrame, pages_per_task: int = 100, open_file: Callable[[bytes], Sequence] = open_pdf
+) -> DataFrame:
+    """What :func:`read_pages` gives for PDF and text files, with the pages of a long PDF shared among tasks.
+
+    Only PDFs of more than ``pages_per_task`` pages are shuffled. Each range needs a copy of its file, so ranges
+    grow longer where they would outnumber the cores. If any range fails, the whole file is unreadable.
+    """
+
+    def page_count(body: bytes | None) -> int:
+        try:
+            return len(open_file(body)) if body else 0
+        except Exception:
+            # The file is then read whole, which reports the error.
+            return 0
+
+    @F.arrow_udf("int")
+    def page_counts(bodies: pa.Array) -> pa.Array:
+        return pa.array([page_count(body.as_py()) for body in bodies], pa.int32())
+
+    carried, cores = other_columns(files, "body"), files.sparkSession.sparkContext.defaultParallelism
+    body, n_pages, start = F.col("body"), F.col("_n_pages"), F.col("_start")
+    read_file = partial(read_pdf, open_file=open_file)
+    counted = evaluate_once(files, "_n_pages", page_counts(F.when(F.startswith(body, F.lit(_PDF_SIGNATURE)), body)))
+    short, long = counted.where(n_pages <= pages_per_task).drop("_n_pages"), counted.where(n_pages > pages_per_task)
+
+    length = F.greatest(F.lit(pages_per_task), F.ceil(n_pages / cores)).cast("int")
+    ranges = long.select(
+        "*", F.sha2(body, 256).alias("_digest"), F.explode(F.sequence(F.lit(0), n_pages - 1, length)).alias("_start")
+    ).repartition(cores)
+    extracted = evaluate_once(ranges, "_range", python_extractor(read_file)(body, start, start + length))
+    first_error = F.min_by("_range.error", F.when(F.col("_range.error").isNotNull(), start))
+    judged = extracted.withColumn("error", first_error.over(Window.partitionBy("_digest")))
+    texts = F.posexplode_outer(F.when(F.col("error").isNull(), F.col("_range.pages"))).alias("page_no", "page_text")
+    pages = judged.select(*carried, start, texts, "error").where(
+        (F.col("page_text") != "") | (F.col("error").isNotNull() & (start == 0))
+    )
+    of_long = pages.withColumn("page_no", start + F.col("page_no")).drop("_start")
+    return read_pages(short, partial(pdf_or_text_pages, read_file=read_file)).unionByName(of_long)
+
+
 def corpus_check(
     files: DataFrame, by: Sequence[str], min_files: int = 2, min_pages: int = 50, extractor: Extractor = text_pages
 ) -> DataFrame:
@@ -77,10 +137,3 @@ def corpus_check(
         F.coalesce(F.sum("pages"), F.lit(0)).alias("page_count"),
     )
     return counts.withColumn("passes", (F.col("readable_files") >= min_files) & (F.col("page_count") >= min_pages))
-
-
-def read_pdf(body: bytes) -> list[str]:
-    """The text of every page of one PDF file."""
-    import pypdf
-
-    return [page.extract_text() or "" for page in pypdf.PdfReader(io.BytesIO(body)).pages]

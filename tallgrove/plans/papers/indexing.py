@@ -9,7 +9,7 @@ from tallgrove.execution import spread
 from tallgrove.operators.retrieval.chunking import Chunker, chunk_text
 from tallgrove.operators.retrieval.embedding import Embedder, WordVectors
 from tallgrove.operators.retrieval.index import ChunkIndex, build_index, has_index, open_index
-from tallgrove.operators.retrieval.pages import Extractor, corpus_check, pdf_or_text_pages, read_pages, text_pages
+from tallgrove.operators.retrieval.pages import Extractor, corpus_check, read_pages, read_pages_in_ranges, text_pages
 from tallgrove.sources.sinks import accepted, write_with_quarantine
 from tallgrove.sources.tables import read_table, stream_table, table_fingerprint
 from tallgrove.streaming.documents import refresh_index
@@ -51,14 +51,12 @@ def paper_page_extraction(
     spark: SparkSession, data_dir: str, output: str | None = None, extractor: Extractor = text_pages
 ) -> DataFrame:
     """Store one row per non-empty page of every document, and quarantine the files that cannot be read."""
-    pages = read_pages(document_files(spark, data_dir), extractor)
-    stored = write_with_quarantine(pages, f"{output_folder(spark, output)}/pages", F.col("error").isNotNull())
-    return accepted(stored).select("paper_id", "page_no", "corpus_id", "file_name", "page_text")
+    return _store_pages(read_pages(document_files(spark, data_dir), extractor), output_folder(spark, output))
 
 
 def pdf_page_extraction(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Extract the pages of a set of files in which PDFs are mixed with text. PDFs need ``pypdf``."""
-    return paper_page_extraction(spark, data_dir, output, pdf_or_text_pages)
+    return _store_pages(read_pages_in_ranges(document_files(spark, data_dir)), output_folder(spark, output))
 
 
 def paper_chunking(spark: SparkSession, data_dir: str, chunk_size: int = 1000, overlap: int = 200) -> DataFrame:
@@ -85,5 +83,10 @@ def paper_index_refresh_stream(spark: SparkSession, data_dir: str, output: str |
     return index.select("corpus_id", "file_name", "page_no", "chunk_no", "paper_id", "chunk_text", "embedding")
 
 
+def _store_pages(pages: DataFrame, folder: str) -> DataFrame:
+    stored = write_with_quarantine(pages, f"{folder}/pages", F.col("error").isNotNull())
+    return accepted(stored).select("paper_id", "page_no", "corpus_id", "file_name", "page_text")
+
+
 def _index_inputs(spark: SparkSession, tables: str) -> str:
     return table_fingerprint(spark, tables, "paper_files", "word_vectors")

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from tallgrove.execution import local_table
 from tallgrove.operators.retrieval import pages
@@ -74,6 +75,26 @@ def test_pdf_pages_keep_their_positions(monkeypatch):
     assert pages.read_pdf(b"first\n\nthird") == ["first", "", "third"]
 
 
+def test_a_long_pdf_is_shared_among_tasks_and_fails_as_a_whole(spark):
+    def open_file(body):
+        def page(line):
+            return SimpleNamespace(extract_text=lambda: line and f"{line.decode()} {TaskContext.get().partitionId()}")
+
+        return [page(line) for line in body[body.index(b"|") + 1 :].split(b"|")]
+
+    long = b"%PDF-|a|b||d|e"
+    table = files(spark, [long, long, b"%PDF-|a|b|c|\xff|\xff", b"%PDF-|short", b"%PDF-", b"plain", None])
+    found = pages.read_pages_in_ranges(table, 2, open_file)
+    expected = [(key, number, text, None) for key in (0, 1) for number, text in enumerate("ab de") if text != " "]
+    expected += [(2, None, None, "UnicodeDecodeError"), (3, 0, "short", None), (4, None, None, "ValueError")]
+    expected += [(5, 0, "plain", None), (6, None, None, "no content")]
+    rows = found.selectExpr("paper_id", "page_no", "split(page_text, ' ')[0]", "split(error, ':')[0]")
+    assert_same_rows(rows, expected)
+    assert found.dtypes == pages.read_pages(table).dtypes
+    tasks = {row.page_text.split()[1] for row in found.collect() if row.paper_id == 0}
+    assert len(tasks) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("max_broadcast_values", [100, 2])
 def test_word_vectors_give_the_same_by_lookup_and_by_join(spark, max_broadcast_values):
     cases = [
