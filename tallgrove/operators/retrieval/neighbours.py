@@ -26,6 +26,9 @@ from tallgrove.workspace import checkpoint
 MIN_BLOCK_ROWS = 1_024
 MAX_BLOCK_ROWS = 65_536
 
+# A larger block saves copies of the other side. Beyond this size, that is worth its memory only if that side is larger.
+_LEAN_BLOCK_ROWS = 4_096
+
 _QUERIES_AT_ONCE = 64
 _MUTUAL_ROWS_AT_ONCE = 1_024
 _DISTANCES_PER_TASK = 20_000_000
@@ -52,7 +55,7 @@ def knn_join(
 
     def search_tile(query_block: pa.Table, item_block: pa.Table) -> pa.Table:
         item_block = item_block.sort_by([(name, "ascending") for name in item_key])
-        query_nos, item_nos, distances = _nearest_in_tile(query_block["embedding"], item_block["embedding"], k)
+        query_nos, item_nos, distances = nearest_in_tile(query_block["embedding"], item_block["embedding"], k)
         keys = query_block.select(query_key).take(query_nos), item_block.select(item_key).take(item_nos)
         return pa.table([*keys[0].columns, *keys[1].columns, distances], [*query_key, *item_key, "distance"])
 
@@ -144,12 +147,13 @@ class _Tiling:
         cores = queries.sparkSession.sparkContext.defaultParallelism
         query_rows, item_rows = F.count_if("is_query").cast("double"), F.count_if(~F.col("is_query")).cast("double")
 
-        def blocks(rows: Column) -> Column:
+        def blocks(rows: Column, other_rows: Column) -> Column:
             for_the_cores = F.least(F.ceil(rows / MIN_BLOCK_ROWS), F.lit(math.ceil(math.sqrt(4 * cores))))
-            return F.greatest(F.ceil(rows / max_block_rows), for_the_cores)
+            block_rows = F.least(F.greatest(other_rows, F.lit(_LEAN_BLOCK_ROWS)), F.lit(max_block_rows))
+            return F.greatest(F.ceil(rows / block_rows), for_the_cores)
 
         # Spark would size the tasks by their bytes, but a tile's work is the product of its two sides.
-        query_blocks, item_blocks = blocks(query_rows), blocks(item_rows)
+        query_blocks, item_blocks = blocks(query_rows, item_rows), blocks(item_rows, query_rows)
         by_work = F.least(query_rows * item_rows / _DISTANCES_PER_TASK, 2 * query_blocks * item_blocks)
         by_rows = (query_rows * item_blocks + item_rows * query_blocks) / (2 * MAX_BLOCK_ROWS)
 
@@ -184,7 +188,7 @@ class _Tiling:
         return placed.where(F.col("embedding").isNotNull()).repartition(self._task_count, *tile).groupBy(*tile)
 
 
-def _nearest_in_tile(query_vectors: pa.ChunkedArray, item_vectors: pa.ChunkedArray, k: int) -> list[np.ndarray]:
+def nearest_in_tile(query_vectors: pa.ChunkedArray, item_vectors: pa.ChunkedArray, k: int) -> list[np.ndarray]:
     """Query positions, item positions and distances of each query's best ``k``; ties go to the first item."""
     if len(query_vectors) == 0 or len(item_vectors) == 0:
         return [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]

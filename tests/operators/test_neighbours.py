@@ -7,7 +7,7 @@ import pytest
 
 from tallgrove.execution import local_table
 from tallgrove.operators.retrieval.approximate import InvertedFile
-from tallgrove.operators.retrieval.neighbours import knn_join, nearest_others
+from tallgrove.operators.retrieval.neighbours import MAX_BLOCK_ROWS, _Tiling, knn_join, nearest_others
 from tests.support import assert_same_rows, physical_plan, tuples
 
 
@@ -87,3 +87,10 @@ def test_the_approximate_join_always_fills_its_hits(spark, count):
     copies, queries = np.eye(3)[np.arange(count) % 2], np.eye(3)[np.arange(600) % 3]
     found = InvertedFile(table(spark, "item", copies), ["item"]).search(table(spark, "query", queries), ["query"], 4)
     assert found.select("query", "item").distinct().count() == 600 * min(count, 4)
+
+
+def test_a_few_queries_meet_many_items_in_small_tiles(spark):
+    queries, items = (spark.range(count).selectExpr("id", "array(double(id)) AS embedding") for count in (5, 100_000))
+    tiling = _Tiling(queries, items, [], MAX_BLOCK_ROWS)
+    sizes = [row["count"] for row in tiling.tiles(items, ["id"], "item", "query").count().collect()]
+    assert sum(sizes) == 100_000 and max(sizes) < 4_500
