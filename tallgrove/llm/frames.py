@@ -7,13 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrove.execution import broadcast_if_small, evaluate_once, spread
+from tallgrove.execution import broadcast_if_small, evaluate_once, limit_text_batches, spread
 from tallgrove.workspace import checkpoint
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
-
 # Any key beyond so many of the commonest has less than that share of the rows.
 _MAX_HOT_KEYS = 10_000
 
@@ -40,16 +38,6 @@ def valid_text(name: str) -> Column:
     return F.make_valid_utf8(F.col(name).cast("string")).alias(name)
 
 
-def limit_text_batches(spark: SparkSession) -> None:
-    """Have Spark send text to Python a few megabytes at a time, unless the session has its own limit.
-
-    A batch is copied several times outside the heap, and ten thousand documents would take hundreds of megabytes
-    per executor there. The setting is read when a frame runs, so it has to stay in force.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-
-
 def texts_of(documents: DataFrame) -> DataFrame:
     """Only ``doc_id`` and ``text``, in enough partitions to keep every core busy."""
     limit_text_batches(documents.sparkSession)

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallgrove.execution import evaluate_once
+from tallgrove.execution import evaluate_once, limit_text_batches
 from tallgrove.functions.numbers import ratio
 from tallgrove.functions.text import join_context, render_prompt, tokens
 from tallgrove.operators.retrieval.index import QUESTION_KEY, ChunkIndex, Search
@@ -89,6 +89,7 @@ def generate(prompts: DataFrame, generator: Generator = Generator()) -> DataFram
             answered = pool.map(answer, texts.to_pylist(), contexts.to_pylist(), questions.to_pylist())
             return pa.array(list(answered), reply_type)
 
+    limit_text_batches(prompts.sparkSession)
     replied = evaluate_once(prompts, "_reply", replies("prompt", "context", "question"))
     return replied.select(*prompts.columns, "_reply.*")
 

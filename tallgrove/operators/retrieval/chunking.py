@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallgrove.execution import other_columns
+from tallgrove.execution import limit_text_batches, other_columns
 
 # The characters that Unicode counts as white space.
 WHITE_SPACE = (
@@ -80,5 +80,6 @@ def chunk_text(pages: DataFrame, chunker: Chunker = Chunker()) -> DataFrame:
         split = [[None] if text is None else chunker.split(text) for text in texts.to_pylist()]
         return pa.array(split, pa.list_(pa.string()))
 
+    limit_text_batches(pages.sparkSession)
     carried = other_columns(pages, "page_text")
     return pages.select(*carried, F.posexplode(chunks("page_text")).alias("chunk_no", "chunk_text"))

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallgrove.execution import collect_if_small, evaluate_once
+from tallgrove.execution import collect_if_small, evaluate_once, limit_text_batches
 from tallgrove.functions.text import tokens
 from tallgrove.operators.vectors import to_matrix, to_unit_vectors
 from tallgrove.workspace import checkpoint
@@ -69,6 +69,7 @@ class WordVectors:
             columns = [counts, np.bincount(text_nos, minlength=len(counts)).astype(np.int32), to_unit_vectors(sums)]
             return pa.StructArray.from_arrays(columns, names=["token_count", "known_count", "embedding"])
 
+        limit_text_batches(rows.sparkSession)
         return evaluate_once(rows, "_summed", summed(tokens(text))).select("*", "_summed.*")
 
     def _embed_by_join(self, rows: DataFrame, text: str) -> DataFrame:
@@ -119,6 +120,7 @@ class BatchEmbedder:
                 matrix[batch.is_valid().to_numpy(zero_copy_only=False)] = vectors
                 yield to_unit_vectors(matrix)
 
+        limit_text_batches(rows.sparkSession)
         return evaluate_once(rows, "embedding", encoded(text))
 
 

@@ -131,3 +131,11 @@ def test_indexing_shuffles_nothing_keeps_chunk_numbers_and_quarantines(spark, fo
     assert_same_rows(index.chunks, [(0, 0, 1, 1, "0.txt", "sol", [1.0, 0.0])])
     assert_same_rows(spark.read.parquet(f"{folder}/section=quarantine")["paper_id", "error"], [(1, "not UTF-8")])
     assert build_index(table.limit(0), embedder, folder).chunks.isEmpty()
+
+
+def test_long_texts_reach_an_embedder_a_few_megabytes_at_a_time(spark):
+    texts = spark.newSession().range(2_000, numPartitions=1).selectExpr("rpad(string(id), 10000, 'x') AS text")
+    counting = BatchEmbedder(lambda: lambda batch: [[len(batch), 1.0]] * len(batch), batch_size=2_000)
+    sizes = counting.embed(texts, "text").selectExpr("count(*)", "max(embedding[0] / embedding[1])")
+    embedded, largest_batch = sizes.first()
+    assert embedded == 2_000 and largest_batch < 500
