@@ -9,17 +9,39 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallgrove.execution import other_columns
+from tallgrove.execution import broadcast_if_small
 from tallgrove.functions.numbers import TIE_SCALE
 from tallgrove.operators.vectors import to_matrix
+from tallgrove.workspace import checkpoint
 
+_QUERIES_PER_BATCH = 128
 
-def diversify(candidates: DataFrame, query_key: Sequence[str], k: int, relevance_weight: float = 0.5) -> DataFrame:
+
+def in_batches(queries: DataFrame, query_key: Sequence[str], within: Sequence[str]) -> DataFrame:
+    """Give each key of some stored queries a ``_batch``. A small group stays together, and a large one is dealt out."""
+    sizes = checkpoint(queries.groupBy(*within).count())
+    n_batches = (sizes.agg(F.sum("count")).first()[0] or 0) // _QUERIES_PER_BATCH + 1
+    part = F.pmod(F.xxhash64(*query_key), F.ceil(F.col("count") / _QUERIES_PER_BATCH))
+    sized = queries.join(broadcast_if_small(sizes), list(within))
+    return sized.groupBy(*query_key).agg(F.min(F.pmod(F.xxhash64(*within, part), F.lit(n_batches))).alias("_batch"))
+
+
+def diversify(
+    candidates: DataFrame,
+    items: DataFrame,
+    query_key: Sequence[str],
+    item_key: Sequence[str],
+    k: int,
+    relevance_weight: float = 0.5,
+) -> DataFrame:
     """Pick ``k`` of each query's few nearest candidates, and renumber ``rank_no`` in picking order.
 
-    Candidates have ``rank_no``, their ``cosine`` to the query and a unit ``embedding``. The nearest is
+    Candidates have ``rank_no`` and their ``cosine`` to the query, and items a unit ``embedding``. The nearest is
     picked first. Each later pick weighs its cosine to the query against its highest cosine to an
     earlier pick; ties go to the nearer candidate.
+
+    Candidates also have their query's ``_batch`` from :func:`in_batches`. A vector is sent once to a batch, however
+    many of its queries have that candidate.
     """
 
     def pick(vectors: np.ndarray, cosines: np.ndarray) -> np.ndarray:
@@ -33,20 +55,24 @@ def diversify(candidates: DataFrame, query_key: Sequence[str], k: int, relevance
             picked[:, turn] = np.where(is_open, np.rint(merit * TIE_SCALE), -np.inf).argmax(axis=1)
         return picked
 
-    @F.arrow_udf("array<int>")
-    def picks(vector_lists: pa.Array, cosine_lists: pa.Array) -> pa.Array:
-        counts, flat = cosine_lists.value_lengths().to_numpy(), to_matrix(vector_lists.flatten())
-        is_filled = np.arange(counts.max()) < counts[:, None]
-        vectors, cosines = np.zeros((*is_filled.shape, flat.shape[1])), np.full(is_filled.shape, -np.inf)
-        vectors[is_filled], cosines[is_filled] = flat, cosine_lists.flatten().to_numpy()
-        bounds = np.append(0, np.cumsum(np.minimum(counts, k))).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pick(vectors, cosines)[is_filled[:, :k]])
-
-    described = other_columns(candidates, *query_key, "rank_no", "embedding")
-    in_rank_order = F.sort_array(F.collect_list(F.struct("rank_no", F.struct(*described).alias("hit"), "embedding")))
-    lists = candidates.groupBy(*query_key).agg(in_rank_order.alias("ranked"))
-    chosen = lists.withColumn("picks", picks(F.col("ranked.embedding"), F.col("ranked.hit.cosine")))
-    hits = F.transform("picks", lambda position: F.get("ranked", position)["hit"])
-    return chosen.select(*query_key, F.posexplode(hits).alias("position", "hit")).select(
-        *query_key, (F.col("position") + 1).alias("rank_no"), "hit.*"
-    )
+    def pick_in_batch(hits: pa.Table, vectors: pa.Table) -> pa.Table:
+        numbered = vectors.select(item_key).append_column("_vector_no", pa.array(np.arange(len(vectors))))
+        hits = hits.join(numbered, list(item_key), join_type="inner", use_threads=False)
+        hits = hits.sort_by([(name, "ascending") for name in (*query_key, "rank_no")])
+        sizes = hits.group_by(query_key, use_threads=False).aggregate([([], "count_all")])
+        counts = sizes.sort_by([(name, "ascending") for name in query_key])["count_all"].to_numpy()
+        is_filled, flat = np.arange(counts.max()) < counts[:, None], to_matrix(vectors["embedding"])
+        padded, cosines = np.zeros((*is_filled.shape, flat.shape[1])), np.full(is_filled.shape, -np.inf)
+        padded[is_filled], cosines[is_filled] = flat[hits["_vector_no"].to_numpy()], hits["cosine"].to_numpy()
+        places = pick(padded, cosines) + (np.cumsum(counts) - counts)[:, None]
+        chosen = hits.take(places[is_filled[:, :k]]).drop_columns("rank_no")
+        rank_nos = pa.array(np.nonzero(is_filled[:, :k])[1] + 1, pa.int32())
+        return chosen.append_column("rank_no", rank_nos).select(schema.names)
+
+    candidates, schema = checkpoint(candidates), candidates.drop("_batch").schema.toNullable()
+    # A fresh column identity keeps the two sides apart.
+    wanted = checkpoint(candidates.select(F.col("_batch").alias("_batch"), *item_key).distinct())
+    vectors = items.select(*item_key, "embedding").join(broadcast_if_small(wanted), list(item_key))
+    vectors = vectors.select("_batch", *item_key, "embedding").groupBy("_batch")
+    batches = candidates.select("_batch", *schema.names).groupBy("_batch")
+    return batches.cogroup(vectors).applyInArrow(pick_in_batch, schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallgrove.execution import broadcast_if_small, collect_if_small
 from tallgrove.operators.retrieval.approximate import InvertedFile
 from tallgrove.operators.retrieval.chunking import Chunker, chunk_text
-from tallgrove.operators.retrieval.diversity import diversify
+from tallgrove.operators.retrieval.diversity import diversify, in_batches
 from tallgrove.operators.retrieval.embedding import Embedder
 from tallgrove.operators.retrieval.neighbours import knn_join
 from tallgrove.operators.retrieval.pages import Extractor, read_pages, text_pages
@@ -67,11 +67,14 @@ class ChunkIndex:
         """
         diverse = search.search_type == "mmr"
         count = max(search.candidates, search.k) if diverse else search.k
-        nearest = knn_join(self._vectors(questions), self.chunks, QUESTION_KEY, CHUNK_KEY, count, ["corpus_id"])
+        asked = self._vectors(questions)
+        nearest = knn_join(asked, self.chunks, QUESTION_KEY, CHUNK_KEY, count, ["corpus_id"])
         hits = nearest.withColumn("cosine", 1 - F.col("distance") / 2)
-        if diverse:
-            return diversify(self._with_columns(hits, [*fetch, "embedding"]), QUESTION_KEY, search.k)
-        return self._with_columns(hits, fetch)
+        if not diverse:
+            return self._with_columns(hits, fetch)
+        candidates = hits.join(in_batches(asked, QUESTION_KEY, ["corpus_id"]), QUESTION_KEY)
+        picked = self._with_columns(diversify(candidates, self.chunks, QUESTION_KEY, CHUNK_KEY, search.k), fetch)
+        return picked.select(*QUESTION_KEY, "rank_no", *CHUNK_KEY, *fetch, "distance", "cosine")
 
     def search_everywhere(self, questions: DataFrame, k: int = 3, fetch: Sequence[str] = ()) -> DataFrame:
         """Each question's nearest chunks over all corpora, approximately."""
