@@ -19,8 +19,13 @@ from tallgrove.operators.learning.trees import feature_matrix
 from tallgrove.operators.sampling import with_random_position
 from tallgrove.workspace import checkpoint
 
-# A block holds at most this many values, those of all its donors included: 32 MB.
-_BLOCK_VALUES = 4_000_000
+# A block holds at most this many values, those of all its donors included: 8 MB.
+_BLOCK_VALUES = 1_000_000
+_BLOCKS_PER_TASK = 16
+
+# A task hands on its parcels whenever they hold about this many values: 1 MB.
+_SENT_VALUES = 131_072
+
 _FEISTEL_ROUNDS = 6
 
 
@@ -70,17 +75,7 @@ def map_donor_blocks(
         for batch in batches:
             numbers, matrix = batch["position"].to_numpy(), feature_matrix(batch.drop_columns("position").columns)
             targets = np.concatenate([numbers, *(permute(numbers, count, [seed % 2**64, no]) for no in range(repeats))])
-            blocks, slots = np.divmod(targets, block_rows)
-            order = np.argsort(blocks, kind="stable")
-            block_nos, firsts = np.unique(blocks[order], return_index=True)
-            parcels = [np.divmod(part, len(numbers)) + (slots[part],) for part in np.split(order, firsts[1:])]
-            yield pa.record_batch(
-                {
-                    "block": block_nos,
-                    "places": [(repeat * block_rows + slot).astype(np.int32).tobytes() for repeat, _, slot in parcels],
-                    "values": [matrix[:, row].tobytes() for _, row, _ in parcels],
-                }
-            )
+            yield from _parcels(matrix, targets, block_rows)
 
     def receive(block: tuple[pa.Scalar], parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = np.empty((len(columns), (repeats + 1) * block_rows))
@@ -92,5 +87,17 @@ def map_donor_blocks(
 
     parcels = numbered.mapInArrow(send, "block long, places binary, values binary")
     # Blocks compress well, so Spark would give too few tasks to their work if it went by their bytes.
-    n_tasks = max(cores, count // block_rows // 4)
+    n_tasks = max(cores, count // block_rows // _BLOCKS_PER_TASK)
     return parcels.repartition(n_tasks, F.col("block")).groupBy("block").applyInArrow(receive, schema)
+
+
+def _parcels(matrix: np.ndarray, targets: np.ndarray, block_rows: int) -> Iterator[pa.RecordBatch]:
+    """Pack some rows' values for their ``targets``, which are listed by repeat and row, a bounded share at a time."""
+    order, step = np.argsort(targets), max(_SENT_VALUES // len(matrix), 1)
+    for start in range(0, len(order), step):
+        share = order[start : start + step]
+        (blocks, slots), (repeat, row) = np.divmod(targets[share], block_rows), np.divmod(share, matrix.shape[1])
+        block_nos, firsts = np.unique(blocks, return_index=True)
+        places = np.split((repeat * block_rows + slots).astype(np.int32), firsts[1:])
+        values = [matrix[:, rows].tobytes() for rows in np.split(row, firsts[1:])]
+        yield pa.record_batch({"block": block_nos, "places": [part.tobytes() for part in places], "values": values})
