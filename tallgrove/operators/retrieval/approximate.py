@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 from tallgrove.operators.learning.training import partitions_for
 from tallgrove.operators.retrieval.neighbours import knn_join
+from tallgrove.operators.retrieval.probing import PackedCells
 from tallgrove.operators.sampling import sample_n, seeded_hash
 from tallgrove.operators.vectors import to_matrix
 from tallgrove.sources.sinks import write_table
 from tallgrove.workspace import checkpoint, scratch_folder
 
-# The cell centres go to every task: 16 MB at 64 dimensions.
+# The cell centres go to every task: 16 MB at 64 dimensions. A cell's number fits two bytes.
 MAX_CELLS = 32_768
 
 _TRAINING_ITEMS_PER_CELL = 64
@@ -57,8 +58,8 @@ class InvertedFile:
         true_hits = knn_join(trials, self._filed, ["draw_no"], [*self._key, "_cell"], k).join(trials, "draw_no")
         probes = _probes_needed(true_hits.select("embedding", "_cell").toArrow(), self._centres, recall)
 
-        cells = checkpoint(queries.withColumn("_cells", _nearest_cells(self._centres, probes, self._cell_sizes, k)))
-        return knn_join(cells.withColumn("_cell", F.explode("_cells")), self._filed, query_key, self._key, k, ["_cell"])
+        cells = _nearest_cells(self._centres, probes, self._cell_sizes, k).cast("array<smallint>")
+        return self._packed.search(queries.withColumn("_cells", cells), query_key, k)
 
     @cached_property
     def _centres(self) -> np.ndarray:
@@ -77,6 +78,10 @@ class InvertedFile:
         filed = self._items.withColumn("_cell", _nearest_cells(self._centres, 1)[0])
         return write_table(filed, f"{scratch_folder(filed.sparkSession)}/cells")
 
+    @cached_property
+    def _packed(self) -> PackedCells:
+        return PackedCells(self._filed, self._key)
+
     @cached_property
     def _cell_sizes(self) -> np.ndarray:
         cells, sizes = zip(*self._filed.groupBy("_cell").count().collect())
