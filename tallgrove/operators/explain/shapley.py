@@ -5,7 +5,8 @@ A feature that is not known sends a row down both branches of its splits, weight
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,10 @@ from tallgrove.operators.learning.trees import TreeEnsemble, feature_matrix
 # Paths over at most this many features are solved by table, with a row's pattern held in one byte.
 _PATTERN_BITS = 8
 
+# A task keeps tables of this many values in all (16 MB), and the outcome of so many comparisons of a batch.
+_KEPT_VALUES = 2_000_000
+_KEPT_COMPARISONS = 512
+
 
 def shap_values(rows: DataFrame, ensemble: TreeEnsemble, features: Sequence[str]) -> DataFrame:
     """Add ``base_value`` and the structs ``feature_values`` and ``contributions``, a field per feature.
@@ -36,40 +41,78 @@ def shap_values(rows: DataFrame, ensemble: TreeEnsemble, features: Sequence[str]
         leaves = leaves._replace(value=leaves.value / ensemble.tree_count)
 
     @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in features]))
-    def contributions(*columns: pa.Array) -> pa.Array:
-        by_feature = dict(zip(used, _contributions(leaves, feature_matrix(columns))))
-        unused = np.zeros(len(columns[0]))
-        return pa.StructArray.from_arrays([by_feature.get(name, unused) for name in features], names=features)
-
+    def contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        games = _LeafGames(leaves)
+        for batch in batches:
+            by_feature = dict(zip(used, games.contributions(feature_matrix(batch.flatten()))))
+            unused = np.zeros(len(batch))
+            yield pa.StructArray.from_arrays([by_feature.get(name, unused) for name in features], names=features)
+
+    inputs = F.struct(*(column.alias(f"x{number}") for number, column in enumerate(ensemble.inputs())))
     values = [F.nanvl(as_double(name), F.lit(None).cast("double")).alias(name) for name in features]
     return rows.withColumns(
         {
             "base_value": F.lit(float(leaves.value @ leaves.share.prod(axis=1))),
             "feature_values": F.struct(*values),
-            "contributions": contributions(*ensemble.inputs()),
+            "contributions": contributions(inputs),
         }
     )
 
 
-def _contributions(leaves: Leaves, values: np.ndarray) -> np.ndarray:
+class _LeafGames:
     """The model is a sum over leaves, so its Shapley values are the sum of theirs."""
-    result = np.zeros_like(values)
-    on_path = leaves.share < 1
-    quadrature = np.polynomial.legendre.leggauss(on_path.sum(axis=1).max() // 2 + 1)
-    for leaf in np.flatnonzero(on_path.any(axis=1)):
-        path = np.flatnonzero(on_path[leaf])
-        follows = np.array([leaves.admit(leaf, feature, values[feature]) for feature in path])
-        if len(path) <= _PATTERN_BITS:
-            # Rows differ only in which of the path's features they follow: solve each pattern once.
-            bit = np.arange(len(path), dtype=np.uint8)[:, None]
-            cases = np.arange(2 ** len(path)) >> bit & 1
-            case_of_row = np.bitwise_or.reduce(follows * (1 << bit)).astype(np.intp)
-        else:
-            cases, case_of_row = follows, np.arange(values.shape[1])
-        gains = leaves.value[leaf] * _leaf_game(leaves.share[leaf, path], cases, *quadrature)
-        for feature, gain in zip(path, gains):
-            result[feature] += gain.take(case_of_row)
-    return result
+
+    def __init__(self, leaves: Leaves):
+        on_path = leaves.share < 1
+        self._leaves = leaves
+        self._quadrature = np.polynomial.legendre.leggauss(on_path.sum(axis=1).max() // 2 + 1)
+        self._tables: dict[int, np.ndarray] = {}
+        self._kept_values = 0
+
+        # Many leaves have the same bounds on a feature. The first of them stands for all.
+        twins = np.empty(on_path.shape, np.intp)
+        for feature in range(on_path.shape[1]):
+            bounds = np.column_stack([part[:, feature] for part in (leaves.low, leaves.high, leaves.admits_missing)])
+            _, firsts, kinds = np.unique(bounds.view(np.int64), axis=0, return_index=True, return_inverse=True)
+            twins[:, feature] = firsts[kinds.ravel()]
+        self._paths = [
+            (leaf, np.flatnonzero(on_path[leaf]).tolist(), twins[leaf, on_path[leaf]].tolist())
+            for leaf in np.flatnonzero(on_path.any(axis=1)).tolist()
+        ]
+
+    def contributions(self, values: np.ndarray) -> np.ndarray:
+        """The Shapley values for a matrix with one row per feature."""
+
+        @lru_cache(_KEPT_COMPARISONS)
+        def admitted(leaf: int, feature: int) -> np.ndarray:
+            return self._leaves.admit(leaf, feature, values[feature]).view(np.uint8)
+
+        result = np.zeros_like(values)
+        for leaf, path, twins in self._paths:
+            follows = list(map(admitted, twins, path))
+            if len(path) > _PATTERN_BITS:
+                result[path] += self._gains(leaf, path, np.array(follows))
+                continue
+            pattern = follows[-1]
+            for bit in follows[-2::-1]:
+                pattern = pattern + pattern + bit
+            pattern = pattern.astype(np.intp)
+            for feature, gain in zip(path, self._table(leaf, path)):
+                result[feature] += gain.take(pattern)
+        return result
+
+    def _table(self, leaf: int, path: list[int]) -> np.ndarray:
+        """Rows differ only in which of the path's features they follow: solve each pattern once."""
+        if leaf in self._tables:
+            return self._tables[leaf]
+        table = self._gains(leaf, path, np.arange(2 ** len(path)) >> np.arange(len(path))[:, None] & 1)
+        if self._kept_values < _KEPT_VALUES:
+            self._tables[leaf] = table
+            self._kept_values += table.size
+        return table
+
+    def _gains(self, leaf: int, path: list[int], cases: np.ndarray) -> np.ndarray:
+        return self._leaves.value[leaf] * _leaf_game(self._leaves.share[leaf, path], cases, *self._quadrature)
 
 
 def _leaf_game(shares: np.ndarray, follows: np.ndarray, points: np.ndarray, weights: np.ndarray) -> np.ndarray:
