@@ -34,7 +34,7 @@ class PackedCells:
         cores = items.sparkSession.sparkContext.defaultParallelism
         parts = max(math.ceil(items.count() / (block_rows * _ITEM_BLOCKS_PER_TASK)), cores)
         ordered = items.repartitionByRange(parts, "_cell", *key).sortWithinPartitions("_cell", *key)
-        self._blocks = _stored_blocks(ordered, block_rows).select(F.col("block").alias("items"))
+        self._blocks = _stored_blocks(ordered, block_rows).select(F.col("block").alias("_cell_block"))
         self._key_fields = items.select(*key).schema
         self._block_rows = block_rows
 
@@ -43,7 +43,7 @@ class PackedCells:
         item_key = self._key_fields.names
 
         def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            rows = (row for batch in batches for row in zip(batch["block_no"], batch["block"], batch["items"]))
+            rows = (row for batch in batches for row in zip(batch["block_no"], batch["block"], batch["_cell_block"]))
             for _, pairs in groupby(rows, key=lambda row: row[0].as_py()):
                 opened = ([pa.ipc.open_stream(block.as_buffer()).read_all() for block in pair[1:]] for pair in pairs)
                 yield from _best_hits(opened, query_key, item_key, k)
