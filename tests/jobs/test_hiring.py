@@ -11,6 +11,8 @@ import pytest
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
+from tallgrove.operators.learning.boosted_model import BlockBoostedModel
+from tallgrove.operators.learning.classifiers import boosted_trees
 from tallgrove.operators.learning.features import feature_names
 from tallgrove.operators.learning.roles import trainable
 from tallgrove.operators.learning.scoring import score
@@ -165,6 +167,14 @@ def test_a_monthly_run_crowns_a_champion_that_serves_like_the_stored_model(spark
     assert_same_rows(monthly.serve_uploads(files, LATEST_RUN_DATE, folder), decisions, tolerance=0)
 
 
+def test_a_boosted_champion_is_grown_over_blocks_and_serves_like_its_candidate(spark, tiny_tables, folder):
+    files = read_table(spark, tiny_tables, "hiring_files")
+    monthly.run_month(files, LATEST_RUN_DATE, folder, {"boosted": boosted_trees(2)})
+    assert isinstance(monthly.load_champion(spark, folder, LATEST_RUN_DATE).stages[-1], BlockBoostedModel)
+    decisions = monthly.serve_uploads(files, LATEST_RUN_DATE, folder).collect()
+    assert_same_rows(monthly.serve_uploads(files, LATEST_RUN_DATE, folder, "boosted"), decisions, tolerance=0)
+
+
 def test_a_stopped_backfill_resumes_to_the_same_result(spark, small_tables, tmp_path, monkeypatch):
     files = read_table(spark, small_tables, "hiring_files")
     unbroken = monthly.backfill(files, OCTOBER, DECEMBER, str(tmp_path / "unbroken"), quick_candidates())
